@@ -13,7 +13,7 @@ _DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 @cache
-def _digit_table() -> tuple[str, str]:
+def digit_table() -> tuple[str, str]:
     """The decimal digits of all other scripts, and the ASCII digits they stand for."""
     digits = "".join(filter(str.isdecimal, map(chr, range(128, sys.maxunicode + 1))))
     return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)
@@ -21,7 +21,7 @@ def _digit_table() -> tuple[str, str]:
 
 def _extract(text: Column, pattern: str, ignored: str = "") -> Column:
     """The first match of ``pattern`` once all digits are ASCII and the ``ignored`` characters are gone."""
-    foreign, plain = _digit_table()
+    foreign, plain = digit_table()
     return F.regexp_extract(F.translate(text, foreign + ignored, plain), pattern, 0)
 
 

@@ -1,12 +1,15 @@
 """What the plans return, stated once more in plain DuckDB SQL.
 
 A ``<name>.sql`` beside a plan gives its result the direct way, with no regard for scale, and the tests hold the plan to
-it. A first line ``-- uses: a, b`` lets it select from other such files as if they were tables.
+it. A first line ``-- uses: a, b`` lets it select from other such files as if they were tables. The placeholders
+``:white_space``, ``:digits`` (the two arguments with which ``translate`` makes all digits ASCII) and ``:whole_number``
+stand for constants.
 """
 
 import re
 from pathlib import Path
 
+from mealmill.functions.numbers import digit_table
 from mealmill.functions.text import WHITE_SPACE
 
 _PLANS = Path(__file__).parent
@@ -32,4 +35,8 @@ def definition(name: str, files: dict[str, Path] | None = None) -> str:
 
     include(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}".replace(":white_space", f"'{WHITE_SPACE}'")
+    return (
+        f"WITH {tables}\nSELECT * FROM {name}".replace(":white_space", f"'{WHITE_SPACE}'")
+        .replace(":digits", "'{}', '{}'".format(*digit_table()))
+        .replace(":whole_number", r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'")
+    )
