@@ -1,6 +1,7 @@
--- The unrounded resting energy and daily need of everyone with a profile, an action or a log entry.
+-- The unrounded resting energy and daily need of everyone with a profile, an analysis, an action or a log entry.
 WITH users AS (
-    SELECT user_id FROM user_profiles UNION SELECT user_id FROM user_actions UNION SELECT user_id FROM calorie_log
+    SELECT user_id FROM user_profiles UNION SELECT user_id FROM meal_history
+    UNION SELECT user_id FROM user_actions UNION SELECT user_id FROM calorie_log
 ), settings AS (
     SELECT user_id, coalesce(weight, 70) AS w, coalesce(height, 170) AS h, coalesce(age, 30)::DOUBLE AS a,
            if(coalesce(gender, 'Male') = 'Male', 5, -161) AS offset_kcal,

@@ -21,6 +21,10 @@ MONDAY = datetime(2025, 1, 6, tzinfo=timezone.utc)
 Rows = DataFrame | pa.Table | Sequence[dict]
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def start_session() -> SparkSession:
     """A local session whose time zone is far from UTC, so that any dependence on it shows."""
     spark = (
@@ -28,6 +32,7 @@ def start_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -40,6 +45,10 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def sample_rows(name: str, table: str) -> list[dict]:
+    return pq.read_table(Path(sample_dir(name)) / f"{table}.parquet").to_pylist()
+
+
 def at(**offset: float) -> datetime:
     """An instant counted from midnight UTC of a Monday, as in ``at(days=1, hours=2)``."""
     return MONDAY + timedelta(**offset)
