@@ -4,6 +4,8 @@ Every fifth labelled analysis is held out: ``data_split`` is 'train', 'test' or
 learned from. Words are hashed into a fixed number of features, so a model's size does not grow with the data.
 """
 
+from itertools import starmap
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -32,16 +34,15 @@ def _examples(rows: DataFrame, words: Column, label: Column) -> DataFrame:
     return hasher.transform(examples.where("size(words) > 0").withColumn("data_split", split))
 
 
-def _with_class_chances(examples: DataFrame) -> DataFrame:
-    """Add ``classes``, the distinct train labels, and their ``chances`` by multinomial naive Bayes."""
+def _classify(examples: DataFrame) -> tuple[list[str], DataFrame]:
+    """The distinct train labels, and the examples with the ``chances`` of each by multinomial naive Bayes."""
     train = examples.where(_IS_TRAIN)
     labels = sorted(row.label for row in train.select("label").distinct().collect())
-    classes = F.lit(labels).cast("array<string>")
     if not labels:
-        return examples.withColumns({"classes": classes, "chances": F.array().cast("array<double>")})
-    indexed = train.withColumn("class_no", F.array_position(classes, F.col("label")) - 1)
-    scored = NaiveBayes(labelCol="class_no", smoothing=0.01).fit(indexed).transform(examples)
-    return scored.withColumns({"classes": classes, "chances": vector_to_array(F.col("probability"))})
+        return labels, examples.withColumn("chances", F.array().cast("array<double>"))
+    indexed = train.withColumn("class_no", F.array_position(F.lit(labels), F.col("label")) - 1)
+    model = NaiveBayes(labelCol="class_no", smoothing=0.01).fit(indexed)
+    return labels, model.transform(examples).withColumn("chances", vector_to_array(F.col("probability")))
 
 
 def predict_health_score(history: DataFrame) -> DataFrame:
@@ -68,9 +69,9 @@ def predict_health_score(history: DataFrame) -> DataFrame:
 def predict_cuisine(matched: DataFrame) -> DataFrame:
     """A ``predicted_cuisine`` for every analysis with ingredients, learned from those that match a ``food`` exactly."""
     label = F.when(F.col("match_type") == "exact", term("food.cuisine"))
-    scored = _with_class_chances(_examples(matched, term_set("ingredients"), label))
-    likeliest = F.expr("array_max(arrays_zip(chances, classes)).classes AS predicted_cuisine")
-    return scored.select("analysis_id", "label", "data_split", likeliest)
+    cuisines, scored = _classify(_examples(matched, term_set("ingredients"), label))
+    likeliest = F.get(F.lit(cuisines), F.expr("int(array_position(chances, array_max(chances))) - 1"))
+    return scored.select("analysis_id", "label", "data_split", likeliest.cast("string").alias("predicted_cuisine"))
 
 
 def predict_allergens(matched: DataFrame, allergens: tuple[str, ...] = WATCHED_ALLERGENS) -> DataFrame:
@@ -82,12 +83,15 @@ def predict_allergens(matched: DataFrame, allergens: tuple[str, ...] = WATCHED_A
     verified = term_set("food.allergens")
     flags = F.concat(*[F.when(F.array_contains(verified, allergen), "1").otherwise("0") for allergen in allergens])
     label = F.when(F.expr("match_type = 'exact' AND food.allergens IS NOT NULL"), flags)
-    scored = _with_class_chances(_examples(matched, term_set("ingredients"), label))
-    holding = "zip_with(classes, chances, (flags, chance) -> if(substr(flags, at + 1, 1) = '1', chance, 0d))"
-    return scored.select("*", F.posexplode(F.lit(list(allergens))).alias("at", "allergen")).selectExpr(
-        "analysis_id",
-        "allergen",
-        "substr(label, at + 1, 1) = '1' AS label",
-        "data_split",
-        f"least(aggregate({holding}, 0d, (risk, chance) -> risk + chance), 1d) AS risk",
-    )
+    combinations, scored = _classify(_examples(matched, term_set("ingredients"), label))
+
+    def assessment(at: int, allergen: str) -> Column:
+        chances = [f"chances[{class_no}]" for class_no, flags in enumerate(combinations) if flags[at] == "1"]
+        return F.struct(
+            F.lit(allergen).alias("allergen"),
+            (F.substring("label", at + 1, 1) == "1").alias("label"),
+            "data_split",
+            F.expr(f"least({' + '.join(chances) or 0}, 1d) AS risk"),
+        )
+
+    return scored.select("analysis_id", F.inline(F.array(*starmap(assessment, enumerate(allergens)))))

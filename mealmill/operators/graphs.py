@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mealmill.operators.skew import lookup
 from mealmill.sources.scratch import materialize
+from mealmill.sources.sizing import join_hint
 
 ITERATIONS_PER_CHECKPOINT = 5
 BATCHES_PER_CONTRACTION = 200
@@ -33,8 +34,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     start = F.when(F.col("id") == _POOL, sinks * even_share).otherwise(even_share)
     scores = flows.select("id").distinct().withColumn("score", start)
     new_score = ((1 - damping) * start + damping * F.col("received")).alias("score")
+    strategy = join_hint(nodes)
     for iteration in range(1, iterations + 1):
-        handed_on = lookup(flows, scores, "id").selectExpr("target_id AS id", "score * share AS part")
+        handed_on = lookup(flows, scores.hint(strategy), "id").selectExpr("target_id AS id", "score * share AS part")
         scores = handed_on.groupBy("id").agg(F.sum("part").alias("received")).select("id", new_score)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)

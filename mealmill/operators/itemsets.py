@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmill.functions.expressions import mapped
 from mealmill.functions.text import term_set
 from mealmill.operators.skew import lookup, spread, with_join_hint
 from mealmill.sources.scratch import materialize
@@ -25,22 +26,19 @@ def frequent_ingredient_sets(history: DataFrame, one_in: int = 200, min_meals: i
         return counts.where((F.col("meals") * one_in >= total) & (F.col("meals") >= min_meals))
 
     # There are at most one_in times the mean basket size of these, whatever the number of meals.
-    singles = materialize(frequent(baskets.withColumn("item", F.explode("options")), "item"))
-    supports = singles.agg(F.map_from_entries(F.collect_list(F.struct("item", F.col("meals") / total)))).scalar()
+    singles = frequent(baskets.withColumn("item", F.explode("options")), "item").collect()
+    supports = {item: meals / total for item, meals in singles}
 
-    growing = _extend(
-        spread(baskets).withColumns(
-            {"options": F.array_intersect("options", F.map_keys(supports)), "ingredients": F.array()}
-        )
-    )
+    options = F.filter("options", lambda item: item.isin(*supports))
+    growing = _extend(spread(baskets).withColumns({"options": options, "ingredients": F.array()}))
     levels = []
     for _ in range(2, max_size + 1):
         growing = _extend(growing)
         levels.append(materialize(frequent(growing, "ingredients")))
         growing = lookup(growing, with_join_hint(levels[-1]), "ingredients", "left_semi")
 
-    sets = reduce(DataFrame.unionByName, levels).withColumns({"support": F.col("meals") / total, "supports": supports})
-    by_chance = F.expr("aggregate(ingredients, 1d, (product, item) -> product * supports[item])")
+    sets = reduce(DataFrame.unionByName, levels).withColumn("support", F.col("meals") / total)
+    by_chance = F.aggregate("ingredients", F.lit(1.0), lambda product, item: product * mapped(item, supports))
     lift = (F.col("support") / by_chance).alias("lift")
     return sets.select("ingredients", F.size("ingredients").alias("set_size"), "meals", "support", lift)
 

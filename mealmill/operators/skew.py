@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmill.sources.scratch import materialize
-
-BYTES_PER_SCAN_TASK = 128 << 20
+from mealmill.sources.sizing import MOST_BYTES_PER_TASK, cores, join_hint, size_in_bytes
 
 _ROUTE = "_route"
 
@@ -26,12 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def with_join_hint(scan: DataFrame) -> DataFrame:
-    """Have joins broadcast a stored table if its files are within the session's threshold, and sort-merge it if not.
+    """Have joins broadcast a stored table if it is small enough, and sort-merge it if not.
 
     For joins with exploded rows. Spark estimates those at their size before the explode, and might broadcast them.
     """
-    threshold = scan.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return scan.hint("broadcast" if size_in_bytes(scan) <= threshold else "merge")
+    return scan.hint(join_hint(scan))
 
 
 def side_table(table: DataFrame) -> DataFrame:
@@ -41,10 +39,9 @@ def side_table(table: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give all cores a share of a scan that is too small to be split among them, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or size_in_bytes(rows) >= cores * BYTES_PER_SCAN_TASK:
+    if rows.isStreaming or size_in_bytes(rows) >= cores(rows) * MOST_BYTES_PER_TASK:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores(rows))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -54,8 +51,3 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("rank_no", F.row_number().over(window)).where(F.col("rank_no") <= k)
-
-
-def size_in_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which for a scan is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

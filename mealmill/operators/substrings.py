@@ -9,9 +9,12 @@ however many of them share words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmill.operators.skew import lookup, side_table, spread
+from mealmill.operators.skew import lookup, side_table, spread, with_join_hint
+from mealmill.sources.scratch import materialize
+from mealmill.sources.sizing import join_hint
 
-ANCHOR_WIDTHS = [0, 1, 2, 4, 8, 16]
+SHORT_WIDTHS = [0, 1, 2, 4]
+LONG_WIDTHS = [8, 16]
 
 
 def containment_join(rows: DataFrame, text: Column, keys: DataFrame) -> DataFrame:
@@ -19,27 +22,37 @@ def containment_join(rows: DataFrame, text: Column, keys: DataFrame) -> DataFram
 
     Matching is literal, and every text contains the empty key.
     """
-    widths = F.lit(ANCHOR_WIDTHS)
-    keys = side_table(keys.select("key").dropna().distinct())
+    keys = materialize(keys.select("key").distinct()).dropna()
+    if join_hint(keys) == "broadcast":
+        return _join_at_anchors(rows, text, with_join_hint(keys), SHORT_WIDTHS + LONG_WIDTHS)
+
+    # Short keys are few but account for most pieces. If at least they can be broadcast, those need no shuffle.
+    is_short = F.length("key") < LONG_WIDTHS[0]
+    with_short_keys = _join_at_anchors(rows, text, side_table(keys.where(is_short)), SHORT_WIDTHS)
+    with_long_keys = _join_at_anchors(rows, text, with_join_hint(keys.where(~is_short)), LONG_WIDTHS)
+    return with_short_keys.unionByName(with_long_keys)
+
+
+def _join_at_anchors(rows: DataFrame, text: Column, keys: DataFrame, anchor_widths: list[int]) -> DataFrame:
+    widths = F.lit(anchor_widths)
     anchor_width = F.array_max(F.filter(widths, lambda width: width <= F.length("key")))
+    # There are no more anchors than keys, and they inherit the keys' join hint.
     anchors = keys.groupBy(F.xxhash64(F.left("key", anchor_width)).alias("_anchor")).agg(
         F.collect_set(F.length("key")).alias("_lengths")
     )
-
     pieces = (
         spread(rows)
-        .withColumns({"_text": text, "_size": F.length(text)})
-        .withColumn("_width", F.explode(widths))
-        .where("_width <= _size")
-        .withColumn("_start", F.explode(F.expr("sequence(1, if(_width = 0, 1, _size - _width + 1))")))
-        .withColumn("_anchor", F.xxhash64(F.substr("_text", "_start", "_width")))
+        .withColumn("_text", text)
+        .withColumn("_width", F.explode(F.filter(widths, lambda width: width <= F.length("_text"))))
+        .withColumn("_start", F.explode(F.expr("sequence(1, if(_width = 0, 1, length(_text) - _width + 1))")))
+        .select(*rows.columns, "_start", F.xxhash64(F.substr("_text", "_start", "_width")).alias("_anchor"))
     )
     cuts = (
         lookup(pieces, anchors, "_anchor", "inner")
+        .withColumn("_text", text)
         .withColumn("_length", F.explode("_lengths"))
-        .where("_start + _length - 1 <= _size")
         .withColumn("key", F.substr("_text", "_start", "_length"))
-        .where("instr(_text, key) = _start")
+        .where("_start + _length - 1 <= length(_text) AND instr(_text, key) = _start")
         .select(*rows.columns, "key")
     )
     return lookup(cuts, keys, "key", "left_semi")

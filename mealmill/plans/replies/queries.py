@@ -34,8 +34,8 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = output_folder(spark, out_dir)
     stored = history_table(spark, out_dir)
     quarantine = StoredTable(spark, f"{out_dir}/rejected_replies", ["analysis_id"])
-    new = quarantine.unseen(stored.unseen(read_table(spark, data_dir, "replies")))
-    parsed = materialize(replies.parse_distinct_replies(new))
+    delivered = read_table(spark, data_dir, "replies").dropDuplicates(["analysis_id"])
+    parsed = materialize(replies.parse_replies(quarantine.unseen(stored.unseen(delivered))))
     quarantine.append(replies.rejected(parsed))
     enriched = matching.enrich_analyses(replies.accepted(parsed), read_table(spark, data_dir, "foods"))
     stored.append(history.history_rows(enriched))

@@ -1,7 +1,7 @@
 """Spark session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,18 +13,28 @@ def get_session(app_name: str = "mealmill") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Beyond 2,000 partitions Spark keeps only the mean size of shuffle blocks, which would hide a hot key.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         .getOrCreate()
     )
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those settings that the session's owner has left unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`settings`, but only for those that the session's owner has left unset."""
+    return settings(spark, {name: value for name, value in values.items() if spark.conf.get(name, None) is None})

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from mealmill.session import default_settings
 from mealmill.sources.filesystem import create_folder
+from mealmill.sources.sizing import cores, task_count
 
 
 def _scan(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
     # Spark would otherwise start one listing task for each of up to 10,000 folders.
     tasks = str(2 * spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        return spark.read.format(file_format).options(recursiveFileLookup="true", **options).load(folder)
+        files = spark.read.format(file_format).options(recursiveFileLookup="true", **options).load(folder)
+    # However small the files, Spark would put no more than 32 into a task.
+    return files.coalesce(max(cores(files), task_count(files)))
 
 
 def _id_in_name(path: str) -> Column:

@@ -24,6 +24,7 @@ from mealmill.sources.filesystem import create_file, list_names, read_text
 UPSERTS_BETWEEN_COMPACTIONS = 32
 
 _DELETED = "_deleted"
+_LAYOUT_FILE = "_layout.json"
 _NO_BATCH = "x"
 
 
@@ -40,7 +41,10 @@ class _Commit(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """A table in the folder ``path``. ``key`` names the non-null columns that identify a row for upserts."""
+    """A table in the folder ``path``, which is all that a reader needs to know.
+
+    For writers, ``key`` names the non-null columns that identify a row.
+    """
 
     spark: SparkSession
     path: str
@@ -68,12 +72,13 @@ class StoredTable:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(read_text(self.spark, f"{self._folder(commits[-1])}/_schema.json")))
-        columns = [name for name in schema.names if name != _DELETED]
+        layout = json.loads(read_text(self.spark, f"{self._folder(commits[-1])}/{_LAYOUT_FILE}"))
+        fields = [field for field in StructType.fromJson(layout["schema"]) if field.name != _DELETED]
+        columns, key = [field.name for field in fields], layout["key"]
 
         def scan(chosen: list[_Commit]) -> DataFrame:
-            reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-            rows = reader.load([self._folder(commit) for commit in chosen])
+            folders, schema = [self._folder(commit) for commit in chosen], StructType([*fields]).add(_DELETED, "boolean")
+            rows = self.spark.read.load(folders, layout["format"], schema, basePath=self.path)
             return rows if where is None else rows.where(where)
 
         plain = [commit for commit in commits if commit.kind != "upsert"]
@@ -81,14 +86,13 @@ class StoredTable:
         if not upserts:
             return scan(plain).select(columns)
 
-        schema = StructType([schema[name] for name in columns]).add(_DELETED, "boolean")
         changes = latest = scan(upserts)
         if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+            newest_first = Window.partitionBy(*key).orderBy(F.desc("commit"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         rows = latest.where(~F.col(_DELETED)).select(columns)
         if plain:
-            rows = rows.unionByName(scan(plain).join(changes, list(self.key), "left_anti").select(columns))
+            rows = rows.unionByName(scan(plain).join(changes, key, "left_anti").select(columns))
         return rows
 
     def read_or_empty(self, schema: StructType | str, where: Column | None = None) -> DataFrame:
@@ -138,7 +142,8 @@ class StoredTable:
             # Rebalancing gives few files per partition and still splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).save(folder, self.file_format, ignoreNullFields=False)
-        create_file(self.spark, f"{folder}/_schema.json", rows.schema.json())
+        layout = {"format": self.file_format, "key": list(self.key), "schema": rows.schema.jsonValue()}
+        create_file(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
         create_file(self.spark, f"{self.path}/_commits/{commit.name}")
 
     def _commits(self) -> list[_Commit]:

@@ -1,24 +1,25 @@
 """What all streaming jobs share: their feeds, their tables and the loop that runs them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from math import ceil
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmill.operators.skew import BYTES_PER_SCAN_TASK, size_in_bytes
-from mealmill.session import default_settings
+from mealmill.session import default_settings, settings
 from mealmill.sources.scratch import scratch_path, scratch_scope
+from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
 from mealmill.sources.tables import SCHEMAS, read_table
 
-# State lives on disk rather than in the executors' heaps, and each batch uploads only what it changed.
+# State lives on disk rather than in the executors' heaps, each batch uploads only what it changed, and a write needs no
+# read just to keep a row count.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,7 +29,7 @@ class StreamOptions:
 
     Attributes:
         inbox: A folder in which Parquet files land, in one subfolder per table. Without one, the stored table is
-            replayed in arrival order, which rebuilds the job's tables from the archive.
+            replayed, which rebuilds the job's tables from the archive.
         files_per_batch: The most inbox files that one micro-batch takes from each feed.
         replay_batches: The number of micro-batches that a replay is cut into.
         max_lateness: An interval such as '7 days'. Older state is then let go, and rows later than that are dropped.
@@ -51,6 +52,7 @@ class StreamContext:
     data_dir: str
     out_dir: str
     options: StreamOptions = StreamOptions()
+    _replayed: list[DataFrame] = field(default_factory=list, init=False)
 
     def fixed(self, name: str) -> DataFrame:
         """An input table that does not change while the job runs."""
@@ -83,17 +85,25 @@ class StreamContext:
 
         trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS), settings(self.spark, self._state_partitioning()):
             query = writer.option("checkpointLocation", f"{self.out_dir}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _state_partitioning(self) -> dict[str, str]:
+        """Adaptive execution cannot merge state partitions, so a replay takes no more than its size calls for."""
+        if not self._replayed:
+            return {}
+        setting = "spark.sql.shuffle.partitions"
+        return {setting: str(min(int(self.spark.conf.get(setting)), 2 * sum(map(task_count, self._replayed))))}
+
     def _replay(self, name: str) -> tuple[str, int]:
         """Lay a stored table out as files that each cover a stretch of arrival time."""
         rows = self.fixed(name)
-        files_per_batch = max(1, ceil(size_in_bytes(rows) / BYTES_PER_SCAN_TASK / self.options.replay_batches))
+        self._replayed.append(rows)
+        files_per_batch = task_count(rows, share=1 / self.options.replay_batches)
         replay = self.table(f"replay/{name}")
         replay.start_from(rows.repartitionByRange(files_per_batch * self.options.replay_batches, "received_at"))
         return replay.folders()[0], files_per_batch

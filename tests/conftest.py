@@ -2,6 +2,7 @@ from itertools import count
 
 import pytest
 
+from mealmill.session import settings
 from mealmill.sources import stored
 from tests import support
 
@@ -31,9 +32,7 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def as_on_cluster(spark):
-    """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with support.settings(spark, large):
+    with settings(spark, support.AS_ON_CLUSTER):
         yield
 
 

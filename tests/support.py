@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -18,6 +17,9 @@ from mealmill.sources.tables import SCHEMAS
 
 MONDAY = datetime(2025, 1, 6, tzinfo=timezone.utc)
 
+# These make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged.
+AS_ON_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 Rows = DataFrame | pa.Table | Sequence[dict]
 
 
@@ -88,21 +90,6 @@ def reply(analysis_id: int, raw_text: str | None, user_id: int = 1, **more) -> d
     return {"analysis_id": analysis_id, "user_id": user_id, "raw_text": raw_text, **more}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

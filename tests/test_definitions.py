@@ -1,30 +1,57 @@
-"""Every plan against its SQL definition, and on empty tables."""
+"""Every plan against its SQL definition, on sample and on odd tables, and every plan on empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mealmill.plans import all_plans
 from mealmill.plans.definitions import definition, sql_files
-from tests.support import assert_same_rows, records, run_sql, sample_dir
+from mealmill.session import settings
+from tests.odd_tables import odd_tables
+from tests.support import AS_ON_CLUSTER, assert_same_rows, records, run_sql, sample_dir, write_tables
 
 PLANS = all_plans()
+DEFINED = [name for name in PLANS if name in sql_files()]
 ALWAYS_ONE_ROW = {"catalog_overview", "fit_calorie_factors", "publish_dashboard"}
+NEVER_PLANNED = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if name in sql_files()])
-def test_plan_returns_what_its_sql_says(spark, name):
-    result = PLANS[name](spark, sample_dir("sf0.01"))
-    expected = run_sql(definition(name), sample_dir("sf0.01"))
-    assert expected
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory):
+    root = tmp_path_factory.mktemp("tables")
+    odd, empty = write_tables(root / "odd", **odd_tables(seed=1)), write_tables(root / "empty")
+    return {"sample": sample_dir("sf0.01"), "odd": odd, "empty": empty}
 
-    physical_plan = result._jdf.queryExecution().executedPlan().toString()
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in physical_plan
+
+@pytest.fixture(scope="module")
+def outcomes(spark, folders, request):
+    """Run the plans of all selected tests side by side, since on small tables they mostly wait for planning."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        options = {"model": str} if "model" in inspect.signature(PLANS[name]).parameters else {}
+        with settings(session, AS_ON_CLUSTER if tables == "odd" else {}):
+            result = PLANS[name](session, folders[tables], **options)
+            return records(result), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_plan_returns_what_its_sql_says(outcomes, folders, tables, name):
+    rows, physical_plan = outcomes[tables, name].result()
+    assert rows
+    assert_same_rows(rows, run_sql(definition(name), folders[tables]))
+    assert not [operator for operator in NEVER_PLANNED if operator in physical_plan]
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, data, name):
-    options = {"model": str} if "model" in inspect.signature(PLANS[name]).parameters else {}
-    assert len(records(PLANS[name](spark, data(), **options))) == (name in ALWAYS_ONE_ROW)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_plan_copes_without_rows(outcomes, tables, name):
+    rows, _ = outcomes[tables, name].result()
+    assert len(rows) == (name in ALWAYS_ONE_ROW)

@@ -29,7 +29,7 @@ READINGS = {
     ".5g": (5.0, 5, 0.5, 0.0),
     "5.": (5.0, 5, 5.0, 5.0),
     "-5": (5.0, 5, -5.0, -5.0),
-    "　+8\xa0\n": (8.0, 8, 8.0, 8.0),
+    "\u3000+8\xa0\n": (8.0, 8, 8.0, 8.0),
     "1e3": (1.0, 1, 1000.0, 1000.0),
     "1e999": (1.0, 1, None, 0.0),
     "NaN": (0.0, 0, None, 0.0),
@@ -96,7 +96,7 @@ def test_white_space_is_pythons_less_the_four_separator_controls():
 
 
 def test_fold_strips_only_the_ends_and_leaves_accents_alone(spark):
-    texts = [WHITE_SPACE + "Pad  THAI" + WHITE_SPACE, "Crêpe", "CRÊPE", "ΓΥΡΟΣ", "İ", "​x", "😀 ", " ", ""]
+    texts = [WHITE_SPACE + "Pad  THAI" + WHITE_SPACE, "Cre\u0302pe", "CRÊPE", "ΓΥΡΟΣ", "İ", "\u200bx", "😀 ", " ", ""]
     assert evaluate(spark, fold, texts, "string") == [text.lower().strip() for text in texts]
 
 

@@ -66,7 +66,7 @@ def test_backfill_changes_only_outdated_entries_and_only_once(spark, data, out_d
 
 
 def test_export_survives_a_rerun_and_odd_texts(spark, data, out_dir):
-    odd = {"name": 'a "b"\\\r\n 😀\x00', "ingredients": ["x", None, "x", ""], "how_its_made": "é" * 100_000}
+    odd = {"name": 'a "b"\\\r\n\u2028😀\x00', "ingredients": ["x", None, "x", ""], "how_its_made": "é" * 100_000}
     texts = {"calories": "12.50", "protein": "7", "carbs": None, "fat": ""}
     rows = [analysis(1, **odd, nutrients=texts, nutrients_num={"calories": 12.5}), analysis(2, None)]
     queries.export_analyses(spark, data(meal_history=[analysis(9)]), out_dir)

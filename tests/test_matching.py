@@ -21,7 +21,7 @@ FOODS = [
 ]
 
 MATCHES = {
-    "  RICE　": ("exact", "Rice"),
+    "  RICE\u3000": ("exact", "Rice"),
     "chicken": ("partial", "roast chicken"),
     "cola": ("partial", "chocolate"),
     "soup": ("partial", "soup "),

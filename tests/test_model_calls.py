@@ -82,7 +82,7 @@ def test_only_the_latest_summary_is_spoken_and_only_if_it_can_be(spark, data, ou
         {"analysis_id": 1, "summary_text": " new\n", "ts": at(hours=1)},
         {"analysis_id": 2, "summary_text": "fine"},
         {"analysis_id": 2, "summary_text": "cut", "error_text": ""},
-        {"analysis_id": 3, "summary_text": "　"},
+        {"analysis_id": 3, "summary_text": "\u3000"},
         {"analysis_id": 4, "summary_text": "fine"},
         {"analysis_id": 5, "summary_text": "fine"},
     ]

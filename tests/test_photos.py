@@ -117,5 +117,5 @@ def test_requests_carry_the_users_settings_and_point_to_their_photo(spark, data,
     for row in requests.values():
         assert row["reply_keys"] == list(ANALYSIS_FIELDS)
         assert all(word in row["prompt"] for word in (row["lang"], row["diet"], "JSON", *ANALYSIS_FIELDS, *NUTRIENTS))
-    outbox = StoredTable(spark, f"{out_dir}/outbox", file_format="json").read()
+    outbox = StoredTable(spark, f"{out_dir}/outbox").read()
     assert values(outbox, "image_uri") == [f"{folder}/uploads.parquet#upload_id={key}" for key in (1, 2)]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mealmill.operators import ordering
 from mealmill.operators.skew import lookup, side_table, top_per_group
-from tests.support import settings, values
+from mealmill.session import settings
+from tests.support import values
 
 pytestmark = pytest.mark.usefixtures("as_on_cluster")
 

@@ -23,7 +23,7 @@ def kept(spark, out_dir):
 
 
 def content(table):
-    pairs = values(table.read(), "key", "value")
+    pairs = values(StoredTable(table.spark, table.path, batch_id=table.batch_id).read(), "key", "value")
     assert len(dict(pairs)) == len(pairs)
     return dict(pairs)
 
