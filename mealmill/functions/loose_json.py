@@ -9,9 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mealmill.functions.expressions import let, mapped
+from mealmill.functions.numbers import without_exponent
 
 _MARK = "'"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+# The parser rewrites even everyday numbers such as 0.0005 with an exponent.
+_NEEDLESS_EXPONENT = r"\A-?\d\.\d+E(?:-4|\d|1[0-5])\z"
 _TYPE_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 
@@ -68,8 +71,11 @@ def type_name(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string as it is, anything else as compact JSON."""
-    string = F.when(F.startswith(value, F.lit(_MARK)), key_text(value))
-    return F.coalesce(string, F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1'))
+    return F.coalesce(
+        F.when(F.startswith(value, F.lit(_MARK)), key_text(value)),
+        F.when(F.rlike(value, F.lit(_NEEDLESS_EXPONENT)), without_exponent(value.try_cast("double"))),
+        F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1'),
+    )
 
 
 def as_number(value: Column) -> Column:

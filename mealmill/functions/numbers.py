@@ -68,11 +68,15 @@ def round_binary(number: Column) -> Column:
     return F.coalesce(F.translate(F.format_number(number, 1), ",", "").try_cast("double"), number)
 
 
-def decimal_text(number: Column) -> Column:
+def without_exponent(number: Column) -> Column:
     """The shortest decimal text with at least one fraction digit and no exponent: '12.0', '0.0001'."""
+    return F.regexp_replace(F.format_string("%.340f", number), r"(\.\d+?)0*+\z", "$1")
+
+
+def decimal_text(number: Column) -> Column:
+    """The same as :func:`without_exponent`, by a much faster cast wherever that gives no exponent."""
     text = number.cast("string")
-    spelled_out = F.regexp_replace(F.format_string("%.340f", number), r"(\.\d+?)0*+\z", "$1")
-    return F.when(text.contains("E"), spelled_out).otherwise(text)
+    return F.when(text.contains("E"), without_exponent(number)).otherwise(text)
 
 
 def integer_text(number: Column) -> Column:

@@ -35,4 +35,5 @@ def forecast_intake(totals: DataFrame, horizon: int = 7, min_days: int = 3) -> D
     days = with_factor(users.where(F.col("days") >= min_days).withColumn("day", ahead))
     predicted = F.greatest(F.expr("(q[0] + 2 * q[1] + q[2]) / 4") * factor, F.lit(0.0))
     actuals = totals.where(F.datediff(last_day, "day") < horizon).withColumnRenamed("total", "actual")
-    return days.join(actuals, ["user_id", "day"], "left").select("user_id", "day", "actual", predicted.alias("predicted"))
+    checked = days.join(actuals, ["user_id", "day"], "left")
+    return checked.select("user_id", "day", "actual", predicted.alias("predicted"))

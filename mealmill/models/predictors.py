@@ -51,9 +51,7 @@ def predict_health_score(history: DataFrame) -> DataFrame:
     Each nutrient enters as the band that it falls into on a log scale. That lets the effect bend, and keeps a
     misread '125' for '12,5' from dragging the fit.
     """
-    bands = [
-        F.concat_ws(":", F.lit(nutrient), F.floor(F.log1p(amount(nutrient)) * 4).cast("string")) for nutrient in NUTRIENTS
-    ]
+    bands = [F.format_string(f"{name}:%s", F.floor(F.log1p(amount(name)) * 4)) for name in NUTRIENTS]
     words = F.concat(term_set("ingredients"), F.array(F.concat_ws(":", F.lit("cuisine"), term("cuisine")), *bands))
     examples = _examples(spread(history), words, F.when(score().between(LOWEST_SCORE, HIGHEST_SCORE), score()))
     train = examples.where(_IS_TRAIN)

@@ -29,7 +29,8 @@ def recommend_dishes(history: DataFrame, limit: int = 10, held_out_days: int = 1
 
     # From here on a dish goes by its rank in popularity, as ``item``.
     counts = tried.groupBy("dish").agg(F.count("*").alias("users")).where("users >= 2")
-    items = materialize(number_rows(counts, [], [F.desc("users"), "dish"]).selectExpr("dish", "users", "seq_no AS item"))
+    ranked = number_rows(counts, [], [F.desc("users"), "dish"])
+    items = materialize(ranked.selectExpr("dish", "users", "seq_no AS item"))
     known = lookup(tried, items, "dish", "inner").drop("dish")
     known = materialize(number_rows(known, ["user_id"], ["ts", "item"]))
 

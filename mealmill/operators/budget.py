@@ -16,10 +16,10 @@ def with_budget(totals: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def daily_budget(totals: DataFrame, profiles: DataFrame, edits: DataFrame) -> DataFrame:
-    """Judge each daily total by the settings of that day, so that a later edit never rewrites the past."""
+    """Weigh each daily total against the settings of that day, so that a later edit never rewrites the past."""
     days = with_settings_on_day(totals, profiles, edits)
-    judged = days.withColumns({"total": round_total(F.col("total")), "tdee": daily_need()}).withColumns(budget_columns())
-    return judged.select("user_id", "day", "total", "weight", "activity", "tdee", "status", "amount")
+    days = days.withColumns({"total": round_total(F.col("total")), "tdee": daily_need()}).withColumns(budget_columns())
+    return days.select("user_id", "day", "total", "weight", "activity", "tdee", "status", "amount")
 
 
 def budget_streaks(totals: DataFrame, profiles: DataFrame) -> DataFrame:

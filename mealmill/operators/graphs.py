@@ -87,7 +87,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup(edges, lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    attached = lookup(edges, lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    return attached.distinct()
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,12 +67,8 @@ def edited_profiles(users: DataFrame, profiles: DataFrame, edits: DataFrame) ->
         *_latest_settings(), F.count("*").alias("edits"), F.max("ts").alias("updated_at")
     )
     joined = users.join(changes.alias("new"), "user_id", "left").join(profiles.alias("old"), "user_id", "left")
-    return joined.select(
-        "user_id",
-        *[F.coalesce(f"new.{name}", f"old.{name}", F.lit(value)).alias(name) for name, value in DEFAULT_SETTINGS.items()],
-        F.coalesce("new.edits", F.lit(0)).alias("edits"),
-        "new.updated_at",
-    )
+    settled = [F.coalesce(f"new.{name}", f"old.{name}", F.lit(DEFAULT_SETTINGS[name])).alias(name) for name in SETTINGS]
+    return joined.select("user_id", *settled, F.coalesce("new.edits", F.lit(0)).alias("edits"), "new.updated_at")
 
 
 def with_settings_on_day(days: DataFrame, profiles: DataFrame, edits: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def summary_requests(history: DataFrame, profiles: DataFrame) -> DataFrame:
 def clean_summaries(summaries: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Label each summary 'error', 'empty' or 'ok', strip the good ones, and mark each analysis's latest attempt.
 
-    Emptiness is judged before stripping, so a blank summary is 'ok' with an empty ``clean_text``.
+    Emptiness is tested before stripping, so a blank summary is 'ok' with an empty ``clean_text``.
     """
     attempt = F.struct("ts", "summary_id")
     latest = summaries.groupBy("analysis_id").agg(F.max(attempt).alias("latest"))

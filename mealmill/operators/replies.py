@@ -42,12 +42,12 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     members = F.col("members")
     has_name = loose_json.has_key(members, "name")
     reason = F.when(F.col("span") == "", "no_json").when(members.isNull(), "bad_json").when(~has_name, "no_name")
-    judged = (
+    checked = (
         _with_members(replies)
         .withColumns({"reject_reason": reason, "members": F.when(has_name, members)})
         .withColumn("nutrient_members", loose_json.as_object(loose_json.member(members, "nutrients")))
     )
-    return judged.select(
+    return checked.select(
         *_REPLY_COLUMNS,
         "reject_reason",
         F.when(F.isnotnull("reject_reason"), F.col("raw_text")).alias("raw_text"),

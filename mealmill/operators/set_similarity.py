@@ -20,8 +20,8 @@ def most_similar_sets(sets: DataFrame, k: int, threshold: float, short: int = 10
         long_enough = sets.where(F.col("size") / (short + 1) >= threshold)
         pairs = pairs.unionByName(_pairs_by_rare_items(long_enough, k, threshold, short))
 
-    distinct_pairs = pairs.where("id != other_id").groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-    best = top_per_group(distinct_pairs, ["id"], [F.desc("similarity"), "other_id"], k)
+    pairs = pairs.where("id != other_id").groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
+    best = top_per_group(pairs, ["id"], [F.desc("similarity"), "other_id"], k)
     others = sets.selectExpr("id AS other_id", "name AS other_name")
     named = lookup(best.join(sets.select("id", "name"), "id"), others, "other_id")
     return named.select("name", "other_name", "similarity")

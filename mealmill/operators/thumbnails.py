@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.operators.photos import PNG_SIGNATURE, with_image_header
-from mealmill.operators.skew import lookup, spread
+from mealmill.operators.skew import spread
 from mealmill.sources.files import decode_photo_folder, write_files
-from mealmill.sources.scratch import materialize, scratch_path
+from mealmill.sources.scratch import scratch_path
 
 # PNG colour types by number of channels: grey, RGB and RGBA.
 _PNG_COLOUR_TYPES = {1: 0, 3: 2, 4: 6}
@@ -22,30 +22,28 @@ def render_thumbnails(photos: DataFrame, width: int = 150, max_pixels: int = 100
 
     A photo fails as 'not_an_image' by its header, as 'too_many_pixels' if it or its thumbnail would exceed
     ``max_pixels``, since a tiny file can unpack to gigabytes, and as 'undecodable' if the decoder gives up. Spark's
-    ``image`` source does the decoding and reads only files, so each distinct photo is written to a scratch file.
+    ``image`` source does the decoding and reads only files, so the photos are first written to scratch files.
     """
-    height = F.greatest(F.round(F.try_divide(F.col("height") * width, "width")), F.lit(1)).cast("bigint")
+    spark = photos.sparkSession
+    height = F.try_divide(F.col("height") * width, "width")
     pixels = F.greatest(F.expr("double(width) * height"), height * width)
-    failure = F.when(F.expr("coalesce(least(width, height), 0) = 0"), "not_an_image").when(
-        pixels > max_pixels, "too_many_pixels"
-    )
-    checked = with_image_header(photos).select(
-        "upload_id", "user_id", "content", F.sha2("content", 256).alias("digest"), failure.alias("failure")
-    )
-    checked = materialize(checked)
+    has_no_size = F.expr("coalesce(least(width, height), 0) = 0")
+    failure = F.when(has_no_size, "not_an_image").when(pixels > max_pixels, "too_many_pixels")
+    checked = with_image_header(spread(photos)).withColumn("failure", failure)
 
-    folder = scratch_path(photos.sparkSession, "photos")
-    distinct = checked.where("failure IS NULL").select("digest", "content").distinct()
-    write_files(spread(distinct), folder, F.expr("concat(left(digest, 1), '/', digest)"), F.col("content"))
-    decoded = decode_photo_folder(photos.sparkSession, folder).where("image.width > 0")
+    folder = scratch_path(spark, "photos")
+    file = ["concat(user_id, '/', upload_id) AS path", "if(failure IS NULL, content, NULL) AS content"]
+    checked = write_files(checked.selectExpr("upload_id", "user_id", "failure", *file), folder)
+    decoded = decode_photo_folder(spark, folder).where("image.width > 0")
 
+    @F.pandas_udf("width int, height int, thumbnail binary")
     def shrink(images: pd.DataFrame) -> pd.DataFrame:
         rendered = [_thumbnail(image, width) for image in images.itertuples()]
         return pd.DataFrame(rendered, columns=["width", "height", "thumbnail"])
 
-    rendered = F.pandas_udf(shrink, "width int, height int, thumbnail binary")("image").alias("rendered")
-    thumbnails = decoded.select(F.substring_index("image.origin", "/", -1).alias("digest"), rendered)
-    return lookup(checked.drop("content"), materialize(thumbnails), "digest").selectExpr(
+    # The size of the files says little about that of their thumbnails, so it must not lead to a broadcast.
+    thumbnails = decoded.select("upload_id", shrink("image").alias("rendered")).hint("merge")
+    return checked.join(thumbnails, "upload_id", "left").selectExpr(
         "upload_id", "user_id", "rendered.*", "coalesce(failure, nvl2(rendered, 'rendered', 'undecodable')) AS status"
     )
 

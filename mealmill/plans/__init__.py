@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every ``queries`` module in this package, by name."""
-    modules = [import_module(f"{__name__}.{area.name}.queries") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    areas = [area.name for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    modules = [import_module(f"{__name__}.{area}.queries") for area in areas]
     return {
         name: plan
         for module in modules

@@ -14,5 +14,6 @@ WITH sums AS (
     FROM sums
 )
 SELECT count(*) AS food_count, any_value(COLUMNS('^kcal_per_')),
-       sqrt(avg((calories - kcal_per_protein * protein - kcal_per_carbs * carbs - kcal_per_fat * fat) ** 2)) AS rms_error
+       sqrt(avg((calories - kcal_per_protein * protein - kcal_per_carbs * carbs - kcal_per_fat * fat) ** 2))
+           AS rms_error
 FROM foods, factors

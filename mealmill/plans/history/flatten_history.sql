@@ -1,7 +1,8 @@
 WITH readings AS (
     SELECT *, [TRY_CAST(regexp_extract(translate(replace(text, ',', ''), :digits), '\d+(\.\d+)?') AS DOUBLE)
                FOR text IN [nutrients.calories, nutrients.protein, nutrients.carbs, nutrients.fat]] AS numbers,
-           TRY_CAST(regexp_extract(translate(trim(health_score, :white_space), :digits), :whole_number) AS DOUBLE) AS score
+           TRY_CAST(regexp_extract(translate(trim(health_score, :white_space), :digits), :whole_number) AS DOUBLE)
+               AS score
     FROM meal_history
 )
 SELECT analysis_id, user_id, ts, coalesce(name, 'Unknown') AS name,

@@ -60,15 +60,23 @@ def analysis_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def recognize_dishes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: Callable[[str, bytes], str], **policy
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: Callable[[str, bytes], str],
+    id_offset: int = 0,
+    **policy,
 ) -> DataFrame:
     """Send each accepted photo to a vision model and store its raw reply, resuming where an earlier run stopped.
 
     ``model(prompt, photo)`` returns the reply text, and ``policy`` takes the fields of ``CallPolicy``. Writes the table
-    ``recognitions``, in which a failed call has an ``error_text``.
+    ``recognitions``. Its rows without an ``error_text`` can be ingested as ``replies``: they carry the times of their
+    upload, and its id plus ``id_offset`` as ``analysis_id``.
     """
+    analysis_id = (F.col("upload_id") + id_offset).alias("analysis_id")
     requests = _requests(spark, data_dir).select(
-        "upload_id", "user_id", "ts", "lang", "diet", F.struct("prompt", "content").alias("arguments")
+        analysis_id, "user_id", "ts", "received_at", "upload_id", F.struct("prompt", "content").alias("arguments")
     )
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/recognitions", ["upload_id"])
     answer_requests(requests, model, StructField("raw_text", StringType()), table, CallPolicy(**policy))

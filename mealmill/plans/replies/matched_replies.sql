@@ -3,7 +3,8 @@
 WITH keyed AS (
     SELECT p.*, upload_id, trim(lower(nullif(name, '')), :white_space) AS key, [
         coalesce(v[1], TRY_CAST(regexp_extract(translate(replace(v[2], ',', ''), :digits), '\d+(\.\d+)?') AS DOUBLE), 0)
-        FOR v IN list_zip([calories_num, protein_num, carbs_num, fat_num], [calories, protein, carbs, fat])] AS estimates
+        FOR v IN list_zip([calories_num, protein_num, carbs_num, fat_num], [calories, protein, carbs, fat])
+    ] AS estimates
     FROM parse_replies p JOIN reply_objects USING (analysis_id)
     WHERE reject_reason IS NULL
 ), winners AS (

@@ -2,7 +2,8 @@
 WITH meals AS (
     SELECT user_id, match_type, coalesce(abs(trunc(food.calories)), estimates[1]) AS calories,
            coalesce(abs(food.protein), estimates[2]) AS protein,
-           TRY_CAST(regexp_extract(translate(trim(health_score, :white_space), :digits), :whole_number) AS DOUBLE) AS score
+           TRY_CAST(regexp_extract(translate(trim(health_score, :white_space), :digits), :whole_number) AS DOUBLE)
+               AS score
     FROM matched_replies
 )
 SELECT user_id, count(*) AS analyses, count(*) FILTER (match_type <> 'none') AS enriched,

@@ -1,5 +1,5 @@
 -- uses: reply_objects
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN span = '' THEN 'no_json' WHEN object IS NULL THEN 'bad_json'
                    WHEN NOT json_exists(object, '$.name') THEN 'no_name' END AS reject_reason,
            if(reject_reason IS NULL, object, NULL) AS o
@@ -9,7 +9,7 @@ WITH judged AS (
            [if(json_type(o, '$.' || k) = 'ARRAY', json_extract_string(o, '$.' || k)::JSON ->> '$[*]', NULL)
             FOR k IN ['ingredients', 'allergens', 'dietary_tags', 'health_benefits', 'health_concerns']] AS lists,
            ['$.nutrients.' || k FOR k IN ['calories', 'protein', 'carbs', 'fat']] AS paths
-    FROM judged
+    FROM checked
 ), nutrients AS (
     SELECT *, [json_extract_string(o, p) FOR p IN paths] AS texts,
            [if(json_type(o, p) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), json_extract_string(o, p), NULL)::DOUBLE

@@ -24,8 +24,8 @@ def energy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge users' edits into the table ``profiles``, the latest edit of each setting winning.
 
-    Edits are remembered in ``applied_edits``, or in ``refused_edits`` if out of bounds. A user with new edits is settled
-    from all of theirs, so late, repeated and batched edits lead to the same table.
+    Edits are remembered in ``applied_edits``, or in ``refused_edits`` if out of bounds. A user with new edits is
+    settled from all of theirs, so late, repeated and batched edits lead to the same table.
     """
     out_dir = output_folder(spark, out_dir)
     saved, edits = read_tables(spark, data_dir, "user_profiles", "profile_edits")
@@ -81,7 +81,7 @@ def log_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every logged day against the need that its user's profile gave on that day."""
+    """Weigh every logged day against the need that its user's profile gave on that day."""
     saved, edits = read_tables(spark, data_dir, "user_profiles", "profile_edits")
     return budget.daily_budget(_daily_totals(spark, data_dir), saved, edits)
 
@@ -97,7 +97,7 @@ def budget_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each user's daily calories for the last week on record from the weeks before, beside what they logged."""
+    """Forecast each user's daily calories for the last week on record from the weeks before, beside the actuals."""
     return forecast.forecast_intake(_daily_totals(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mealmill.session import default_settings
 from mealmill.sources.filesystem import create_folder
+from mealmill.sources.scratch import materialize
 from mealmill.sources.sizing import cores, task_count
 
 
@@ -27,7 +28,7 @@ def _id_in_name(path: str) -> Column:
 
 
 def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id`` and ``body`` of the multi-line UTF-8 files ``<file_id>.json`` in a folder."""
+    """``file_id`` and ``body`` of the multi-line UTF-8 files ``<file_id>.json`` in a folder, empty ones aside."""
     files = _scan(spark, folder, "text", wholetext="true", pathGlobFilter="*.json")
     return files.select(_id_in_name("_metadata.file_path").alias("file_id"), F.col("value").alias("body"))
 
@@ -42,24 +43,26 @@ def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The path and pixels of each file in a folder, as Spark's ``image`` struct. Its width is -1 if decoding fails."""
-    return _scan(spark, folder, "image")
+    """``upload_id`` and the pixels, as Spark's ``image`` struct, of each photo file. Width -1 means undecodable."""
+    return _scan(spark, folder, "image").select(_id_in_name("image.origin").alias("upload_id"), "image")
 
 
-def write_files(rows: DataFrame, folder: str, name: Column, content: Column) -> None:
-    """Have the executors write each row's binary ``content`` to the file ``name`` inside a new folder."""
+def write_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Have the executors write each row's binary ``content``, unless null, to its ``path`` inside a new folder.
+
+    Returns the rows less their content, so that they need not be computed again.
+    """
     uri = create_folder(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = FileSystem.from_uri(uri)
         for batch in batches:
-            paths = [f"{root}/{relative}" for relative in batch["name"].to_pylist()]
-            for parent in set(map(dirname, paths)):
+            files = {f"{root}/{path}": data for path, data in zip(batch["path"], batch["content"]) if data.is_valid}
+            for parent in set(map(dirname, files)):
                 fs.create_dir(parent)
-            for path, data in zip(paths, batch["content"]):
+            for path, data in files.items():
                 with fs.open_output_stream(path, compression=None) as stream:
                     stream.write(data.as_buffer())
-            yield batch.select(["name"])
+            yield batch.drop_columns("content")
 
-    files = rows.select(name.alias("name"), content.alias("content"))
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    return materialize(rows.mapInArrow(write, rows.drop("content").schema))

@@ -12,12 +12,11 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    fs, path = _resolve(spark, folder)
-    if not fs.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, by name, that matches a glob pattern."""
+    fs, path = _resolve(spark, pattern)
+    matches = fs.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -29,14 +28,17 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_file(spark: SparkSession, file: str, text: str = "") -> None:
-    """Write a new file. It is an error if the file exists."""
+def publish_text(spark: SparkSession, file: str, text: str) -> None:
+    """Make a new file appear whole or not at all. It is an error if the file exists."""
     fs, path = _resolve(spark, file)
-    stream = fs.create(path, False)
+    draft = path.suffix(f".{uuid4().hex}.draft")
+    stream = fs.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if fs.exists(path) or not fs.rename(draft, path):
+        raise FileExistsError(file)
 
 
 def create_folder(spark: SparkSession, folder: str) -> str:

@@ -1,9 +1,9 @@
 """Result tables that can be appended to, upserted and replaced safely with plain Parquet.
 
-Every write goes to a new folder and counts only once an empty marker file names it::
+Every write goes to a new folder, and counts only once a manifest lists it::
 
-    <table>/commit=00000003-upsert-17-5f0c1a2b/part-....parquet
-    <table>/_commits/00000003-upsert-17-5f0c1a2b
+    <table>/commit=00000003-5f0c1a2b/part-....parquet
+    <table>/_manifests/00000003.json
 
 So a job that stops half-way leaves the table as it was, and a job may read the table it is writing. Nothing is ever
 overwritten or deleted. A table must have one writer at a time.
@@ -19,24 +19,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealmill.sources.filesystem import create_file, list_names, read_text
+from mealmill.sources.filesystem import last_match, publish_text, read_text
 
 UPSERTS_BETWEEN_COMPACTIONS = 32
 
 _DELETED = "_deleted"
-_LAYOUT_FILE = "_layout.json"
-_NO_BATCH = "x"
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    batch: str
-    token: str
+class _Manifest(NamedTuple):
+    """The state of a table after a write.
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+    Rows in ``upserts`` hide those with the same key in earlier folders. ``batch_id`` is the last micro-batch applied.
+    """
+
+    version: int = -1
+    batch_id: int | None = None
+    version_before_batch: int = -1
+    file_format: str = ""
+    schema: dict | None = None
+    key: Sequence[str] = ()
+    inserts: Sequence[str] = ()
+    upserts: Sequence[str] = ()
 
 
 @dataclasses.dataclass(frozen=True)
@@ -61,7 +64,7 @@ class StoredTable:
         return dataclasses.replace(self, batch_id=batch_id)
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
+        return self._visible().version >= 0
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -69,96 +72,106 @@ class StoredTable:
         ``where`` is applied in the scan, before old versions of a row are hidden. If it holds for one version of a
         row, it must therefore hold for all later ones.
         """
-        commits = self._live_commits()
-        if not commits:
+        manifest = self._visible()
+        if manifest.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        layout = json.loads(read_text(self.spark, f"{self._folder(commits[-1])}/{_LAYOUT_FILE}"))
-        fields = [field for field in StructType.fromJson(layout["schema"]) if field.name != _DELETED]
-        columns, key = [field.name for field in fields], layout["key"]
+        schema = StructType.fromJson(manifest.schema).add(_DELETED, "boolean")
+        columns, key = schema.names[:-1], list(manifest.key)
 
-        def scan(chosen: list[_Commit]) -> DataFrame:
-            folders, schema = [self._folder(commit) for commit in chosen], StructType([*fields]).add(_DELETED, "boolean")
-            rows = self.spark.read.load(folders, layout["format"], schema, basePath=self.path)
+        def scan(folders: Sequence[str]) -> DataFrame:
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            rows = self.spark.read.load(paths, manifest.file_format, schema, basePath=self.path)
             return rows if where is None else rows.where(where)
 
-        plain = [commit for commit in commits if commit.kind != "upsert"]
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        if not upserts:
-            return scan(plain).select(columns)
-
-        changes = latest = scan(upserts)
-        if len(upserts) > 1:
+        if not manifest.upserts:
+            return scan(manifest.inserts).select(columns)
+        changes = latest = scan(manifest.upserts)
+        if len(manifest.upserts) > 1:
             newest_first = Window.partitionBy(*key).orderBy(F.desc("commit"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         rows = latest.where(~F.col(_DELETED)).select(columns)
-        if plain:
-            rows = rows.unionByName(scan(plain).join(changes, key, "left_anti").select(columns))
+        if manifest.inserts:
+            rows = rows.unionByName(scan(manifest.inserts).join(changes, key, "left_anti").select(columns))
         return rows
 
     def read_or_empty(self, schema: StructType | str, where: Column | None = None) -> DataFrame:
         """Like :meth:`read`, but no rows of the given schema before the first write."""
         return self.read(where) if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table."""
+        return rows.join(self.read(), list(self.key), "left_anti") if self.exists() else rows
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. All other commit folders can be expired."""
+        manifest = self._visible()
+        return [f"{self.path}/{folder}" for folder in (*manifest.inserts, *manifest.upserts)]
+
     def start_from(self, rows: DataFrame) -> None:
         """Create the table from ``rows`` unless it exists."""
         if not self.exists():
             self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(rows, "replace")
+        """Make ``rows`` the whole table. They are written as they come, without a shuffle."""
+        self._commit(rows, self._latest()._replace(inserts=(), upserts=()), "inserts")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table has never held."""
-        self._commit(rows, "append")
+        self._commit(self._gathered(rows), self._latest(), "inserts")
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or update ``rows``, one per key. Those that satisfy ``delete_when`` remove their key instead."""
-        if sum(commit.kind == "upsert" for commit in self._live_commits()) >= UPSERTS_BETWEEN_COMPACTIONS:
-            self.compact()
-        self._commit(rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when), "upsert")
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not in the table."""
-        return rows.join(self.read(), list(self.key), "left_anti") if self.exists() else rows
+        if len(self._visible().upserts) >= UPSERTS_BETWEEN_COMPACTIONS:
+            dataclasses.replace(self, batch_id=None).compact()
+        changes = rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when)
+        self._commit(self._gathered(changes), self._latest(), "upserts")
 
     def compact(self) -> None:
-        """Rewrite the table as one commit, so that reads have nothing to merge."""
-        if not any(map(self._is_own, self._commits())):
-            dataclasses.replace(self, batch_id=None).replace(self.read())
+        """Rewrite the table as one folder, so that reads have nothing to merge."""
+        self.replace(self._gathered(self.read()))
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows. All other commit folders can be expired."""
-        return [self._folder(commit) for commit in self._live_commits()]
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives few files per partition and still splits a partition that is too large for one task."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        earlier = self._commits()
-        if any(map(self._is_own, earlier)):
+    def _commit(self, rows: DataFrame, base: _Manifest, listing: str) -> None:
+        """Write ``rows`` to a new folder, and publish the successor of ``base`` with that added to a ``listing``."""
+        if self._is_own(base):
             return
-        number = int(earlier[-1].number) + 1 if earlier else 0
-        batch = _NO_BATCH if self.batch_id is None else str(self.batch_id)
-        commit = _Commit(f"{number:08d}", kind, batch, uuid4().hex[:8])
-        folder = self._folder(commit)
-        if self.partition_by:
-            # Rebalancing gives few files per partition and still splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).save(folder, self.file_format, ignoreNullFields=False)
-        layout = {"format": self.file_format, "key": list(self.key), "schema": rows.schema.jsonValue()}
-        create_file(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
-        create_file(self.spark, f"{self.path}/_commits/{commit.name}")
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-")) for name in list_names(self.spark, f"{self.path}/_commits")]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if not self._is_own(commit)]
-        start = max((at for at, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
-
-    def _is_own(self, commit: _Commit) -> bool:
-        return commit.batch == str(self.batch_id)
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={commit.name}"
+        version = base.version + 1
+        folder = f"commit={version:08d}-{uuid4().hex[:8]}"
+        writer = rows.write.partitionBy(*self.partition_by).option("ignoreNullFields", False)
+        writer.save(f"{self.path}/{folder}", self.file_format)
+        manifest = base._replace(
+            version=version,
+            file_format=self.file_format,
+            schema=rows.drop(_DELETED).schema.jsonValue(),
+            key=self.key,
+            **{listing: [*getattr(base, listing), folder]},
+        )
+        if self.batch_id is not None:
+            manifest = manifest._replace(batch_id=self.batch_id, version_before_batch=base.version)
+        publish_text(self.spark, self._manifest_file(version), json.dumps(manifest._asdict()))
+
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:08d}.json"
+
+    def _load(self, file: str | None) -> _Manifest:
+        return _Manifest(**json.loads(read_text(self.spark, file))) if file else _Manifest()
+
+    def _latest(self) -> _Manifest:
+        return self._load(last_match(self.spark, f"{self.path}/_manifests/*.json"))
+
+    def _visible(self) -> _Manifest:
+        latest = self._latest()
+        if not self._is_own(latest):
+            return latest
+        earlier = latest.version_before_batch
+        return self._load(self._manifest_file(earlier) if earlier >= 0 else None)
+
+    def _is_own(self, manifest: _Manifest) -> bool:
+        return self.batch_id is not None and manifest.batch_id == self.batch_id
 
 
 def history_table(spark: SparkSession, out_dir: str) -> StoredTable:

@@ -50,7 +50,7 @@ def keep_budget_alerts(context: StreamContext) -> StoredTable:
 
 
 def keep_live_totals(context: StreamContext) -> StoredTable:
-    """Keep the table ``live_totals``: the number and unrounded ``calories`` of each user's entries since their clear."""
+    """Keep the table ``live_totals``: the number and unrounded ``calories`` of each user's uncleared entries."""
     clears = presses(context.feed("user_actions"), "clear_log").select("user_id", "ts")
     events = _entries(context).unionByName(clears, allowMissingColumns=True)
     totals = context.table("live_totals", ["user_id"])

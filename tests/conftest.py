@@ -41,13 +41,13 @@ def stop_before_write(monkeypatch):
     """Make a job fail once, after it has written the files of its n-th commit but before they count."""
 
     def arm(number: int) -> None:
-        markers, create_file = count(1), stored.create_file
+        writes, publish_text = count(1), stored.publish_text
 
-        def create_or_stop(spark, file, text=""):
-            if "/_commits/" in file and "/replay/" not in file and next(markers) == number:
+        def publish_or_stop(spark, file, text):
+            if "/replay/" not in file and next(writes) == number:
                 raise support.Stopped
-            create_file(spark, file, text)
+            publish_text(spark, file, text)
 
-        monkeypatch.setattr(stored, "create_file", create_or_stop)
+        monkeypatch.setattr(stored, "publish_text", publish_or_stop)
 
     return arm

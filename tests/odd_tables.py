@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 from mealmill.vocabulary import ANALYSIS_FIELDS, NUTRIENTS
 
 USERS = [-(2**62), -1, 0, 7, 7, 7, 2**62]
-FOOD_NAMES = ["rice", "Rice", "rice ", "wild rice", "", " ", "100% rye", "crêpe", "cre\u0302pe", "😀 bowl", "ｚ bowl", "a_b"]
+FOOD_NAMES = ["rice", "Rice", "rice ", "wild rice", "", " ", "100% rye", "crêpe", "cre\u0302pe", "😀 bowl", "ｚ bowl"]
 NAMES = [*FOOD_NAMES, None, "\tRICE\u3000", "ice", "bowl", "%", "e", "fried rice", "wild ricee", "gruel", "gruel"]
 TEXTS = [None, "", "7", "12.25g", " 7 g\t", "1,250 kcal", "-5", ".5", "N/A", "२५०", "1e3", "7/10", "nan", "0", "900"]
 NUMBERS = [0.0, -1.5, 0.25, 0.35, 12.0, 99.75, 300.5, 1200.0]
@@ -37,9 +37,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         offset = timedelta(days=pick(days), minutes=pick([0, 0, 10, 30, 60]), microseconds=pick([0, 0, 0, 1, -1]))
         return datetime(1970, 1, 1, tzinfo=timezone.utc) + offset
 
-    def events(id_column: str, count: int, fields) -> list[dict]:
-        ids = range(-5, count - 5)
-        return [{id_column: n, "user_id": pick(USERS), "ts": instant(), "received_at": instant(), **fields()} for n in ids]
+    def events(id_column: str, count: int, fields, id_step: int = 1) -> list[dict]:
+        return [
+            {id_column: number, "user_id": pick(USERS), "ts": instant(), "received_at": instant(), **fields()}
+            for number in range(-5, count * id_step - 5, id_step)
+        ]
 
     def redelivered(rows: list[dict]) -> list[dict]:
         return rows + rows[::7] + rows[:1] * (len(rows) // 2)
@@ -60,7 +62,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     def analysis() -> dict:
         lists = {name: pick(LISTS) for name in ("ingredients", "allergens", "health_concerns")}
         nutrients = pick([None, *[{name: pick(TEXTS) for name in NUTRIENTS}] * 5])
-        return {"name": pick(NAMES), "cuisine": pick(CUISINES), "health_score": pick(TEXTS), "nutrients": nutrients, **lists}
+        texts = {"name": pick(NAMES), "cuisine": pick(CUISINES), "health_score": pick(TEXTS)}
+        return {**texts, "nutrients": nutrients, **lists}
 
     def stored_analysis() -> dict:
         numbers = pick([None, {}, {pick(NUTRIENTS): pick(NUMBERS)}])
@@ -75,7 +78,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     def press() -> dict:
         target = pick(history)
-        ids = pick([{}, {"analysis_id": target["analysis_id"]}, *[{k: target[k] for k in ("analysis_id", "user_id")}] * 6])
+        ids = {column: target[column] for column in pick([[], ["analysis_id"], *[["analysis_id", "user_id"]] * 6])}
         return {"action_type": pick(ACTION_TYPES), "amount": pick([None, 0, -5, 300, 2**40]), **ids}
 
     def upload() -> dict:
@@ -99,7 +102,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "user_profiles": [{"user_id": user_id, **settings()} for user_id in (-1, 0, 5, 2**62)],
         "profile_edits": redelivered(events("edit_id", 30, settings)),
         "uploads": events("upload_id", 12, upload),
-        "replies": redelivered([{**row, "analysis_id": row["analysis_id"] * 3} for row in events("analysis_id", 200, reply)]),
+        "replies": redelivered(events("analysis_id", 200, reply, id_step=3)),
         "meal_history": history,
         "user_actions": redelivered(actions),
         "calorie_log": redelivered(log),

@@ -20,7 +20,7 @@ def test_files_are_read_from_a_folder_and_bad_ones_set_aside(spark, data, tmp_pa
     bodies = [
         body(crêpe={"calories": " 2.5e2\t", "allergens": ["Egg", None, 3, "Egg"], "cuisine": ["a", "b"], "note": {}}),
         body(plain={}, nulls={"allergens": None, "cuisine": None}, mistyped={"allergens": "Egg"}),
-        '{"twice": {"calories": "unknown"}, "twice": {"calories": 9, "calories": 1, "protein": 2, "carbs": 3, "fat": 4}}',
+        '{"twice": {"calories": "?"}, "twice": {"calories": 9, "calories": 1, "protein": 2, "carbs": 3, "fat": 4}}',
         "{}",
         body(good={}, bad={"fat": "4g"}),
         body(bad={"fat": True}),

@@ -71,7 +71,7 @@ def test_active_users_are_within_five_percent(spark):
 
 
 def test_frequent_searches_stand_out_of_a_tail_that_overflows_the_sketch(spark):
-    text = "CASE WHEN id % 200 = 0 THEN ' Soup' WHEN id % 260 = 1 THEN 'stew' WHEN id % 3 = 0 THEN 'rice' ELSE id || '' END"
+    text = "if(id % 200 = 0, ' Soup', if(id % 260 = 1, 'stew', if(id % 3 = 0, 'rice', string(id))))"
     searches = spark.range(400_000).selectExpr(f"explode(array({text}, if(id < 99, ' ', NULL))) AS search_text")
     found = values(usage.approx_frequent_searches(searches), "search_key", "est_count", "total_searches")
     rice = sum(at % 3 == 0 and at % 200 != 0 and at % 260 != 1 for at in range(400_000))
@@ -95,8 +95,8 @@ def test_calorie_quantiles_are_values_near_their_rank(run):
 
 def test_health_scores_beat_the_mean_without_seeing_held_out_labels(spark, run):
     rows = run("predict_health_score")
-    scores = {row["analysis_id"]: row["health_score"] for row in run("flatten_history")}
-    assert {row["analysis_id"]: row["label"] for row in rows} == {k: s if 1 <= s <= 10 else None for k, s in scores.items()}
+    scores = values(run("flatten_history"), "analysis_id", "health_score")
+    assert values(rows, "analysis_id", "label") == [(key, score if 1 <= score <= 10 else None) for key, score in scores]
     assert_every_fifth_is_held_out(rows)
     assert all(1 <= row["predicted_score"] <= 10 for row in rows)
     labels, predictions = np.array(values(in_split(rows, "test"), "label", "predicted_score")).T
@@ -215,7 +215,8 @@ def test_forecasts_beat_repeating_the_last_day_without_seeing_the_future(spark,
         if day <= cutoff:
             past[user_id].append(total)
     actuals = {(user_id, day): total for user_id, day, total in totals}
-    keys = [(user_id, cutoff + timedelta(ahead)) for user_id in past if len(past[user_id]) >= 3 for ahead in range(1, 8)]
+    regulars = [user_id for user_id, days in past.items() if len(days) >= 3]
+    keys = [(user_id, cutoff + timedelta(ahead)) for user_id in regulars for ahead in range(1, 8)]
 
     rows = run("forecast_intake")
 

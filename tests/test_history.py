@@ -62,7 +62,12 @@ def test_backfill_changes_only_outdated_entries_and_only_once(spark, data, out_d
     assert values(changed, "analysis_id", "old_calories", "calories") == [(2, "100", "100"), (3, None, "80")]
     assert queries.backfill_history(spark, folder, out_dir).isEmpty()
     stored = history_table(spark, out_dir).read().select("analysis_id", "nutrients.fat", "how_its_made")
-    assert values(stored, *stored.columns) == [(1, "4.0g", None), (2, "4.0g", "Boil."), (3, "4.0g", None), (4, None, None)]
+    assert values(stored, *stored.columns) == [
+        (1, "4.0g", None),
+        (2, "4.0g", "Boil."),
+        (3, "4.0g", None),
+        (4, None, None),
+    ]
 
 
 def test_export_survives_a_rerun_and_odd_texts(spark, data, out_dir):
@@ -194,7 +199,8 @@ def test_verdicts(table):
 
 def test_names_resolve_exactly_and_to_their_earliest_entry(table):
     fats = [("a", "0"), ("a", "9"), ("b", "0.25g"), ("", "1")]
-    analyses = table("meal_history", [analysis(at, name, nutrients={"fat": fat}) for at, (name, fat) in enumerate(fats)])
+    rows = [analysis(at, name, nutrients={"fat": fat}) for at, (name, fat) in enumerate(fats)]
+    analyses = table("meal_history", rows)
     names = [("a", "b"), ("b", "a"), ("a", "a"), ("a", "B"), ("a", ""), (None, "a")]
     pairs = [{"pair_id": at, "user_id": 1, "name_1": one, "name_2": two} for at, (one, two) in enumerate(names)]
 

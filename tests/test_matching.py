@@ -54,7 +54,7 @@ def test_containment_join_finds_every_pair_once(spark, as_on_cluster):
 
 
 def test_a_match_overrides_even_with_empty_values_and_a_miss_changes_nothing(table):
-    estimate = {"nutrients": {"calories": "9"}, "nutrients_num": {"calories": 9.0}, "allergens": ["Soy"], "cuisine": "X"}
+    estimate = {"nutrients": {"fat": "9"}, "nutrients_num": {"fat": 9.0}, "allergens": ["Soy"], "cuisine": "X"}
     rows = [analysis(1, "Chicken"), analysis(2, "diet cola", **estimate), analysis(3, "unheard of", **estimate)]
     history, foods = table("meal_history", rows), table("foods", FOODS)
     once = matching.enrich_analyses(history, foods)
@@ -62,7 +62,7 @@ def test_a_match_overrides_even_with_empty_values_and_a_miss_changes_nothing(tab
 
     assert enriched[1]["name"] == "Chicken"
     assert enriched[1]["nutrients"] == {"calories": "300", "protein": "30.0g", "carbs": "0.0g", "fat": "0.25g"}
-    assert (enriched[2]["allergens"], enriched[2]["cuisine"], enriched[2]["nutrients_num"]["calories"]) == (None, "", None)
+    assert (enriched[2]["allergens"], enriched[2]["cuisine"], enriched[2]["nutrients_num"]["fat"]) == (None, "", None)
     assert_same_rows(once.where("NOT was_enriched").select(history.columns), history.where("analysis_id = 3"))
     assert_same_rows(matching.enrich_analyses(once, foods).select(once.columns), once)
 

@@ -5,9 +5,11 @@ from uuid import uuid4
 
 import pytest
 
+from mealmill.operators.replies import parse_replies
 from mealmill.plans.photos.queries import recognize_dishes
 from mealmill.plans.summaries import queries
 from mealmill.sources.stored import StoredTable
+from mealmill.sources.tables import read_table
 from tests.support import Stopped, analysis, at, keyed, values
 
 
@@ -32,13 +34,16 @@ def called_for(calls):
 
 
 def test_recognition_resumes_after_the_last_committed_wave(spark, photos, out_dir, calls, stop_before_write):
+    def answer(prompt, photo):
+        return f"{photo.decode()} {'Paleo' in prompt}"
+
     def model(prompt, photo):
         (calls / uuid4().hex).write_bytes(photo)
-        return f"{photo.decode()} {'Paleo' in prompt}"
+        return answer(prompt, photo)
 
     stop_before_write(2)
     with pytest.raises(Stopped):
-        recognize_dishes(spark, photos, out_dir, model=lambda prompt, photo: f"{photo.decode()} True", rows_per_commit=4)
+        recognize_dishes(spark, photos, out_dir, model=answer, rows_per_commit=4)
     done = values(StoredTable(spark, f"{out_dir}/recognitions").read(), "upload_id")
 
     replies = recognize_dishes(spark, photos, out_dir, model=model, rows_per_commit=4)
@@ -47,6 +52,12 @@ def test_recognition_resumes_after_the_last_committed_wave(spark, photos, out_di
     assert done and sorted(done + called_for(calls)) == list(range(12))
 
 
+def test_recognitions_can_be_ingested_as_replies(spark, photos):
+    replies = recognize_dishes(spark, photos, model=lambda prompt, photo: '{"name": "soup"}', id_offset=100)
+    assert replies.drop("error_text").dtypes == read_table(spark, photos, "replies").dtypes
+    assert values(parse_replies(replies), "analysis_id", "name") == [(at + 100, "soup") for at in range(12)]
+
+
 def test_failures_are_retried_then_recorded_and_healed_by_a_rerun(spark, photos, out_dir, calls):
     def overloaded(prompt, photo):
         if photo == b"5":

@@ -27,7 +27,8 @@ VERDICTS = {
     '{"name": "a"} and {"name": "b"}': "bad_json",
     '{"name": "a"}{"name": "b"}': "bad_json",
     '{"name": "a"}, {"name": "b"}': "bad_json",
-    '{"name": "a"},{"end":0}]}': "bad_json",
+    '{"name": "a"},{"0":0}]}': "bad_json",
+    '{"name": "a"},{"\\u0030":0}]}': "bad_json",
     '{"name": "a"}], "items": [{"name": "b"}': "bad_json",
     '{"name": "a"}}': "bad_json",
     '{"name": "a", "note": NaN}': "bad_json",
@@ -42,6 +43,7 @@ VERDICTS = {
 
 ODD_VALUES = [
     *["12g", "12", "", " a ", 'say "hi"\\', "'", "[1]", '{"fat": 1}', "null", "true", "line\nbreak", "रोटी"],
+    *['"5', '\\"\'', "-", "'5", "1.0E7", "true story", ["5", "'", '"\'', {"5": "[", "'": 'a"\''}], 0.0005, 12345678.5],
     *[None, True, False, 0, -5, 12.5, [], {}, ["a", None, 2, ["b", "c"], {"z": "1", "a": 1}], {"value": "6"}],
 ]
 

@@ -52,7 +52,8 @@ def test_nearest_spellings_misses_nothing_however_crowded_the_buckets(spark, cro
         spark.createDataFrame([(word, word) for word in words], "word string, item string"),
         crowd,
     )
-    assert values(found, "text", "distance", "item") == [(text, *best) for text, best in nearest.items() if best[0] <= 2]
+    expected = [(text, distance, word) for text, (distance, word) in nearest.items() if distance <= 2]
+    assert values(found, "text", "distance", "item") == expected
 
 
 def test_suggestions_are_only_for_long_enough_dishes_without_a_match(table):
@@ -131,9 +132,10 @@ def test_most_similar_sets_are_exact_for_short_and_long_sets(spark, short):
 
 
 def test_a_dish_has_the_ingredients_of_its_first_entry_with_three(table):
-    recipes = [("a", ["x", "X", "y"]), ("A ", ["x", "y", "z"]), ("a", ["p", "q", "r"]), ("b", ["Z", "y", "x", "w", None])]
+    recipes = [("a", [*"xXy"]), ("A ", [*"xyz"]), ("a", [*"pqr"]), ("b", [*"Zyxw", None])]
     history = table("meal_history", [analysis(at, name, ingredients=items) for at, (name, items) in enumerate(recipes)])
-    assert values(dishes.similar_dishes(history), "dish", "other_dish", "similarity") == [("a", "b", 0.75), ("b", "a", 0.75)]
+    similar = dishes.similar_dishes(history)
+    assert values(similar, *similar.columns) == [("a", "b", 0.75), ("b", "a", 0.75)]
 
 
 def scattered_points():
@@ -143,7 +145,9 @@ def scattered_points():
 
 
 @pytest.mark.parametrize(
-    "points", [scattered_points(), [(1.0, 2.0, 3.0)] * 3, [(0.0, 0.0, 0.0), (9.0, 9.0, 9.0)]], ids=["many", "equal", "two"]
+    "points",
+    [scattered_points(), [(1.0, 2.0, 3.0)] * 3, [(0.0, 0.0, 0.0), (9.0, 9.0, 9.0)]],
+    ids=["many", "equal", "two"],
 )
 def test_nearest_foods_are_the_true_ones(table, points):
     foods = table("foods", [food(str(at), 1.0, *point) for at, point in enumerate(points)])
@@ -158,7 +162,7 @@ def test_nearest_foods_are_the_true_ones(table, points):
 def test_frequent_ingredient_sets(table):
     draw = random.Random(11)
     baskets = [set(draw.choices("abcdefghijkl", range(12, 0, -1), k=draw.randint(1, 8))) for _ in range(300)]
-    counts = Counter(items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(sorted(basket), size))
+    counts = Counter(items for basket in baskets for n in range(1, 5) for items in combinations(sorted(basket), n))
     lists = [[*basket, None, " ", f" {min(basket).upper()}"] for basket in baskets] + [None, [], [""]]
     history = table("meal_history", [analysis(at, ingredients=items) for at, items in enumerate(lists)])
 

@@ -62,6 +62,13 @@ def test_a_replayed_batch_sees_the_same_state_and_writes_nothing_even_across_a_c
     assert len(kept.folders()) == 3
 
 
+def test_a_batch_stays_applied_if_the_table_is_compacted_before_the_stream_resumes(kept, rows):
+    kept.in_batch(0).append(rows(a=1))
+    kept.compact()
+    kept.in_batch(0).append(rows(a=1))
+    assert content(kept) == {"a": 1}
+
+
 def test_a_scope_removes_its_own_intermediate_results_only(spark, rows):
     outside = materialize(rows(a=1))
     with scratch_scope(spark):

@@ -72,7 +72,8 @@ def test_shuffled_and_redelivered_rows_and_a_stop_change_nothing(
     with pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, folder, out_dir, inbox=str(inbox), files_per_batch=1)
 
-    assert_same_rows(job(spark, folder, out_dir, inbox=str(inbox), files_per_batch=1), run_sql(definition(name), folder))
+    resumed = job(spark, folder, out_dir, inbox=str(inbox), files_per_batch=1)
+    assert_same_rows(resumed, run_sql(definition(name), folder))
 
 
 def test_a_late_action_joins_two_sessions(catch_up):

@@ -35,7 +35,8 @@ def test_energy_targets(table):
 def test_nothing_left_is_over_and_an_invalid_profile_has_no_budget(spark, table):
     totals = spark.createDataFrame([(1, 735.0), (2, 1941.0), (3, 5.0), (4, 5.0)], "user_id bigint, total double")
     saved = [{"user_id": 2, "activity": "Sedentary"}, {"user_id": 3, "age": 0}, {"user_id": 4, "age": 999}]
-    assert values(budget.with_budget(totals, table("user_profiles", saved)), "user_id", "status", "amount", "progress") == [
+    budgets = budget.with_budget(totals, table("user_profiles", saved))
+    assert values(budgets, "user_id", "status", "amount", "progress") == [
         (1, "remaining", 1772, 735 / 2507.125),
         (2, "over", 0, 1.0),
         (3, None, None, None),
