@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from mealmill.operators.skew import lookup
 
+# An action means an analysis only if they agree in both of these.
+OWN_ANALYSIS = ["analysis_id", "user_id"]
+
 
 def presses(actions: DataFrame, *action_types: str) -> DataFrame:
     """The actions of exactly these types, redelivered rows included."""
@@ -19,7 +22,7 @@ def distinct_presses(actions: DataFrame, *action_types: str) -> DataFrame:
 
 def on_own_analysis(actions: DataFrame, analyses: DataFrame) -> DataFrame:
     """Join actions to the analysis they name. Those that name an unknown one, or another user's, are dropped."""
-    return lookup(actions, analyses.drop("ts"), ["analysis_id", "user_id"], "inner")
+    return lookup(actions, analyses.drop("ts"), OWN_ANALYSIS, "inner")
 
 
 def last_clears(actions: DataFrame, clear_type: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.analysis import fingerprint
 from mealmill.functions.text import or_default, term
-from mealmill.operators.actions import distinct_presses, on_own_analysis, presses
+from mealmill.operators.actions import OWN_ANALYSIS, distinct_presses, on_own_analysis, presses
 from mealmill.operators.ordering import number_rows
 from mealmill.operators.skew import lookup
 from mealmill.sources.scratch import materialize
@@ -28,10 +28,10 @@ def favorite_items(history: DataFrame) -> DataFrame:
 
 def item_marks(actions: DataFrame, items: DataFrame) -> DataFrame:
     """When each user last ``added`` and ``removed`` each item. Maxima are blind to repeats and to arrival order."""
-    changes = on_own_analysis(presses(actions, "favorite", "unfavorite"), items)
-    return changes.groupBy(*ITEM, "dish").agg(
-        _last_press("favorite").alias("added"), _last_press("unfavorite").alias("removed")
-    )
+    by_analysis = presses(actions, "favorite", "unfavorite").groupBy(*OWN_ANALYSIS)
+    marks = by_analysis.agg(_last_press("favorite").alias("added"), _last_press("unfavorite").alias("removed"))
+    by_item = marks.join(items, OWN_ANALYSIS).groupBy(*ITEM, "dish")
+    return by_item.agg(F.max("added").alias("added"), F.max("removed").alias("removed"))
 
 
 def clear_marks(actions: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def current_favorites(actions: DataFrame, history: DataFrame) -> DataFrame:
 
     Presses are not replayed one by one: an item's place is that of its first add after it was last removed or cleared.
     """
-    changes = on_own_analysis(presses(actions, "favorite", "unfavorite"), favorite_items(history))
+    changes = on_own_analysis(distinct_presses(actions, "favorite", "unfavorite"), favorite_items(history))
     changes = materialize(changes.select(*ITEM, "action_type", "ts", "action_id", "analysis_id"))
     removals = presses(changes, "unfavorite").groupBy(*ITEM).agg(F.max(_position()).alias("removed"))
     adds = lookup(lookup(presses(changes, "favorite"), removals, ITEM), clear_marks(actions), "user_id")

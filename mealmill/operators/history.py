@@ -9,7 +9,7 @@ from mealmill.functions.analysis import amount, score
 from mealmill.functions.dates import utc_day
 from mealmill.functions.numbers import round_total
 from mealmill.functions.text import or_default
-from mealmill.operators.actions import on_own_analysis, presses, since_last_clear
+from mealmill.operators.actions import OWN_ANALYSIS, presses, since_last_clear
 from mealmill.operators.ordering import number_rows
 from mealmill.operators.skew import top_per_group
 from mealmill.vocabulary import ANALYSIS_FIELDS, NUTRIENTS
@@ -84,12 +84,17 @@ def slot_order() -> Column:
 
 def current_analysis(history: DataFrame, actions: DataFrame) -> DataFrame:
     """The analysis that each user last made or opened, with the event that put it on screen."""
-    ids = ["user_id", "analysis_id"]
-    made = history.selectExpr(*ids, "ts AS shown_at", "'analyzed' AS via", "analysis_id AS event_id")
-    opens = on_own_analysis(presses(actions, "open"), history.select(ids))
-    opened = opens.selectExpr(*ids, "ts AS shown_at", "'opened' AS via", "action_id AS event_id")
-    latest = top_per_group(made.unionByName(opened), ["user_id"], [slot_order().desc()], 1).drop("rank_no")
-    return latest.join(history.select(*ids, *_HEADLINE), ids)
+    made = history.selectExpr(*OWN_ANALYSIS, "ts AS shown_at", "'analyzed' AS via", "analysis_id AS event_id")
+    opened = (
+        presses(actions, "open")
+        .groupBy(*OWN_ANALYSIS)
+        .agg(F.max(F.struct("ts", "action_id")).alias("press"))
+        .join(history, OWN_ANALYSIS, "left_semi")
+        .selectExpr(*OWN_ANALYSIS, "press.ts AS shown_at", "'opened' AS via", "press.action_id AS event_id")
+    )
+    latest = top_per_group(made.unionByName(opened), ["user_id"], [slot_order().desc()], 1)
+    shown = latest.join(history, OWN_ANALYSIS)
+    return shown.select("user_id", "analysis_id", "shown_at", "via", "event_id", *_HEADLINE)
 
 
 def newer_slots(slots: DataFrame, stored: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ def most_similar_sets(sets: DataFrame, k: int, threshold: float, short: int = 10
     A longer set has too many of those, so pairs with one are found through their rarest items. Which of several equally
     similar sets is returned is open.
     """
+    if threshold * (short + 1) <= 1:
+        raise ValueError("The threshold must call for at least two shared items in a long set.")
     sets = materialize(sets.withColumns({"id": F.monotonically_increasing_id(), "size": F.size("items")}))
     pairs = _pairs_by_subset(sets.where(F.col("size") <= short), k, threshold, short)
     if not sets.where(F.col("size") > short).isEmpty():
@@ -56,7 +58,7 @@ def _pairs_by_subset(sets: DataFrame, k: int, threshold: float, short: int) -> D
 
 
 def _pairs_by_rare_items(sets: DataFrame, k: int, threshold: float, short: int) -> DataFrame:
-    """Prefix filtering: with items ordered from the rarest, two similar sets share one near the front of both.
+    """Prefix filtering: with items ordered from the rarest, two similar sets share two near the front of both.
 
     An item that only one set holds adds to its size and nothing else. Sets that differ in no more than such items
     behave alike, so they are compared as one *kind* that keeps ``k + 1`` members.
@@ -75,14 +77,12 @@ def _pairs_by_rare_items(sets: DataFrame, k: int, threshold: float, short: int)
     kinds = top_per_group(cores, ["kind"], ["id"], k + 1).groupBy("kind", "size", "core")
     kinds = materialize(kinds.agg(F.collect_list("id").alias("members")))
 
-    # The first shared item leaves enough items from there on to reach the threshold.
-    fronts = kinds.select("kind", "size", F.size("core").alias("usable"), F.posexplode("core").alias("at", "item"))
-    fronts = fronts.withColumn("reach", F.expr("usable - at")).where(F.col("reach") / F.col("size") >= threshold)
+    fronts = _front_pairs(spread(kinds), threshold)
     long_fronts = fronts.where(F.col("size") > short).selectExpr(
-        "item", "kind AS other_kind", "size AS other_size", "reach AS other_reach"
+        "front", "kind AS other_kind", "size AS other_size", "reach AS other_reach"
     )
     candidates = (
-        lookup(fronts, side_table(long_fronts), "item", "inner")
+        lookup(fronts, side_table(long_fronts), "front", "inner")
         .where(_jaccard(F.least("reach", "other_reach"), "size", "other_size") >= threshold)
         .selectExpr("stack(2, kind, other_kind, other_kind, kind) AS (kind, other_kind)")
         .distinct()
@@ -94,3 +94,15 @@ def _pairs_by_rare_items(sets: DataFrame, k: int, threshold: float, short: int)
     similar = scored.where(F.col("similarity") >= threshold).withColumn("other_id", F.explode("members"))
     best = top_per_group(similar, ["kind"], [F.desc("similarity"), "other_id"], k + 1)
     return lookup(cores.select("id", "kind"), best, "kind", "inner").select("id", "other_id", "similarity")
+
+
+def _front_pairs(kinds: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of items that can be the first two shared with a similar set, and the most it could then share."""
+    reach = F.expr("size(core) - second + 1")
+    return (
+        kinds.withColumn("second", F.explode(F.expr("sequence(0, size(core) - 1)")))
+        .withColumn("reach", reach)
+        .where(F.col("reach") / F.col("size") >= threshold)
+        .withColumn("first_item", F.explode(F.expr("slice(core, 1, second)")))
+        .selectExpr("kind", "size", "reach", "xxhash64(first_item, core[second]) AS front")
+    )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from mealmill.functions.dates import MICROS_PER_SECOND, micros_between, utc_day, week_start
 from mealmill.functions.numbers import truncate
 from mealmill.functions.text import or_default, term
-from mealmill.operators.actions import presses
+from mealmill.operators.actions import on_own_analysis, presses
 from mealmill.operators.profiles import with_settings
-from mealmill.operators.skew import lookup
 
 # Sketches of 2 ** 14 registers: a standard error of 0.8% in about 8 kB.
 USER_SKETCH_BITS = 14
@@ -69,10 +68,9 @@ def nutrition_cube(flat: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def meal_funnel(history: DataFrame, actions: DataFrame, within_hours: int = 24) -> DataFrame:
     """Per day, how many analyses their user went on to open, favorite or log, and how soon they logged them."""
-    entry = ["analysis_id", "user_id"]
-    analyses = history.select(*entry, F.col("ts").alias("made_at"))
+    analyses = history.select("analysis_id", "user_id", F.col("ts").alias("made_at"))
     followers = (
-        lookup(presses(actions, *FUNNEL_STEPS.values()), analyses, entry, "inner")
+        on_own_analysis(presses(actions, *FUNNEL_STEPS.values()), analyses)
         .withColumn("delay", micros_between("made_at", "ts") / MICROS_PER_SECOND)
         .where(F.col("delay").between(0, within_hours * 3600))
         .select(*analyses.columns, "action_type", "delay")
@@ -129,6 +127,6 @@ def approx_frequent_searches(searches: DataFrame, one_in: int = 200) -> DataFram
     tenth of the threshold, and the cut lies that much lower so as to miss no key.
     """
     keys = searches.select(term("search_text").alias("key")).dropna()
-    sketch = keys.selectExpr(f"approx_top_k(key, {2 * one_in}, {100 * one_in}) AS top", "count(*) AS total_searches")
+    sketch = keys.selectExpr(f"approx_top_k(key, {2 * one_in}, {30 * one_in}) AS top", "count(*) AS total_searches")
     counts = sketch.selectExpr("inline(top) AS (search_key, est_count)", "total_searches")
     return counts.where(F.col("est_count") * one_in >= 0.9 * F.col("total_searches"))

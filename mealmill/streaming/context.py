@@ -105,7 +105,9 @@ class StreamContext:
         self._replayed.append(rows)
         files_per_batch = task_count(rows, share=1 / self.options.replay_batches)
         replay = self.table(f"replay/{name}")
-        replay.start_from(rows.repartitionByRange(files_per_batch * self.options.replay_batches, "received_at"))
+        numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
+        files = numbered.repartitionByRange(files_per_batch * self.options.replay_batches, "received_at", "_row")
+        replay.start_from(files.drop("_row"))
         return replay.folders()[0], files_per_batch
 
 

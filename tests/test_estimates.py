@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against held-out rows."""
 
+import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealmill.models import forecast, nutrients, predictors, recommender
-from mealmill.operators import usage
+from mealmill.operators import calorie_log, usage
 from mealmill.plans import all_plans
 from mealmill.plans.definitions import definition
 from mealmill.sources.tables import read_table
@@ -17,6 +18,7 @@ from tests.support import (
     analysis,
     assert_same_rows,
     at,
+    entry,
     food,
     keyed,
     records,
@@ -93,6 +95,12 @@ def test_calorie_quantiles_are_values_near_their_rank(run):
             assert min(offsets) <= 0.002 * len(sizes) + 1
 
 
+def test_quantiles_skip_nulls_and_copies_and_keep_a_null_type(table):
+    rows = [entry(size, float(size)) for size in range(-9, 91)] + [entry(-9, -9.0)] * 500 + [entry(99, None)]
+    quantiles = calorie_log.approx_calorie_quantiles(table("calorie_log", rows))
+    assert values(quantiles, *quantiles.columns) == [(at().date(), None, 100, 40.0, 80.0, 89.0)]
+
+
 def test_health_scores_beat_the_mean_without_seeing_held_out_labels(spark, run):
     rows = run("predict_health_score")
     scores = values(run("flatten_history"), "analysis_id", "health_score")
@@ -132,6 +140,30 @@ def test_allergen_risks_rank_true_cases_above_false_ones(run):
         assert area_under_curve >= 0.85
 
 
+def test_predictors_recover_a_planted_rule_whatever_the_order_and_case_of_ingredients(spark, data):
+    staples = {"wheat": ("Gluten", "North", "3"), "milk": ("Dairy", "Alpine", "5"), "cod": ("Fish", "Coast", "9")}
+    foods = [food(f"{staple} pot", allergens=[facts[0]], cuisine=facts[1]) for staple, facts in staples.items()]
+    draw, rows = random.Random(15), []
+    for analysis_id, staple in enumerate(draw.choices(list(staples), k=300)):
+        ingredients = [staple, *draw.sample(["salt", "oil", "dill", "leek", None, " "], 3)]
+        rows.append(analysis(analysis_id, f"{staple} pot", ingredients=ingredients, health_score=staples[staple][2]))
+    rows.append(analysis(-1, "unknown", ingredients=["cod", "dill"], health_score="7/10"))
+    rows.append(analysis(-2, None, ingredients=[" DILL", None, "Cod", "cod"], health_score="50"))
+    folder, plans = data(foods=foods, meal_history=rows), all_plans()
+
+    scores, cuisines, risks = (
+        records(plans[f"predict_{target}"](spark, folder)) for target in ("health_score", "cuisine", "allergens")
+    )
+
+    assert all(abs(row["label"] - row["predicted_score"]) < 0.3 for row in in_split(scores, "test"))
+    assert all(row["label"] == row["predicted_cuisine"] for row in in_split(cuisines, "test"))
+    assert all(row["label"] == (row["risk"] > 0.5) for row in in_split(risks, "test"))
+    assert len(set(values(in_split(scores, "unlabeled"), "predicted_score"))) == 1
+    assert values(in_split(cuisines, "unlabeled"), "predicted_cuisine") == ["coast", "coast"]
+    distinct_risks = set(values(in_split(risks, "unlabeled"), "allergen", "risk"))
+    assert len(distinct_risks) == 5 and [allergen for allergen, risk in distinct_risks if risk > 0.5] == ["fish"]
+
+
 @pytest.mark.parametrize("foods", [[], [food("rice", cuisine=" Asian", allergens=["EGG"])]], ids=["none", "one"])
 def test_predictors_cope_with_hardly_any_labels(spark, data, foods):
     score = "7" if foods else None
@@ -160,6 +192,14 @@ def test_food_clusters_are_tight_and_settled(run, sample):
     assert settled >= 0.98 * costs.sum()
 
 
+def test_planted_clusters_are_found_despite_a_constant_column(table):
+    corners = [(protein, carbs) for protein in (-5.0, 40.0) for carbs in (0.0, 900.0)]
+    rows = [food(f"{x + step} {y}", 1.0, x + step, y, 2.0) for x, y in corners for step in (-1, 0, 1)]
+    clusters = nutrients.cluster_foods(table("foods", rows), clusters=4)
+    centers = np.round(values(clusters, "center_protein", "center_carbs", "center_fat"), 6).tolist()
+    assert sorted(centers) == [[*corner, 2.0] for corner in corners for _ in range(3)]
+
+
 def test_equal_foods_form_one_cluster(table):
     clusters = nutrients.cluster_foods(table("foods", [food(name, protein=0.1) for name in "abc"]))
     assert values(clusters, "cluster_no", "center_protein") == [(0, pytest.approx(0.1))] * 3
@@ -229,3 +269,14 @@ def test_forecasts_beat_repeating_the_last_day_without_seeing_the_future(spark,
     other_future = [(user_id, day, total if day <= cutoff else 1e6) for user_id, day, total in totals]
     blind = forecast.forecast_intake(spark.createDataFrame(other_future, "user_id bigint, day date, total double"))
     assert_same_rows(blind.drop("actual"), [{k: v for k, v in row.items() if k != "actual"} for row in rows])
+
+
+def test_a_forecast_follows_the_weekdays_ignores_a_slip_and_is_never_negative(spark, data):
+    days = {
+        1: {day: 3000.0 if day % 7 == 5 else 2000.0 for day in range(35)} | {2: 20_000.0},
+        2: {0: -50.0, 1: -60.0, 2: None},
+        3: {0: 500.0, 1: 500.0, 34: 500.0},
+    }
+    log = [entry(user * 100 + day, kcal, user, ts=at(days=day)) for user in days for day, kcal in days[user].items()]
+    forecasts = values(all_plans()["forecast_intake"](spark, data(calorie_log=log * 2)), "user_id", "day", "predicted")
+    assert [row[2] for row in forecasts] == [2000.0] * 5 + [3000.0, 2000.0] + [0.0] * 7
