@@ -3,11 +3,16 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
+from mealmill.operators.model_calls import CallPolicy
 from mealmill.plans import all_plans
 from mealmill.session import get_session
+from mealmill.streaming.context import StreamOptions
+
+# The classes whose fields a plan accepts as ``**options`` or ``**policy``.
+_OPTION_GROUPS = {"options": StreamOptions, "policy": CallPolicy}
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -20,6 +25,22 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _model(name: str) -> Callable:
+    try:
+        return resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
+def _accepted_options(plan: Callable) -> inspect.Signature:
+    """What a plan takes besides the session and the data folder."""
+    options = []
+    for parameter in list(inspect.signature(plan).parameters.values())[2:]:
+        group = _OPTION_GROUPS.get(parameter.name)
+        options += inspect.signature(group).parameters.values() if group else [parameter]
+    return inspect.Signature([option.replace(kind=option.KEYWORD_ONLY, annotation=option.empty) for option in options])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mealmill", description="Nutrition analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -30,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, metavar="DIR", help="folder with the input tables")
     run.add_argument("--out", metavar="DIR", help="folder in which a job keeps its tables")
     run.add_argument("--save", metavar="DIR", help="new folder for the result as Parquet, instead of a preview")
-    run.add_argument("--model", type=resolve_name, metavar="MODULE:FUNCTION", help="the model that a job calls")
+    run.add_argument("--model", type=_model, metavar="MODULE:FUNCTION", help="the model that a job calls")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a plan option")
     return parser
 
@@ -46,16 +67,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.plan not in plans:
         parser.error(f"there is no plan {request.plan!r}; see 'mealmill list'")
     plan = plans[request.plan]
-    signature = inspect.signature(plan)
+    signature = _accepted_options(plan)
     if request.command == "describe":
-        options = [str(option.replace(annotation=option.empty)) for option in list(signature.parameters.values())[2:]]
-        print(f"{inspect.getdoc(plan)}\n\nOptions: {', '.join(options) or 'none'}")
+        print(f"{inspect.getdoc(plan)}\n\nOptions: {', '.join(map(str, signature.parameters.values())) or 'none'}")
         return
 
     given = {"out_dir": request.out, "model": request.model}
     options = {name: value for name, value in given.items() if value} | dict(request.set)
     try:
-        signature.bind(None, request.data, **options)
+        signature.bind(**options)
     except TypeError as error:
         parser.error(f"{request.plan}: {error}")
     result = plan(get_session(f"mealmill {request.plan}"), request.data, **options)

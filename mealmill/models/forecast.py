@@ -16,6 +16,7 @@ def forecast_intake(totals: DataFrame, horizon: int = 7, min_days: int = 3) -> D
     last_day = totals.agg(F.max("day")).scalar()
     past = totals.where(F.datediff(last_day, "day") >= horizon)
 
+    # A user has one total per day, so the exact quantiles here and below are bounded by the calendar.
     relative = past.withColumn("usual", F.median("total").over(Window.partitionBy("user_id")))
     factors = materialize(
         relative.where("usual > 0 AND total > 0")

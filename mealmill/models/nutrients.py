@@ -40,13 +40,16 @@ def _solve(gram: np.ndarray, moments: np.ndarray) -> list[float | None]:
 
 def cluster_foods(foods: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
     """Group foods by k-means on their standardised macros, and give each its cluster's centre in grams."""
-    means, deviations = foods.agg(F.array(*map(F.avg, MACROS)), F.array(*map(F.stddev_pop, MACROS))).first()
-    if means[0] is None:
+    peaks = foods.agg(*[F.max(F.abs(macro)) for macro in MACROS]).first()
+    if peaks[0] is None:
         return foods.selectExpr("food_name", "0 AS cluster_no", *[f"{macro} AS center_{macro}" for macro in MACROS])
 
-    scaled = [(F.col(macro) - mean) / (deviation or 1.0) for macro, mean, deviation in zip(MACROS, means, deviations)]
+    # Working in shares of the largest value keeps an absurd entry from overflowing the variance.
+    shares = [F.col(macro) / (peak or 1.0) for macro, peak in zip(MACROS, peaks)]
+    means, deviations = foods.agg(F.array(*map(F.avg, shares)), F.array(*map(F.stddev_pop, shares))).first()
+    scaled = [(share - mean) / (deviation or 1.0) for share, mean, deviation in zip(shares, means, deviations)]
     points = foods.select("food_name", array_to_vector(F.array(*scaled)).alias("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_no").fit(points)
-    centers = np.array(model.clusterCenters()) * deviations + means
+    centers = (np.array(model.clusterCenters()) * deviations + means) * tuple(peaks)
     in_grams = [F.get(F.lit(axis.tolist()), "cluster_no").alias(f"center_{m}") for m, axis in zip(MACROS, centers.T)]
     return model.transform(points).select("food_name", "cluster_no", *in_grams)

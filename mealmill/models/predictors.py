@@ -35,7 +35,10 @@ def _examples(rows: DataFrame, words: Column, label: Column) -> DataFrame:
 
 
 def _classify(examples: DataFrame) -> tuple[list[str], DataFrame]:
-    """The distinct train labels, and the examples with the ``chances`` of each by multinomial naive Bayes."""
+    """The distinct train labels, and the examples with the ``chances`` of each by multinomial naive Bayes.
+
+    The labels must come from a small vocabulary, as the model has a row of weights for each.
+    """
     train = examples.where(_IS_TRAIN)
     labels = sorted(row.label for row in train.select("label").distinct().collect())
     if not labels:

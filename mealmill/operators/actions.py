@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmill.operators.skew import lookup
+from mealmill.operators.skew import lookup, measured
 
 # An action means an analysis only if they agree in both of these.
 OWN_ANALYSIS = ["analysis_id", "user_id"]
@@ -32,4 +32,5 @@ def last_clears(actions: DataFrame, clear_type: str) -> DataFrame:
 
 def since_last_clear(rows: DataFrame, actions: DataFrame, clear_type: str) -> DataFrame:
     """The rows dated strictly after their user's latest clear, with ``cleared_at``. Arrival order plays no part."""
-    return lookup(rows, last_clears(actions, clear_type), "user_id").where("cleared_at IS NULL OR ts > cleared_at")
+    clears = measured(last_clears(actions, clear_type))
+    return lookup(rows, clears, "user_id").where("cleared_at IS NULL OR ts > cleared_at")

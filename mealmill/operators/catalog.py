@@ -98,11 +98,11 @@ def cuisine_stats(foods: DataFrame) -> DataFrame:
     return ranked.select(*stats.columns, F.col("seq_no").cast("int").alias("rank_no"))
 
 
-def top_foods(foods: DataFrame, metrics: Sequence[str] = ("calories",), limit: int = 8) -> DataFrame:
+def top_foods(foods: DataFrame, metrics: str | Sequence[str] = "calories", limit: int = 8) -> DataFrame:
     """The ``limit`` foods highest in each metric, from one scan. A metric that is no nutrient means calories."""
     amounts = [
         F.struct(F.lit(metric).alias("metric"), F.col(metric if metric in NUTRIENTS else "calories").alias("amount"))
-        for metric in dict.fromkeys(metrics)
+        for metric in dict.fromkeys([metrics] if isinstance(metrics, str) else metrics)
     ]
     requested = foods.select("food_name", "cuisine", F.inline(F.array(*amounts)))
     ranked = top_per_group(requested, ["metric"], [F.desc("amount"), "food_name"], limit)

@@ -39,14 +39,19 @@ def _verdict() -> Column:
     return verdict.alias("verdict")
 
 
+def requested_entries(history: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The entries whose name their user has picked for a pair. No others can affect a comparison."""
+    picks = pairs.select("user_id", F.explode(F.array("name_1", "name_2")).alias("name")).distinct()
+    return lookup(history, picks, ["user_id", "name"], "left_semi")
+
+
 def resolve_pairs(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``dish_1`` and ``dish_2``, the entries that stand for the two names. Pairs with an unknown name are dropped.
 
-    The history, by far the larger input, is read once for both sides and cut down to the requested names first.
+    Both names go through one join, so the history is read once.
     """
     sides = pairs.select("*", F.posexplode(F.array("name_1", "name_2")).alias("side", "name"))
-    requested = lookup(history, sides.select("user_id", "name").distinct(), ["user_id", "name"], "left_semi")
-    firsts = first_by_name(requested, keep=["nutrients", "nutrients_num", "health_score", "json_keys"])
+    firsts = first_by_name(history, keep=["nutrients", "nutrients_num", "health_score", "json_keys"])
     found = lookup(sides, firsts, ["user_id", "name"], "inner").select(*pairs.columns, "side", _dish())
     dishes = [F.expr(f"any_value(dish) FILTER (WHERE side = {side}) AS dish_{side + 1}") for side in (0, 1)]
     return found.groupBy(*pairs.columns).agg(*dishes).dropna(subset=["dish_1", "dish_2"])

@@ -59,7 +59,7 @@ def foods_within_budget(budgets: DataFrame, foods: DataFrame, limit: int = 3) ->
     )
 
 
-def plan_day_menu(history: DataFrame, profiles: DataFrame, page_size: int = 256) -> DataFrame:
+def plan_day_menu(history: DataFrame, profiles: DataFrame, page_size: int = 1000) -> DataFrame:
     """Fill each user's daily need from their own dishes, healthiest first, skipping those that no longer fit.
 
     Each choice depends on all earlier ones. So that no task holds all dishes of a user, they are gone through in pages

@@ -7,7 +7,7 @@ from mealmill.functions.analysis import fingerprint
 from mealmill.functions.text import or_default, term
 from mealmill.operators.actions import OWN_ANALYSIS, distinct_presses, on_own_analysis, presses
 from mealmill.operators.ordering import number_rows
-from mealmill.operators.skew import lookup
+from mealmill.operators.skew import lookup, measured
 from mealmill.sources.scratch import materialize
 
 ITEM = ["user_id", "fingerprint"]
@@ -46,7 +46,7 @@ def outlasts(added: Column, removed: Column | str, cleared: Column | str) -> Col
 
 def held_favorites(actions: DataFrame, history: DataFrame) -> DataFrame:
     """The items in each user's list, without their order, which is all that counting them needs."""
-    marks = lookup(item_marks(actions, favorite_items(history)), clear_marks(actions), "user_id")
+    marks = lookup(item_marks(actions, favorite_items(history)), measured(clear_marks(actions)), "user_id")
     return marks.where(outlasts(F.col("added"), "removed", "cleared")).select(*ITEM, "dish")
 
 
@@ -69,7 +69,7 @@ def current_favorites(actions: DataFrame, history: DataFrame) -> DataFrame:
     changes = on_own_analysis(distinct_presses(actions, "favorite", "unfavorite"), favorite_items(history))
     changes = materialize(changes.select(*ITEM, "action_type", "ts", "action_id", "analysis_id"))
     removals = presses(changes, "unfavorite").groupBy(*ITEM).agg(F.max(_position()).alias("removed"))
-    adds = lookup(lookup(presses(changes, "favorite"), removals, ITEM), clear_marks(actions), "user_id")
+    adds = lookup(lookup(presses(changes, "favorite"), removals, ITEM), measured(clear_marks(actions)), "user_id")
     listed = (
         adds.where(outlasts(_position(), "removed", "cleared"))
         .groupBy(*ITEM)

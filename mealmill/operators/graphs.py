@@ -12,7 +12,7 @@ from mealmill.operators.skew import lookup
 from mealmill.sources.scratch import materialize
 from mealmill.sources.sizing import join_hint
 
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 4
 BATCHES_PER_CONTRACTION = 200
 
 _POOL = -1

@@ -8,7 +8,12 @@ from mealmill.operators.skew import lookup, spread, top_per_group
 from mealmill.sources.scratch import materialize
 from mealmill.vocabulary import MACROS
 
-CURVE_BITS = 20
+# A place on the curve is a few 64-bit words, each holding this many bits of every axis.
+CURVE_WORDS = 3
+BITS_PER_WORD = 20
+# The curve extends this many times beyond the range of ordinary foods, so that it also orders most outliers.
+CURVE_MARGIN = 500
+# A point's radius is taken from this many points before and after it on the curve.
 CURVE_NEIGHBORS = 16
 
 
@@ -36,20 +41,25 @@ def nearest_foods(foods: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _curve_position(foods: DataFrame) -> Column:
-    """The place on a Z-order curve through the box that holds all but the most extreme foods."""
+    """The place on a Z-order curve. It decides only how tight the radii are, never what is found."""
     ranges = [bounds or [0.0, 0.0] for bounds in foods.approxQuantile(list(MACROS), [0.001, 0.999], 0.0005)]
     width = max(high - low for low, high in ranges) or 1.0
-    last_cell = 2**CURVE_BITS - 1
-    cells = F.array(
-        *[
-            F.least(F.greatest((F.col(macro) - low) / width * last_cell, F.lit(0)), F.lit(last_cell)).cast("bigint")
-            for macro, (low, _) in zip(MACROS, ranges)
-        ]
-    )
-    # Reading a number's binary digits as octal ones leaves two free bits beside each, for the other two axes.
-    return F.aggregate(
-        cells, F.expr("0L"), lambda position, cell: position * 2 + F.conv(F.bin(cell), 8, 10).cast("bigint")
-    )
+    cells_per_axis = 2 ** (CURVE_WORDS * BITS_PER_WORD)
+
+    def cell(macro: str, low: float) -> Column:
+        share = ((F.col(macro) - low) / width + CURVE_MARGIN) / (2 * CURVE_MARGIN + 1)
+        return F.least(F.greatest(F.floor(share * cells_per_axis), F.lit(0)), F.lit(cells_per_axis - 1))
+
+    def word(cells: Column, number: int) -> Column:
+        def interleave(bits: Column, axis_cell: Column) -> Column:
+            part = F.shiftright(axis_cell, number * BITS_PER_WORD) % 2**BITS_PER_WORD
+            # Reading binary digits as octal ones leaves two free bits beside each, for the other two axes.
+            return bits * 2 + F.conv(F.bin(part), 8, 10).cast("bigint")
+
+        return F.aggregate(cells, F.expr("0L"), interleave)
+
+    cells = F.array(*[cell(macro, low) for macro, (low, _) in zip(MACROS, ranges)])
+    return F.array(*[word(cells, number) for number in reversed(range(CURVE_WORDS))])
 
 
 def _with_radius(points: DataFrame, position: Column, k: int) -> DataFrame:

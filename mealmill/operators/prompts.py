@@ -39,6 +39,7 @@ def summary_requests(history: DataFrame, profiles: DataFrame) -> DataFrame:
     requests = with_settings(history, profiles, "lang").select(
         "analysis_id",
         "user_id",
+        "ts",
         "lang",
         mapped("lang", SPEECH_CODES).alias("speech_code"),
         json_text(document()).alias("food_json"),

@@ -18,9 +18,9 @@ def most_similar_sets(sets: DataFrame, k: int, threshold: float, short: int = 10
         raise ValueError("The threshold must call for at least two shared items in a long set.")
     sets = materialize(sets.withColumns({"id": F.monotonically_increasing_id(), "size": F.size("items")}))
     pairs = _pairs_by_subset(sets.where(F.col("size") <= short), k, threshold, short)
-    if not sets.where(F.col("size") > short).isEmpty():
-        long_enough = sets.where(F.col("size") / (short + 1) >= threshold)
-        pairs = pairs.unionByName(_pairs_by_rare_items(long_enough, k, threshold, short))
+    cores = _cores(sets.where(F.col("size") / (short + 1) >= threshold), threshold)
+    if not cores.where(F.col("size") > short).isEmpty():
+        pairs = pairs.unionByName(_pairs_by_rare_items(cores, k, threshold, short))
 
     pairs = pairs.where("id != other_id").groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
     best = top_per_group(pairs, ["id"], [F.desc("similarity"), "other_id"], k)
@@ -57,23 +57,28 @@ def _pairs_by_subset(sets: DataFrame, k: int, threshold: float, short: int) -> D
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _pairs_by_rare_items(sets: DataFrame, k: int, threshold: float, short: int) -> DataFrame:
-    """Prefix filtering: with items ordered from the rarest, two similar sets share two near the front of both.
+def _cores(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``core``, the items that others hold too, from the rarest. A set with too few of them is left out.
 
-    An item that only one set holds adds to its size and nothing else. Sets that differ in no more than such items
-    behave alike, so they are compared as one *kind* that keeps ``k + 1`` members.
+    An item that only one set holds adds to its size and nothing else. So sets with equal core and size behave alike,
+    and are of one ``kind``.
     """
     holdings = sets.select("id", "size", F.explode("items").alias("item"))
     popularity = holdings.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
-    cores = (
+    return materialize(
         lookup(holdings, side_table(popularity), "item", "inner")
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "item")))["item"].alias("core"))
         .where(F.size("core") / F.col("size") >= threshold)
+        .withColumn("kind", F.md5(F.to_json(F.struct("size", "core"))))
     )
-    cores = materialize(cores.withColumn("kind", F.md5(F.to_json(F.struct("size", "core")))))
-    if cores.where(F.col("size") > short).isEmpty():
-        return cores.selectExpr("id", "id AS other_id", "1d AS similarity").limit(0)
+
+
+def _pairs_by_rare_items(cores: DataFrame, k: int, threshold: float, short: int) -> DataFrame:
+    """Prefix filtering: two similar sets share two items near the front of both their cores.
+
+    Each kind is compared once, and ``k + 1`` of its members stand for it.
+    """
     kinds = top_per_group(cores, ["kind"], ["id"], k + 1).groupBy("kind", "size", "core")
     kinds = materialize(kinds.agg(F.collect_list("id").alias("members")))
 
@@ -98,10 +103,9 @@ def _pairs_by_rare_items(sets: DataFrame, k: int, threshold: float, short: int)
 
 def _front_pairs(kinds: DataFrame, threshold: float) -> DataFrame:
     """The pairs of items that can be the first two shared with a similar set, and the most it could then share."""
-    reach = F.expr("size(core) - second + 1")
     return (
         kinds.withColumn("second", F.explode(F.expr("sequence(0, size(core) - 1)")))
-        .withColumn("reach", reach)
+        .withColumn("reach", F.expr("size(core) - second + 1"))
         .where(F.col("reach") / F.col("size") >= threshold)
         .withColumn("first_item", F.explode(F.expr("slice(core, 1, second)")))
         .selectExpr("kind", "size", "reach", "xxhash64(first_item, core[second]) AS front")

@@ -24,6 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store a table that Spark takes for too large to broadcast, so that it goes by the true size.
+
+    For small extracts of large tables. Adaptive execution finds out too, but only after shuffling the other side.
+    """
+    return table if join_hint(table) == "broadcast" else materialize(table)
+
+
 def with_join_hint(scan: DataFrame) -> DataFrame:
     """Have joins broadcast a stored table if it is small enough, and sort-merge it if not.
 

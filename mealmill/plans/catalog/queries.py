@@ -18,8 +18,8 @@ def load_catalog(
 ) -> DataFrame:
     """Load JSON catalog files into a typed food table, setting refused files aside.
 
-    The files are the ``<file_id>.json`` in ``catalog_dir``, or else the rows of ``catalog_files``. Writes the tables
-    ``catalog_entries`` and ``refused_catalog_files``.
+    The files are those in ``catalog_dir``, which may also name a single one, or else the rows of ``catalog_files``.
+    Writes the tables ``catalog_entries`` and ``refused_catalog_files``.
     """
     out_dir = output_folder(spark, out_dir)
     files = read_catalog_folder(spark, catalog_dir) if catalog_dir else read_table(spark, data_dir, "catalog_files")
@@ -60,7 +60,7 @@ def cuisine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_foods(
-    spark: SparkSession, data_dir: str, metrics: Sequence[str] = (*NUTRIENTS, "sugar"), limit: int = 8
+    spark: SparkSession, data_dir: str, metrics: str | Sequence[str] = (*NUTRIENTS, "sugar"), limit: int = 8
 ) -> DataFrame:
     """List the foods highest in each metric. One that the catalog lacks, such as sugar, falls back to calories."""
     return catalog.top_foods(read_table(spark, data_dir, "foods"), metrics, limit)

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealmill.operators import compare
+from mealmill.operators import compare, history
 from mealmill.plans.inputs import live_history
-from mealmill.sources.tables import read_table
+from mealmill.sources.tables import read_tables
 
 
 def compare_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the nutrients and scores of the two dishes in each requested pair side by side."""
-    return compare.compare_items(read_table(spark, data_dir, "comparisons"), live_history(spark, data_dir))
+    return compare.compare_items(*_pairs_and_history(spark, data_dir))
 
 
 def healthier_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which dish of each requested pair has the better health score."""
-    return _verdicts(spark, data_dir).drop("name_1", "name_2")
+    return compare.healthier_verdict(*_pairs_and_history(spark, data_dir)).drop("name_1", "name_2")
 
 
 def default_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def compare_default_meals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_dishes_by_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the verdicts of all users' comparisons into one ranking of dishes."""
-    return compare.rank_dishes_by_verdicts(_verdicts(spark, data_dir))
+    return compare.rank_dishes_by_verdicts(compare.healthier_verdict(*_pairs_and_history(spark, data_dir)))
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare.healthier_verdict(read_table(spark, data_dir, "comparisons"), live_history(spark, data_dir))
+def _pairs_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    pairs, analyses, actions = read_tables(spark, data_dir, "comparisons", "meal_history", "user_actions")
+    return pairs, history.live_history(compare.requested_entries(analyses, pairs), actions)

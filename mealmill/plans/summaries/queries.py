@@ -15,19 +15,26 @@ from mealmill.sources.tables import read_tables
 
 def summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare a request for a short spoken-style summary of each analysis."""
-    return prompts.summary_requests(*read_tables(spark, data_dir, "meal_history", "user_profiles"))
+    return _requests(spark, data_dir).drop("ts")
 
 
 def generate_summaries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: Callable[[str], str], **policy
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model: Callable[[str], str],
+    id_offset: int = 0,
+    **policy,
 ) -> DataFrame:
     """Have a language model summarise each analysis, resuming where an earlier run stopped.
 
     ``model(prompt)`` returns the summary, and ``policy`` takes the fields of ``CallPolicy``. Writes the table
-    ``generated_summaries``, in which a failed call has an ``error_text``.
+    ``generated_summaries`` in the layout of ``summaries``, so a failed call has an ``error_text``. A summary carries
+    the time of its analysis, and its id plus ``id_offset`` as ``summary_id``.
     """
-    arguments = F.struct("prompt").alias("arguments")
-    requests = summary_requests(spark, data_dir).select("analysis_id", "user_id", "lang", arguments)
+    summary_id = (F.col("analysis_id") + id_offset).alias("summary_id")
+    requests = _requests(spark, data_dir).select(summary_id, "analysis_id", "ts", F.struct("prompt").alias("arguments"))
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/generated_summaries", ["analysis_id"])
     answer_requests(requests, model, StructField("summary_text", StringType()), table, CallPolicy(**policy))
     return table.read()
@@ -58,3 +65,7 @@ def synthesize_speech(
     answer_requests(requests.drop("clean_text", "error_text"), model, audio, table, CallPolicy(**policy))
     spoken = table.read().join(requests, "summary_id", "left_semi")
     return spoken.unionByName(unspoken.read(), allowMissingColumns=True)
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prompts.summary_requests(*read_tables(spark, data_dir, "meal_history", "user_profiles"))

@@ -5,10 +5,12 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def get_session(app_name: str = "mealmill") -> SparkSession:
-    """Return a session for running jobs. Master, memory and parallelism are left to ``spark-submit``."""
-    return (
+    """Return a session for running jobs. The size of a cluster job is left to ``spark-submit``."""
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -17,6 +19,14 @@ def get_session(app_name: str = "mealmill") -> SparkSession:
         .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         .getOrCreate()
     )
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 @contextmanager

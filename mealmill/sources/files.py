@@ -28,9 +28,13 @@ def _id_in_name(path: str) -> Column:
 
 
 def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id`` and ``body`` of the multi-line UTF-8 files ``<file_id>.json`` in a folder, empty ones aside."""
+    """``file_id`` and ``body`` of the non-empty, multi-line UTF-8 ``.json`` files in a folder, or of one such file.
+
+    The id is the file's name if that is a number, and otherwise a hash of its path.
+    """
     files = _scan(spark, folder, "text", wholetext="true", pathGlobFilter="*.json")
-    return files.select(_id_in_name("_metadata.file_path").alias("file_id"), F.col("value").alias("body"))
+    file_id = F.coalesce(_id_in_name("_metadata.file_path"), F.xxhash64("_metadata.file_path"))
+    return files.select(file_id.alias("file_id"), F.col("value").alias("body"))
 
 
 def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:

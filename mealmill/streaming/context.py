@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmill.session import default_settings, settings
+from mealmill.session import SHUFFLE_PARTITIONS, default_settings, settings
 from mealmill.sources.scratch import scratch_path, scratch_scope
 from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
@@ -29,7 +29,7 @@ class StreamOptions:
 
     Attributes:
         inbox: A folder in which Parquet files land, in one subfolder per table. Without one, the stored table is
-            replayed, which rebuilds the job's tables from the archive.
+            replayed as it is at the first run, which rebuilds the job's tables from the archive.
         files_per_batch: The most inbox files that one micro-batch takes from each feed.
         replay_batches: The number of micro-batches that a replay is cut into.
         max_lateness: An interval such as '7 days'. Older state is then let go, and rows later than that are dropped.
@@ -43,6 +43,10 @@ class StreamOptions:
     max_lateness: str | None = None
     interval: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.max_lateness and not self.inbox:
+            raise ValueError("max_lateness needs an inbox: the batches of a replay come in no particular order.")
+
 
 @dataclass(frozen=True)
 class StreamContext:
@@ -96,8 +100,8 @@ class StreamContext:
         """Adaptive execution cannot merge state partitions, so a replay takes no more than its size calls for."""
         if not self._replayed:
             return {}
-        setting = "spark.sql.shuffle.partitions"
-        return {setting: str(min(int(self.spark.conf.get(setting)), 2 * sum(map(task_count, self._replayed))))}
+        needed = 2 * sum(map(task_count, self._replayed))
+        return {SHUFFLE_PARTITIONS: str(min(needed, int(self.spark.conf.get(SHUFFLE_PARTITIONS))))}
 
     def _replay(self, name: str) -> tuple[str, int]:
         """Lay a stored table out as files that each cover a stretch of arrival time."""

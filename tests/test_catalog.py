@@ -5,7 +5,7 @@ import json
 import pytest
 
 from mealmill.operators import catalog
-from mealmill.plans.catalog.queries import load_catalog, refresh_catalog
+from mealmill.plans.catalog.queries import catalog_overview, load_catalog, refresh_catalog
 from mealmill.sources.stored import StoredTable
 from tests.support import Stopped, assert_same_rows, at, food, keyed, values
 
@@ -52,6 +52,14 @@ def test_files_are_read_from_a_folder_and_bad_ones_set_aside(spark, data, tmp_pa
     ]
 
 
+def test_a_single_file_of_any_name_can_become_the_food_table(spark, tmp_path):
+    (tmp_path / "my foods.json").write_text(body(rice={}, dal={"calories": 9}))
+    loaded = load_catalog(spark, str(tmp_path), catalog_dir=str(tmp_path / "my foods.json"))
+    loaded.write.parquet(str(tmp_path / "foods.parquet"))
+    assert None not in values(loaded, "file_id")
+    assert values(catalog_overview(spark, str(tmp_path)), "total_foods", "avg_calories") == [(2, 5.0)]
+
+
 FOODS = [food("kept"), food("same", 1.0, 2.0, 3.0, 4.0, allergens=[], cuisine=""), food("changed")]
 FILES = [
     {"file_id": 9, "published_at": at(days=1), "body": body(changed={"calories": 9}, same={})},

@@ -21,11 +21,13 @@ def test_list_names_every_plan_with_a_purpose(capsys):
 def test_describe_shows_the_options(capsys):
     cli.main(["describe", "search_foods"])
     assert "limit=8" in capsys.readouterr().out
+    cli.main(["describe", "stream_budget"])
+    assert "max_lateness=None" in capsys.readouterr().out
 
 
 def test_run_passes_options_and_saves_the_result(spark, data, out_dir):
     folder = data(foods=[food("lean", fat=1.0), food("rich", fat=9.0)])
-    cli.main(["run", "top_foods", "--data", folder, "--set", "limit=1", "--set", 'metrics=["fat"]', "--save", out_dir])
+    cli.main(["run", "top_foods", "--data", folder, "--set", "limit=1", "--set", "metrics=fat", "--save", out_dir])
     assert values(spark.read.parquet(out_dir), "metric", "food_name") == [("fat", "rich")]
 
 
@@ -35,7 +37,16 @@ def test_run_imports_the_model(data, out_dir, capsys):
     assert "TELL A FRIEND" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["nothing"], ["top_foods", "--out", "x"], ["generate_summaries"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["nothing"],
+        ["top_foods", "--out", "x"],
+        ["stream_budget", "--set", "inbx=x"],
+        ["generate_summaries"],
+        ["generate_summaries", "--model", "no_such:model"],
+    ],
+)
 def test_mistakes_are_reported_before_any_work_starts(arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--data", "nowhere"])

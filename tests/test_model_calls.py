@@ -84,6 +84,7 @@ def test_a_summary_is_asked_for_in_the_users_language(spark, data):
     assert [requests[key]["speech_code"] for key in (1, 2, 3)] == ["hi", None, "en"]
     assert all(row["lang"] in row["prompt"] and row["food_json"] in row["prompt"] for row in requests.values())
     assert json.loads(requests[1]["food_json"])["nutrients"] == dict(calories=None, protein=None, carbs="3g", fat=2)
+    assert summaries.dtypes == read_table(spark, folder, "summaries").dtypes
     assert values(summaries, "analysis_id", "summary_text") == [(k, requests[k]["prompt"].upper()) for k in (1, 2, 3)]
 
 

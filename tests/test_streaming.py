@@ -9,7 +9,18 @@ from pyspark.errors import StreamingQueryException
 from mealmill.plans.definitions import definition
 from mealmill.plans.live import queries
 from mealmill.sources.tables import SCHEMAS
-from tests.support import action, arrow_table, assert_same_rows, at, entry, reply, run_sql, sample_rows, values
+from tests.support import (
+    action,
+    arrow_table,
+    assert_same_rows,
+    at,
+    entry,
+    reply,
+    run_sql,
+    sample_dir,
+    sample_rows,
+    values,
+)
 
 # Each job with its feeds, and the write before which it is stopped: the last one of its second batch.
 JOBS = {
@@ -76,6 +87,19 @@ def test_shuffled_and_redelivered_rows_and_a_stop_change_nothing(
     assert_same_rows(resumed, run_sql(definition(name), folder))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_watermark_that_no_row_is_behind_changes_nothing(spark, inbox, deliver, name):
+    folder = sample_dir("sf0.001")
+    deliver(**{feed: sample_rows("sf0.001", feed) for feed in JOBS[name][0]})
+    result = getattr(queries, name)(spark, folder, inbox=str(inbox), max_lateness="7 days")
+    assert_same_rows(result, run_sql(definition(name), folder))
+
+
+def test_a_replay_refuses_to_drop_late_rows(spark, data):
+    with pytest.raises(ValueError, match="needs an inbox"):
+        queries.stream_budget(spark, data(), max_lateness="7 days")
+
+
 def test_a_late_action_joins_two_sessions(catch_up):
     times = [at(), at(minutes=60), at(minutes=90, microseconds=1)]
     apart = catch_up(queries.stream_sessions, user_actions=[action(n, None, ts=ts) for n, ts in enumerate(times)])
