@@ -1,6 +1,7 @@
 """The verified food catalog: loading updates, statistics and checks."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,14 +100,19 @@ def cuisine_stats(foods: DataFrame) -> DataFrame:
 
 
 def top_foods(foods: DataFrame, metrics: str | Sequence[str] = "calories", limit: int = 8) -> DataFrame:
-    """The ``limit`` foods highest in each metric, from one scan. A metric that is no nutrient means calories."""
-    amounts = [
-        F.struct(F.lit(metric).alias("metric"), F.col(metric if metric in NUTRIENTS else "calories").alias("amount"))
-        for metric in dict.fromkeys([metrics] if isinstance(metrics, str) else metrics)
-    ]
-    requested = foods.select("food_name", "cuisine", F.inline(F.array(*amounts)))
-    ranked = top_per_group(requested, ["metric"], [F.desc("amount"), "food_name"], limit)
-    return ranked.select("metric", "rank_no", "food_name", "cuisine", "amount")
+    """The ``limit`` foods highest in each metric. A metric that is no nutrient means calories."""
+
+    def ranking(metric: str) -> DataFrame:
+        amount = F.col(metric if metric in NUTRIENTS else "calories")
+        # An order with a limit keeps a small heap in each task and sorts nothing else.
+        best = foods.orderBy(amount.desc(), "food_name").limit(limit)
+        entry = F.struct(F.negative(amount), "food_name", "cuisine", amount.alias("amount"))
+        places = best.agg(F.posexplode(F.sort_array(F.collect_list(entry))).alias("at", "food"))
+        return places.withColumn("metric", F.lit(metric)).selectExpr(
+            "metric", "at + 1 AS rank_no", "food.food_name", "food.cuisine", "food.amount"
+        )
+
+    return reduce(DataFrame.unionByName, map(ranking, [metrics] if isinstance(metrics, str) else metrics))
 
 
 def catalog_audit(foods: DataFrame, energy_tolerance: float = 0.25) -> DataFrame:
