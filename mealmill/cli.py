@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default those of the process."""
     parser, plans = _parser(), all_plans()
     request = parser.parse_args(arguments)
     if request.command == "list":

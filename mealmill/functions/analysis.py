@@ -12,10 +12,12 @@ from mealmill.vocabulary import ANALYSIS_FIELDS, NUTRIENTS
 
 
 def nutrient_text(nutrient: str) -> Column:
+    """The nutrient as the model wrote it."""
     return F.col(f"nutrients.{nutrient}")
 
 
 def nutrient_number(nutrient: str) -> Column:
+    """The nutrient if the model gave a JSON number, else null."""
     return F.col(f"nutrients_num.{nutrient}")
 
 

@@ -13,6 +13,7 @@ def time_slot(ts: Column | str, seconds: int) -> Column:
 
 
 def utc_day(ts: Column | str = "ts") -> Column:
+    """The UTC date of a timestamp."""
     return F.date_from_unix_date(time_slot(ts, SECONDS_PER_DAY).cast("int"))
 
 
@@ -22,4 +23,5 @@ def week_start(ts: Column | str = "ts") -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Whole microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import add, and_, or_
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +22,6 @@ def mapped(key: Column | str, table: Mapping) -> Column:
     return F.try_element_at(F.create_map(*literals), key)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
-
-
 def sum_of(terms: Iterable[Column]) -> Column:
+    """The terms added from left to right."""
     return reduce(add, terms)

@@ -51,6 +51,7 @@ def member(members: Column, key: str) -> Column:
 
 
 def has_key(members: Column, key: str) -> Column:
+    """Whether the key is there, even with a null value."""
     return F.map_contains_key(members, _MARK + key)
 
 
@@ -60,6 +61,7 @@ def key_text(key: Column) -> Column:
 
 
 def keys(members: Column) -> Column:
+    """The keys of a parsed object as they were written."""
     return F.transform(F.map_keys(members), key_text)
 
 

@@ -33,4 +33,5 @@ def term_set(texts: Column | str) -> Column:
 
 
 def or_default(value: Column | str, default: str | float) -> Column:
+    """The value, or ``default`` in place of null. An empty text stays."""
     return F.coalesce(value, F.lit(default))

@@ -29,6 +29,7 @@ def build_calorie_log(actions: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def refused_quick_adds(actions: DataFrame) -> DataFrame:
+    """The quick adds that make no entry, because their amount is not above 0."""
     return distinct_presses(actions, "quick_add").where("amount IS NULL OR amount <= 0")
 
 
@@ -38,6 +39,7 @@ def entry_columns(log: DataFrame) -> DataFrame:
 
 
 def distinct_entries(log: DataFrame) -> DataFrame:
+    """The entries of a log, a redelivered one counting once."""
     return entry_columns(log).distinct()
 
 
@@ -47,6 +49,7 @@ def live_log(log: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def log_aggregates() -> list[Column]:
+    """Number, sum, mean and maximum of ``calories``, the last three rounded to one decimal."""
     return [
         F.count("*").alias("entries"),
         round_total(F.sum("calories")).alias("total"),

@@ -34,6 +34,8 @@ def parse_catalog_files(files: DataFrame) -> DataFrame:
 
 
 def _catalog_entry(member: Column) -> Column:
+    """One food of a file. Only a missing key takes a default; an explicit null stays null."""
+
     def typed(fields: Column) -> Column:
         def optional(key: str, read, default: Column) -> Column:
             value = read(loose_json.member(fields, key))
@@ -59,6 +61,7 @@ def accepted_entries(parsed_files: DataFrame) -> DataFrame:
 
 
 def refused_files(parsed_files: DataFrame) -> DataFrame:
+    """The files to set aside, each with its reason and its text."""
     return parsed_files.where("refusal_reason IS NOT NULL").select("file_id", "refusal_reason", "body")
 
 

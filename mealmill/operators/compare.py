@@ -85,6 +85,7 @@ def healthier_verdict(pairs: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _resolved_default_pairs(history: DataFrame) -> DataFrame:
+    """The first two entries are the earliest of their names, so resolving them needs no join."""
     earliest = top_per_group(history, ["user_id"], ["ts", "analysis_id"], 2)
     entry = F.struct("name", _dish())
     ends = earliest.groupBy("user_id").agg(F.min_by(entry, "rank_no").alias("a"), F.max_by(entry, "rank_no").alias("b"))

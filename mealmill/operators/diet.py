@@ -97,6 +97,8 @@ def plan_day_menu(history: DataFrame, profiles: DataFrame, page_size: int = 1000
 
 
 def _go_through_page(waiting: DataFrame, page_size: int) -> DataFrame:
+    """Take from each user's next ``page_size`` dishes, in order, whatever still fits."""
+
     def consider(menu: Column, dish: Column) -> Column:
         left = menu["budget"] - dish["calories"]
         taken = F.array_append(menu["taken"], F.struct(dish.alias("dish"), left.alias("budget_left")))

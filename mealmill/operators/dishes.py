@@ -20,6 +20,7 @@ from mealmill.sources.scratch import materialize
 
 
 def with_dish(rows: DataFrame, name: str = "name") -> DataFrame:
+    """The rows that name a dish in the column ``name``, with that ``dish`` added."""
     return rows.withColumn("dish", term(name)).where("dish IS NOT NULL")
 
 

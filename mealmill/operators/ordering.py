@@ -39,6 +39,7 @@ def _accumulate(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """``combine`` merges the ``aggregate`` of earlier slices, null if there are none, with that inside the slice."""
     slices = sliced(rows, [*keys, *order])
     group = Window.partitionBy(*keys)
     # Only groups that cross a slice boundary are left, and those are at most two rows per slice.

@@ -37,6 +37,7 @@ def check_uploads(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> Data
 
 
 def accepted_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads of an allowed type and size that have any content."""
     return check_uploads(uploads).where("refusal_reason IS NULL").drop("refusal_reason")
 
 

@@ -38,6 +38,7 @@ def energy_targets(profiles: DataFrame, margin: int = 500) -> DataFrame:
 
 
 def accepted_edits(edits: DataFrame) -> DataFrame:
+    """The edits that set no measure below 1."""
     return edits.where(measures_in_bounds())
 
 

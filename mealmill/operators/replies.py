@@ -63,10 +63,12 @@ def parse_distinct_replies(replies: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The analyses among parsed replies."""
     return parsed.where("reject_reason IS NULL").drop("reject_reason", "raw_text")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed replies to set aside, each with its reason and its text."""
     return parsed.where("reject_reason IS NOT NULL").select(*_REPLY_COLUMNS, "reject_reason", "raw_text")
 
 

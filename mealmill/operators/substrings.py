@@ -34,6 +34,7 @@ def containment_join(rows: DataFrame, text: Column, keys: DataFrame) -> DataFram
 
 
 def _join_at_anchors(rows: DataFrame, text: Column, keys: DataFrame, anchor_widths: list[int]) -> DataFrame:
+    """The join for keys that are at least as long as the first of ``anchor_widths``."""
     widths = F.lit(anchor_widths)
     anchor_width = F.array_max(F.filter(widths, lambda width: width <= F.length("key")))
     # There are no more anchors than keys, and they inherit the keys' join hint.

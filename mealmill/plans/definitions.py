@@ -17,6 +17,7 @@ _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def sql_files(folder: Path = _PLANS) -> dict[str, Path]:
+    """The SQL files below a folder, by name."""
     return {file.stem: file for file in sorted(folder.rglob("*.sql"))}
 
 
@@ -35,8 +36,15 @@ def definition(name: str, files: dict[str, Path] | None = None) -> str:
 
     include(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return (
-        f"WITH {tables}\nSELECT * FROM {name}".replace(":white_space", f"'{WHITE_SPACE}'")
-        .replace(":digits", "'{}', '{}'".format(*digit_table()))
-        .replace(":whole_number", r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'")
-    )
+    statement = f"WITH {tables}\nSELECT * FROM {name}"
+    for placeholder, constant in _constants().items():
+        statement = statement.replace(placeholder, constant)
+    return statement
+
+
+def _constants() -> dict[str, str]:
+    return {
+        ":white_space": " || ".join(f"chr({ord(space)})" for space in WHITE_SPACE),
+        ":digits": ", ".join(f"'{digits}'" for digits in digit_table()),
+        ":whole_number": r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'",
+    }

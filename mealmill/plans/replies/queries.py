@@ -43,7 +43,11 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def ingest_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run ``append_history`` on a stored history that starts as ``meal_history``, and list what the replies added."""
+    """Parse and correct new replies, add them to the history so far, and list what was added.
+
+    This is ``append_history`` on a table ``history`` that starts as ``meal_history``. Bad replies go to
+    ``rejected_replies``.
+    """
     out_dir = output_folder(spark, out_dir)
     initial = read_table(spark, data_dir, "meal_history")
     history_table(spark, out_dir).start_from(history.history_rows(initial))

@@ -32,7 +32,7 @@ def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     table = StoredTable(spark, f"{out_dir}/profiles", ["user_id"])
     applied = StoredTable(spark, f"{out_dir}/applied_edits", ["edit_id"])
     refused = StoredTable(spark, f"{out_dir}/refused_edits", ["edit_id"])
-    table.start_from(profiles.unedited_profiles(saved))
+    table.append(table.unseen(profiles.unedited_profiles(saved)))
 
     new = materialize(refused.unseen(applied.unseen(edits.distinct())))
     users = new.select("user_id").distinct()

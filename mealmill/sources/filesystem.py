@@ -20,6 +20,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small UTF-8 file."""
     fs, path = _resolve(spark, file)
     stream = fs.open(path)
     try:

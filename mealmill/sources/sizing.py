@@ -14,6 +14,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def cores(rows: DataFrame) -> int:
+    """How many tasks the cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 

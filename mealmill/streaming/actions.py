@@ -49,6 +49,7 @@ def _merge_marks(actions: DataFrame, items: DataFrame, marks: StoredTable) -> Da
 
 
 def _count_changes(marks: DataFrame) -> DataFrame:
+    """By how much each dish's favorites and users go up or down."""
     clears = marks.where(F.col("fingerprint") == _WHOLE_LIST)
     clears = clears.selectExpr("user_id", "removed AS cleared", "was_removed AS was_cleared")
     holdings = (

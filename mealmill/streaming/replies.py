@@ -67,6 +67,7 @@ def keep_upload_answers(context: StreamContext, within_seconds: int = 600) -> St
 
 
 def _add_answers(events: DataFrame, answers: StoredTable) -> None:
+    """Fold new uploads and matches into the stored rows of their uploads."""
     recent = answers.read_or_empty(events.schema, F.col("uploaded_at") >= earliest(events, "uploaded_at"))
     first = F.min(F.when(F.col("answers") > 0, F.struct("latency_micros", "analysis_id")))
     answers.upsert(

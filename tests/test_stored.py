@@ -1,13 +1,14 @@
 """Stored tables and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from mealmill.sources import stored
-from mealmill.sources.scratch import materialize, scratch_scope
+from mealmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from mealmill.sources.stored import StoredTable
 from tests.support import Stopped, values
 
@@ -76,3 +77,9 @@ def test_a_scope_removes_its_own_intermediate_results_only(spark, rows):
         assert inside.exists()
     assert not inside.exists()
     assert values(outside, "key") == ["a"]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_path(cluster, "step")

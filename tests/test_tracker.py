@@ -71,6 +71,7 @@ def test_profile_edits_may_come_late_twice_and_after_a_stop(spark, data, out_dir
         queries.upsert_profiles(spark, data(user_profiles=saved, profile_edits=first), out_dir)
     queries.upsert_profiles(spark, data(user_profiles=saved, profile_edits=first), out_dir)
 
+    saved.append({"user_id": 5, "diet": "Paleo"})
     merged = queries.upsert_profiles(spark, data(user_profiles=saved, profile_edits=late * 2 + first[1:]), out_dir)
 
     assert values(merged, "user_id", "weight", "height", "lang", "diet", "edits", "updated_at") == [
@@ -78,6 +79,7 @@ def test_profile_edits_may_come_late_twice_and_after_a_stop(spark, data, out_dir
         (2, 70.0, 170.0, "English", "None", 0, None),
         (3, 70.0, 170.0, "English", "None", 0, None),
         (4, 70.0, 170.0, "English", "None", 1, at()),
+        (5, 70.0, 170.0, "English", "Paleo", 0, None),
     ]
     assert values(StoredTable(spark, f"{out_dir}/refused_edits").read(), "edit_id") == [2]
 
