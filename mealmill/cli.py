@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
 from mealmill.operators.model_calls import CallPolicy
-from mealmill.plans import all_plans
+from mealmill.plans import Plans, all_plans
 from mealmill.session import get_session
 from mealmill.streaming.context import StreamOptions
 
@@ -41,8 +41,8 @@ def _accepted_options(plan: Callable) -> inspect.Signature:
     return inspect.Signature([option.replace(kind=option.KEYWORD_ONLY, annotation=option.empty) for option in options])
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="mealmill", description="Nutrition analytics on Spark.")
+def _parser(program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run data jobs and queries on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all plans and say what they do")
     commands.add_parser("describe", help="explain one plan and its options").add_argument("plan")
@@ -56,9 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command in ``arguments``, by default those of the process."""
-    parser, plans = _parser(), all_plans()
+def main(arguments: Sequence[str] | None = None, plans: Plans | None = None, program: str = "mealmill") -> None:
+    """Run the command in ``arguments``, by default those of the process, on ``plans``, by default the app's own."""
+    parser, plans = _parser(program), plans or all_plans()
     request = parser.parse_args(arguments)
     if request.command == "list":
         for name, plan in plans.items():
@@ -66,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     if request.plan not in plans:
-        parser.error(f"there is no plan {request.plan!r}; see 'mealmill list'")
+        parser.error(f"there is no plan {request.plan!r}; see '{program} list'")
     plan = plans[request.plan]
     signature = _accepted_options(plan)
     if request.command == "describe":

@@ -8,17 +8,24 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+Plans = dict[str, Callable[..., DataFrame]]
 
-def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``queries`` module in this package, by name."""
-    areas = [area.name for area in pkgutil.iter_modules(__path__) if area.ispkg]
-    modules = [import_module(f"{__name__}.{area}.queries") for area in areas]
+
+def plans_in(*modules: ModuleType) -> Plans:
+    """The public functions of some modules, by name."""
     return {
         name: plan
         for module in modules
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_plans() -> Plans:
+    """The plans of every ``queries`` module in this package."""
+    areas = [area.name for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    return plans_in(*[import_module(f"{__name__}.{area}.queries") for area in areas])

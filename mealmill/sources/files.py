@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmill.session import default_settings
-from mealmill.sources.filesystem import create_folder
+from mealmill.sources.filesystem import arrow_uri, create_folder
 from mealmill.sources.scratch import materialize
 from mealmill.sources.sizing import cores, task_count
 
@@ -56,7 +56,8 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
 
     Returns the rows less their content, so that they need not be computed again.
     """
-    uri = create_folder(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
+    create_folder(rows.sparkSession, folder)
+    uri = arrow_uri(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = FileSystem.from_uri(uri)

@@ -42,13 +42,18 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
-def create_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder and return its full URI. It is an error if the folder exists."""
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The full URI under which pyarrow finds a file or folder, on any machine of the cluster."""
+    fs, path = _resolve(spark, location)
+    return fs.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder. It is an error if the folder exists."""
     fs, path = _resolve(spark, folder)
     if fs.exists(path):
         raise FileExistsError(folder)
     fs.mkdirs(path)
-    return fs.makeQualified(path).toUri().toASCIIString()
 
 
 def _create_unique_folder(spark: SparkSession, parent: str) -> str:
