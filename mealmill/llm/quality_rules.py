@@ -15,6 +15,7 @@ from mealmill.llm.words import (
     combine,
     hashed,
     in_repeated_window,
+    is_among,
     offsets_of,
     per_text,
     split_words,
@@ -119,9 +120,7 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel, thresholds: Threshol
 
 
 def _count_bytes(data: Runs, characters: str) -> np.ndarray:
-    is_wanted = np.zeros(256, bool)
-    is_wanted[list(characters.encode())] = True
-    return np.diff(np.searchsorted(np.flatnonzero(is_wanted.take(data.values)), data.offsets))
+    return data.where(is_among(data.values, characters.encode())).sizes
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

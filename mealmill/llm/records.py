@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealmill.llm.corpus import shuffle_partitions, whole_text
-from mealmill.llm.tokens import Encoder, shared_encoder
+from mealmill.llm.tokens import ENCODE_BYTES, Encoder, shared_encoder
 from mealmill.llm.words import slices
 from mealmill.sources.filesystem import arrow_uri, create_folder
 from mealmill.sources.scratch import materialize
@@ -126,7 +126,7 @@ def _write_shard(
     ending, offset, start = end_id.to_bytes(width, "little"), 0, 0
     with fs.open_output_stream(draft, compression=None, buffer_size=READ_BYTES) as stream:
         for batch in chain([first], batches):
-            for rows in slices(batch, pc.binary_length(batch["text"])):
+            for rows in slices(batch, pc.binary_length(batch["text"]), ENCODE_BYTES):
                 entries = []
                 for doc_id, encoded in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"]).to_pylist()):
                     ids = np.frombuffer(encoded, "<u4").astype(f"<u{width}")

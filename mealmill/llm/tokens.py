@@ -5,7 +5,7 @@ Between Spark and Python, the ids of a text are one binary value of little-endia
 
 import json
 import os
-import struct
+from itertools import accumulate, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,53 +14,73 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from mealmill.functions.text import WHITE_SPACE
 from mealmill.llm.corpus import share
-from mealmill.llm.words import per_text, text_bytes
+from mealmill.llm.words import is_among, per_text, text_bytes
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 96 << 20
+ENCODE_BYTES = 3 << 20
 
-_BYTES_PER_MEMO_ENTRY = 130
+_BYTES_PER_MEMO_ENTRY = 120
+_WORDS_PER_CALL = 128
+_BLANKS = b" \n"
+_MARKS = b".,"
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, without added special tokens, truncation or padding.
 
-    A byte-level tokenizer never lets a token run from a visible character into white space. With such a one, texts are
-    cut at those places and the ids of each distinct piece are remembered, which is many times faster.
+    A byte-level tokenizer never lets a token run from a word into the blank or mark after it. With such a one, texts
+    are cut at those places and the ids of each distinct piece are remembered, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _keeps_words_apart(json.loads(definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
         self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._token_bytes = _token_bytes(json.loads(definition), self.largest_id)
+        self._memo: dict[bytes, bytes] = {}
+        self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        uncut = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
-        pieces = _cut_ahead_of_blanks(texts) if self._can_cut else uncut
+        if self._token_bytes is None:
+            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+        pieces = _cut_after_words(texts)
         coded = pieces.values.dictionary_encode()
         ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
 
-    def _look_up(self, pieces: list[str]) -> pa.BinaryArray:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+    def _ids(self, text: str) -> np.ndarray:
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast([pieces[place] for place in missing], add_special_tokens=False)
-        for place, encoding in zip(missing, encodings):
-            found[place] = self._memo[pieces[place]] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            self._memo_bytes += _BYTES_PER_MEMO_ENTRY + len(pieces[place]) + len(found[place])
-        return pa.array(found, pa.binary())
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _look_up(self, pieces: list[bytes]) -> pa.BinaryArray:
+        if self._memo_bytes > MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        words = []
+        for piece in filterfalse(self._memo.__contains__, pieces):
+            if piece[0] in _BLANKS and not piece.decode()[-1].isspace():
+                words.append(piece)
+            else:
+                self._learn([piece])
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            self._learn(words[start : start + _WORDS_PER_CALL])
+        return pa.array(list(map(self._memo.get, pieces)), pa.binary())
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces that stay apart in one text, and deal the ids out to them by their lengths in bytes."""
+        text = b"".join(pieces)
+        ids = self._ids(text.decode())
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), list(accumulate(map(len, pieces))), side="right")
+        packed, stops = ids.tobytes(), (ends * ID_BYTES).tolist()
+        self._memo.update(zip(pieces, [packed[start:stop] for start, stop in pairwise([0, *stops])]))
+        self._memo_bytes += _BYTES_PER_MEMO_ENTRY * len(pieces) + len(text) + len(packed)
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
@@ -74,7 +94,7 @@ def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadc
 
 def token_ids(encoder: Broadcast, text: Column | str = "text") -> Column:
     """The ids of a text. A null or empty one has none."""
-    return per_text(lambda texts: encoder.value.encode(texts), "binary", text)
+    return per_text(lambda texts: encoder.value.encode(texts), "binary", text, ENCODE_BYTES)
 
 
 def token_count(encoder: Broadcast, text: Column | str = "text") -> Column:
@@ -83,37 +103,48 @@ def token_count(encoder: Broadcast, text: Column | str = "text") -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return pc.divide(pc.binary_length(encoder.value.encode(texts)).cast(pa.int64()), ID_BYTES)
 
-    return per_text(count, "bigint", text)
+    return per_text(count, "bigint", text, ENCODE_BYTES)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _token_bytes(definition: dict, largest_id: int) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None unless the tokenizer is a plain byte-level one."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            token.get("lstrip") or token.get("rstrip") or set(token["content"]) & set(WHITE_SPACE)
-            for token in definition.get("added_tokens", [])
-        )
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+        and not any(token.get(flag) for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and not any(set(token["content"]) & set(WHITE_SPACE + _MARKS.decode()) for token in added)
     )
+    if not is_plain:
+        return None
+    lengths = np.zeros(largest_id + 1, np.int64)
+    lengths[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    for token in added:
+        lengths[token["id"]] = len(token["content"].encode())
+    return lengths
 
 
-def _cut_ahead_of_blanks(texts: pa.Array) -> pa.ListArray:
-    """The pieces of each text, with a new one at every space or line break that follows no white space."""
+def _cut_after_words(texts: pa.Array) -> pa.ListArray:
+    """The pieces of each text. A blank starts one unless it follows white space, and a mark if it follows a letter."""
     data, offsets = text_bytes(texts)
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     # The two bytes before a blank are enough to rule out white space.
     ends_white_space = np.zeros((256, 256), bool)
     ends_white_space[:, : ord(" ") + 1] = True
     for encoded in (space.encode() for space in WHITE_SPACE if not space.isascii()):
         ends_white_space[encoded[-2], encoded[-1]] = True
 
+    places = np.flatnonzero(is_among(data[2:], _BLANKS + _MARKS)) + 2
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = ~ends_white_space[data[blanks - 2], data[blanks - 1]]
+    is_cut[places] = np.where(
+        is_among(data[places], _BLANKS),
+        ~ends_white_space[data[places - 2], data[places - 1]],
+        (data[places - 1] >= ord("a")) & (data[places - 1] <= ord("z")),
+    )
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), pieces)

@@ -86,11 +86,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     return slices(texts, pc.binary_length(texts), limit)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], data_type: str, text: Column | str = "text") -> Column:
-    """The column that ``compute`` gives for slices of non-null texts."""
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], data_type: str, text: Column | str = "text", limit: int = SLICE_BYTES
+) -> Column:
+    """The column that ``compute`` gives for slices of about ``limit`` bytes of non-null texts."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(part) for part in text_slices(texts, limit)])
 
     return F.arrow_udf(over_slices, data_type)(whole_text(text))
 
@@ -103,6 +105,14 @@ def text_bytes(texts: pa.Array) -> Runs:
     return Runs(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Whether each byte is one of a few."""
+    found = np.zeros(len(data), bool)
+    for byte in wanted:
+        found |= data == byte
+    return found
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text."""
     stripped = pc.ascii_trim_whitespace(texts)
