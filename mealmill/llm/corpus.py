@@ -45,6 +45,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The fields of the struct ``row`` as columns again. ``results`` replace those of their name or follow them."""
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(columns | {name: value.alias(name) for name, value in results.items()}).values())
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.expressions import let
 from mealmill.functions.text import or_default
-from mealmill.llm.corpus import BLANKS, keyed_rows, row_key
+from mealmill.llm.corpus import BLANKS, keyed_rows, row_key, unpacked
 from mealmill.operators.skew import lookup, side_table
 from mealmill.sources.scratch import materialize
 
@@ -34,13 +34,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
     marked = lookup(keyed_rows(docs), drops, "key").select(
         "row", _split("row.text").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
     )
-    rewritten = (
-        F.col("row")
-        .withField("text", let(F.col("lines"), lambda parts: _without(parts, F.col("dropped"))))
-        .withField("n_lines", F.size("lines").cast("bigint"))
-        .withField("n_dropped", F.size("dropped").cast("bigint"))
+    return unpacked(
+        marked,
+        text=let(F.col("lines"), lambda parts: _without(parts, F.col("dropped"))),
+        n_lines=F.size("lines").cast("bigint"),
+        n_dropped=F.size("dropped").cast("bigint"),
     )
-    return marked.select(F.inline(F.array(rewritten)))
 
 
 def _split(text: str) -> Column:

@@ -5,7 +5,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from mealmill.llm.corpus import BLANKS
+from mealmill.llm.corpus import BLANKS, unpacked
 from mealmill.operators.ordering import running_sum
 from mealmill.operators.skew import lookup, side_table
 from mealmill.sources.scratch import materialize
@@ -52,14 +52,8 @@ def mix_sources(
     planned = lookup(docs.select(origin, lot, F.struct("*").alias("row")), plan, "origin", "inner")
     draws = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
     drawn = draws.withColumn("turn", _turn_of_block("epoch", seed)).where("epoch < last_epoch OR (turn, lot) < stop")
-    extended = (
-        F.col("row")
-        .withField("weight", F.col("weight"))
-        .withField("epoch", F.col("epoch"))
-        .withField("block", _block())
-        .withField("progress", _epochs_until("epoch", "turn") / _epochs_until("last_epoch", "stop.turn"))
-    )
-    return drawn.select(F.inline(F.array(extended)))
+    progress = _epochs_until("epoch", "turn") / _epochs_until("last_epoch", "stop.turn")
+    return unpacked(drawn, weight=F.col("weight"), epoch=F.col("epoch"), block=_block(), progress=progress)
 
 
 def temperature_weights(
