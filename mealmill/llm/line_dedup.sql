@@ -9,7 +9,8 @@ WITH lines AS (
     ) AS form
     FROM lines
 ), common AS (
-    SELECT form, max(doc_id) AS keeper FROM keyed WHERE length(form) >= 40 GROUP BY form HAVING count(DISTINCT doc_id) >= 5
+    SELECT form, max(doc_id) AS keeper FROM keyed
+    WHERE length(form) >= 40 GROUP BY form HAVING count(DISTINCT doc_id) >= 5
 )
 SELECT
     doc_id,

@@ -94,7 +94,7 @@ def temperature_weights(
 
 
 def _try_exponents(sources: DataFrame, share: Column, low: float, high: float) -> list[Row]:
-    """For evenly spaced exponents: the ``mass`` of the powers, the ``entropy``, and the top weight-to-share ``boost``."""
+    """For evenly spaced exponents: the powers' ``mass``, the ``entropy``, and the top weight-to-share ``boost``."""
     steps = 2**HALVINGS_PER_PASS
     exponents = F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda step: low + step * (high - low) / steps)
     trials = sources.select(share.alias("share"), F.explode(exponents).alias("exponent"))

@@ -56,7 +56,7 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The log-odds that a text is good are the ``bias`` plus, for each kind of n-gram, the mean of their ``weights``."""
+    """A text's log-odds of being good: the ``bias`` plus, for each kind of n-gram, the mean of their ``weights``."""
 
     weights: np.ndarray
     bias: float
@@ -142,7 +142,7 @@ def _measure(texts: pa.Array, words: Runs) -> dict[str, np.ndarray]:
 
 
 def _ngrams(texts: pa.Array, words: Runs) -> Iterator[Runs]:
-    """For each kind of n-gram, the weight slot of the one at each word or character. Those at a text's end are short."""
+    """For each kind of n-gram, the weight slot of the one at each word or character. A text's last are shorter."""
     for width in WORD_GRAMS:
         yield Runs((windows(words, width) >> np.uint64(64 - FEATURE_BITS)).astype(np.uint32), words.offsets)
 

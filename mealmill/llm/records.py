@@ -5,8 +5,8 @@
     <folder>/shards/000000.rec    the records of a range of ids, one per document, in ascending order
     <folder>/index/               Parquet: doc_id, shard, offset, size, start, n_tokens
 
-A record is, all little-endian: the length of its payload (8 bytes), the masked checksum of that length (4), the payload,
-and the masked checksum of the payload (4). A checksum is CRC-32. Masking rotates it right by 15 bits and adds
+A record is, all little-endian: the length of its payload (8 bytes), the masked checksum of that length (4), the
+payload, and the masked checksum of the payload (4). A checksum is CRC-32. Masking rotates it right by 15 bits and adds
 ``0xA282EAD8``, so that checksums over data that holds checksums stay strong. The payload is the ``doc_id`` (8 bytes),
 whether there is one (1), the bytes per token id (1), two of padding, and the ids.
 """

@@ -31,7 +31,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = ["key", "row", "line", "position", "count", "rank_no", "_route", "kept", "epoch", "origin", "n_tokens", "a.b"]
+CLASHING = "key row line position count rank_no _route kept epoch origin n_tokens a.b".split()
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:

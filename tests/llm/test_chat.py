@@ -30,7 +30,8 @@ def test_every_layout_gives_the_same_turns_and_unknown_records_are_set_aside(spa
         ({"question": "Q", "answer": "A"}, [ASKED, ANSWERED]),
         ({"role": "user", "content": "Q"}, [ASKED]),
     ]
-    unknown = [None, "", "{", "[1]", '"prompt"', '{"prompt": "Q"}', '{"messages": []}', '{"messages": {"role": "user"}}']
+    unknown = [None, "", "{", "[1]", '"prompt"', '{"prompt": "Q"}']
+    unknown += ['{"messages": []}', '{"messages": {"role": "user"}}']
     rows = [(at, 0, text) for at, text in enumerate([json.dumps(record) for record, _ in cases] + unknown)]
 
     turns, set_aside = canonical_turns(with_clashes(frame(spark, RECORDS, rows)).withColumn("layout", F.lit("extra")))
@@ -53,7 +54,7 @@ def test_a_fingerprint_depends_on_paths_only_and_selects_a_declared_layout(spark
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_end|>")])
 def test_hostile_turns_read_back_exactly_and_only_the_assistant_is_learned(spark, template):
     draw = random.Random(1)
-    bits = [template.begin, template.end, template.end[:-1], "\\", "\\1", "0", "2", "3", "\n", "😀", "é", "assistant", ""]
+    bits = [template.begin, template.end, template.end[:-1], "\\1", *"\\023\n😀é", "assistant", ""]
 
     def noise():
         return "".join(draw.choices(bits, k=draw.randrange(7)))
@@ -76,8 +77,8 @@ def test_hostile_turns_read_back_exactly_and_only_the_assistant_is_learned(spark
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order_and_long_conversations_go_on_in_parts(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
-    rows += [(1, 2, "assistant", "c"), (None, 0, "user", "")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows += [(1, 1, None, None), (1, 2, "assistant", "c"), (None, 0, "user", "")]
     table = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows)
     turns, _ = canonical_turns(as_records(with_clashes(table), position="turn"))
 

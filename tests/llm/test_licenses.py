@@ -59,7 +59,8 @@ def test_every_notice_in_the_sample_is_found_and_nothing_else(spark):
 
 def test_odd_rows_against_an_odd_catalog(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Eat what you cook.")
-    more = [("Twin", "eat, what you cook"), ("Twin", "Eat what you cook"), ("Blank", "..."), ("Null", None), (None, "one")]
+    more = [("Twin", "eat, what you cook"), ("Twin", "Eat what you cook")]
+    more += [("Blank", "..."), ("Null", None), (None, "one")]
     catalog = read_licenses(spark, str(tmp_path)).union(frame(spark, "license_id string, text string", more))
     rows = [*enumerate(ODD_TEXTS), (None, "EAT WHAT YOU COOK"), (None, "EAT WHAT YOU COOK")]
 

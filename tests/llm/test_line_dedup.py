@@ -42,7 +42,8 @@ def test_sample_gives_what_the_sql_says(spark):
 
 def test_odd_rows_equal_a_plain_count(spark, as_on_cluster):
     draw = random.Random(2)
-    lines = ["menu", " MENU\r", "\x0bmenu\t", "\u00a0menu", "élan", "Élan", "😀😀😀", "😀😀😀😀", "", *map(str, range(990, 1040))]
+    lines = ["menu", " MENU\r", "\x0bmenu\t", "\u00a0menu", "élan", "Élan", "😀😀😀", "😀😀😀😀", ""]
+    lines += map(str, range(990, 1040))
     rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randint(1, 6)))) for doc_id in range(20, 70)]
     rows += [*enumerate(ODD_TEXTS), (None, "menu\nkept"), (25, "menu"), (15, "menu\n" * 50_000), *[(16, "twice")] * 4]
 

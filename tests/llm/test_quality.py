@@ -62,7 +62,8 @@ def test_rules_judge_unseen_documents_as_they_are_labelled(spark, labelled):
 
     judged = keyed(apply_quality_rules(docs, fit_ngram_model(docs, frame(spark, SCHEMAS["labels"], labels))), "doc_id")
 
-    decided = [(label, judged[key]["kept"]) for key, _, label in labelled if not key % 2 and not judged[key]["base_failed"]]
+    unseen = [(label, judged[key]) for key, _, label in labelled if not key % 2]
+    decided = [(label, row["kept"]) for label, row in unseen if not row["base_failed"]]
     assert np.mean([kept for label, kept in decided if label]) > 0.98
     assert np.mean([kept for label, kept in decided if not label]) < 0.1
     assert not any(row["kept"] and row["base_failed"] for row in judged.values())
@@ -87,7 +88,8 @@ def test_a_text_scores_the_same_whatever_shares_its_batch(labelled):
 
     def scores(batch):
         batch = pa.array(batch)
-        return [ngrams.probabilities(batch, hashed(split_words(batch))), attention.forward(passage_features(batch)).scores]
+        words, bags = hashed(split_words(batch)), passage_features(batch)
+        return [ngrams.probabilities(batch, words), attention.forward(bags).scores]
 
     batch = [*ODD_TEXTS[1:], labelled[0][1], "#"]
     assert np.allclose(scores(batch), np.hstack([scores([text]) for text in batch]), rtol=0, atol=1e-12)
