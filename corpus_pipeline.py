@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the ``documents`` in a folder. Each result is written as Parquet for the next stage."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
