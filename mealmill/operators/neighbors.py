@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmill.operators.ordering import SLICE, sliced
-from mealmill.operators.skew import lookup, spread, top_per_group
+from mealmill.operators.skew import lookup, side_table, spread, top_per_group
 from mealmill.sources.scratch import materialize
 from mealmill.vocabulary import MACROS
 
@@ -15,6 +15,8 @@ BITS_PER_WORD = 20
 CURVE_MARGIN = 500
 # A point's radius is taken from this many points before and after it on the curve.
 CURVE_NEIGHBORS = 16
+# A cell with more points than this is split into parts, which different tasks can search.
+POINTS_PER_PART = 256
 
 
 def _distance(other: str) -> str:
@@ -78,10 +80,20 @@ def _with_radius(points: DataFrame, position: Column, k: int) -> DataFrame:
 
 
 def _within_radius(points: DataFrame) -> DataFrame:
-    """Pair every point with each ``other`` in its radius, itself included. Cells at a level are ``2 ** level`` wide."""
+    """Pair every point with each ``other`` in its radius, itself included."""
+    searching, filed = _grid_sides(points)
+    pairs = searching.join(filed.hint("merge"), ["cell", "part"])
+    return pairs.withColumn("distance", F.expr(_distance("other"))).where("distance <= radius")
+
+
+def _grid_sides(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each point with every ``cell`` and ``part`` that it searches, and as ``other`` with the searched ones it lies in.
+
+    Cells at a level are ``2 ** level`` wide. The coarse cell in which an outlier searches may hold most points.
+    """
     # There are only as many levels as a double has exponents.
     levels = points.agg(F.collect_set("level")).scalar()
-    cell = ["level", *[f"{macro}_cell" for macro in MACROS]]
+    cell = F.struct("level", *[f"{macro}_cell" for macro in MACROS]).alias("cell")
     searching = spread(points).drop("names")
     for macro in MACROS:
         span = f"sequence(floor(({macro} - radius) / pow(2, level)), floor(({macro} + radius) / pow(2, level)))"
@@ -92,5 +104,10 @@ def _within_radius(points: DataFrame) -> DataFrame:
         *[F.expr(f"floor({macro} / pow(2, level)) AS {macro}_cell") for macro in MACROS],
         F.struct(*MACROS, "names").alias("other"),
     )
-    pairs = searching.join(filed.hint("merge"), cell)
-    return pairs.withColumn("distance", F.expr(_distance("other"))).where("distance <= radius")
+    searching, filed = searching.select(*MACROS, "radius", cell), filed.select(cell, "other")
+    sizes = filed.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_PART).alias("parts"))
+    searched = side_table(sizes.join(searching.select("cell").distinct().hint("merge"), "cell", "left_semi"))
+    return (
+        lookup(searching, searched, "cell", "inner").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))),
+        lookup(filed, searched, "cell", "inner").selectExpr("cell", "pmod(xxhash64(other), parts) AS part", "other"),
+    )

@@ -1,18 +1,26 @@
-"""Exact top-k neighbours by Jaccard similarity, without comparing all sets that share an item."""
+"""Top-k neighbours by Jaccard similarity, without comparing all sets that share an item."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealmill.operators.ordering import SLICE, sliced
 from mealmill.operators.skew import lookup, side_table, spread, top_per_group
 from mealmill.sources.scratch import materialize
 
+# Sets that share a pair of rare items with more than this many others are too crowded to be compared with them all.
+CROWD = 128
+# Crowded sets are put in this many MinHash orders, and compared with this many successors in each.
+MINHASH_ORDERS = 32
+SUCCESSORS = 5
+
 
 def most_similar_sets(sets: DataFrame, k: int, threshold: float, short: int = 10) -> DataFrame:
     """``name``, ``other_name`` and ``similarity`` of each set's ``k`` nearest others that reach the threshold.
 
     ``sets`` has a unique ``name`` and distinct ``items``. Sets of up to ``short`` items meet through their subsets.
-    A longer set has too many of those, so pairs with one are found through their rarest items. Which of several equally
-    similar sets is returned is open.
+    A longer set has too many of those, so pairs with one are found through their rarest items. Both ways are exact.
+    Only in a large family of long sets without rare items is the search left to MinHash, which may give a slightly less
+    similar set in place of a nearest one. Similarities are always exact, and ties are open.
     """
     if threshold * (short + 1) <= 1:
         raise ValueError("The threshold must call for at least two shared items in a long set.")
@@ -82,16 +90,7 @@ def _pairs_by_rare_items(cores: DataFrame, k: int, threshold: float, short: int)
     kinds = top_per_group(cores, ["kind"], ["id"], k + 1).groupBy("kind", "size", "core")
     kinds = materialize(kinds.agg(F.collect_list("id").alias("members")))
 
-    fronts = _front_pairs(spread(kinds), threshold)
-    long_fronts = fronts.where(F.col("size") > short).selectExpr(
-        "front", "kind AS other_kind", "size AS other_size", "reach AS other_reach"
-    )
-    candidates = (
-        lookup(fronts, side_table(long_fronts), "front", "inner")
-        .where(_jaccard(F.least("reach", "other_reach"), "size", "other_size") >= threshold)
-        .selectExpr("stack(2, kind, other_kind, other_kind, kind) AS (kind, other_kind)")
-        .distinct()
-    )
+    candidates = _candidates(kinds, threshold, short)
     others = kinds.selectExpr("kind AS other_kind", "size AS other_size", "core AS other_core", "members")
     compared = lookup(lookup(candidates, kinds.drop("members"), "kind"), others, "other_kind")
     shared = F.size(F.array_intersect("core", "other_core"))
@@ -101,6 +100,39 @@ def _pairs_by_rare_items(cores: DataFrame, k: int, threshold: float, short: int)
     return lookup(cores.select("id", "kind"), best, "kind", "inner").select("id", "other_id", "similarity")
 
 
+def _candidates(kinds: DataFrame, threshold: float, short: int) -> DataFrame:
+    """The pairs of ``kind`` and ``other_kind`` to compare, both ways round. They grow in proportion to the kinds."""
+    fronts = _front_pairs(spread(kinds), threshold)
+    holders = fronts.groupBy("front").agg(F.count("*").alias("holders"), F.max("size").alias("longest"))
+    fronts = lookup(fronts, side_table(holders.where(F.col("longest") > short)), "front", "inner")
+    quiet, crowded = fronts.where(F.col("holders") <= CROWD), fronts.where(F.col("holders") > CROWD)
+
+    long_fronts = quiet.where(F.col("size") > short).selectExpr(
+        "front", "kind AS other_kind", "size AS other_size", "reach AS other_reach"
+    )
+    met = lookup(quiet, side_table(long_fronts), "front", "inner")
+    pairs = met.where(_jaccard(F.least("reach", "other_reach"), "size", "other_size") >= threshold)
+    in_crowds = materialize(kinds.join(crowded.select("kind").distinct(), "kind", "left_semi"))
+    pairs = pairs.select("kind", "other_kind").union(in_crowds.select("kind", "kind"))
+    if not in_crowds.isEmpty():
+        pairs = pairs.union(_minhash_neighbors(in_crowds))
+    return pairs.selectExpr("stack(2, kind, other_kind, other_kind, kind) AS (kind, other_kind)").distinct()
+
+
+def _minhash_neighbors(kinds: DataFrame) -> DataFrame:
+    """The kinds that lie close together when sorted by their smallest item hashes.
+
+    These are MinHash bands that lengthen where a bucket would be crowded, so that none has to be cut short (Bawa
+    et al., "LSH Forest: Self-Tuning Indexes for Similarity Search", 2005).
+    """
+    trials = spread(kinds).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_ORDERS))))
+    signed = trials.selectExpr("kind", "trial", "sort_array(transform(core, item -> hash(trial, item))) AS signature")
+    order = ["trial", "signature", "kind"]
+    following = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(1, SUCCESSORS)
+    lined_up = sliced(signed, order).select("kind", F.collect_list("kind").over(following).alias("following"))
+    return lined_up.select("kind", F.explode("following").alias("other_kind"))
+
+
 def _front_pairs(kinds: DataFrame, threshold: float) -> DataFrame:
     """The pairs of items that can be the first two shared with a similar set, and the most it could then share."""
     return (

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from mealmill.operators import compare, dishes, graphs, itemsets, neighbors
+from mealmill.operators import compare, dishes, graphs, itemsets, neighbors, set_similarity
 from mealmill.operators.edit_distance import nearest_spellings
 from mealmill.operators.set_similarity import most_similar_sets
 from tests.support import analysis, food, records, values
@@ -131,6 +131,26 @@ def test_most_similar_sets_are_exact_for_short_and_long_sets(spark, short):
         assert sorted(similarity for _, similarity in own) == sorted(s for s in truth.values() if s >= 0.6)[-5:]
 
 
+def test_a_family_of_long_recipes_costs_work_in_proportion_and_most_nearest_ones_are_found(spark, monkeypatch):
+    draw, compared, find_candidates = random.Random(16), [], set_similarity._candidates
+
+    def counting(*arguments):
+        compared.append((candidates := find_candidates(*arguments)).count())
+        return candidates
+
+    monkeypatch.setattr(set_similarity, "_candidates", counting)
+    for count in 1000, 2000:
+        sets = [set(draw.sample(range(22), 14)) for _ in range(count)]
+        frame = spark.createDataFrame(list(enumerate(map(list, sets))), "name int, items array<int>")
+        found = Counter(values(most_similar_sets(frame, 5, 0.6), "name", "similarity"))
+
+    wanted = Counter()
+    for name, items in enumerate(sets):
+        wanted.update((name, best) for best in sorted(len(items & other) / len(items | other) for other in sets)[-6:-1])
+    assert (found & wanted).total() >= 0.9 * wanted.total()
+    assert compared[1] < 2.5 * compared[0]
+
+
 def test_a_dish_has_the_ingredients_of_its_first_entry_with_three(table):
     recipes = [("a", [*"xXy"]), ("A ", [*"xyz"]), ("a", [*"pqr"]), ("b", [*"Zyxw", None])]
     history = table("meal_history", [analysis(at, name, ingredients=items) for at, (name, items) in enumerate(recipes)])
@@ -159,6 +179,14 @@ def test_nearest_foods_are_the_true_ones(table, points):
         assert own == pytest.approx({name: truth[name] for name in own})
 
 
+def test_the_search_of_an_outlier_is_spread_over_many_join_keys(table, monkeypatch):
+    draw, sides, find_sides = random.Random(17), [], neighbors._grid_sides
+    monkeypatch.setattr(neighbors, "_grid_sides", lambda points: sides.extend(find_sides(points)) or sides)
+    rows = [food(str(at), 1.0, draw.random(), draw.random(), draw.random()) for at in range(3000)]
+    neighbors.nearest_foods(table("foods", [*rows, food("outlier", protein=1e6)]))
+    assert max(values(sides[1].groupBy("cell", "part").count(), "count")) < 2 * neighbors.POINTS_PER_PART
+
+
 def test_frequent_ingredient_sets(table):
     draw = random.Random(11)
     baskets = [set(draw.choices("abcdefghijkl", range(12, 0, -1), k=draw.randint(1, 8))) for _ in range(300)]
