@@ -4,6 +4,7 @@ Every fifth labelled analysis is held out: ``data_split`` is 'train', 'test' or
 learned from. Words are hashed into a fixed number of features, so a model's size does not grow with the data.
 """
 
+import warnings
 from itertools import starmap
 
 from pyspark.ml.classification import NaiveBayes
@@ -61,8 +62,10 @@ def predict_health_score(history: DataFrame) -> DataFrame:
     if train.isEmpty():
         scored = examples.withColumn("prediction", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
     else:
-        regression = LinearRegression(solver="l-bfgs", regParam=0.1, maxIter=15)
-        scored = regression.fit(train).transform(examples)
+        model = LinearRegression(solver="l-bfgs", regParam=0.1, maxIter=200, tol=1e-4).fit(train)
+        if model.summary.totalIterations >= model.getMaxIter():
+            warnings.warn("The regression of health scores stopped before it had converged.")
+        scored = model.transform(examples)
     predicted = F.round(F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE)), 2)
     return scored.select("analysis_id", "label", "data_split", predicted.alias("predicted_score"))
 

@@ -1,61 +1,72 @@
-"""Dish recommendations by item-to-item collaborative filtering."""
+"""Dish recommendations from groups of users with like tastes."""
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.functions.dates import utc_day
 from mealmill.operators.dishes import with_dish
 from mealmill.operators.ordering import number_rows
-from mealmill.operators.skew import lookup, side_table, spread, top_per_group, with_join_hint
+from mealmill.operators.skew import lookup, side_table, top_per_group, with_join_hint
 from mealmill.sources.scratch import materialize
+from mealmill.sources.sizing import task_count
 
-# Two dishes are related if users first tried them within this many dishes of each other.
-CONTEXT_WIDTH = 12
-# The model is each dish's list of this many most related ones.
-RELATED_PER_DISH = 20
-# Evidence from a dish with few users is shrunk as if this many more had tried it and nothing else.
-SHRINKAGE = 5
+TASTE_FACTORS = 16
+TASTE_GROUPS = 16
+ALTERNATIONS = 5
+# A user of any group counts this much toward a dish, and one of the same group 1 more.
+POPULARITY_WEIGHT = 0.02
 
 
-def recommend_dishes(history: DataFrame, limit: int = 10, held_out_days: int = 14) -> DataFrame:
+def recommend_dishes(history: DataFrame, limit: int = 10, held_out_days: int = 14, seed: int = 7) -> DataFrame:
     """The ``limit`` best dishes that each user has not tried, among those that at least two users have.
 
-    A dish scores by how strongly it is related to the user's own, plus a little for its popularity, which also fills
-    the lists of users with little history. The last ``held_out_days`` are left out so that hits can be counted on them.
+    Users are grouped by tastes learned from every dish that they tried. A dish scores by its users in the group, plus a
+    little for its popularity, so each group ranks all dishes once and no user is paired with all of them. The last
+    ``held_out_days`` are left out so that hits can be counted on them.
     """
     last_day = history.agg(F.max(utc_day())).scalar()
     earlier = with_dish(history).where(F.datediff(last_day, utc_day()) >= held_out_days)
-    tried = materialize(earlier.groupBy("user_id", "dish").agg(F.min("ts").alias("ts")))
-
-    # From here on a dish goes by its rank in popularity, as ``item``.
+    tried = materialize(earlier.select("user_id", "dish").distinct())
     counts = tried.groupBy("dish").agg(F.count("*").alias("users")).where("users >= 2")
-    ranked = number_rows(counts, [], [F.desc("users"), "dish"])
-    items = materialize(ranked.selectExpr("dish", "users", "seq_no AS item"))
-    known = lookup(tried, items, "dish", "inner").drop("dish")
-    known = materialize(number_rows(known, ["user_id"], ["ts", "item"]))
-
-    related = lookup(spread(known), side_table(_related_items(known)), "item", "inner")
-    offers = related.selectExpr("user_id", "other_item AS item", "strength")
-    offers = offers.unionByName(_popular_offers(tried, known, limit))
-    scores = offers.groupBy("user_id", "item").agg(F.expr("sum(strength) + 0.01 / item AS score"))
-    untried = scores.join(with_join_hint(known), ["user_id", "item"], "left_anti")
-    best = top_per_group(lookup(untried, with_join_hint(items), "item", "inner"), ["user_id"], [F.desc("score")], limit)
-    return best.select("user_id", "rank_no", "dish", "score")
-
-
-def _related_items(known: DataFrame) -> DataFrame:
-    """How strongly ``other_item`` goes with ``item``. Users who try everything, such as a canteen, count for less."""
-    others = known.selectExpr("user_id", "seq_no", "item AS other_item")
-    context = F.expr(f"array_remove(sequence(greatest(seq_no - {CONTEXT_WIDTH}, 1), seq_no + {CONTEXT_WIDTH}), seq_no)")
-    pairs = spread(known).withColumn("seq_no", F.explode(context)).join(with_join_hint(others), ["user_id", "seq_no"])
-    strength = F.expr(f"sum(1 / sqrt(group_size) / (users + {SHRINKAGE}))")
-    # Rounding keeps the order of summation from deciding ties.
-    related = pairs.groupBy("item", "other_item").agg(F.round(strength, 9).alias("strength"))
-    return top_per_group(related, ["item"], [F.desc("strength"), "other_item"], RELATED_PER_DISH).drop("rank_no")
-
-
-def _popular_offers(tried: DataFrame, known: DataFrame, limit: int) -> DataFrame:
-    """Offer a user who knows n items the ``limit + n`` most popular, which leaves at least ``limit`` untried ones."""
-    first = tried.select("user_id").distinct().withColumn("item", F.explode(F.expr(f"sequence(1L, {limit})")))
-    further = known.select("user_id", (F.col("seq_no") + limit).alias("item"))
-    return first.unionByName(further).withColumn("strength", F.lit(0.0))
+    items = materialize(number_rows(counts, [], ["dish"]).selectExpr("dish", "users", "seq_no AS item"))
+    known = lookup(tried, items, "dish", "inner").select("user_id", "item")
+    known = materialize(number_rows(known, ["user_id"], ["item"]))
+
+    # Users with no shared dish form one more group, for which only popularity counts.
+    everyone = tried.select("user_id").distinct()
+    members = materialize(everyone.join(_taste_groups(known, seed), "user_id", "left").fillna({"group": TASTE_GROUPS}))
+    grouped = lookup(known, members, "user_id", "inner")
+    scored = (
+        items.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS))))
+        .join(grouped.groupBy("group", "item").count().hint("merge"), ["group", "item"], "left")
+        .selectExpr("group", "item", "dish", f"coalesce(count, 0) + {POPULARITY_WEIGHT}d * users AS score")
+    )
+    rankings = side_table(number_rows(scored, ["group"], [F.desc("score"), "item"]))
+
+    # A user who knows n dishes is offered the group's first limit + n, which leaves at least limit untried ones.
+    places = members.withColumn("seq_no", F.explode(F.expr(f"sequence(1L, {limit})"))).unionByName(
+        grouped.selectExpr("user_id", "group", f"seq_no + {limit} AS seq_no")
+    )
+    offers = lookup(places, rankings, ["group", "seq_no"], "inner")
+    untried = offers.join(with_join_hint(known), ["user_id", "item"], "left_anti")
+    return top_per_group(untried, ["user_id"], ["seq_no"], limit).select("user_id", "rank_no", "dish", "score")
+
+
+def _taste_groups(known: DataFrame, seed: int) -> DataFrame:
+    """Each user's ``group``: k-means on the directions of their factors in an implicit-feedback factorisation."""
+    if known.isEmpty():
+        return known.select("user_id", F.lit(0).alias("group"))
+    users = materialize(number_rows(known.select("user_id").distinct(), [], ["user_id"]))
+    users, blocks = users.selectExpr("user_id", "int(seq_no) AS id"), task_count(known)
+    factorisation = ALS(
+        userCol="id", rank=TASTE_FACTORS, maxIter=ALTERNATIONS, implicitPrefs=True, alpha=2.0, seed=seed
+    ).setNumBlocks(blocks)
+    factors = factorisation.fit(lookup(known, users, "user_id").withColumn("rating", F.lit(1.0))).userFactors
+    tastes = factors.select("id", array_to_vector(F.col("features")).alias("taste"))
+    directions = Normalizer(inputCol="taste", outputCol="features").transform(materialize(tastes))
+    groups = KMeans(k=TASTE_GROUPS, seed=seed, tol=0.02, predictionCol="group").fit(directions).transform(directions)
+    return groups.join(users, "id").select("user_id", "group")
