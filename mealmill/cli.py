@@ -9,6 +9,7 @@ from pkgutil import resolve_name
 from mealmill.operators.model_calls import CallPolicy
 from mealmill.plans import Plans, all_plans
 from mealmill.session import get_session
+from mealmill.sources.tables import Updated
 from mealmill.streaming.context import StreamOptions
 
 # The classes whose fields a plan accepts as ``**options`` or ``**policy``.
@@ -50,6 +51,7 @@ def _parser(program: str) -> argparse.ArgumentParser:
     run.add_argument("plan")
     run.add_argument("--data", required=True, metavar="DIR", help="folder with the input tables")
     run.add_argument("--out", metavar="DIR", help="folder in which a job keeps its tables")
+    run.add_argument("--updates", metavar="DIR", help="folder with the current catalog, history and profiles [--out]")
     run.add_argument("--save", metavar="DIR", help="new folder for the result as Parquet, instead of a preview")
     run.add_argument("--model", type=_model, metavar="MODULE:FUNCTION", help="the model that a job calls")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a plan option")
@@ -79,7 +81,9 @@ def main(arguments: Sequence[str] | None = None, plans: Plans | None = None, pro
         signature.bind(**options)
     except TypeError as error:
         parser.error(f"{request.plan}: {error}")
-    result = plan(get_session(f"mealmill {request.plan}"), request.data, **options)
+    updates = request.updates or request.out
+    data_dir = Updated(request.data, updates) if updates else request.data
+    result = plan(get_session(f"mealmill {request.plan}"), data_dir, **options)
     if request.save:
         result.write.parquet(request.save)
     else:

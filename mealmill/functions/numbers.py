@@ -51,12 +51,23 @@ def truncate(number: Column) -> Column:
     return F.when(number < 2.0**63, number.try_cast("bigint"))
 
 
-def round_total(total: Column) -> Column:
-    """Round a sum or mean to one decimal, halves away from zero.
+def exact_sum(column: str) -> Column:
+    """The sum of values taken to nine decimals. Unlike a plain sum of doubles, it is the same in any order.
 
-    The last bits of a sum depend on the order of its terms. They are dropped first, so that a total that lies
-    exactly on a half does not flip with partitioning or arrival order.
+    Whole parts and billionths are added separately, and the whole parts stay exact until they total 2 ** 53.
     """
+    whole = F.rint(column)
+    billionths = F.rint((F.col(column) - whole) * 1e9).try_cast("bigint")
+    return F.sum(whole) + F.sum(F.coalesce(billionths, F.lit(0)).cast("decimal(19, 0)")).cast("double") / 1e9
+
+
+def exact_mean(column: str) -> Column:
+    """The mean that follows from :func:`exact_sum`."""
+    return F.try_divide(exact_sum(column), F.count(column))
+
+
+def round_total(total: Column) -> Column:
+    """Round a sum or mean to one decimal, halves away from zero, also where a last bit keeps it just off the half."""
     return F.round(F.round(total, 10), 1)
 
 

@@ -30,6 +30,15 @@ def last_clears(actions: DataFrame, clear_type: str) -> DataFrame:
     return presses(actions, clear_type).groupBy("user_id").agg(F.max("ts").alias("cleared_at"))
 
 
+def all_clears(actions: DataFrame) -> DataFrame:
+    """For each user with any action: ``history_cleared_at``, ``log_cleared_at`` and the press ``favorites_cleared``."""
+    return actions.groupBy("user_id").agg(
+        F.expr("max(ts) FILTER (WHERE action_type = 'clear_history') AS history_cleared_at"),
+        F.expr("max(ts) FILTER (WHERE action_type = 'clear_log') AS log_cleared_at"),
+        F.expr("max(struct(ts, action_id)) FILTER (WHERE action_type = 'clear_favorites') AS favorites_cleared"),
+    )
+
+
 def since_last_clear(rows: DataFrame, actions: DataFrame, clear_type: str) -> DataFrame:
     """The rows dated strictly after their user's latest clear, with ``cleared_at``. Arrival order plays no part."""
     clears = measured(last_clears(actions, clear_type))

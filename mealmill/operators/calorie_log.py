@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.analysis import logged_calories
 from mealmill.functions.dates import utc_day, week_start
-from mealmill.functions.numbers import round_total
+from mealmill.functions.numbers import exact_mean, exact_sum, round_total
 from mealmill.functions.text import or_default
 from mealmill.operators.actions import distinct_presses, on_own_analysis, since_last_clear
 from mealmill.operators.ordering import medians, number_rows
@@ -52,8 +52,8 @@ def log_aggregates() -> list[Column]:
     """Number, sum, mean and maximum of ``calories``, the last three rounded to one decimal."""
     return [
         F.count("*").alias("entries"),
-        round_total(F.sum("calories")).alias("total"),
-        round_total(F.avg("calories")).alias("average"),
+        round_total(exact_sum("calories")).alias("total"),
+        round_total(exact_mean("calories")).alias("average"),
         F.round(F.max("calories"), 1).alias("max_entry"),
     ]
 
@@ -74,7 +74,7 @@ def daily_totals(log: DataFrame) -> DataFrame:
 
     However much a user logs, this leaves one row per calendar day, which makes windows per user safe.
     """
-    return distinct_entries(log).groupBy("user_id", utc_day().alias("day")).agg(F.sum("calories").alias("total"))
+    return distinct_entries(log).groupBy("user_id", utc_day().alias("day")).agg(exact_sum("calories").alias("total"))
 
 
 def rolling_intake(totals: DataFrame) -> DataFrame:

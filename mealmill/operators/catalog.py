@@ -1,17 +1,16 @@
 """The verified food catalog: loading updates, statistics and checks."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmill.functions import loose_json
 from mealmill.functions.energy import macro_calories
 from mealmill.functions.expressions import let
-from mealmill.functions.numbers import round_total, whole_decimal
+from mealmill.functions.numbers import exact_mean, round_total, whole_decimal
 from mealmill.functions.text import fold, term, term_set
-from mealmill.operators.ordering import number_rows, running_min
+from mealmill.operators.ordering import running_min
 from mealmill.operators.skew import lookup, spread, top_per_group
 from mealmill.vocabulary import FOOD_VALUES, NUTRIENTS
 
@@ -23,11 +22,14 @@ def parse_catalog_files(files: DataFrame) -> DataFrame:
     refuses the whole file, because half an update is worse than none.
     """
     members = F.map_entries(loose_json.parse_object(F.col("body")))
-    parsed = spread(files).withColumn("entries", F.transform(members, _catalog_entry))
+    unknown = {"path": F.lit(None).cast("string"), "wrong_type": F.lit(False)}
+    described = files.withColumns({name: value for name, value in unknown.items() if name not in files.columns})
+    parsed = spread(described).withColumn("entries", F.transform(members, _catalog_entry))
     is_incomplete = F.exists("entries", lambda entry: F.exists(entry["nutrients"], lambda value: value.isNull()))
     return parsed.withColumn(
         "refusal_reason",
-        F.when(F.isnull("body") | (F.col("body") == ""), "no_content")
+        F.when(F.col("wrong_type"), "wrong_type")
+        .when(F.isnull("body") | (F.col("body") == ""), "no_content")
         .when(F.isnull("entries"), "not_a_json_object")
         .when(is_incomplete, "bad_nutrient"),
     )
@@ -54,7 +56,7 @@ def _catalog_entry(member: Column) -> Column:
 
 def accepted_entries(parsed_files: DataFrame) -> DataFrame:
     """One row per food in an accepted file, with the file's other columns."""
-    file_columns = parsed_files.drop("body", "entries", "refusal_reason").columns
+    file_columns = parsed_files.drop("path", "wrong_type", "body", "entries", "refusal_reason").columns
     entries = parsed_files.where("refusal_reason IS NULL").select(*file_columns, F.inline("entries"))
     nutrients = [F.get("nutrients", at).alias(nutrient) for at, nutrient in enumerate(NUTRIENTS)]
     return entries.select(*file_columns, "food_name", *nutrients, "allergens", "cuisine")
@@ -62,7 +64,7 @@ def accepted_entries(parsed_files: DataFrame) -> DataFrame:
 
 def refused_files(parsed_files: DataFrame) -> DataFrame:
     """The files to set aside, each with its reason and its text."""
-    return parsed_files.where("refusal_reason IS NOT NULL").select("file_id", "refusal_reason", "body")
+    return parsed_files.where("refusal_reason IS NOT NULL").select("file_id", "path", "refusal_reason", "body")
 
 
 def newer_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def catalog_overview(foods: DataFrame) -> DataFrame:
     """One row with the number of foods and their mean, highest and lowest calories."""
     return foods.agg(
         F.count("*").alias("total_foods"),
-        round_total(F.avg("calories")).alias("avg_calories"),
+        round_total(exact_mean("calories")).alias("avg_calories"),
         F.round(F.max("calories"), 1).alias("max_calories"),
         F.round(F.min("calories"), 1).alias("min_calories"),
     )
@@ -96,26 +98,21 @@ def cuisine_stats(foods: DataFrame) -> DataFrame:
     """The number of foods and their mean nutrients for each cuisine as written, ranked by that number."""
     stats = foods.groupBy("cuisine").agg(
         F.count("*").alias("food_count"),
-        *[round_total(F.avg(nutrient)).alias(f"avg_{nutrient}") for nutrient in NUTRIENTS],
+        *[round_total(exact_mean(nutrient)).alias(f"avg_{nutrient}") for nutrient in NUTRIENTS],
     )
-    ranked = number_rows(stats, [], [F.desc("food_count"), "cuisine"])
-    return ranked.select(*stats.columns, F.col("seq_no").cast("int").alias("rank_no"))
+    # The ranking has one row per cuisine of the verified catalog, however many foods that holds.
+    return stats.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("food_count"), "cuisine")))
 
 
 def top_foods(foods: DataFrame, metrics: str | Sequence[str] = "calories", limit: int = 8) -> DataFrame:
-    """The ``limit`` foods highest in each metric. A metric that is no nutrient means calories."""
-
-    def ranking(metric: str) -> DataFrame:
-        amount = F.col(metric if metric in NUTRIENTS else "calories")
-        # An order with a limit keeps a small heap in each task and sorts nothing else.
-        best = foods.orderBy(amount.desc(), "food_name").limit(limit)
-        entry = F.struct(F.negative(amount), "food_name", "cuisine", amount.alias("amount"))
-        places = best.agg(F.posexplode(F.sort_array(F.collect_list(entry))).alias("at", "food"))
-        return places.withColumn("metric", F.lit(metric)).selectExpr(
-            "metric", "at + 1 AS rank_no", "food.food_name", "food.cuisine", "food.amount"
-        )
-
-    return reduce(DataFrame.unionByName, map(ranking, [metrics] if isinstance(metrics, str) else metrics))
+    """The ``limit`` foods highest in each metric, from one scan. A metric that is no nutrient means calories."""
+    amounts = [
+        F.struct(F.lit(metric).alias("metric"), F.col(metric if metric in NUTRIENTS else "calories").alias("amount"))
+        for metric in dict.fromkeys([metrics] if isinstance(metrics, str) else metrics)
+    ]
+    measured = foods.select("food_name", "cuisine", F.inline(F.array(*amounts)))
+    best = top_per_group(measured, ["metric"], [F.desc("amount"), "food_name"], limit)
+    return best.select("metric", "rank_no", "food_name", "cuisine", "amount")
 
 
 def catalog_audit(foods: DataFrame, energy_tolerance: float = 0.25) -> DataFrame:

@@ -32,3 +32,25 @@ def headline(panels: Mapping[str, DataFrame]) -> DataFrame:
             "avg_health_score": overall["avg_health_score"],
         }
     )
+
+
+def user_summaries(users: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per user with the leading figures of their history, their default comparison and their budget."""
+    latest = reports["history_listing"].where("display_no = 1")
+    for report in reports["history_stats"], latest, reports["default_comparisons"], reports["budgets"]:
+        users = users.join(report, "user_id", "left")
+    return users.selectExpr(
+        "user_id",
+        "coalesce(analyses, 0) AS analyses",
+        "coalesce(new_analyses, 0) AS new_analyses",
+        "total_calories",
+        "avg_calories",
+        "avg_health_score",
+        "analysis_id AS latest_analysis_id",
+        "name AS latest_name",
+        "verdict",
+        "total AS logged_total",
+        "tdee",
+        "status",
+        "amount",
+    )

@@ -28,7 +28,8 @@ def _dish_counts(history: DataFrame) -> DataFrame:
     return with_dish(history).groupBy("dish").agg(F.count("*").alias("analyses"))
 
 
-def _not_in_catalog(dishes: DataFrame, foods: DataFrame) -> DataFrame:
+def not_in_catalog(dishes: DataFrame, foods: DataFrame) -> DataFrame:
+    """The rows whose ``dish`` no food matches."""
     dishes = materialize(dishes)
     known = foods_containing(dishes.selectExpr("dish AS key"), foods).selectExpr("key AS dish").distinct()
     return materialize(dishes.join(known, "dish", "left_anti"))
@@ -63,7 +64,7 @@ def missing_foods(history: DataFrame, searches: DataFrame, foods: DataFrame) ->
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
-    missing = _not_in_catalog(demand, foods)
+    missing = not_in_catalog(demand, foods)
     estimates = analysed.select("dish", amount("calories").alias("calories")).where("calories > 0")
     typical = medians(lookup(estimates, missing, "dish", "left_semi"), ["dish"], F.col("calories"))
     return missing.join(typical.selectExpr("dish", "median AS median_calories"), "dish", "left")
@@ -71,7 +72,7 @@ def missing_foods(history: DataFrame, searches: DataFrame, foods: DataFrame) ->
 
 def spelling_suggestions(history: DataFrame, foods: DataFrame, min_length: int = 5) -> DataFrame:
     """The nearest food within two edits of each unmatched dish. Shorter dishes are within two edits of too much."""
-    unmatched = _not_in_catalog(_dish_counts(history).where(F.length("dish") >= min_length), foods)
+    unmatched = not_in_catalog(_dish_counts(history).where(F.length("dish") >= min_length), foods)
     preference = F.struct(F.length("food_name").alias("size"), "food_name")
     names = foods.select(F.lower("food_name").alias("word"), preference.alias("item"))
     nearest = nearest_spellings(unmatched.selectExpr("dish AS text"), names).withColumnRenamed("text", "dish")

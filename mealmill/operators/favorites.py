@@ -9,6 +9,7 @@ from mealmill.operators.actions import OWN_ANALYSIS, distinct_presses, on_own_an
 from mealmill.operators.ordering import number_rows
 from mealmill.operators.skew import lookup, measured
 from mealmill.sources.scratch import materialize
+from mealmill.sources.sizing import join_hint
 
 ITEM = ["user_id", "fingerprint"]
 
@@ -21,6 +22,15 @@ def _last_press(action_type: str) -> Column:
     return F.max(F.when(F.col("action_type") == action_type, _position()))
 
 
+def pressed_entries(history: DataFrame, actions: DataFrame) -> DataFrame:
+    """The history without the entries that no press of (un)favorite names, to spare working out their fingerprints.
+
+    If the named ids are too many to broadcast it is returned whole, as shuffling its texts would cost more than that.
+    """
+    ids = measured(presses(actions, "favorite", "unfavorite").select("analysis_id"))
+    return history.join(F.broadcast(ids), "analysis_id", "left_semi") if join_hint(ids) == "broadcast" else history
+
+
 def favorite_items(history: DataFrame) -> DataFrame:
     """The narrow form of the history in which presses look up their analysis."""
     return history.select("analysis_id", "user_id", fingerprint().alias("fingerprint"), term("name").alias("dish"))
@@ -46,13 +56,15 @@ def outlasts(added: Column, removed: Column | str, cleared: Column | str) -> Col
 
 def held_favorites(actions: DataFrame, history: DataFrame) -> DataFrame:
     """The items in each user's list, without their order, which is all that counting them needs."""
-    marks = lookup(item_marks(actions, favorite_items(history)), measured(clear_marks(actions)), "user_id")
+    items = favorite_items(pressed_entries(history, actions))
+    marks = lookup(item_marks(actions, items), measured(clear_marks(actions)), "user_id")
     return marks.where(outlasts(F.col("added"), "removed", "cleared")).select(*ITEM, "dish")
 
 
 def distinct_favorites(actions: DataFrame, history: DataFrame) -> DataFrame:
     """Everything that a user ever marked as a favorite, with its first add and the number of adds."""
-    items = history.select("analysis_id", "user_id", fingerprint().alias("fingerprint"), "name", "health_score")
+    entries = pressed_entries(history, actions)
+    items = entries.select("analysis_id", "user_id", fingerprint().alias("fingerprint"), "name", "health_score")
     return (
         on_own_analysis(distinct_presses(actions, "favorite"), items)
         .groupBy(*ITEM, "name", "health_score")
@@ -66,7 +78,8 @@ def current_favorites(actions: DataFrame, history: DataFrame) -> DataFrame:
 
     Presses are not replayed one by one: an item's place is that of its first add after it was last removed or cleared.
     """
-    changes = on_own_analysis(distinct_presses(actions, "favorite", "unfavorite"), favorite_items(history))
+    items = favorite_items(pressed_entries(history, actions))
+    changes = on_own_analysis(distinct_presses(actions, "favorite", "unfavorite"), items)
     changes = materialize(changes.select(*ITEM, "action_type", "ts", "action_id", "analysis_id"))
     removals = presses(changes, "unfavorite").groupBy(*ITEM).agg(F.max(_position()).alias("removed"))
     adds = lookup(lookup(presses(changes, "favorite"), removals, ITEM), measured(clear_marks(actions)), "user_id")

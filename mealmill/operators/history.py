@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.analysis import amount, score
 from mealmill.functions.dates import utc_day
-from mealmill.functions.numbers import round_total
+from mealmill.functions.numbers import exact_mean, exact_sum, round_total
 from mealmill.functions.text import or_default
 from mealmill.operators.actions import OWN_ANALYSIS, presses, since_last_clear
 from mealmill.operators.ordering import number_rows
@@ -22,12 +22,16 @@ def live_history(history: DataFrame, actions: DataFrame) -> DataFrame:
     return since_last_clear(history, actions, "clear_history").drop("cleared_at")
 
 
-def history_rows(analyses: DataFrame) -> DataFrame:
-    """Analyses in the layout of the stored history table. What is not known about their origin is null."""
-    origin = {"upload_id": "bigint", "matched_name": "string", "match_type": "string", "was_enriched": "boolean"}
-    unknown = {name: F.lit(None).cast(kind) for name, kind in origin.items() if name not in analyses.columns}
-    return analyses.withColumns({**unknown, "day": utc_day()}).select(
-        "analysis_id", "user_id", "ts", *ANALYSIS_FIELDS, "nutrients_num", "json_keys", *origin, "day"
+def history_rows(analyses: DataFrame, origin: str | None = None) -> DataFrame:
+    """Analyses in the layout of the stored history table. What is not known about how they came about is null.
+
+    Their ``origin``, unless they have one, is 'archive' for what the table started from and 'reply' for later entries.
+    """
+    making = {"upload_id": "bigint", "matched_name": "string", "match_type": "string", "was_enriched": "boolean"}
+    added = {name: F.lit(None).cast(kind) for name, kind in making.items() if name not in analyses.columns}
+    added |= {"origin": F.lit(origin) if origin else F.col("origin"), "day": utc_day()}
+    return analyses.withColumns(added).select(
+        "analysis_id", "user_id", "ts", *ANALYSIS_FIELDS, "nutrients_num", "json_keys", *making, "day", "origin"
     )
 
 
@@ -49,8 +53,8 @@ def history_aggregates() -> list[Column]:
     """Count, total and means of flattened entries. Unreadable values are zeros there, and count in the means."""
     return [
         F.count("*").alias("analyses"),
-        round_total(F.sum("calories")).alias("total_calories"),
-        *[round_total(F.avg(value)).alias(f"avg_{value}") for value in ("calories", "health_score", "protein")],
+        round_total(exact_sum("calories")).alias("total_calories"),
+        *[round_total(exact_mean(value)).alias(f"avg_{value}") for value in ("calories", "health_score", "protein")],
     ]
 
 

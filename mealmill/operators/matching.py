@@ -1,5 +1,7 @@
 """Finding catalog foods by name, and correcting the model's estimates with their verified values."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,11 @@ from mealmill.functions.text import fold, or_default
 from mealmill.operators.skew import lookup, top_per_group
 from mealmill.operators.substrings import containment_join
 from mealmill.sources.scratch import materialize
+from mealmill.sources.stored import StoredTable
 from mealmill.vocabulary import FOOD_VALUES, MACROS, NUTRIENTS
 
+Matcher = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def _with_key(rows: DataFrame, text: str) -> DataFrame:
     # An empty text asks for nothing. A blank one folds to the empty key, which every food name contains.
@@ -21,7 +26,28 @@ def foods_containing(keys: DataFrame, foods: DataFrame) -> DataFrame:
     return containment_join(foods.select("food_name"), F.lower("food_name"), keys)
 
 
-def match_foods(rows: DataFrame, foods: DataFrame, name: str = "name") -> DataFrame:
+def best_matches(keys: DataFrame, foods: DataFrame) -> DataFrame:
+    """``key``, ``match_type`` and the struct ``food`` for each distinct ``key`` that a food's name contains."""
+    match_type = F.when(F.lower("food_name") == F.col("key"), "exact").otherwise("partial")
+    candidates = foods_containing(keys, foods).withColumn("match_type", match_type)
+    best = top_per_group(candidates, ["key"], ["match_type", F.length("food_name"), "food_name"], 1)
+    matches = best.join(foods, "food_name")
+    return materialize(matches.select("key", "match_type", F.struct("food_name", *FOOD_VALUES).alias("food")))
+
+
+def remembering_matcher(memory: StoredTable) -> Matcher:
+    """Like :func:`best_matches` for a catalog that does not change, but it searches for each key only once."""
+
+    def match(keys: DataFrame, foods: DataFrame) -> DataFrame:
+        new = materialize(memory.unseen(keys.select("key").dropna().distinct()))
+        if not (memory.exists() and new.isEmpty()):
+            memory.upsert(new.join(best_matches(new, foods), "key", "left"))
+        return memory.read()
+
+    return match
+
+
+def match_foods(rows: DataFrame, foods: DataFrame, name: str = "name", matcher: Matcher = best_matches) -> DataFrame:
     """Add the catalog's entry for each row's dish as the struct ``food``, and ``match_type``.
 
     A food whose name equals the dish is an 'exact' match; failing that, one whose name contains it is 'partial'. The
@@ -29,21 +55,17 @@ def match_foods(rows: DataFrame, foods: DataFrame, name: str = "name") -> DataFr
     once, however popular the dish.
     """
     keyed = _with_key(rows, name)
-    match_type = F.when(F.lower("food_name") == F.col("key"), "exact").otherwise("partial")
-    candidates = foods_containing(keyed, foods).withColumn("match_type", match_type)
-    best = top_per_group(candidates, ["key"], ["match_type", F.length("food_name"), "food_name"], 1)
-    matches = best.join(foods, "food_name")
-    matches = materialize(matches.select("key", "match_type", F.struct("food_name", *FOOD_VALUES).alias("food")))
-    return lookup(keyed, matches, "key").drop("key").withColumn("match_type", or_default("match_type", "none"))
+    matched = lookup(keyed, matcher(keyed, foods), "key")
+    return matched.drop("key").withColumn("match_type", or_default("match_type", "none"))
 
 
-def enrich_analyses(analyses: DataFrame, foods: DataFrame) -> DataFrame:
+def enrich_analyses(analyses: DataFrame, foods: DataFrame, matcher: Matcher = best_matches) -> DataFrame:
     """Replace nutrients, allergens and cuisine by the catalog's wherever the dish is known.
 
     The catalog wins even with empty values. Name and score always stay. Adds ``matched_name``, ``match_type`` and
     ``was_enriched``.
     """
-    matched = match_foods(analyses.drop("match_type"), foods)
+    matched = match_foods(analyses.drop("match_type"), foods, matcher=matcher)
     is_known = F.isnotnull("food")
 
     def override(column: str, verified: Column) -> Column:

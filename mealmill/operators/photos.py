@@ -1,12 +1,16 @@
 """Uploaded meal photos."""
 
+import hashlib
 import struct
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.functions.expressions import mapped
+from mealmill.operators.skew import lookup, top_per_group
+from mealmill.sources.files import list_files, read_files
 
 MAX_UPLOAD_BYTES = 20 * 1024 * 1024
 
@@ -26,13 +30,65 @@ def _extension() -> Column:
     return F.lower(F.regexp_extract("file_name", r"\.([^.]*+)\z", 1))
 
 
-def check_uploads(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
-    """Add the lower-case ``extension`` and a ``refusal_reason``, null if the upload is accepted. Nothing is decoded."""
-    reason = (
-        F.when(~F.col("extension").isin(*FORMAT_BY_EXTENSION), "wrong_type")
+def _refusal_unread(max_bytes: int = MAX_UPLOAD_BYTES) -> Column:
+    return (
+        F.when(F.isnull("upload_id"), "unknown_file")
+        .when(~_extension().isin(*FORMAT_BY_EXTENSION), "wrong_type")
         .when(F.col("size_bytes") > max_bytes, "too_large")
-        .when(F.expr("content IS NULL OR length(content) = 0"), "no_content")
     )
+
+
+def with_filed_content(uploads: DataFrame, folder: str) -> DataFrame:
+    """Take each upload's ``content`` from the file ``<user_id>/<upload_id>`` of a folder, with any extension.
+
+    Paths are matched first, and a file is opened only if its upload can still be accepted. Any other file in the folder
+    becomes a row without an ``upload_id``, whose ``file_name`` is its path.
+    """
+    files = list_files(uploads.sparkSession, folder).withColumn("place", F.substring_index("path", ".", 1))
+    filed = uploads.selectExpr("* EXCEPT (content)", "concat_ws('/', user_id, upload_id) AS place", "1 AS rank_no")
+    firsts = top_per_group(files, ["place"], ["path"], 1).select("path", "rank_no")
+    matched = filed.join(files.join(firsts, "path", "left"), ["place", "rank_no"], "full")
+    named = matched.withColumn("file_name", F.coalesce("file_name", "path"))
+    return read_files(named, folder, F.isnull(_refusal_unread())).select(uploads.columns)
+
+
+def folder_photos(files: DataFrame, folder: str) -> DataFrame:
+    """Each listed file of a folder of users' folders, with its ``content_sha256`` and its ``status``.
+
+    That is the first that applies of 'bad_type', by its name, 'empty' and 'too_large', or else 'accepted'. A file that
+    lies in no numbered folder has no ``user_id`` and is 'no_user'.
+    """
+    user_id = F.regexp_extract("path", r"\A(0|-?[1-9]\d*)/", 1).try_cast("bigint")
+    file_name = F.nvl2(user_id, F.regexp_replace("path", r"\A[^/]*/", ""), F.col("path"))
+    status = (
+        F.when(F.isnull("user_id"), "no_user")
+        .when(~_extension().isin(*FORMAT_BY_EXTENSION), "bad_type")
+        .when(F.col("length") == 0, "empty")
+        .when(F.col("length") > MAX_UPLOAD_BYTES, "too_large")
+        .otherwise("accepted")
+    )
+    named = files.withColumns({"user_id": user_id, "file_name": file_name}).withColumn("status", status)
+    return read_files(named, folder, F.lit(True), _digest).selectExpr(
+        "path", "user_id", "file_name", "length AS content_bytes", "lower(hex(content)) AS content_sha256", "status"
+    )
+
+
+def _digest(file: BinaryIO) -> bytes:
+    digest = hashlib.sha256()
+    while block := file.read(1 << 20):
+        digest.update(block)
+    return digest.digest()
+
+
+def with_copies(index: DataFrame) -> DataFrame:
+    """Add to each accepted file the number of accepted ``copies`` of its bytes, itself included."""
+    counts = index.where("status = 'accepted'").groupBy("content_sha256", "status").agg(F.count("*").alias("copies"))
+    return lookup(index, counts, ["content_sha256", "status"]).select(*index.columns, "copies")
+
+
+def check_uploads(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Add the lower-case ``extension`` and a ``refusal_reason``, null if the upload is accepted. Nothing is decoded."""
+    reason = _refusal_unread(max_bytes).when(F.expr("content IS NULL OR length(content) = 0"), "no_content")
     return uploads.withColumn("extension", _extension()).withColumn("refusal_reason", reason)
 
 

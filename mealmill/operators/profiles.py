@@ -53,12 +53,6 @@ def _latest_settings() -> list[Column]:
     return [F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in SETTINGS]
 
 
-def unedited_profiles(profiles: DataFrame) -> DataFrame:
-    """Saved profiles in the layout of :func:`edited_profiles`."""
-    settings = {name: setting(name) for name in SETTINGS}
-    return profiles.withColumns({**settings, "edits": F.expr("0L"), "updated_at": F.expr("timestamp(NULL)")})
-
-
 def edited_profiles(users: DataFrame, profiles: DataFrame, edits: DataFrame) -> DataFrame:
     """The profiles of the distinct ``users`` after all their distinct, accepted ``edits``.
 

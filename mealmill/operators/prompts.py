@@ -1,6 +1,8 @@
 """Requests to the vision and language models, and the summaries that come back."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.functions.analysis import document, json_text
@@ -34,8 +36,13 @@ def analysis_requests(photos: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def summary_requests(history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One request for a spoken-style summary per analysis, in its user's language."""
+def image_uri(uploads_path: str) -> Column:
+    """Where a request's photo lies, so that the request need not carry it."""
+    return F.format_string("%s#upload_id=%d", F.lit(uploads_path), "upload_id").alias("image_uri")
+
+
+def summary_requests(history: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One request for a spoken-style summary per analysis, in its user's language, with the columns in ``keep``."""
     requests = with_settings(history, profiles, "lang").select(
         "analysis_id",
         "user_id",
@@ -43,10 +50,17 @@ def summary_requests(history: DataFrame, profiles: DataFrame) -> DataFrame:
         "lang",
         mapped("lang", SPEECH_CODES).alias("speech_code"),
         json_text(document()).alias("food_json"),
+        *keep,
     )
     return requests.withColumn("prompt", F.format_string(SUMMARY_PROMPT, "lang", "food_json"))
 
 
+def summary_status() -> Column:
+    """Whether an attempt at a summary ended in an 'error', came back 'empty' or is 'ok'."""
+    is_empty = F.isnull("summary_text") | (F.col("summary_text") == "")
+    return F.when(F.isnotnull("error_text"), "error").when(is_empty, "empty").otherwise("ok")
+
+
 def clean_summaries(summaries: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Label each summary 'error', 'empty' or 'ok', strip the good ones, and mark each analysis's latest attempt.
 
@@ -55,8 +69,7 @@ def clean_summaries(summaries: DataFrame, history: DataFrame, profiles: DataFram
     attempt = F.struct("ts", "summary_id")
     latest = summaries.groupBy("analysis_id").agg(F.max(attempt).alias("latest"))
     analyses = latest.join(history.select("analysis_id", "user_id"), "analysis_id", "left")
-    is_empty = F.isnull("summary_text") | (F.col("summary_text") == "")
-    status = F.when(F.isnotnull("error_text"), "error").when(is_empty, "empty").otherwise("ok")
+    status = summary_status()
     return lookup(summaries, with_settings(analyses, profiles, "lang"), "analysis_id").select(
         "summary_id",
         "analysis_id",

@@ -1,60 +1,94 @@
 """The small pictures shown beside history entries."""
 
+import os
 import struct
+import subprocess
+import tempfile
 import zlib
+from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mealmill.operators.photos import PNG_SIGNATURE, with_image_header
-from mealmill.operators.skew import spread
-from mealmill.sources.files import decode_photo_folder, write_files
-from mealmill.sources.scratch import scratch_path
+from mealmill.operators.photos import PNG_SIGNATURE, accepted_uploads, with_image_header
+from mealmill.operators.skew import lookup, side_table, spread
 
-# PNG colour types by number of channels: grey, RGB and RGBA.
-_PNG_COLOUR_TYPES = {1: 0, 3: 2, 4: 6}
+# Up to this many decoded pixels across are averaged into one of a thumbnail.
+OVERSAMPLING = 4
 
+_DECODER = Path(__file__).with_name("Subsample.java")
+_JAVA_OPTIONS = ["-Xmx256m", "-XX:+UseSerialGC", "-XX:TieredStopAtLevel=1", "-Xlog:disable", "-Djava.awt.headless=true"]
 
-def render_thumbnails(photos: DataFrame, width: int = 150, max_pixels: int = 100_000_000) -> DataFrame:
-    """Give every photo a ``status`` and, if that is 'rendered', a PNG ``thumbnail`` of the given width.
+# PNG colour types by number of channels: RGB and RGBA.
+_PNG_COLOUR_TYPES = {3: 2, 4: 6}
 
-    A photo fails as 'not_an_image' by its header, as 'too_many_pixels' if it or its thumbnail would exceed
-    ``max_pixels``, since a tiny file can unpack to gigabytes, and as 'undecodable' if the decoder gives up. Spark's
-    ``image`` source does the decoding and reads only files, so the photos are first written to scratch files.
+
+def with_thumbnails(photos: DataFrame, width: int = 150) -> DataFrame:
+    """Replace each photo's ``content`` by a PNG ``thumbnail`` of the given width, or null if it cannot be decoded.
+
+    Spark's ``image`` source reads only files and holds all their pixels. So each task pipes its photos through Java's
+    image readers, which skip the pixels that a thumbnail does not need. The executors' Java must be a JDK.
+    """
+    source = _DECODER.read_text()
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        java = Path(os.environ["JAVA_HOME"], "bin", "java") if os.environ.get("JAVA_HOME") else "java"
+        with tempfile.NamedTemporaryFile("w", suffix=".java") as program:
+            print(source, file=program, flush=True)
+            command = [java, *_JAVA_OPTIONS, program.name, str(width * OVERSAMPLING // 2)]
+            with subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as decoder:
+                for batch in batches:
+                    thumbnails = [_thumbnail(decoder, content.as_py() or b"", width) for content in batch["content"]]
+                    yield batch.drop_columns("content").append_column("thumbnail", pa.array(thumbnails, pa.binary()))
+
+    return photos.mapInArrow(render, StructType(photos.drop("content").schema.fields).add("thumbnail", "binary"))
+
+
+def render_thumbnails(photos: DataFrame, width: int = 150) -> DataFrame:
+    """Give every photo a ``status`` and, if that is 'rendered', a ``thumbnail`` with its ``width`` and ``height``.
+
+    A photo fails as 'not_an_image' by its header, and as 'undecodable' if the decoder gives up.
     """
-    spark = photos.sparkSession
-    height = F.try_divide(F.col("height") * width, "width")
-    pixels = F.greatest(F.expr("double(width) * height"), height * width)
-    has_no_size = F.expr("coalesce(least(width, height), 0) = 0")
-    failure = F.when(has_no_size, "not_an_image").when(pixels > max_pixels, "too_many_pixels")
-    checked = with_image_header(spread(photos)).withColumn("failure", failure)
-
-    folder = scratch_path(spark, "photos")
-    file = ["concat(user_id, '/', upload_id) AS path", "if(failure IS NULL, content, NULL) AS content"]
-    checked = write_files(checked.selectExpr("upload_id", "user_id", "failure", *file), folder)
-    decoded = decode_photo_folder(spark, folder).where("image.width > 0")
-
-    @F.pandas_udf("width int, height int, thumbnail binary")
-    def shrink(images: pd.DataFrame) -> pd.DataFrame:
-        rendered = [_thumbnail(image, width) for image in images.itertuples()]
-        return pd.DataFrame(rendered, columns=["width", "height", "thumbnail"])
-
-    # The size of the files says little about that of their thumbnails, so it must not lead to a broadcast.
-    thumbnails = decoded.select("upload_id", shrink("image").alias("rendered")).hint("merge")
-    return checked.join(thumbnails, "upload_id", "left").selectExpr(
-        "upload_id", "user_id", "rendered.*", "coalesce(failure, nvl2(rendered, 'rendered', 'undecodable')) AS status"
+    sized = with_image_header(spread(photos.select("upload_id", "user_id", "content")))
+    return with_thumbnails(sized, width).selectExpr(
+        "upload_id",
+        "user_id",
+        f"nvl2(thumbnail, {width}, NULL) AS width",
+        "int(conv(hex(substr(thumbnail, 21, 4)), 16, 10)) AS height",
+        "thumbnail",
+        "nvl2(thumbnail, 'rendered', if(least(width, height) > 0, 'undecodable', 'not_an_image')) AS status",
     )
 
 
-def _thumbnail(image, width: int) -> tuple[int, int, bytes]:
-    pixels = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, image.nChannels)
-    height = max(1, int(image.height * width / image.width + 0.5))
-    small = _resample(_resample(pixels, height).swapaxes(0, 1), width).swapaxes(0, 1)
-    if image.nChannels > 1:
-        small = small[:, :, [2, 1, 0, 3][: image.nChannels]]  # Spark decodes to BGR or BGRA.
-    return width, height, _encode_png(small)
+def history_gallery(listing: DataFrame, replies: DataFrame, uploads: DataFrame, width: int = 150) -> DataFrame:
+    """Add to listed entries the ``upload_id``, own ``width`` and ``height``, and ``thumbnail`` of their photo, if any.
+
+    That is the accepted upload of the same user which the entry's reply names. Photos are rendered where they are read,
+    so that only thumbnails are shuffled.
+    """
+    photos = spread(accepted_uploads(uploads).select("upload_id", "user_id", "content"))
+    pictures = side_table(with_thumbnails(with_image_header(photos), width).withColumn("photo_id", F.col("upload_id")))
+    entries = listing.join(replies.select("analysis_id", "upload_id").distinct(), "analysis_id", "left")
+    return lookup(entries, pictures, ["upload_id", "user_id"]).selectExpr(
+        *listing.columns, "photo_id AS upload_id", "width", "height", "thumbnail"
+    )
+
+
+def _thumbnail(decoder: subprocess.Popen, content: bytes, width: int) -> bytes | None:
+    decoder.stdin.write(struct.pack(">i", len(content)) + content)
+    decoder.stdin.flush()
+    full_width, full_height, columns, rows = struct.unpack(">4i", decoder.stdout.read(16))
+    if not columns:
+        return None
+    argb = np.frombuffer(decoder.stdout.read(4 * columns * rows), np.uint8).reshape(rows, columns, 4)
+    pixels = argb[:, :, 1:] if argb[:, :, 0].min() == 255 else np.roll(argb, -1, axis=2)
+    height = max(1, int(full_height * width / full_width + 0.5))
+    narrow = _resample(_resample(pixels, min(height, rows)).swapaxes(0, 1), width).swapaxes(0, 1)
+    return _encode_png(narrow, height)
 
 
 def _resample(pixels: np.ndarray, rows: int) -> np.ndarray:
@@ -66,11 +100,15 @@ def _resample(pixels: np.ndarray, rows: int) -> np.ndarray:
     return np.rint(np.add.reduceat(pixels, starts, dtype=np.uint32) / counts).astype(np.uint8)
 
 
-def _encode_png(pixels: np.ndarray) -> bytes:
+def _encode_png(pixels: np.ndarray, height: int) -> bytes:
+    """Rows are repeated up to ``height`` as they are packed, since a narrow photo can make a very tall thumbnail."""
+
     def chunk(kind: bytes, data: bytes) -> bytes:
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
-    height, width, channels = pixels.shape
+    rows, width, channels = pixels.shape
     header = struct.pack(">IIBBBBB", width, height, 8, _PNG_COLOUR_TYPES[channels], 0, 0, 0)
-    unfiltered_rows = np.insert(pixels.reshape(height, -1), 0, 0, axis=1).tobytes()
-    return PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(unfiltered_rows)) + chunk(b"IEND", b"")
+    unfiltered, packer = np.insert(pixels.reshape(rows, -1), 0, 0, axis=1), zlib.compressobj()
+    bands = (np.arange(top, min(top + 4096, height)) * rows // height for top in range(0, height, 4096))
+    packed = b"".join(packer.compress(unfiltered[band].tobytes()) for band in bands) + packer.flush()
+    return PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", packed) + chunk(b"IEND", b"")

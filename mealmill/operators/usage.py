@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmill.functions.dates import MICROS_PER_SECOND, micros_between, utc_day, week_start
-from mealmill.functions.numbers import truncate
+from mealmill.functions.numbers import exact_mean, exact_sum, round_total, truncate
 from mealmill.functions.text import or_default, term
-from mealmill.operators.actions import on_own_analysis, presses
+from mealmill.operators.actions import all_clears, on_own_analysis, presses
+from mealmill.operators.calorie_log import distinct_entries
+from mealmill.operators.favorites import favorite_items, item_marks, outlasts, pressed_entries
 from mealmill.operators.profiles import with_settings
+from mealmill.operators.skew import lookup
+from mealmill.sources.scratch import materialize
 
 # Sketches of 2 ** 14 registers: a standard error of 0.8% in about 8 kB.
 USER_SKETCH_BITS = 14
@@ -32,19 +36,29 @@ def activity(*tables: DataFrame) -> DataFrame:
     return _stack(tables, "user_id", "ts")
 
 
-def quick_stats(users: DataFrame, history: DataFrame, favorites: DataFrame, log_stats: DataFrame) -> DataFrame:
-    """The sizes of each user's history and favorites, and the whole calories in their log; 0 for an empty list."""
-    counters = [
-        history.groupBy("user_id").agg(F.count("*").alias("analyses")),
-        favorites.groupBy("user_id").agg(F.count("*").alias("favorites")),
-        log_stats,
-    ]
-    return reduce(lambda joined, counter: joined.join(counter, "user_id", "left"), counters, users).select(
-        "user_id",
-        or_default("analyses", 0).alias("analyses"),
-        or_default("favorites", 0).alias("favorites"),
-        truncate(or_default("total", 0.0)).alias("calories_logged"),
-        F.col("average").alias("avg_entry"),
+def quick_stats(actions: DataFrame, history: DataFrame, profiles: DataFrame, log: DataFrame) -> DataFrame:
+    """For every user in any table, the sizes of their history and favorites and the whole calories in their log.
+
+    One pass over the actions finds all clears. Cleared rows are then counted as nothing rather than dropped, which
+    keeps their users in the result without another scan.
+    """
+    clears = materialize(all_clears(actions))
+    analyses = lookup(history, clears, "user_id").selectExpr(
+        "user_id", "history_cleared_at IS NULL OR ts > history_cleared_at AS is_analysis"
+    )
+    marks = lookup(item_marks(actions, favorite_items(pressed_entries(history, actions))), clears, "user_id")
+    favorites = marks.select("user_id", outlasts(F.col("added"), "removed", "favorites_cleared").alias("is_favorite"))
+    entries = lookup(distinct_entries(log), clears, "user_id").selectExpr(
+        "user_id", "if(log_cleared_at IS NULL OR ts > log_cleared_at, calories, NULL) AS calories"
+    )
+    rows = _stack((clears, profiles), "user_id")
+    for more in analyses, favorites, entries:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows.groupBy("user_id").agg(
+        F.count_if("is_analysis").alias("analyses"),
+        F.count_if("is_favorite").alias("favorites"),
+        truncate(or_default(round_total(exact_sum("calories")), 0.0)).alias("calories_logged"),
+        round_total(exact_mean("calories")).alias("avg_entry"),
     )
 
 

@@ -1,7 +1,8 @@
 """Runnable queries and jobs: ``plan(spark, data_dir, ...)`` reads the input tables and returns a DataFrame.
 
 A plan that takes ``out_dir`` is a job. It keeps tables there, returns rows read back from them, and can be run again
-on the same folder. Without ``out_dir`` it makes a trial run in a scratch folder.
+on the same folder. Without ``out_dir`` it makes a trial run in a scratch folder. To have a plan see what jobs have
+added to the catalog, history and profiles, pass :class:`~mealmill.sources.tables.Updated` as its ``data_dir``.
 """
 
 import inspect

@@ -3,14 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealmill.models import nutrients
-from mealmill.operators import catalog, matching, neighbors
-from mealmill.sources.files import read_catalog_folder
+from mealmill.operators import catalog, catalog_upkeep, matching, neighbors
+from mealmill.operators.skew import lookup
+from mealmill.sources.files import export_text, read_catalog_folder
 from mealmill.sources.scratch import materialize, output_folder
+from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
-from mealmill.sources.tables import read_table, read_tables
-from mealmill.vocabulary import NUTRIENTS
+from mealmill.sources.tables import read_original, read_table, read_tables
+from mealmill.vocabulary import FOOD_VALUES, NUTRIENTS
+
+DRAFTS_PER_FILE = 1000
 
 
 def load_catalog(
@@ -24,7 +29,7 @@ def load_catalog(
     out_dir = output_folder(spark, out_dir)
     files = read_catalog_folder(spark, catalog_dir) if catalog_dir else read_table(spark, data_dir, "catalog_files")
     table = StoredTable(spark, f"{out_dir}/catalog_entries")
-    table.replace(_validated_entries(files.select("file_id", "body"), out_dir))
+    table.replace(_validated_entries(files.drop("published_at"), out_dir))
     return table.read()
 
 
@@ -35,13 +40,57 @@ def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     so files may be applied in any order, in batches, or twice. Refused ones go to ``refused_catalog_files``.
     """
     out_dir = output_folder(spark, out_dir)
-    foods, files = read_tables(spark, data_dir, "foods", "catalog_files")
+    foods, files = read_original(spark, data_dir, "foods"), read_table(spark, data_dir, "catalog_files")
     table = StoredTable(spark, f"{out_dir}/catalog", ["food_name"])
     table.start_from(foods.selectExpr("*", "bigint(NULL) AS file_id", "timestamp(NULL) AS published_at"))
     table.upsert(catalog.newer_entries(_validated_entries(files, out_dir), table.read()))
     return catalog.catalog_changes(table.read(), foods).drop("published_at")
 
 
+def catalog_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every food's successive verified values with the period in which each held, to trace past corrections.
+
+    What the files said is remembered in ``catalog_statements``. Foods with new statements have their rows in
+    ``catalog_versions`` worked out again, so a late file takes its place by ``published_at``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    foods, files = read_original(spark, data_dir, "foods"), read_table(spark, data_dir, "catalog_files")
+    ledger = StoredTable(spark, f"{out_dir}/catalog_statements", ["food_name", "stated_by"])
+    table = StoredTable(spark, f"{out_dir}/catalog_versions", ["food_name", "version_no"])
+    stated = _validated_entries(files, out_dir).unionByName(foods, allowMissingColumns=True)
+    new = materialize(ledger.unseen(stated.withColumn("stated_by", F.expr("coalesce(string(file_id), 'foods')"))))
+
+    names = new.select("food_name").distinct()
+    earlier = lookup(ledger.read_or_empty(new.schema), names, "food_name", "left_semi")
+    versions = catalog_upkeep.food_versions(new.unionByName(earlier))
+    replaced = lookup(table.read_or_empty(versions.schema), names, "food_name", "left_semi").select(*table.key)
+    table.upsert(versions.join(replaced, table.key, "full"), delete_when=F.isnull("calories"))
+    # Statements are marked as seen last, so that a stop before this point has them applied again rather than lost.
+    ledger.append(new)
+    return table.read()
+
+
+def draft_catalog_entries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_votes: int = 3
+) -> DataFrame:
+    """Draft catalog files for the dishes that the catalog lacks, from what several users' analyses agree on.
+
+    Replaces the files in ``catalog_drafts``, which ``load_catalog`` can take after a review, and returns what loading
+    them gives. The verified catalog is not touched.
+    """
+    folder = f"{output_folder(spark, out_dir)}/catalog_drafts"
+    history, foods = read_tables(spark, data_dir, "meal_history", "foods")
+    drafts = materialize(catalog_upkeep.draft_entries(history, foods, min_votes))
+    # A catalog file is parsed as one value, so it must stay small.
+    parts = max(task_count(drafts), drafts.count() // DRAFTS_PER_FILE)
+    export_text(catalog_upkeep.file_members(drafts), folder, parts, frame=("{\n", ",\n", "\n}\n"))
+    written = materialize(catalog.parse_catalog_files(read_catalog_folder(spark, folder)))
+    if refused := catalog.refused_files(written).first():
+        raise ValueError(f"{folder}/{refused.path} is no valid catalog file: {refused.refusal_reason}")
+    loaded = catalog.accepted_entries(written).join(drafts.select("food_name", "votes"), "food_name")
+    return loaded.select("food_name", "votes", *FOOD_VALUES)
+
+
 def _validated_entries(files: DataFrame, out_dir: str) -> DataFrame:
     parsed = materialize(catalog.parse_catalog_files(files))
     quarantine = StoredTable(files.sparkSession, f"{out_dir}/refused_catalog_files", ["file_id"])
@@ -66,9 +115,13 @@ def top_foods(
     return catalog.top_foods(read_table(spark, data_dir, "foods"), metrics, limit)
 
 
-def search_foods(spark: SparkSession, data_dir: str, limit: int = 8) -> DataFrame:
-    """Answer every catalog search with the first foods whose name contains the typed text."""
-    return matching.search_foods(*read_tables(spark, data_dir, "searches", "foods"), limit)
+def search_foods(spark: SparkSession, data_dir: str, limit: int = 8, text: str | None = None) -> DataFrame:
+    """Answer every catalog search, or just one for ``text``, with the first foods whose name contains the text."""
+    if text is None:
+        searches = read_table(spark, data_dir, "searches")
+    else:
+        searches = spark.sql("SELECT bigint(NULL) AS search_id, ? AS search_text", [str(text)])
+    return matching.search_foods(searches, read_table(spark, data_dir, "foods"), limit)
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmill.operators import actions, history, matching, reports
+from mealmill.operators import actions, history, matching, reports, retention
+from mealmill.operators.skew import lookup
 from mealmill.plans.catalog.queries import refresh_catalog
 from mealmill.plans.inputs import live_history
+from mealmill.sources.files import export_json
 from mealmill.sources.scratch import materialize, output_folder
+from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable, history_table
-from mealmill.sources.tables import read_table, read_tables
+from mealmill.sources.tables import read_original, read_table, read_tables
 
 
-def lookup_foods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the catalog food for every analysed name, by exact or partial match."""
-    matched = matching.match_foods(*read_tables(spark, data_dir, "meal_history", "foods"))
+def lookup_foods(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Find the catalog food for every analysed name, or for just one ``name``, by exact or partial match."""
+    if name is None:
+        named = read_table(spark, data_dir, "meal_history")
+    else:
+        named = spark.sql("SELECT bigint(NULL) AS analysis_id, ? AS name", [str(name)])
+    matched = matching.match_foods(named, read_table(spark, data_dir, "foods"))
     return matched.selectExpr("analysis_id", "name", "match_type", "food.food_name AS matched_name", "food.calories")
 
 
@@ -75,11 +82,11 @@ def first_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every analysis in full, and read the export back.
 
-    Replaces ``export`` with UTF-8 JSON lines of the form ``{"analysis_id": 1, "user_id": 2, "document": {...}}``.
+    Replaces the plain folder ``export`` with UTF-8 JSON lines of the form
+    ``{"analysis_id": 1, "user_id": 2, "document": {...}}``.
     """
-    export = StoredTable(spark, f"{output_folder(spark, out_dir)}/export", file_format="json")
-    export.replace(reports.export_rows(read_table(spark, data_dir, "meal_history")))
-    return reports.exported_documents(export.read())
+    analyses, folder = read_table(spark, data_dir, "meal_history"), f"{output_folder(spark, out_dir)}/export"
+    return reports.exported_documents(export_json(reports.export_rows(analyses), folder, task_count(analyses)))
 
 
 def current_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,9 +128,30 @@ def backfill_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_folder(spark, out_dir)
     foods = materialize(refresh_catalog(spark, data_dir, out_dir))
     stored = history_table(spark, out_dir)
-    stored.start_from(history.history_rows(read_table(spark, data_dir, "meal_history")))
+    stored.start_from(history.history_rows(read_original(spark, data_dir, "meal_history"), "archive"))
     changed = materialize(matching.outdated_analyses(stored.read(), foods))
     stored.upsert(history.history_rows(changed))
     return changed.select(
         "analysis_id", "user_id", "matched_name", "old_calories", "nutrients.*", "allergens", "cuisine"
     )
+
+
+def purge_cleared_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete the cleared analyses that no list needs any more, with their summaries, and say what became of each entry.
+
+    Replaces the tables ``retained_history`` and ``retained_summaries``, to which a purged row is never written. The ids
+    in ``purged_analyses`` are recorded first and stay purged, so a rerun after a stop finishes the job. Copies that an
+    earlier run wrote are listed in ``superseded_folders``; their owner must delete them.
+    """
+    out_dir = output_folder(spark, out_dir)
+    analyses, presses, summaries = read_tables(spark, data_dir, "meal_history", "user_actions", "summaries")
+    purged = StoredTable(spark, f"{out_dir}/purged_analyses", ["analysis_id"])
+    outcomes = materialize(retention.outcomes(analyses, presses, purged.read_or_empty("analysis_id bigint")))
+    purged.append(purged.unseen(outcomes.where("outcome = 'purged'").select("analysis_id")))
+
+    tables = [StoredTable(spark, f"{out_dir}/retained_{name}") for name in ("history", "summaries")]
+    for table, rows in zip(tables, (analyses, summaries)):
+        table.replace(lookup(rows, purged.read(), "analysis_id", "left_anti").select(rows.columns))
+    leftovers = F.lit([folder for table in tables for folder in table.superseded_folders()]).cast("array<string>")
+    StoredTable(spark, f"{out_dir}/superseded_folders").replace(spark.tvf.explode(leftovers).toDF("folder"))
+    return retention.with_summary_counts(outcomes, summaries, tables[1].read())

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from mealmill.operators import photos, prompts, thumbnails
+from mealmill.operators import history, photos, prompts, thumbnails
 from mealmill.operators.model_calls import CallPolicy, answer_requests
-from mealmill.sources.files import read_photo_folder
-from mealmill.sources.scratch import output_folder
+from mealmill.plans.inputs import live_history
+from mealmill.plans.replies.queries import ingest_replies
+from mealmill.sources.files import export_json, list_files, read_files
+from mealmill.sources.scratch import materialize, output_folder
+from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
-from mealmill.sources.tables import read_table, read_tables, table_path
+from mealmill.sources.tables import Updated, read_table, read_tables, table_path
 
 
 def scan_images(
@@ -21,16 +24,43 @@ def scan_images(
 
     ``uploads`` says what was submitted. The bytes are the files ``<user_id>/<upload_id>`` in ``photo_dir``, or else
     those in ``uploads``. Writes the table ``images`` in one pass, partitioned by ``status``: 'accepted', or the reason
-    for the refusal, in which case the bytes are not kept.
+    for the refusal, in which case the bytes are not kept. A file that belongs to no upload is an 'unknown_file'.
     """
     uploads = read_table(spark, data_dir, "uploads")
     if photo_dir:
-        uploads = uploads.drop("content").join(read_photo_folder(spark, photo_dir), "upload_id", "left")
+        uploads = photos.with_filed_content(uploads, photo_dir)
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/images", partition_by=["status"])
     table.replace(photos.image_rows(uploads))
     return table.read(F.col("status") == "accepted").drop("ts", "content", "status")
 
 
+def sync_photo_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, photo_dir: str) -> DataFrame:
+    """Keep a photo library in step with a folder of freely named files, one subfolder per user, and account for each.
+
+    The table ``photo_index`` has every file with its digest and status, and ``photo_contents`` has each distinct
+    accepted photo once. ``change_type`` says whether a file is 'new', 'changed' or 'unchanged' since the last sync.
+    Files that are gone leave the index. No input table is read.
+    """
+    out_dir = output_folder(spark, out_dir)
+    index = StoredTable(spark, f"{out_dir}/photo_index", ["path"])
+    library = StoredTable(spark, f"{out_dir}/photo_contents", ["content_sha256"])
+    found = photos.folder_photos(list_files(spark, photo_dir), photo_dir)
+    before = index.read_or_empty(found.schema).selectExpr("path", "content_sha256 AS before")
+    change = "CASE WHEN before IS NULL THEN 'new' WHEN before = content_sha256 THEN 'unchanged' ELSE 'changed' END"
+    compared = materialize(found.join(before, "path", "full").withColumn("change_type", F.expr(change)))
+
+    accepted = compared.where("status = 'accepted'").groupBy("content_sha256", F.col("content_bytes").alias("length"))
+    unknown = library.unseen(accepted.agg(F.min("path").alias("path")))
+    if not unknown.isEmpty():
+        # A file that changed since it was digested is left to the next sync.
+        contents = read_files(unknown, photo_dir, F.lit(True)).where("sha2(content, 256) = content_sha256")
+        library.append(contents.select("content_sha256", "content"))
+    changes = compared.where("change_type != 'unchanged'").select(found.columns)
+    if not (index.exists() and changes.isEmpty()):
+        index.upsert(changes, delete_when=F.isnull("status"))
+    return photos.with_copies(index.read()).join(compared.select("path", "change_type"), "path").drop("path")
+
+
 def inspect_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from its header whether each upload is a PNG or JPEG picture, and of what size."""
     return photos.inspect_images(read_table(spark, data_dir, "uploads"))
@@ -47,16 +77,29 @@ def render_thumbnails(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
+def history_gallery(spark: SparkSession, data_dir: str, out_dir: str | None = None, width: int = 150) -> DataFrame:
+    """Build every user's history page: each live entry beside a small picture of the photo that it came from.
+
+    Runs ``ingest_replies`` first, and replaces the table ``history_gallery``. An entry without a usable photo stays.
+    """
+    out_dir = output_folder(spark, out_dir)
+    ingest_replies(spark, data_dir, out_dir)
+    listing = history.history_listing(live_history(spark, Updated(data_dir, out_dir))).drop("display_no")
+    table = StoredTable(spark, f"{out_dir}/history_gallery")
+    table.replace(thumbnails.history_gallery(listing, *read_tables(spark, data_dir, "replies", "uploads"), width))
+    return table.read()
+
+
 def analysis_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepare a recognition request for each accepted photo, with its user's diet and language.
 
-    Writes them as JSON lines to ``outbox``. Each points to its photo with ``image_uri`` instead of carrying it.
+    They replace the JSON lines in the plain folder ``outbox``. Each points to its photo with ``image_uri``.
     """
-    image_uri = F.format_string("%s#upload_id=%d", F.lit(table_path(data_dir, "uploads")), "upload_id")
+    image_uri = prompts.image_uri(table_path(data_dir, "uploads"))
     columns = ["upload_id", "user_id", "lang", "diet", "reply_keys", "prompt"]
-    outbox = StoredTable(spark, f"{output_folder(spark, out_dir)}/outbox", file_format="json")
-    outbox.replace(_requests(spark, data_dir).select(*columns, image_uri.alias("image_uri")))
-    return outbox.read().select(columns)
+    requests = _requests(spark, data_dir).select(*columns, image_uri)
+    parts = task_count(read_table(spark, data_dir, "uploads"), share=0.01)
+    return export_json(requests, f"{output_folder(spark, out_dir)}/outbox", parts).select(columns)
 
 
 def recognize_dishes(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mealmill.operators import accuracy, history, matching, replies
 from mealmill.sources.scratch import materialize, output_folder
-from mealmill.sources.stored import StoredTable, history_table
-from mealmill.sources.tables import read_table
+from mealmill.sources.stored import StoredTable, at_least_the_first, history_table
+from mealmill.sources.tables import Updated, read_original, read_table
 
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +29,19 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Append every new reply to the stored history, corrected by the catalog, and return the whole history.
 
     Each reply ends in the table ``history`` or, with its text and a reason, in ``rejected_replies``. One whose id is in
-    either already is not even parsed, so a rerun appends nothing twice.
+    either already is not even parsed, so a rerun appends nothing twice. A catalog that was refreshed in the same
+    folder is used in place of ``foods``.
     """
     out_dir = output_folder(spark, out_dir)
     stored = history_table(spark, out_dir)
     quarantine = StoredTable(spark, f"{out_dir}/rejected_replies", ["analysis_id"])
-    delivered = read_table(spark, data_dir, "replies").dropDuplicates(["analysis_id"])
-    parsed = materialize(replies.parse_replies(quarantine.unseen(stored.unseen(delivered))))
+    delivered = read_table(spark, data_dir, "replies")
+    recent = at_least_the_first(delivered, "analysis_id")
+    new = quarantine.unseen(stored.unseen(delivered, recent), recent)
+    parsed = materialize(replies.parse_distinct_replies(new))
     quarantine.append(replies.rejected(parsed))
-    enriched = matching.enrich_analyses(replies.accepted(parsed), read_table(spark, data_dir, "foods"))
-    stored.append(history.history_rows(enriched))
+    foods = read_table(spark, Updated(data_dir, out_dir), "foods")
+    stored.append(history.history_rows(matching.enrich_analyses(replies.accepted(parsed), foods), "reply"))
     return stored.read()
 
 
@@ -49,9 +52,9 @@ def ingest_replies(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``rejected_replies``.
     """
     out_dir = output_folder(spark, out_dir)
-    initial = read_table(spark, data_dir, "meal_history")
-    history_table(spark, out_dir).start_from(history.history_rows(initial))
-    added = append_history(spark, data_dir, out_dir).join(initial, "analysis_id", "left_anti")
+    archive = read_original(spark, data_dir, "meal_history")
+    history_table(spark, out_dir).start_from(history.history_rows(archive, "archive"))
+    added = append_history(spark, data_dir, out_dir).where("origin = 'reply'")
     keys = ["analysis_id", "user_id", "upload_id", "ts", "day"]
     values = ["name", "health_score", "nutrients.*", "allergens", "cuisine", "matched_name", "was_enriched"]
     return added.select(*keys, *values)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from mealmill.operators import prompts
+from mealmill.operators import photos, prompts, replies, retries
 from mealmill.operators.model_calls import CallPolicy, answer_requests
+from mealmill.plans.inputs import live_history
+from mealmill.sources.files import export_json
 from mealmill.sources.scratch import materialize, output_folder
+from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
-from mealmill.sources.tables import read_tables
+from mealmill.sources.tables import read_tables, table_path
 
 
 def summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +70,27 @@ def synthesize_speech(
     return spoken.unionByName(unspoken.read(), allowMissingColumns=True)
 
 
+def queue_retries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Queue the recognition of accepted photos and the summaries of live analyses that still lack a usable answer.
+
+    Their requests replace the JSON lines in the plain folder ``retry_outbox``, each once however often it was tried.
+    """
+    tables = read_tables(spark, data_dir, "uploads", "replies", "summaries", "user_profiles")
+    uploads, answers, summaries, profiles = tables
+    attempts = ["attempts", "last_attempt_at", "reason"]
+    call = ["call_type", "item_id", "user_id", *attempts, "lang"]
+
+    unrecognised = retries.open_recognitions(photos.accepted_uploads(uploads), replies.parse_distinct_replies(answers))
+    recognitions = prompts.analysis_requests(unrecognised, profiles).select(
+        *call, "prompt", "diet", "reply_keys", prompts.image_uri(table_path(data_dir, "uploads"))
+    )
+    unsummarised = retries.open_summaries(live_history(spark, data_dir), summaries)
+    retellings = prompts.summary_requests(unsummarised, profiles, keep=["call_type", "item_id", *attempts]).select(
+        *call, "prompt", "speech_code", "food_json"
+    )
+    requests = materialize(recognitions.unionByName(retellings, allowMissingColumns=True))
+    return export_json(requests, f"{output_folder(spark, out_dir)}/retry_outbox", task_count(requests)).select(call)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.summary_requests(*read_tables(spark, data_dir, "meal_history", "user_profiles"))

@@ -10,10 +10,11 @@ from mealmill.models import forecast
 from mealmill.operators import budget, calorie_log, diet, profiles
 from mealmill.operators.actions import since_last_clear
 from mealmill.operators.skew import lookup
+from mealmill.operators.usage import all_users
 from mealmill.plans.inputs import live_history, live_log
 from mealmill.sources.scratch import materialize, output_folder
 from mealmill.sources.stored import StoredTable
-from mealmill.sources.tables import read_table, read_tables
+from mealmill.sources.tables import read_original, read_table, read_tables
 
 
 def energy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,21 +25,24 @@ def energy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge users' edits into the table ``profiles``, the latest edit of each setting winning.
 
-    Edits are remembered in ``applied_edits``, or in ``refused_edits`` if out of bounds. A user with new edits is
-    settled from all of theirs, so late, repeated and batched edits lead to the same table.
+    Profiles are remembered in ``saved_profiles`` and edits in ``applied_edits``, or in ``refused_edits`` if out of
+    bounds. A user with anything new is settled from all that is theirs, so any order and batching gives the same table.
     """
     out_dir = output_folder(spark, out_dir)
-    saved, edits = read_tables(spark, data_dir, "user_profiles", "profile_edits")
+    saved, edits = read_original(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "profile_edits")
     table = StoredTable(spark, f"{out_dir}/profiles", ["user_id"])
+    known = StoredTable(spark, f"{out_dir}/saved_profiles", ["user_id"])
     applied = StoredTable(spark, f"{out_dir}/applied_edits", ["edit_id"])
     refused = StoredTable(spark, f"{out_dir}/refused_edits", ["edit_id"])
-    table.append(table.unseen(profiles.unedited_profiles(saved)))
 
+    newcomers = materialize(known.unseen(saved))
     new = materialize(refused.unseen(applied.unseen(edits.distinct())))
-    users = new.select("user_id").distinct()
+    users = all_users(newcomers, new)
     earlier = lookup(applied.read_or_empty(new.schema), users, "user_id", "left_semi")
-    table.upsert(profiles.edited_profiles(users, table.read(), profiles.accepted_edits(new).unionByName(earlier)))
-    # Edits are marked as seen last, so that a stop before this point has them applied again rather than lost.
+    first_saved = newcomers.unionByName(known.read_or_empty(saved.schema))
+    table.upsert(profiles.edited_profiles(users, first_saved, profiles.accepted_edits(new).unionByName(earlier)))
+    # Rows are marked as seen last, so that a stop before this point has them applied again rather than lost.
+    known.append(newcomers)
     applied.append(profiles.accepted_edits(new))
     refused.append(profiles.refused_edits(new))
     return table.read()

@@ -1,47 +1,68 @@
 """The app's counters and dashboard, and statistics on how it is used."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mealmill.operators import dashboard, usage
-from mealmill.operators.calorie_log import calorie_log_stats
-from mealmill.operators.favorites import held_favorites
-from mealmill.operators.history import flatten_history
-from mealmill.plans.inputs import live_history, live_log
+from mealmill.operators import compare, dashboard, history, usage
+from mealmill.plans.catalog.queries import refresh_catalog
+from mealmill.plans.inputs import live_history
+from mealmill.plans.replies.queries import ingest_replies
+from mealmill.plans.tracker.queries import calorie_budget, upsert_profiles
 from mealmill.sources.scratch import output_folder
-from mealmill.sources.stored import StoredTable
-from mealmill.sources.tables import read_table, read_tables
+from mealmill.sources.stored import StoredTable, history_table
+from mealmill.sources.tables import Updated, read_table, read_tables
 
 
 def quick_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every known user's sidebar counters: analyses, favorites and calories logged."""
     tables = read_tables(spark, data_dir, "user_actions", "meal_history", "user_profiles", "calorie_log")
-    actions, history, *_ = tables
-    return usage.quick_stats(
-        usage.all_users(*tables),
-        live_history(spark, data_dir),
-        held_favorites(actions, history),
-        calorie_log_stats(live_log(spark, data_dir)),
-    )
+    return usage.quick_stats(*tables)
 
 
-def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the panels of the analytics page, and return one row of headline figures read back from them.
+def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge catalog files, ingest replies and apply profile edits, then report on every user from the updated tables.
 
-    Replaces the tables ``catalog_overview``, ``cuisine_stats``, ``top_foods`` and ``history_stats`` in ``dashboard``.
+    This runs ``refresh_catalog``, ``ingest_replies`` and ``upsert_profiles`` in one folder, and replaces the tables
+    ``history_listing``, ``history_stats``, ``default_comparisons`` and ``budgets`` in ``reports``.
     """
     out_dir = output_folder(spark, out_dir)
+    for update in refresh_catalog, ingest_replies, upsert_profiles:
+        update(spark, data_dir, out_dir)
+    updated, stored = Updated(data_dir, out_dir), history_table(spark, out_dir).read()
+    live = history.live_history(stored, read_table(spark, data_dir, "user_actions"))
+    new_analyses = F.expr("count_if(origin = 'reply') AS new_analyses")
+    reports = {
+        "history_listing": history.history_listing(live),
+        "history_stats": history.history_stats(history.flatten_history(live, keep=["origin"]), extra=[new_analyses]),
+        "default_comparisons": compare.compare_default_meals(live),
+        "budgets": calorie_budget(spark, updated),
+    }
+    users = usage.all_users(stored, *read_tables(spark, updated, "user_profiles", "calorie_log"))
+    return dashboard.user_summaries(users, _publish(reports, f"{out_dir}/reports"))
+
+
+def _publish(reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     published = {}
-    for name, rows in dashboard.panels(read_table(spark, data_dir, "foods"), live_history(spark, data_dir)).items():
-        table = StoredTable(spark, f"{out_dir}/dashboard/{name}")
+    for name, rows in reports.items():
+        table = StoredTable(rows.sparkSession, f"{folder}/{name}")
         table.replace(rows)
         published[name] = table.read()
-    return dashboard.headline(published)
+    return published
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the panels of the analytics page, and return one row of headline figures read back from them.
+
+    Replaces the tables ``catalog_overview``, ``cuisine_stats``, ``top_foods`` and ``history_stats`` in ``dashboard``.
+    """
+    panels = dashboard.panels(read_table(spark, data_dir, "foods"), live_history(spark, data_dir))
+    return dashboard.headline(_publish(panels, f"{output_folder(spark, out_dir)}/dashboard"))
 
 
 def nutrition_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what users analyse across diet, gender and activity, with all subtotals."""
-    history, profiles = read_tables(spark, data_dir, "meal_history", "user_profiles")
-    return usage.nutrition_cube(flatten_history(history), profiles)
+    analyses, profiles = read_tables(spark, data_dir, "meal_history", "user_profiles")
+    return usage.nutrition_cube(history.flatten_history(analyses), profiles)
 
 
 def meal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

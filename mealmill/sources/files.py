@@ -1,65 +1,117 @@
-"""Folders of whole files: catalog updates and photos."""
+"""Ordinary folders of whole files: catalog updates, photos and exports.
 
-from collections.abc import Iterator
-from posixpath import dirname
+Spark's own readers pass over files that are empty or whose names start with a dot or an underscore, and they list a
+folder on one machine. Here the executors list, read and write, so every file is seen and only wanted ones are opened.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import methodcaller
+from posixpath import basename, dirname
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mealmill.session import default_settings
-from mealmill.sources.filesystem import arrow_uri, create_folder
+from mealmill.sources.filesystem import arrow_uri, create_folder, matches
 from mealmill.sources.scratch import materialize
-from mealmill.sources.sizing import cores, task_count
+from mealmill.sources.sizing import MOST_BYTES_PER_TASK, cores
 
+BYTES_PER_BATCH = 16 << 20
+FILES_PER_TASK = 20_000
 
-def _scan(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
-    # Spark would otherwise start one listing task for each of up to 10,000 folders.
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        files = spark.read.format(file_format).options(recursiveFileLookup="true", **options).load(folder)
-    # However small the files, Spark would put no more than 32 into a task.
-    return files.coalesce(max(cores(files), task_count(files)))
+_ENTRIES = "path string, length bigint"
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def _id_in_name(path: str) -> Column:
-    return F.regexp_extract(path, r"/(-?\d+)(?:\.[^/]*)?\z", 1).try_cast("bigint")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` below a folder and the ``length`` of every file in it. A single file has the empty path.
 
+    One task lists the top of the folder, and its subfolders are then shared out among all.
+    """
+    uri = arrow_uri(spark, folder)
 
-def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id`` and ``body`` of the non-empty, multi-line UTF-8 ``.json`` files in a folder, or of one such file.
+    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fs, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield pa.record_batch(batch.drop_null().columns, batch.column_names)
+                for path in batch["path"].filter(batch["length"].is_null()).to_pylist():
+                    own = fs.get_file_info(_join(root, path))
+                    found = [own] if own.is_file else fs.get_file_info(FileSelector(own.path, recursive=recursive))
+                    yield _entries(found, root)
 
-    The id is the file's name if that is a number, and otherwise a hash of its path.
-    """
-    files = _scan(spark, folder, "text", wholetext="true", pathGlobFilter="*.json")
-    file_id = F.coalesce(_id_in_name("_metadata.file_path"), F.xxhash64("_metadata.file_path"))
-    return files.select(file_id.alias("file_id"), F.col("value").alias("body"))
+        return entries.mapInArrow(expand, _ENTRIES)
+
+    top = open_folders(spark.sql("SELECT '' AS path, bigint(NULL) AS length"), recursive=False)
+    return materialize(open_folders(top.repartition(cores(top), "path"), recursive=True).where("length IS NOT NULL"))
+
+
+def _join(root: str, path: str) -> str:
+    return f"{root}/{path}" if path else root
 
 
-def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``upload_id`` and ``content`` of the files ``<user_id>/<upload_id>`` in a folder.
+def _entries(found: list[FileInfo], root: str) -> pa.RecordBatch:
+    """Folders have no length."""
+    paths = pa.array([info.path[len(root) + 1 :] for info in found], pa.string())
+    return pa.record_batch({"path": paths, "length": pa.array([info.size for info in found], pa.int64())})
 
-    Photos are filed by id because the names that users give them repeat, and because Spark skips files whose name
-    starts with a dot or an underscore.
+
+def read_files(
+    files: DataFrame, folder: str, is_wanted: Column, take: Callable[[BinaryIO], bytes] = methodcaller("read")
+) -> DataFrame:
+    """Add to rows with the ``path`` and ``length`` of files in a folder their ``content``, or null if it is not wanted.
+
+    That is what ``take`` makes of the open file. The rows are dealt out first, so that no bytes need a shuffle.
     """
-    return _scan(spark, folder, "binaryFile").select(_id_in_name("path").alias("upload_id"), "content")
+    uri = arrow_uri(files.sparkSession, folder)
+    files = materialize(files.withColumn("content", F.when(is_wanted, F.col("path"))))
+    count, size = files.where("content IS NOT NULL").selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    tasks = max(min(cores(files), count), count // FILES_PER_TASK, size // MOST_BYTES_PER_TASK, 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with fs.open_input_file(_join(root, path)) as file:
+                return take(file)
 
+        for batch in batches:
+            step = max(1, BYTES_PER_BATCH // max([1, *batch["length"].filter(batch["content"].is_valid()).to_pylist()]))
+            for rows in (batch[start : start + step] for start in range(0, len(batch), step)):
+                contents = [None if path is None else content(path) for path in rows["content"].to_pylist()]
+                yield rows.drop_columns("content").append_column("content", pa.array(contents, pa.binary()))
 
-def decode_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``upload_id`` and the pixels, as Spark's ``image`` struct, of each photo file. Width -1 means undecodable."""
-    return _scan(spark, folder, "image").select(_id_in_name("image.origin").alias("upload_id"), "image")
+    schema = StructType(files.drop("content").schema.fields).add("content", "binary")
+    return files.repartition(tasks).mapInArrow(read, schema)
 
 
-def write_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Have the executors write each row's binary ``content``, unless null, to its ``path`` inside a new folder.
+def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id``, ``path`` and ``body`` of every file in a folder, or of one file.
 
-    Returns the rows less their content, so that they need not be computed again.
+    Only files that end in ``.json``, in any case, are read; the others have ``wrong_type`` set. The id is the file's
+    name less that ending if that is a whole number which no other file has, and otherwise a hash of its path.
     """
-    create_folder(rows.sparkSession, folder)
+    name = F.coalesce(F.nullif("path", F.lit("")), F.lit(basename(folder)))
+    number = F.regexp_extract(name, r"(?i)(?:\A|/)(-?\d+)\.json\z", 1).try_cast("bigint")
+    files = list_files(spark, folder).withColumns({"number": number, "wrong_type": ~F.lower(name).endswith(".json")})
+    unique = files.groupBy("number").count().where("count = 1").selectExpr("number", "number AS file_id")
+    return read_files(files.join(unique, "number", "left"), folder, ~F.col("wrong_type")).select(
+        F.coalesce("file_id", F.xxhash64(name)).alias("file_id"),
+        name.alias("path"),
+        "wrong_type",
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def write_files(rows: DataFrame, folder: str) -> None:
+    """Have the executors write each row's binary ``content``, unless null, to its distinct ``path`` inside a folder."""
     uri = arrow_uri(rows.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         fs, root = FileSystem.from_uri(uri)
         for batch in batches:
             files = {f"{root}/{path}": data for path, data in zip(batch["path"], batch["content"]) if data.is_valid}
@@ -68,6 +120,48 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
             for path, data in files.items():
                 with fs.open_output_stream(path, compression=None) as stream:
                     stream.write(data.as_buffer())
-            yield batch.drop_columns("content")
 
-    return materialize(rows.mapInArrow(write, rows.drop("content").schema))
+    create_folder(rows.sparkSession, folder, exist_ok=True)
+    _for_each_task(rows, write)
+
+
+def export_text(texts: DataFrame, folder: str, parts: int, frame: tuple[str, str, str] = ("", "\n", "")) -> None:
+    """Make the files ``part-<number>.json`` of a folder hold each value of the one column of ``texts`` once.
+
+    ``frame`` is what a file has before, between and after its texts. This is for folders that other tools read. An
+    earlier export is replaced by writing all of its parts anew, so there are never fewer than before, and a run that
+    stopped half-way must be repeated before the folder is read.
+    """
+    spark = texts.sparkSession
+    create_folder(spark, folder, exist_ok=True)
+    earlier = [int(name[5:-5]) + 1 for name in matches(spark, folder, f"part-{'[0-9]' * 6}.json")]
+    parts, uri = max([parts, *earlier]), arrow_uri(spark, folder)
+    opening, separator, closing = (mark.encode() for mark in frame)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        fs, root = FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(batch["part"].to_pylist(), batch["text"].to_pylist()))
+        for part, own_rows in groupby(rows, key=lambda row: row[0]):
+            with fs.open_output_stream(f"{root}/part-{part:06d}.json", None, buffer_size=1 << 20) as stream:
+                stream.write(opening)
+                for place, text in enumerate(text for _, text in own_rows if text is not None):
+                    stream.write(separator + text if place else text)
+                stream.write(closing)
+
+    dealt = texts.toDF("text").selectExpr(f"pmod(hash(text), {parts}) AS part", "binary(text) AS text")
+    every_part = spark.range(parts, numPartitions=1).selectExpr("int(id)", "NULL")
+    _for_each_task(dealt.union(every_part).repartitionById(parts, "part").sortWithinPartitions("part"), write)
+
+
+def export_json(rows: DataFrame, folder: str, parts: int) -> DataFrame:
+    """Export rows as UTF-8 JSON lines with :func:`export_text`, and read them back."""
+    export_text(rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)), folder, parts)
+    return rows.sparkSession.read.schema(rows.schema).json(folder)
+
+
+def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(batches)
+        yield from ()
+
+    rows.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()

@@ -1,7 +1,5 @@
 """Bookkeeping files on whatever Hadoop file system a path names."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,11 +10,17 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, by name, that matches a glob pattern."""
-    fs, path = _resolve(spark, pattern)
-    matches = fs.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    fs, path = _resolve(spark, location)
+    return fs.exists(path)
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob pattern, relative to the folder."""
+    fs, path = _resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in fs.globStatus(path) or []]
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -48,34 +52,25 @@ def arrow_uri(spark: SparkSession, location: str) -> str:
     return fs.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
-def create_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder. It is an error if the folder exists."""
+def create_folder(spark: SparkSession, folder: str, exist_ok: bool = False) -> None:
+    """Make a folder. Without ``exist_ok`` it is an error if the folder exists."""
     fs, path = _resolve(spark, folder)
-    if fs.exists(path):
+    if not exist_ok and fs.exists(path):
         raise FileExistsError(folder)
     fs.mkdirs(path)
 
 
-def _create_unique_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/mealmill-{uuid4().hex}"
-    create_folder(spark, folder)
-    return folder
+class OwnFolder:
+    """A folder that this run makes inside ``parent``, under a new random name. No other kind is ever removed."""
 
+    def __init__(self, spark: SparkSession, parent: str, label: str = "mealmill"):
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        create_folder(spark, self.path)
+        self._fs, self._hadoop_path = _resolve(spark, self.path)
 
-def create_application_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``, which is removed again when the application exits."""
-    folder = _create_unique_folder(spark, parent)
-    fs, path = _resolve(spark, folder)
-    fs.deleteOnExit(path)
-    return folder
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
 
-
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder inside ``parent``, which is removed again when the block ends."""
-    folder = _create_unique_folder(spark, parent)
-    try:
-        yield folder
-    finally:
-        fs, path = _resolve(spark, folder)
-        fs.delete(path, True)
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._hadoop_path)

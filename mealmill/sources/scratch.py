@@ -9,11 +9,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmill.session import is_local
-from mealmill.sources.filesystem import create_application_folder, temporary_folder
+from mealmill.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -30,8 +30,9 @@ def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        _application_folders[key] = create_application_folder(spark, shared)
-    return _application_folders[key]
+        _application_folders[key] = OwnFolder(spark, shared)
+        _application_folders[key].remove_at_exit()
+    return _application_folders[key].path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -42,12 +43,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the block's intermediate results when it ends, so that a long-running application piles up none."""
-    with temporary_folder(spark, _application_folder(spark)) as folder:
-        token = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(token)
+    folder = OwnFolder(spark, _application_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

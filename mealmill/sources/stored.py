@@ -2,26 +2,28 @@
 
 Every write goes to a new folder, and counts only once a manifest lists it::
 
-    <table>/commit=00000003-5f0c1a2b/part-....parquet
+    <table>/commit=00000003-5f0c.../part-....parquet
     <table>/_manifests/00000003.json
 
 So a job that stops half-way leaves the table as it was, and a job may read the table it is writing. Nothing is ever
-overwritten or deleted. A table must have one writer at a time.
+overwritten, and a run removes no folder that it did not make. A table must have one writer at a time.
 """
 
 import dataclasses
 import json
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealmill.sources.filesystem import last_match, publish_text, read_text
+from mealmill.functions.dates import week_start
+from mealmill.sources.filesystem import OwnFolder, exists, matches, publish_text, read_text
 
 UPSERTS_BETWEEN_COMPACTIONS = 32
+VERSIONS_KEPT_READABLE = 32
 
 _DELETED = "_deleted"
 
@@ -35,26 +37,31 @@ class _Manifest(NamedTuple):
     version: int = -1
     batch_id: int | None = None
     version_before_batch: int = -1
-    file_format: str = ""
     schema: dict | None = None
     key: Sequence[str] = ()
     inserts: Sequence[str] = ()
     upserts: Sequence[str] = ()
 
+    def commits(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in (*self.inserts, *self.upserts)}
+
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A table in the folder ``path``, which is all that a reader needs to know.
 
-    For writers, ``key`` names the non-null columns that identify a row.
+    For writers, ``key`` names the non-null columns that identify a row. Rows are laid out by the columns in
+    ``partition_by``, of which those in ``computed`` follow from the others and are hidden from readers. In a table that
+    takes upserts, these must be dates, whole numbers or plain words that never change for a key.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
+    computed: Mapping[str, Column] = dataclasses.field(default_factory=dict)
     batch_id: int | None = None
+    _made: list[tuple[int, OwnFolder]] = dataclasses.field(default_factory=list)
 
     def in_batch(self, batch_id: int) -> "StoredTable":
         """The table as one micro-batch sees it, which makes replaying that batch after a stop harmless.
@@ -66,13 +73,16 @@ class StoredTable:
     def exists(self) -> bool:
         return self._visible().version >= 0
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
         ``where`` is applied in the scan, before old versions of a row are hidden. If it holds for one version of a
-        row, it must therefore hold for all later ones.
+        row, it must therefore hold for all later ones. With ``near``, partitions into which none of those rows falls
+        may be left unread.
         """
-        manifest = self._visible()
+        return self._rows(self._visible(), where, near)
+
+    def _rows(self, manifest: _Manifest, where: Column | None = None, near: DataFrame | None = None) -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         schema = StructType.fromJson(manifest.schema).add(_DELETED, "boolean")
@@ -80,95 +90,148 @@ class StoredTable:
 
         def scan(folders: Sequence[str]) -> DataFrame:
             paths = [f"{self.path}/{folder}" for folder in folders]
-            rows = self.spark.read.load(paths, manifest.file_format, schema, basePath=self.path)
+            rows = self.spark.read.load(paths, "parquet", schema, basePath=self.path)
             return rows if where is None else rows.where(where)
 
+        def settled() -> DataFrame:
+            rows = scan(manifest.inserts)
+            if near is None or not set(self.partition_by) <= set(rows.columns):
+                return rows
+            return rows.where(self._partition_name().isin(self._partitions_of(near)))
+
         if not manifest.upserts:
-            return scan(manifest.inserts).select(columns)
+            return settled().select(columns)
         changes = latest = scan(manifest.upserts)
         if len(manifest.upserts) > 1:
             newest_first = Window.partitionBy(*key).orderBy(F.desc("commit"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         rows = latest.where(~F.col(_DELETED)).select(columns)
         if manifest.inserts:
-            rows = rows.unionByName(scan(manifest.inserts).join(changes, key, "left_anti").select(columns))
+            rows = rows.unionByName(settled().join(changes, key, "left_anti").select(columns))
         return rows
 
-    def read_or_empty(self, schema: StructType | str, where: Column | None = None) -> DataFrame:
+    def read_or_empty(
+        self, schema: StructType | str, where: Column | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """Like :meth:`read`, but no rows of the given schema before the first write."""
-        return self.read(where) if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+        return self.read(where, near) if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not in the table."""
-        return rows.join(self.read(), list(self.key), "left_anti") if self.exists() else rows
+    def unseen(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table. ``where`` says in which stored rows it could be."""
+        return rows.join(self.read(where), list(self.key), "left_anti") if self.exists() else rows
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. All other commit folders can be expired."""
+        """The folders that hold the current rows."""
         manifest = self._visible()
         return [f"{self.path}/{folder}" for folder in (*manifest.inserts, *manifest.upserts)]
 
+    def superseded_folders(self) -> list[str]:
+        """The commit folders that hold no current row. Their owner can delete them while no job uses the table."""
+        in_use = self._latest().commits()
+        return [f"{self.path}/{name}" for name in matches(self.spark, self.path, "commit=*") if name not in in_use]
+
     def start_from(self, rows: DataFrame) -> None:
         """Create the table from ``rows`` unless it exists."""
         if not self.exists():
-            self.replace(rows)
+            self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They are written as they come, without a shuffle."""
-        self._commit(rows, self._latest()._replace(inserts=(), upserts=()), "inserts")
+        self._commit(rows.withColumns(self.computed), self._latest()._replace(inserts=(), upserts=()), "inserts")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table has never held."""
         self._commit(self._gathered(rows), self._latest(), "inserts")
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> None:
-        """Insert or update ``rows``, one per key. Those that satisfy ``delete_when`` remove their key instead."""
+        """Insert or update ``rows``, one per key. Those that satisfy ``delete_when`` remove their key instead.
+
+        They are written as one plain folder, and reach their partitions with the next compaction.
+        """
         if len(self._visible().upserts) >= UPSERTS_BETWEEN_COMPACTIONS:
             dataclasses.replace(self, batch_id=None).compact()
         changes = rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when)
-        self._commit(self._gathered(changes), self._latest(), "upserts")
+        self._commit(changes, self._latest(), "upserts")
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, so that reads have nothing to merge."""
-        self.replace(self._gathered(self.read()))
+        """Merge the upserts into the partitions that they touch, and leave the files of all others alone.
+
+        A table without partitions or without upserts is rewritten as one folder.
+        """
+        latest = self._latest()
+        if not (self.partition_by and latest.upserts):
+            return self.replace(self._gathered(self.read()))
+        changes = self.spark.read.schema(StructType.fromJson(latest.schema))
+        touched = self._partitions_of(changes.parquet(*[f"{self.path}/{folder}" for folder in latest.upserts]))
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        partitions = [folder for folder in latest.inserts if "/" in folder]
+        for whole_commit in set(latest.inserts) - set(partitions):
+            partitions += matches(self.spark, self.path, f"{whole_commit}/{pattern}")
+        kept = [folder for folder in partitions if folder.partition("/")[2] not in touched]
+        merged = self._rows(latest._replace(inserts=sorted(set(partitions) - set(kept))))
+        self._commit(self._gathered(merged), latest._replace(inserts=kept, upserts=()), "inserts")
+
+    def expire(self) -> None:
+        """Remove the commits made through this object that the last ``VERSIONS_KEPT_READABLE`` versions lack."""
+        oldest = self._made[-1][0] - VERSIONS_KEPT_READABLE if self._made else -1
+        if oldest >= 0:
+            in_use = self._load(oldest).commits()
+            for version, folder in list(self._made):
+                if version <= oldest and folder.name not in in_use:
+                    folder.remove()
+                    self._made.remove((version, folder))
+
+    def _partition_name(self) -> Column:
+        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
+        return F.concat_ws("/", *levels)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [name for (name,) in rows.withColumns(self.computed).select(self._partition_name()).distinct().collect()]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives few files per partition and still splits a partition that is too large for one task."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.withColumns(self.computed).hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _commit(self, rows: DataFrame, base: _Manifest, listing: str) -> None:
         """Write ``rows`` to a new folder, and publish the successor of ``base`` with that added to a ``listing``."""
         if self._is_own(base):
             return
         version = base.version + 1
-        folder = f"commit={version:08d}-{uuid4().hex[:8]}"
-        writer = rows.write.partitionBy(*self.partition_by).option("ignoreNullFields", False)
-        writer.save(f"{self.path}/{folder}", self.file_format)
+        folder = OwnFolder(self.spark, self.path, f"commit={version:08d}")
+        rows.write.partitionBy(*(self.partition_by if listing == "inserts" else ())).parquet(folder.path, "append")
         manifest = base._replace(
             version=version,
-            file_format=self.file_format,
-            schema=rows.drop(_DELETED).schema.jsonValue(),
+            schema=rows.drop(_DELETED, *self.computed).schema.jsonValue(),
             key=self.key,
-            **{listing: [*getattr(base, listing), folder]},
+            **{listing: [*getattr(base, listing), folder.name]},
         )
         if self.batch_id is not None:
             manifest = manifest._replace(batch_id=self.batch_id, version_before_batch=base.version)
         publish_text(self.spark, self._manifest_file(version), json.dumps(manifest._asdict()))
+        self._made.append((version, folder))
 
     def _manifest_file(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
 
-    def _load(self, file: str | None) -> _Manifest:
-        return _Manifest(**json.loads(read_text(self.spark, file))) if file else _Manifest()
+    def _load(self, version: int) -> _Manifest:
+        if version < 0:
+            return _Manifest()
+        return _Manifest(**json.loads(read_text(self.spark, self._manifest_file(version))))
 
     def _latest(self) -> _Manifest:
-        return self._load(last_match(self.spark, f"{self.path}/_manifests/*.json"))
+        """Versions have no gaps, so a few probes find the last one however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._manifest_file(version))
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return self._load(bisect_left(range(bound - 1), True, lo=bound // 2, key=is_missing) - 1)
 
     def _visible(self) -> _Manifest:
         latest = self._latest()
-        if not self._is_own(latest):
-            return latest
-        earlier = latest.version_before_batch
-        return self._load(self._manifest_file(earlier) if earlier >= 0 else None)
+        return self._load(latest.version_before_batch) if self._is_own(latest) else latest
 
     def _is_own(self, manifest: _Manifest) -> bool:
         return self.batch_id is not None and manifest.batch_id == self.batch_id
@@ -176,4 +239,9 @@ class StoredTable:
 
 def history_table(spark: SparkSession, out_dir: str) -> StoredTable:
     """The stored analysis history, which the ingest, streaming and backfill jobs all lay out alike."""
-    return StoredTable(spark, f"{out_dir}/history", ["analysis_id"], ["day"])
+    return StoredTable(spark, f"{out_dir}/history", ["analysis_id"], ["origin", "week"], {"week": week_start()})
+
+
+def at_least_the_first(rows: DataFrame, column: str) -> Column:
+    """A filter by which a scan skips the files that end before any value of a column of ``rows``, such as older ids."""
+    return F.col(column) >= rows.agg(F.min(column)).scalar()

@@ -1,6 +1,11 @@
 """The app's input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder, read with a declared schema."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from mealmill.sources.stored import StoredTable
 
 _SETTINGS = "weight double, height double, age int, gender string, activity string, lang string, diet string"
 _EVENT = "user_id bigint, ts timestamp, received_at timestamp"
@@ -28,17 +33,44 @@ SCHEMAS = {
     "summaries": "summary_id bigint, analysis_id bigint, ts timestamp, summary_text string, error_text string",
 }
 
+# The input tables that jobs keep up to date, and the stored tables in which they do.
+KEPT_AS = {"foods": "catalog", "meal_history": "history", "user_profiles": "profiles"}
+
+
+@dataclass(frozen=True)
+class Updated:
+    """Stands for a data folder whose catalog, history and profiles are those that jobs keep in ``out_dir``, if any."""
+
+    data_dir: "DataDir"
+    out_dir: str
+
+    def __str__(self) -> str:
+        return str(self.data_dir)
+
 
-def table_path(data_dir: str, name: str) -> str:
+DataDir = str | Updated
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
+def read_original(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """One input table as it was delivered, whatever jobs have made of it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """One input table."""
+    if not isinstance(data_dir, Updated) or name not in KEPT_AS:
+        return read_original(spark, data_dir, name)
+    kept = StoredTable(spark, f"{data_dir.out_dir}/{KEPT_AS[name]}")
+    if not kept.exists():
+        return read_table(spark, data_dir.data_dir, name)
+    return kept.read().select(StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

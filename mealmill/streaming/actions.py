@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealmill.functions.dates import time_slot
+from mealmill.functions.dates import time_slot, utc_day
 from mealmill.operators.actions import presses
 from mealmill.operators.favorites import ITEM, clear_marks, favorite_items, item_marks, outlasts
 from mealmill.operators.skew import lookup
 from mealmill.sources.scratch import materialize
-from mealmill.sources.stored import StoredTable
-from mealmill.streaming.context import StreamContext, earliest
+from mealmill.sources.stored import StoredTable, at_least_the_first
+from mealmill.streaming.context import StreamContext, bucket_of, earliest
 
 # A clear is kept as the removal of an item with this fingerprint, which no analysis has.
 _WHOLE_LIST = b""
@@ -26,22 +26,24 @@ def keep_favorite_counts(context: StreamContext) -> StoredTable:
     def update(actions: DataFrame, marks: StoredTable, counts: StoredTable) -> None:
         merged = materialize(_merge_marks(actions, items, marks))
         changes = materialize(_count_changes(merged))
-        before = counts.read_or_empty(changes.schema).join(changes, "dish", "left_semi")
+        before = counts.read_or_empty(changes.schema, near=changes).join(changes, "dish", "left_semi")
         totals = [F.sum(name).alias(name) for name in ("favorites", "users")]
         counts.upsert(changes.unionByName(before).groupBy("dish").agg(*totals), delete_when=F.col("favorites") == 0)
         marks.upsert(merged.drop("was_added", "was_removed").where("is_changed").drop("is_changed"))
 
     actions = presses(context.feed("user_actions"), "favorite", "unfavorite", "clear_favorites")
-    counts = context.table("favorite_counts", ["dish"])
-    context.run(actions, update, context.table("favorite_marks", ITEM), counts)
+    counts = context.table("favorite_counts", ["dish"], bucket_of("dish"))
+    context.run(actions, update, context.table("favorite_marks", ITEM, bucket_of("user_id")), counts)
     return counts
 
 
 def _merge_marks(actions: DataFrame, items: DataFrame, marks: StoredTable) -> DataFrame:
     """All marks of the batch's users, as they are now and as they were."""
     clears = clear_marks(actions).withColumnRenamed("cleared", "removed").withColumn("fingerprint", F.lit(_WHOLE_LIST))
-    new = item_marks(actions, items).unionByName(clears, allowMissingColumns=True)
-    old = lookup(marks.read_or_empty(new.schema), actions.select("user_id").distinct(), "user_id", "left_semi")
+    in_reach = items.where(at_least_the_first(actions, "analysis_id"))
+    new = item_marks(actions, in_reach).unionByName(clears, allowMissingColumns=True)
+    users = actions.select("user_id").distinct()
+    old = lookup(marks.read_or_empty(new.schema, near=actions), users, "user_id", "left_semi")
     old = old.withColumns({"was_added": F.col("added"), "was_removed": F.col("removed")})
     latest = [F.max(name).alias(name) for name in ("added", "removed", "was_added", "was_removed")]
     merged = old.unionByName(new, allowMissingColumns=True).groupBy(*ITEM, "dish").agg(*latest)
@@ -88,7 +90,7 @@ def keep_sessions(context: StreamContext, gap_seconds: int = 1800) -> StoredTabl
         sessions.upsert(_merge_sessions(pieces, stored, gap), delete_when=F.isnull("actions"))
 
     actions = context.feed("user_actions").select("action_id", "user_id", "ts", "action_type")
-    sessions = context.table("sessions", ["user_id", "session_start"])
+    sessions = context.table("sessions", ["user_id", "session_start"], utc_day("session_start"))
     context.run(actions.dropDuplicates(["action_id", "ts"]), update, sessions)
     return sessions
 

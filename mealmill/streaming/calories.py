@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.functions.dates import utc_day
+from mealmill.functions.numbers import exact_sum
 from mealmill.operators.actions import presses
 from mealmill.operators.budget import budget_alerts, with_budget
 from mealmill.operators.calorie_log import entry_columns, log_aggregates
 from mealmill.operators.skew import lookup
 from mealmill.sources.scratch import materialize
 from mealmill.sources.stored import StoredTable
-from mealmill.streaming.context import StreamContext, earliest
+from mealmill.streaming.context import StreamContext, bucket_of, earliest
 
 _LIVE_TOTALS = "user_id bigint, cleared_at timestamp, entries bigint, calories double"
 
@@ -24,7 +25,7 @@ def keep_budget(context: StreamContext) -> StoredTable:
     profiles = context.fixed("user_profiles")
     windows = _entries(context).groupBy("user_id", F.window("ts", "1 day")).agg(*log_aggregates())
     days = windows.withColumn("window", utc_day("window.start")).withColumnRenamed("window", "day")
-    budget = context.table("daily_budget", ["user_id", "day"])
+    budget = context.table("daily_budget", ["user_id", "day"], F.col("day"))
     context.run(days, lambda changed, table: table.upsert(with_budget(changed, profiles)), budget, mode="update")
     return budget
 
@@ -44,7 +45,7 @@ def keep_budget_alerts(context: StreamContext) -> StoredTable:
         alerts.upsert(touched.join(raised, day, "left"), delete_when=F.isnull("entry_id"))
         ledger.append(new)
 
-    alerts = context.table("budget_alerts", day)
+    alerts = context.table("budget_alerts", day, F.col("day"))
     context.run(_entries(context).withColumn("day", utc_day()), revise, context.table("entries"), alerts)
     return alerts
 
@@ -53,7 +54,7 @@ def keep_live_totals(context: StreamContext) -> StoredTable:
     """Keep the table ``live_totals``: the number and unrounded ``calories`` of each user's uncleared entries."""
     clears = presses(context.feed("user_actions"), "clear_log").select("user_id", "ts")
     events = _entries(context).unionByName(clears, allowMissingColumns=True)
-    totals = context.table("live_totals", ["user_id"])
+    totals = context.table("live_totals", ["user_id"], bucket_of("user_id"))
     context.run(events, _update_live_totals, context.table("entries"), totals)
     return totals
 
@@ -64,7 +65,7 @@ def _update_live_totals(events: DataFrame, ledger: StoredTable, totals: StoredTa
     touched = events.groupBy("user_id").agg(F.expr("max(ts) FILTER (WHERE entry_id IS NULL) AS new_clear"))
     latest_clear = F.greatest("cleared_at", "new_clear")
     users = materialize(
-        touched.join(totals.read_or_empty(_LIVE_TOTALS), "user_id", "left").withColumns(
+        touched.join(totals.read_or_empty(_LIVE_TOTALS, near=events), "user_id", "left").withColumns(
             {"cleared_at": latest_clear, "starts_over": ~latest_clear.eqNullSafe(F.col("cleared_at"))}
         )
     )
@@ -79,5 +80,5 @@ def _update_live_totals(events: DataFrame, ledger: StoredTable, totals: StoredTa
     )
     carried = [F.expr(f"if(starts_over, 0, coalesce({name}, 0)) AS {name}") for name in ("entries", "calories")]
     parts = counted.unionByName(users.select("user_id", "cleared_at", *carried)).groupBy("user_id", "cleared_at")
-    totals.upsert(parts.agg(F.sum("entries").alias("entries"), F.sum("calories").alias("calories")))
+    totals.upsert(parts.agg(F.sum("entries").alias("entries"), exact_sum("calories").alias("calories")))
     ledger.append(new_entries)

@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmill.session import SHUFFLE_PARTITIONS, default_settings, settings
-from mealmill.sources.scratch import scratch_path, scratch_scope
+from mealmill.sources.scratch import materialize, scratch_path, scratch_scope
 from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
-from mealmill.sources.tables import SCHEMAS, read_table
+from mealmill.sources.tables import SCHEMAS, Updated, read_table
+
+KEY_BUCKETS = 256
 
 # State lives on disk rather than in the executors' heaps, each batch uploads only what it changed, and a write needs no
 # read just to keep a row count.
@@ -29,7 +32,7 @@ class StreamOptions:
 
     Attributes:
         inbox: A folder in which Parquet files land, in one subfolder per table. Without one, the stored table is
-            replayed as it is at the first run, which rebuilds the job's tables from the archive.
+            replayed, which rebuilds the job's tables from the archive. A later run replays the rows added since.
         files_per_batch: The most inbox files that one micro-batch takes from each feed.
         replay_batches: The number of micro-batches that a replay is cut into.
         max_lateness: An interval such as '7 days'. Older state is then let go, and rows later than that are dropped.
@@ -59,8 +62,8 @@ class StreamContext:
     _replayed: list[DataFrame] = field(default_factory=list, init=False)
 
     def fixed(self, name: str) -> DataFrame:
-        """An input table that does not change while the job runs."""
-        return read_table(self.spark, self.data_dir, name)
+        """An input table that does not change while the job runs, with the updates kept in the job's folder."""
+        return read_table(self.spark, Updated(self.data_dir, self.out_dir), name)
 
     def feed(self, name: str) -> DataFrame:
         """An input table as a stream."""
@@ -72,8 +75,10 @@ class StreamContext:
         stream = stream.parquet(folder)
         return stream.withWatermark("ts", self.options.max_lateness) if self.options.max_lateness else stream
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.out_dir}/{name}", key)
+    def table(self, name: str, key: Sequence[str] = (), part: Column | None = None) -> StoredTable:
+        """One of the job's tables, partitioned by ``part`` so that a batch reads and compacts only what it touches."""
+        computed = {} if part is None else {"part": part}
+        return StoredTable(self.spark, f"{self.out_dir}/{name}", key, list(computed), computed)
 
     def run(self, stream: DataFrame, apply_batch: Callable[..., None], *tables: StoredTable, mode="append") -> None:
         """Call ``apply_batch(rows, *tables)`` for every micro-batch. It may write to each table once."""
@@ -86,6 +91,8 @@ class StreamContext:
                 batch.write.parquet(path)
                 rows = self.spark.read.schema(batch.schema.toDDL()).parquet(path)
                 apply_batch(rows, *[table.in_batch(batch_id) for table in tables])
+            for table in tables:
+                table.expire()
 
         trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
@@ -111,8 +118,16 @@ class StreamContext:
         replay = self.table(f"replay/{name}")
         numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
         files = numbered.repartitionByRange(files_per_batch * self.options.replay_batches, "received_at", "_row")
-        replay.start_from(files.drop("_row"))
-        return replay.folders()[0], files_per_batch
+        if not replay.exists():
+            replay.append(files.drop("_row"))
+        elif not (added := materialize(rows.exceptAll(replay.read()))).isEmpty():
+            replay.append(added)
+        return f"{replay.path}/{{{','.join(map(basename, replay.folders()))}}}", files_per_batch
+
+
+def bucket_of(key: str) -> Column:
+    """A partitioning for a table whose rows belong to no one day."""
+    return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
 
 
 def earliest(rows: DataFrame, ts: Column | str) -> Column:

@@ -1,27 +1,37 @@
 """Streams of model replies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmill.functions.dates import micros_between, time_slot
+from mealmill.functions.dates import micros_between, utc_day
 from mealmill.operators.history import history_rows
-from mealmill.operators.matching import enrich_analyses
-from mealmill.operators.replies import REJECT_REASONS, accepted, parse_replies, rejected
-from mealmill.sources.stored import StoredTable, history_table
+from mealmill.operators.matching import enrich_analyses, remembering_matcher
+from mealmill.operators.replies import REJECT_REASONS, accepted, parse_distinct_replies, parse_replies, rejected
+from mealmill.operators.skew import lookup
+from mealmill.sources.scratch import materialize, scratch_path
+from mealmill.sources.stored import StoredTable, at_least_the_first, history_table
 from mealmill.streaming.context import StreamContext, earliest
 
 
 def keep_history(context: StreamContext) -> StoredTable:
-    """Append each reply once: corrected to the table ``history``, or with its reason to ``rejected_replies``."""
-    foods = context.fixed("foods")
+    """Append each reply once: corrected to the table ``history``, or with its reason to ``rejected_replies``.
 
-    def append(parsed: DataFrame, history: StoredTable, quarantine: StoredTable) -> None:
+    A batch skips the ids that either table has, so the job keeps no state and can follow a batch ingest. While it runs,
+    it searches the catalog only for names that no earlier batch had.
+    """
+    spark, foods = context.spark, context.fixed("foods")
+    known_names = StoredTable(spark, scratch_path(spark, "matches"), ["key"])
+
+    def append(replies: DataFrame, history: StoredTable, quarantine: StoredTable) -> None:
+        recent = at_least_the_first(replies, "analysis_id")
+        parsed = materialize(parse_distinct_replies(quarantine.unseen(history.unseen(replies, recent), recent)))
         quarantine.append(rejected(parsed))
-        history.append(history_rows(enrich_analyses(accepted(parsed), foods)))
+        enriched = enrich_analyses(accepted(parsed), foods, remembering_matcher(known_names))
+        history.append(history_rows(enriched, "reply"))
+        known_names.expire()
 
-    history = history_table(context.spark, context.out_dir)
-    replies = context.feed("replies").dropDuplicates(["analysis_id", "ts"])
-    context.run(parse_replies(replies), append, history, context.table("rejected_replies", ["analysis_id"]))
+    history = history_table(spark, context.out_dir)
+    context.run(context.feed("replies"), append, history, context.table("rejected_replies", ["analysis_id"]))
     return history
 
 
@@ -46,35 +56,41 @@ def keep_reply_health(context: StreamContext, length: str = "6 hours", slide: st
 def keep_upload_answers(context: StreamContext, within_seconds: int = 600) -> StoredTable:
     """Keep the table ``upload_answers``: each upload with the number of its timely replies and the first of them.
 
-    An upload gets its row at once, unanswered, and matches from the stream-stream join are added as they turn up. An
-    outer join would instead hold it back until a watermark passed.
+    An upload gets its row at once, unanswered. Replies are kept in the table ``reply_times`` rather than as join state,
+    and a batch meets only the stored uploads and replies that are late enough to concern it.
     """
-    uploads = context.feed("uploads").selectExpr("upload_id", "user_id", "ts AS uploaded_at")
+    within = F.make_dt_interval(secs=F.lit(within_seconds))
+    uploads = context.feed("uploads").select("upload_id", "user_id", "ts")
     replies = context.feed("replies").where("upload_id IS NOT NULL").select("upload_id", "analysis_id", "ts")
-    # Joining by time slot too spreads the replies to a much-repeated upload over many tasks.
-    slot = time_slot("uploaded_at", within_seconds)
-    waiting = uploads.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    replies = replies.dropDuplicates(["analysis_id", "ts"]).withColumn("slot", time_slot("ts", within_seconds))
-    matches = (
-        waiting.join(replies, ["upload_id", "slot"])
-        .where(f"ts >= uploaded_at AND ts <= uploaded_at + INTERVAL {within_seconds} SECONDS")
-        .select(*uploads.columns, "analysis_id", micros_between("uploaded_at", "ts").alias("latency_micros"))
-    )
-    events = matches.unionByName(uploads, allowMissingColumns=True)
-    answers = context.table("upload_answers", ["upload_id"])
-    context.run(events.withColumn("answers", F.isnotnull("analysis_id").cast("bigint")), _add_answers, answers)
+
+    def update(events: DataFrame, ledger: StoredTable, answers: StoredTable) -> None:
+        horizon = earliest(events, "ts") - within
+        new_uploads = events.where("analysis_id IS NULL").selectExpr("upload_id", "user_id", "ts AS uploaded_at")
+        delivered = events.where("analysis_id IS NOT NULL").select(replies.columns)
+        kept = ledger.read_or_empty(delivered.schema, F.col("ts") >= horizon)
+        stored = answers.read_or_empty(new_uploads.schema, F.col("uploaded_at") >= horizon).select(new_uploads.columns)
+        touched = new_uploads.union(stored.join(events.select("upload_id").distinct(), "upload_id", "left_semi"))
+        new_replies = materialize(delivered.distinct().subtract(kept))
+        answers.upsert(_with_answers(touched.distinct(), new_replies.union(kept), within))
+        ledger.append(new_replies)
+
+    answers = context.table("upload_answers", ["upload_id"], utc_day("uploaded_at"))
+    context.run(uploads.unionByName(replies, allowMissingColumns=True), update, context.table("reply_times"), answers)
     return answers
 
 
-def _add_answers(events: DataFrame, answers: StoredTable) -> None:
-    """Fold new uploads and matches into the stored rows of their uploads."""
-    recent = answers.read_or_empty(events.schema, F.col("uploaded_at") >= earliest(events, "uploaded_at"))
-    first = F.min(F.when(F.col("answers") > 0, F.struct("latency_micros", "analysis_id")))
-    answers.upsert(
-        events.unionByName(recent.join(events, "upload_id", "left_semi"))
-        .groupBy("upload_id", "user_id", "uploaded_at")
+def _with_answers(uploads: DataFrame, replies: DataFrame, within: Column) -> DataFrame:
+    """Each upload with the number of its timely replies and the first of them."""
+    uploaded_at = F.col("uploaded_at")
+    paired = lookup(replies, uploads, "upload_id", "inner")
+    timely = paired.where(F.col("ts").between(uploaded_at, uploaded_at + within))
+    answer = F.struct(micros_between(uploaded_at, "ts").alias("latency_micros"), "analysis_id")
+    first = F.min(F.when(F.isnotnull("analysis_id"), answer))
+    return (
+        timely.unionByName(uploads, allowMissingColumns=True)
+        .groupBy(uploads.columns)
         .agg(
-            F.sum("answers").alias("answers"),
+            F.count("analysis_id").alias("answers"),
             first["analysis_id"].alias("analysis_id"),
             first["latency_micros"].alias("latency_micros"),
         )

@@ -5,9 +5,15 @@ import json
 import pytest
 
 from mealmill.operators import catalog
-from mealmill.plans.catalog.queries import catalog_overview, load_catalog, refresh_catalog
+from mealmill.plans.catalog.queries import (
+    catalog_overview,
+    catalog_versions,
+    draft_catalog_entries,
+    load_catalog,
+    refresh_catalog,
+)
 from mealmill.sources.stored import StoredTable
-from tests.support import Stopped, assert_same_rows, at, food, keyed, values
+from tests.support import Stopped, analysis, assert_same_rows, at, food, keyed, values
 
 FOUR = {"calories": 1, "protein": 2, "carbs": 3, "fat": 4}
 
@@ -52,6 +58,47 @@ def test_files_are_read_from_a_folder_and_bad_ones_set_aside(spark, data, tmp_pa
     ]
 
 
+def test_every_file_of_a_folder_is_loaded_or_refused_under_an_id_of_its_own(spark, tmp_path, out_dir):
+    loadable = ["6.JSON", "_7.json", ".8.json", "2025.01.json", "2025.02.json", "9.json", "old/009.json"]
+    (tmp_path / "files" / "old").mkdir(parents=True)
+    for name, text in {**{name: body(**{name: {}}) for name in loadable}, "5.json": "", "notes.txt": "{}"}.items():
+        (tmp_path / "files" / name).write_text(text)
+
+    loaded = keyed(load_catalog(spark, "unused", out_dir, catalog_dir=str(tmp_path / "files")), "file_id")
+
+    assert values(loaded.values(), "food_name") == sorted(loadable)
+    assert [file_id for file_id in loaded if abs(file_id) < 10_000] == [6]
+    refused = StoredTable(spark, f"{out_dir}/refused_catalog_files").read()
+    assert values(refused, "path", "refusal_reason") == [("5.json", "no_content"), ("notes.txt", "wrong_type")]
+
+
+def test_a_late_file_can_undo_a_version_and_files_may_come_twice(spark, data, out_dir):
+    def file(file_id, day, calories):
+        return {"file_id": file_id, "published_at": at(days=day), "body": body(rice={"calories": calories})}
+
+    files = [file(1, 1, 10), file(2, 2, 20), file(3, 3, 10), file(4, 4, 40)]
+    assert catalog_versions(spark, data(catalog_files=files), out_dir).count() == 4
+
+    later = data(foods=[food("rice")], catalog_files=[file(5, 2, 10), files[0]])
+    assert values(catalog_versions(spark, later, out_dir), "version_no", "file_id", "valid_from", "valid_to") == [
+        (1, None, None, at(days=1)),
+        (2, 1, at(days=1), at(days=4)),
+        (3, 4, at(days=4), None),
+    ]
+
+
+def test_drafts_replace_earlier_ones_and_load_as_a_catalog(spark, data, out_dir):
+    def meals(name):
+        return [analysis(key, name, key, nutrients={"calories": str(key)}, allergens=["Egg"]) for key in range(1, 5)]
+
+    draft_catalog_entries(spark, data(meal_history=meals("gruel")), out_dir)
+    drafts = draft_catalog_entries(spark, data(meal_history=meals(' Dal "50%"\\😀')), out_dir)
+
+    assert values(drafts, "food_name", "votes", "calories", "allergens") == [('dal "50%"\\😀', 4, 2.5, ["egg"])]
+    loaded = load_catalog(spark, "unused", catalog_dir=f"{out_dir}/catalog_drafts")
+    assert_same_rows(loaded.drop("file_id"), drafts.drop("votes"))
+
+
 def test_a_single_file_of_any_name_can_become_the_food_table(spark, tmp_path):
     (tmp_path / "my foods.json").write_text(body(rice={}, dal={"calories": 9}))
     loaded = load_catalog(spark, str(tmp_path), catalog_dir=str(tmp_path / "my foods.json"))

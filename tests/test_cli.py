@@ -31,6 +31,20 @@ def test_run_passes_options_and_saves_the_result(spark, data, out_dir):
     assert values(spark.read.parquet(out_dir), "metric", "food_name") == [("fat", "rich")]
 
 
+def test_one_name_can_be_looked_up_or_searched_for_also_in_a_refreshed_catalog(data, out_dir, capsys):
+    update = {"file_id": 1, "body": '{"pizza bianca": {"calories": 1, "protein": 2, "carbs": 3, "fat": 4}}'}
+    folder = data(foods=[food("deep pan pizza"), food("7 grain bread")], catalog_files=[update])
+
+    def shown(*arguments):
+        cli.main(["run", *arguments, "--data", folder])
+        return capsys.readouterr().out
+
+    assert "deep pan pizza" in shown("lookup_foods", "--set", "name=Pizza")
+    assert "7 grain bread" in shown("search_foods", "--set", "text=7")
+    shown("refresh_catalog", "--out", out_dir)
+    assert "pizza bianca" in shown("lookup_foods", "--set", "name=Pizza", "--updates", out_dir)
+
+
 def test_run_imports_the_model(data, out_dir, capsys):
     folder = data(meal_history=[analysis(1)])
     cli.main(["run", "generate_summaries", "--data", folder, "--out", out_dir, "--model", "builtins:str.upper"])

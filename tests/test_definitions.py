@@ -17,11 +17,16 @@ ALWAYS_ONE_ROW = {"catalog_overview", "fit_calorie_factors", "publish_dashboard"
 NEVER_PLANNED = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
+def is_required_keyword(option):
+    return option.kind is option.KEYWORD_ONLY and option.default is option.empty
+
+
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
     root = tmp_path_factory.mktemp("tables")
     odd, empty = write_tables(root / "odd", **odd_tables(seed=1)), write_tables(root / "empty")
-    return {"sample": sample_dir("sf0.01"), "odd": odd, "empty": empty}
+    (root / "no_photos").mkdir()
+    return {"sample": sample_dir("sf0.01"), "odd": odd, "empty": empty, "no_photos": str(root / "no_photos")}
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +35,9 @@ def outcomes(spark, folders, request):
 
     def run(tables, name):
         session = spark.newSession()
-        options = {"model": str} if "model" in inspect.signature(PLANS[name]).parameters else {}
+        parameters = inspect.signature(PLANS[name]).parameters.values()
+        required = {"model": str, "photo_dir": folders["no_photos"]}
+        options = {option.name: required[option.name] for option in parameters if is_required_keyword(option)}
         with settings(session, AS_ON_CLUSTER if tables == "odd" else {}):
             result = PLANS[name](session, folders[tables], **options)
             return records(result), result._jdf.queryExecution().executedPlan().toString()

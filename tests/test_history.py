@@ -2,6 +2,7 @@
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 
@@ -41,6 +42,39 @@ def test_ingest_stores_each_new_reply_once_wherever_it_was_stopped(spark, data,
     assert values(rejected, "analysis_id", "reject_reason", "raw_text") == [(4, "no_json", "I cannot see any food.")]
 
 
+def test_ingest_lists_what_it_added_without_reading_the_entries_that_it_started_from(spark, data, out_dir):
+    added = ingest_replies(spark, data(replies=REPLIES, meal_history=[analysis(1, "stored")]), out_dir)
+    (archive,) = Path(out_dir).glob("history/commit=00000000-*/**/*.parquet")
+    archive.write_text("Damaged on purpose.")
+    assert values(added, "analysis_id") == [2, 3]
+
+
+def test_purged_entries_are_in_no_file_and_stay_purged_after_a_stop(spark, data, out_dir, stop_before_write):
+    rows = [analysis(key, ts=at(minutes=key)) for key in range(1, 6)] + [analysis(6, user_id=2)]
+    presses = [action(1, "unfavorite", 1), action(2, "log_meal", 2), action(3, "favorite", 3, user_id=2)]
+    presses.append(action(4, "clear_history", ts=at(hours=1)))
+    summaries = [{"summary_id": number, "analysis_id": key} for number, key in enumerate([1, 3, 3, 99])]
+    folder = data(meal_history=rows, user_actions=presses, summaries=summaries)
+    stop_before_write(3)
+    with pytest.raises(Stopped):
+        queries.purge_cleared_analyses(spark, folder, out_dir)
+
+    folder = data(meal_history=rows, user_actions=[*presses, action(5, "favorite", 4)], summaries=summaries)
+    outcomes = queries.purge_cleared_analyses(spark, folder, out_dir)
+
+    assert values(outcomes, "analysis_id", "outcome", "summaries_removed", "summaries_left") == [
+        (1, "favorite", 0, 1),
+        (2, "logged", 0, 0),
+        (3, "purged", 2, 0),
+        (4, "purged", 0, 0),
+        (5, "current", 0, 0),
+        (6, "live", 0, 0),
+    ]
+    in_any_file = spark.read.schema("analysis_id bigint").parquet(f"{out_dir}/retained_*/*/*.parquet")
+    assert set(values(in_any_file, "analysis_id")) == {1, 2, 5, 6, 99}
+    assert StoredTable(spark, f"{out_dir}/superseded_folders").read().count() == 2
+
+
 def test_appending_overlapping_deliveries_doubles_nothing(spark, data, out_dir):
     append_history(spark, data(replies=REPLIES[:3]), out_dir)
     assert values(append_history(spark, data(replies=REPLIES), out_dir), "analysis_id") == [1, 2, 3]
@@ -82,8 +116,8 @@ def test_export_survives_a_rerun_and_odd_texts(spark, data, out_dir):
     documents = {1: {**blank, **odd, "nutrients": {**texts, "calories": 12.5}}, 2: blank}
     assert {key: json.loads(row["document"]) for key, row in exported.items()} == documents
     assert {field: exported[1][field] for field in odd} == odd
-    lines = map(json.loads, values(spark.read.text(StoredTable(spark, f"{out_dir}/export").folders()), "value"))
-    assert {line["analysis_id"]: line["document"] for line in lines} == documents
+    lines = map(json.loads, values(spark.read.text(f"{out_dir}/export"), "value"))
+    assert [(line["analysis_id"], line["document"]) for line in lines] == list(documents.items())
 
 
 def test_a_clear_removes_its_own_list_up_to_its_instant(spark, data):

@@ -3,6 +3,7 @@
 import hashlib
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
 
@@ -10,7 +11,7 @@ from mealmill.operators.photos import MAX_UPLOAD_BYTES, PNG_SIGNATURE, inspect_i
 from mealmill.plans.photos import queries
 from mealmill.sources.stored import StoredTable
 from mealmill.vocabulary import ANALYSIS_FIELDS, NUTRIENTS
-from tests.support import keyed, sample_dir, values
+from tests.support import analysis, keyed, reply, sample_dir, values
 
 
 def upload(upload_id, file_name="a.jpg", content=b"bytes", size_bytes=1, user_id=1):
@@ -47,6 +48,9 @@ def test_photos_are_read_from_user_folders_and_refusals_get_a_reason(spark, data
         folder = tmp_path / "photos" / str(row["user_id"])
         folder.mkdir(parents=True, exist_ok=True)
         (folder / str(row["upload_id"])).write_bytes(row["content"])
+    strays = ["1/1.jpg", "1/lunch.jpg", "2/1", "_notes"]
+    for path in strays:
+        (tmp_path / "photos" / path).write_bytes(b"stray")
     manifest = data(uploads=[{**row, "content": None} for row in uploads])
 
     accepted = queries.scan_images(spark, manifest, out_dir, photo_dir=str(tmp_path / "photos"))
@@ -58,7 +62,34 @@ def test_photos_are_read_from_user_folders_and_refusals_get_a_reason(spark, data
     ]
     refused = StoredTable(spark, f"{out_dir}/images").read().where("status != 'accepted' AND content IS NULL")
     reasons = ["wrong_type"] * 3 + ["too_large"] + ["no_content"] * 2
-    assert values(refused, "upload_id", "status") == list(enumerate(reasons, start=3))
+    assert values(refused, "upload_id", "status") == [(None, "unknown_file")] * 4 + list(enumerate(reasons, start=3))
+    assert values(refused.where("upload_id IS NULL"), "file_name") == strays
+
+
+def test_a_sync_accounts_for_every_file_and_stores_equal_photos_once(spark, tmp_path, out_dir):
+    def sync(folder, files):
+        for path, content in files.items():
+            (tmp_path / folder / path).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / folder / path).write_bytes(content)
+        synced = queries.sync_photo_folder(spark, "unused", out_dir, photo_dir=str(tmp_path / folder))
+        return values(synced, "user_id", "file_name", "status", "copies", "change_type")
+
+    lasting = {"1/_a%20:*.JPG": b"same", "2/.png": b"same", "2/empty.png": b"", "2/notes": b"same", "loose.png": b"x"}
+    sync("monday", {**lasting, "1/b.png": b"old", "1/gone.png": b"same"})
+    files = {**lasting, "1/b.png": b"new", "1/trip/huge.png": bytes(MAX_UPLOAD_BYTES + 1)}
+
+    assert sync("tuesday", files) == [
+        (None, "loose.png", "no_user", None, "unchanged"),
+        (1, "_a%20:*.JPG", "accepted", 2, "unchanged"),
+        (1, "b.png", "accepted", 1, "changed"),
+        (1, "trip/huge.png", "too_large", None, "new"),
+        (2, ".png", "accepted", 2, "unchanged"),
+        (2, "empty.png", "empty", None, "unchanged"),
+        (2, "notes", "bad_type", None, "unchanged"),
+    ]
+    assert values(StoredTable(spark, f"{out_dir}/photo_contents").read(), "content") == [b"new", b"old", b"same"]
+    stored = set(Path(out_dir).rglob("*"))
+    assert {row[-1] for row in sync("tuesday", {})} == {"unchanged"} and set(Path(out_dir).rglob("*")) == stored
 
 
 def test_sizes_come_from_the_real_header_only(table):
@@ -87,7 +118,7 @@ def test_thumbnails_keep_shape_and_colours_and_bad_files_are_set_aside(spark, da
 
     thumbnails = keyed(queries.render_thumbnails(spark, data(uploads=uploads)), "upload_id")
 
-    statuses = ["rendered", "rendered", "undecodable", "not_an_image", "too_many_pixels", "too_many_pixels"]
+    statuses = ["rendered", "rendered", "undecodable", "not_an_image", "undecodable", "undecodable"]
     assert values(thumbnails.values(), "upload_id", "status") == list(enumerate(statuses))
     (tmp_path / "thumbnail.png").write_bytes(thumbnails[1]["thumbnail"])
     image = spark.read.format("image").load(str(tmp_path / "thumbnail.png")).first().image
@@ -96,6 +127,34 @@ def test_thumbnails_keep_shape_and_colours_and_bad_files_are_set_aside(spark, da
     assert (blue_green_red[:, :75] == [0, 0, 255]).all() and (blue_green_red[:, 75:] == [255, 0, 0]).all()
 
 
+def test_intact_photos_are_rendered_however_large_or_small(spark, data):
+    sizes = [(12_000, 9000), (1, 1), (3, 700), (9000, 2)]
+    uploads = [upload(at, content=png(w, h, [b"\x10\x80\xf0" * w] * h)) for at, (w, h) in enumerate(sizes)]
+    thumbnails = queries.render_thumbnails(spark, data(uploads=uploads))
+    assert values(thumbnails, "upload_id", "height") == list(enumerate([113, 150, 35_000, 1]))
+
+
+def test_the_gallery_shows_old_and_new_entries_beside_their_own_photo(spark, data):
+    picture = png(4, 2, [bytes(12)] * 2)
+    uploads = [upload(1, content=picture), upload(2, content=picture[:40]), upload(3, content=picture, user_id=2)]
+    photo_of = {1: 1, 3: 1, 4: 2, 5: 3, 6: None}
+    replies = [reply(key, '{"name": "new"}', upload_id=upload_id) for key, upload_id in photo_of.items()]
+    folder = data(uploads=uploads, replies=replies * 2, meal_history=[analysis(1, "old"), analysis(2, "old")])
+
+    gallery = keyed(queries.history_gallery(spark, folder), "analysis_id")
+
+    assert values(gallery.values(), "seq_no", "name", "upload_id", "width", "height") == [
+        (1, "old", 1, 4, 2),
+        (2, "old", None, None, None),
+        (3, "new", 1, 4, 2),
+        (4, "new", 2, 4, 2),
+        (5, "new", None, None, None),
+        (6, "new", None, None, None),
+    ]
+    assert [key for key in sorted(gallery) if gallery[key]["thumbnail"]] == [1, 3]
+    assert struct.unpack_from(">II", gallery[1]["thumbnail"], 16) == (150, 75)
+
+
 def test_sample_photos_of_both_formats_are_rendered_in_proportion(spark):
     headers = keyed(queries.inspect_images(spark, sample_dir("sf0.001")), "upload_id")
     thumbnails = keyed(queries.render_thumbnails(spark, sample_dir("sf0.001")), "upload_id")
@@ -111,11 +170,12 @@ def test_requests_carry_the_users_settings_and_point_to_their_photo(spark, data,
     uploads = [upload(1), upload(2, user_id=2), upload(3, "a.gif")]
     folder = data(uploads=uploads, user_profiles=[{"user_id": 1, "lang": "Klingon %s", "diet": "Keto"}])
 
+    queries.analysis_requests(spark, folder, out_dir)
     requests = keyed(queries.analysis_requests(spark, folder, out_dir), "upload_id")
 
     assert values(requests.values(), "upload_id", "lang", "diet") == [(1, "Klingon %s", "Keto"), (2, "English", "None")]
     for row in requests.values():
         assert row["reply_keys"] == list(ANALYSIS_FIELDS)
         assert all(word in row["prompt"] for word in (row["lang"], row["diet"], "JSON", *ANALYSIS_FIELDS, *NUTRIENTS))
-    outbox = StoredTable(spark, f"{out_dir}/outbox").read()
+    outbox = spark.read.json(f"{out_dir}/outbox")
     assert values(outbox, "image_uri") == [f"{folder}/uploads.parquet#upload_id={key}" for key in (1, 2)]

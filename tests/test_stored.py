@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealmill.sources import stored
+from mealmill.sources.files import export_json
 from mealmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from mealmill.sources.stored import StoredTable
 from tests.support import Stopped, values
@@ -70,6 +71,35 @@ def test_a_batch_stays_applied_if_the_table_is_compacted_before_the_stream_resum
     assert content(kept) == {"a": 1}
 
 
+def test_many_upserts_leave_untouched_partitions_alone_and_expire_only_this_runs_commits(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stored, "VERSIONS_KEPT_READABLE", 2)
+
+    def opened():
+        return StoredTable(spark, out_dir, ["key"], ["initial"], {"initial": F.left("key", F.lit(1))})
+
+    def row(key, value):
+        return spark.sql("SELECT ? AS key, ? AS value", [key, value])
+
+    opened().append(row("a1", 0).union(row("b1", 0)).union(row("b2", 0)).union(row("c1", 0)))
+    opened().upsert(row("c1", 0), delete_when=F.lit(True))
+    earlier_runs, table = set(Path(out_dir).glob("commit=*")), opened()
+    for value in range(stored.UPSERTS_BETWEEN_COMPACTIONS + 3):
+        table.upsert(row("b1", value))
+        table.expire()
+
+    assert content(table) == {"a1": 0, "b1": value, "b2": 0}
+    (untouched,) = Path(out_dir).glob("*/initial=a")
+    assert untouched.parent in earlier_runs and str(untouched) in table.folders()
+    assert values(table.read(near=row("b9", 0)), "key") == ["b1", "b2"]
+    assert set(map(Path, table.superseded_folders())) == earlier_runs - {untouched.parent}
+
+
+def test_an_export_is_replaced_whole_even_by_a_smaller_one(spark, out_dir):
+    export_json(spark.range(100), out_dir, parts=5)
+    assert values(export_json(spark.range(2), out_dir, parts=1), "id") == [0, 1]
+    assert export_json(spark.range(0), out_dir, parts=1).isEmpty()
+
+
 def test_a_scope_removes_its_own_intermediate_results_only(spark, rows):
     outside = materialize(rows(a=1))
     with scratch_scope(spark):

@@ -8,7 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from mealmill.plans.definitions import definition
 from mealmill.plans.live import queries
+from mealmill.plans.replies.queries import append_history
+from mealmill.sources import stored
 from mealmill.sources.tables import SCHEMAS
+from mealmill.streaming import context
 from tests.support import (
     action,
     arrow_table,
@@ -24,9 +27,9 @@ from tests.support import (
 
 # Each job with its feeds, and the write before which it is stopped: the last one of its second batch.
 JOBS = {
-    "stream_history": (["replies"], 4),
+    "stream_history": (["replies"], 6),
     "stream_reply_health": (["replies"], 2),
-    "stream_upload_answers": (["uploads", "replies"], 2),
+    "stream_upload_answers": (["uploads", "replies"], 4),
     "stream_budget": (["calorie_log"], 2),
     "stream_budget_alerts": (["calorie_log"], 4),
     "stream_live_log": (["calorie_log", "user_actions"], 4),
@@ -66,8 +69,8 @@ def catch_up(spark, data, out_dir, inbox, deliver):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_and_redelivered_rows_and_a_stop_change_nothing(
-    spark, data, out_dir, inbox, deliver, stop_before_write, name
+def test_shuffled_and_redelivered_rows_a_stop_and_compactions_change_nothing(
+    spark, data, out_dir, inbox, deliver, stop_before_write, monkeypatch, name
 ):
     feeds, write_no = JOBS[name]
     tables = {table: sample_rows("sf0.001", table) for table in SCHEMAS}
@@ -83,6 +86,8 @@ def test_shuffled_and_redelivered_rows_and_a_stop_change_nothing(
     with pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, folder, out_dir, inbox=str(inbox), files_per_batch=1)
 
+    monkeypatch.setattr(stored, "UPSERTS_BETWEEN_COMPACTIONS", 1)
+    monkeypatch.setattr(context, "KEY_BUCKETS", 4)
     resumed = job(spark, folder, out_dir, inbox=str(inbox), files_per_batch=1)
     assert_same_rows(resumed, run_sql(definition(name), folder))
 
@@ -95,6 +100,19 @@ def test_a_watermark_that_no_row_is_behind_changes_nothing(spark, inbox, deliver
     assert_same_rows(result, run_sql(definition(name), folder))
 
 
+def test_a_later_replay_takes_in_the_rows_that_were_added(spark, data, out_dir):
+    for log in [entry(1, 1.0)], [entry(1, 1.0), entry(2, 2.0)], [entry(2, 2.0), entry(1, 1.0)]:
+        assert values(queries.stream_budget(spark, data(calorie_log=log), out_dir), "entries") == [len(log)]
+
+
+def test_a_stream_that_follows_a_batch_ingest_doubles_nothing(spark, data, out_dir):
+    # The replies are made up for the test.
+    replies = [reply(1, '{"name": "soup"}'), reply(2, "No food here."), reply(3, '{"name": "rice"}')]
+    append_history(spark, data(replies=replies[:2]), out_dir)
+    assert values(queries.stream_history(spark, data(replies=replies), out_dir), "analysis_id") == [1, 3]
+    assert values(stored.StoredTable(spark, f"{out_dir}/rejected_replies").read(), "analysis_id") == [2]
+
+
 def test_a_replay_refuses_to_drop_late_rows(spark, data):
     with pytest.raises(ValueError, match="needs an inbox"):
         queries.stream_budget(spark, data(), max_lateness="7 days")

@@ -61,7 +61,7 @@ def test_tracker_logs_own_meals_and_positive_quick_adds_once(spark, data, out_di
     assert values(StoredTable(spark, f"{out_dir}/refused_quick_adds").read(), "action_id") == [11, 12, 13]
 
 
-@pytest.mark.parametrize("write_no", [2, 3, 4])
+@pytest.mark.parametrize("write_no", [1, 2, 3, 4])
 def test_profile_edits_may_come_late_twice_and_after_a_stop(spark, data, out_dir, stop_before_write, write_no):
     saved = [{"user_id": 1, "weight": 50.0, "height": -1.0, "lang": "Hindi"}, {"user_id": 3}]
     first = [edit(1, ts=at(days=5), weight=80.0), edit(2, 2, weight=90.0, age=0)]
@@ -84,6 +84,26 @@ def test_profile_edits_may_come_late_twice_and_after_a_stop(spark, data, out_dir
     assert values(StoredTable(spark, f"{out_dir}/refused_edits").read(), "edit_id") == [2]
 
 
+def test_a_profile_that_is_saved_after_its_first_edit_still_counts(spark, data, out_dir):
+    tables = {"profile_edits": [edit(1, diet="Vegan")]}
+    queries.upsert_profiles(spark, data(**tables), out_dir)
+    folder = data(**tables, user_profiles=[{"user_id": 1, "weight": 55.0, "gender": "Female", "diet": "Keto"}])
+    merged = queries.upsert_profiles(spark, folder, out_dir)
+    assert values(merged, "weight", "gender", "diet") == [(55, "Female", "Vegan")]
+
+
+def test_totals_that_lie_on_a_half_do_not_depend_on_the_partitioning(table):
+    draw, rows, expected = random.Random(15), [], [(-1, 1e300)]
+    for user_id in range(20):
+        cents = [draw.randrange(200_000) for _ in range(3000)]
+        cents[0] += 5 - sum(cents) % 10
+        rows += [entry(user_id * 3000 + number, value / 100, user_id) for number, value in enumerate(cents)]
+        expected.append((user_id, (sum(cents) + 5) // 10 / 10))
+    log = table("calorie_log", [*rows, entry(-1, 1e300, -1), entry(-2, 0.5, -1)])
+    for partitions in 1, 7:
+        assert values(calorie_log.calorie_log_stats(log.repartition(partitions)), "user_id", "total") == expected
+
+
 def test_an_edit_counts_from_its_own_day_on(spark, data):
     edits = [edit(1, ts=at(days=2, microseconds=-1), weight=80.0), edit(2, ts=at(days=3), activity="Lazy")]
     folder = data(calorie_log=[entry(day, 100.0, ts=at(days=day)) for day in (0, 1, 2, 5)], profile_edits=edits)
