@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = 3
+# The classes of characters besides that of small letters, which also takes all beyond ASCII. A later one wins.
+CHARACTER_CLASSES = (ascii_uppercase, digits, BLANKS, punctuation, ".,'")
 FEATURE_BITS = 18
 FOLDS = 3
 UPDATES_PER_FOLD = 12_000
@@ -148,6 +151,15 @@ def _ngrams(texts: pa.Array, words: Runs) -> Iterator[Runs]:
 
     characters = np.frombuffer(text_bytes(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
     offsets = offsets_of(pc.utf8_length(texts).to_numpy())
+    yield from _character_grams(characters, offsets)
+    # N-grams of character classes carry what a few labels say about one symbol over to the others.
+    classes = np.zeros(129, np.uint32)
+    for number, members in enumerate(CHARACTER_CLASSES, start=2):
+        classes[list(members.encode())] = number << 24
+    yield list(_character_grams(classes.take(characters, mode="clip"), offsets))[-1]
+
+
+def _character_grams(characters: np.ndarray, offsets: np.ndarray) -> Iterator[Runs]:
     hashes = np.zeros(len(characters) + 1, np.uint32)
     for _ in range(CHARACTER_GRAMS):
         hashes[offsets] = 1
