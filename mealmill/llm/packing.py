@@ -31,13 +31,17 @@ class _Bin:
     clusters: int = 0
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, separate_sources: bool = True
+) -> DataFrame:
     """:func:`best_fit` for ``doc_id``, ``text`` and ``source``, where documents with equal texts form a cluster.
 
     A document takes the tokens that the vocabulary gives it and one for its end, so a null or empty one takes one.
+    ``separate_sources`` needs as many bins as the largest source has pieces, so turn it off where that wastes room.
     """
     n_tokens = token_count(shared_encoder(docs.sparkSession, vocabulary)) + 1
-    items = docs.select("doc_id", n_tokens.alias("n_tokens"), "source", F.xxhash64(whole_text()).alias("cluster"))
+    source = F.when(F.lit(separate_sources), F.col("source")).alias("source")
+    items = docs.select("doc_id", n_tokens.alias("n_tokens"), source, F.xxhash64(whole_text()).alias("cluster"))
     return best_fit(items, capacity)
 
 

@@ -80,10 +80,14 @@ def token_records(
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, capacity: int = 2048, vocabulary: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = 2048,
+    vocabulary: str | None = None,
+    separate_sources: bool = True,
 ) -> DataFrame:
     """Place every token of every document in a training sequence, apart from its copies and its source."""
-    return packing.pack_documents(read_corpus(spark, data_dir), capacity, vocabulary)
+    return packing.pack_documents(read_corpus(spark, data_dir), capacity, vocabulary, separate_sources)
 
 
 def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85) -> DataFrame:
