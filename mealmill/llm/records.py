@@ -57,11 +57,11 @@ def write_records(docs: DataFrame, folder: str, end_id: int, vocabulary: str | N
     create_folder(spark, f"{folder}/shards")
     uri = arrow_uri(spark, f"{folder}/shards")
     # The input partition only serves to let the copies of an often repeated row go to several shards.
-    rows = docs.select("doc_id", whole_text().alias("text"), F.spark_partition_id().alias("input"))
+    rows = docs.select("doc_id", "text", F.spark_partition_id().alias("input"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order, "input").sortWithinPartitions(*order)
     entries = materialize(
-        ordered.select("doc_id", "text", F.spark_partition_id().alias("shard")).mapInArrow(
+        ordered.select("doc_id", whole_text().alias("text"), F.spark_partition_id().alias("shard")).mapInArrow(
             lambda batches: _write_shard(batches, uri, encoder.value, end_id), _INDEX
         )
     )

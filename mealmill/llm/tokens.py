@@ -5,7 +5,7 @@ Between Spark and Python, the ids of a text are one binary value of little-endia
 
 import json
 import os
-from itertools import accumulate, filterfalse, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +22,10 @@ from mealmill.llm.words import is_among, per_text, text_bytes
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MEMO_BYTES = 96 << 20
-ENCODE_BYTES = 3 << 20
+MEMO_BYTES = 24 << 20
+ENCODE_BYTES = 4 << 20
 
-_BYTES_PER_MEMO_ENTRY = 120
-_WORDS_PER_CALL = 128
+_PIECES_PER_CALL = 128
 _BLANKS = b" \n"
 _MARKS = b".,"
 
@@ -44,43 +43,37 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._token_bytes = _token_bytes(json.loads(definition), self.largest_id)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if self._token_bytes is None:
-            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
-        pieces = _cut_after_words(texts)
-        coded = pieces.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
+            return pa.array([self._ids([text]).tobytes() for text in texts.to_pylist()], pa.binary())
+        while self._known_pieces.nbytes + self._known_ids.nbytes > MEMO_BYTES:
+            # The pieces that turned up first are mostly the frequent ones.
+            kept = len(self._known_pieces) * 3 // 4
+            self._known_pieces, self._known_ids = self._known_pieces[:kept], self._known_ids[:kept]
+        pieces, known = _cut_after_words(texts), len(self._known_pieces)
+        coded = pa.concat_arrays([self._known_pieces, pieces.values]).dictionary_encode()
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(coded.dictionary[known:])])
+        self._known_pieces = coded.dictionary
+        ids = self._known_ids.take(coded.indices[known:])
         return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
 
-    def _ids(self, text: str) -> np.ndarray:
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        """The ids of all texts, end to end."""
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _look_up(self, pieces: list[bytes]) -> pa.BinaryArray:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words = []
-        for piece in filterfalse(self._memo.__contains__, pieces):
-            if piece[0] in _BLANKS and not piece.decode()[-1].isspace():
-                words.append(piece)
-            else:
-                self._learn([piece])
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            self._learn(words[start : start + _WORDS_PER_CALL])
-        return pa.array(list(map(self._memo.get, pieces)), pa.binary())
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Encode pieces that stay apart in one text, and deal the ids out to them by their lengths in bytes."""
-        text = b"".join(pieces)
-        ids = self._ids(text.decode())
-        ends = np.searchsorted(self._token_bytes[ids].cumsum(), list(accumulate(map(len, pieces))), side="right")
-        packed, stops = ids.tobytes(), (ends * ID_BYTES).tolist()
-        self._memo.update(zip(pieces, [packed[start:stop] for start, stop in pairwise([0, *stops])]))
-        self._memo_bytes += _BYTES_PER_MEMO_ENTRY * len(pieces) + len(text) + len(packed)
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """Encode as one text the pieces that stay apart in it, and deal the ids out by their lengths in bytes."""
+        data, offsets = text_bytes(pieces)
+        is_break = np.arange(len(offsets)) % _PIECES_PER_CALL == 0
+        is_break[:-1] |= ~_is_blank_after_word(data, offsets[:-1])
+        is_break[-1] = True
+        ids = self._ids(_binary(data, offsets[is_break]).cast(pa.string()).to_pylist())
+        return _binary(ids, ID_BYTES * np.searchsorted(self._token_bytes[ids].cumsum(), offsets, side="right"))
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
@@ -128,23 +121,28 @@ def _token_bytes(definition: dict, largest_id: int) -> np.ndarray | None:
     return lengths
 
 
-def _cut_after_words(texts: pa.Array) -> pa.ListArray:
-    """The pieces of each text. A blank starts one unless it follows white space, and a mark if it follows a letter."""
-    data, offsets = text_bytes(texts)
-    # The two bytes before a blank are enough to rule out white space.
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _is_blank_after_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place has a blank, and two bytes before it that rule out white space."""
     ends_white_space = np.zeros((256, 256), bool)
     ends_white_space[:, : ord(" ") + 1] = True
     for encoded in (space.encode() for space in WHITE_SPACE if not space.isascii()):
         ends_white_space[encoded[-2], encoded[-1]] = True
+    before = data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")
+    return is_among(data[places], _BLANKS) & ~ends_white_space[before]
 
-    places = np.flatnonzero(is_among(data[2:], _BLANKS + _MARKS)) + 2
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = np.where(
-        is_among(data[places], _BLANKS),
-        ~ends_white_space[data[places - 2], data[places - 1]],
-        (data[places - 1] >= ord("a")) & (data[places - 1] <= ord("z")),
-    )
+
+def _cut_after_words(texts: pa.Array) -> pa.ListArray:
+    """The pieces of each text. A blank starts one unless it follows white space, and a mark if it follows a letter."""
+    data, offsets = text_bytes(texts)
+    is_cut = np.append(is_among(data, _BLANKS + _MARKS), False)
+    places = np.flatnonzero(is_cut)
+    before = data[places - 1]
+    is_cut[places] = (before >= ord("a")) & (before <= ord("z")) | _is_blank_after_word(data, places)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), pieces)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), _binary(data, cuts))
