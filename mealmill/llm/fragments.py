@@ -22,13 +22,16 @@ from mealmill.sources.scratch import materialize
 SHINGLES_PER_BUCKET = 1_500_000
 MOST_HOT_SHINGLES = 1 << 20
 PROBES_PER_HOT_SHINGLE = 64
+PARITY_WORDS = 4
 
 # A shingle's rank in the global order is its level of frequency, followed by the leading bits of its hash.
 _LEVELS_PER_DOUBLING = 16
 _HASH_BITS = 53
 
 _PARCELS = "bucket bigint, set_ids array<bigint>, items array<bigint>"
-_SEGMENTS = "set_id bigint, size bigint, fragment bigint, rest bigint, ranks array<bigint>"
+_SEGMENTS = """
+    set_id bigint, size bigint, shared bigint, parities array<bigint>,
+    fragment bigint, rest bigint, ranks array<bigint>"""
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -55,6 +58,9 @@ def fragment_sets(
     the sorted ``ranks`` of those shingles of one set in one ``fragment`` that another set has too. It also has the
     ``size`` of the set and the ``rest`` of it from this segment on. Sets that share less than the part ``least_shared``
     of their shingles with all others together have no segments.
+
+    Each segment also sums up all ranks of its set: their number, ``shared``, and a bitmap of ``parities`` in which each
+    of them has flipped one bit.
     """
     probe_step = max(1, hot_frequency // PROBES_PER_HOT_SHINGLE)
     described = per_text(
@@ -173,5 +179,20 @@ def _cut(parcels: pa.Table, sets: pa.Table, least_shared: float) -> pa.Table:
     segments = grouped(shared.values, owners, fragments)
     starts = segments.offsets[:-1]
     owners = owners[starts]
-    columns = [ids[owners], sizes[owners], fragments[starts], shared.offsets[owners + 1] - starts, segments.to_arrow()]
-    return pa.table(columns, ["set_id", "size", "fragment", "rest", "ranks"])
+    return pa.table(
+        {
+            "set_id": ids[owners],
+            "size": sizes[owners],
+            "shared": shared.sizes[owners],
+            "parities": _parities(shared).take(owners),
+            "fragment": fragments[starts],
+            "rest": shared.offsets[owners + 1] - starts,
+            "ranks": segments.to_arrow(),
+        }
+    )
+
+
+def _parities(sets: Runs) -> pa.ListArray:
+    words, bits = np.zeros(len(sets.sizes) * PARITY_WORDS, np.int64), sets.values % (64 * PARITY_WORDS)
+    np.bitwise_xor.at(words, sets.owners * PARITY_WORDS + bits // 64, 1 << bits % 64)
+    return Runs(words, np.arange(0, len(words) + 1, PARITY_WORDS)).to_arrow()

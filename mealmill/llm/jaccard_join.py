@@ -7,8 +7,8 @@ segments, one per fragment. Two sets are compared one fragment at a time, and th
 Three things keep the pairs few, and none of them loses a link:
 
 * Equal sets are joined once, and shingles that only one set has are counted but not kept.
-* Two sets are only compared if enough of both is left from their first common shingle on. Frequent shingles come last
-  in the order, so boilerplate brings no pair together.
+* Two sets are only compared if enough of both is left from their first common shingle on, and their parity bitmaps do
+  not prove them too different. Frequent shingles come last in the order, so boilerplate brings no pair together.
 * For components, the sets that share a shingle are first compared with one leader. After that only those of different
   components meet, so a large group of near copies costs a few comparisons per member.
 
@@ -21,8 +21,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmill.functions.expressions import sum_of
 from mealmill.llm.corpus import keyed_rows
-from mealmill.llm.fragments import fragment_sets
+from mealmill.llm.fragments import PARITY_WORDS, fragment_sets
 from mealmill.operators.graphs import connected_components
 from mealmill.operators.skew import lookup, side_table, top_per_group, with_join_hint
 from mealmill.sources.scratch import materialize
@@ -121,8 +122,13 @@ def _prefixes(segments: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the first that a set shares with a partner, and the ``rest`` of the set from each on."""
     size, rest = F.col("size"), F.col("rest")
     can_link = similarity.is_reached(rest, size, rest)
-    shingles = segments.where(can_link).select("set_id", "size", "rest", F.posexplode("ranks").alias("place", "rank"))
-    return shingles.select("rank", "set_id", "size", (rest - F.col("place")).alias("rest")).where(can_link)
+    whole_set = ["set_id", "size", "shared", "parities"]
+    shingles = segments.where(can_link).select(*whole_set, "rest", F.posexplode("ranks").alias("place", "rank"))
+    return shingles.select("rank", *whole_set, (rest - F.col("place")).alias("rest")).where(can_link)
+
+
+def _sizes() -> tuple[Column, Column]:
+    return F.col("size"), F.col("other_size")
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -132,7 +138,7 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 
 def _promising(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs that could link if they shared everything from the shingle at which they met."""
-    hopeful = meetings.where(similarity.is_reached(F.least("rest", "other_rest"), F.col("size"), F.col("other_size")))
+    hopeful = meetings.where(similarity.is_reached(F.least("rest", "other_rest"), *_sizes()))
     return hopeful.selectExpr("least(set_id, other_id) AS set_id", "greatest(set_id, other_id) AS other_id").distinct()
 
 
@@ -167,7 +173,10 @@ def _pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> Dat
     # The smaller set of a link would also link with one of its own size.
     smaller = entries.where(similarity.is_reached(F.col("rest"), F.col("size"), F.col("size")))
     meetings = meet(smaller.where(~is_main), entries).union(meet(entries.where(~is_main), smaller.where(is_main)))
-    return _promising(meetings, similarity)
+    # Each parity bit in which two sets differ stands for a shingle that only one of them has.
+    unmatched = sum_of(F.expr(f"bit_count(parities[{at}] ^ other_parities[{at}])") for at in range(PARITY_WORDS))
+    most_overlap = F.shiftright(F.col("shared") + F.col("other_shared") - unmatched, 1)
+    return _promising(meetings.where(similarity.is_reached(most_overlap, *_sizes())), similarity)
 
 
 def _links(pairs: DataFrame, segments: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,7 +186,7 @@ def _links(pairs: DataFrame, segments: DataFrame, similarity: Similarity) -> Dat
     aligned = lookup(halves, _as_other(pieces, "fragment"), ["other_id", "fragment"], "inner")
     partial_overlap = F.size(F.array_intersect("ranks", "other_ranks"))
     summed = aligned.groupBy("set_id", "other_id", "size", "other_size").agg(F.sum(partial_overlap).alias("overlap"))
-    linked = summed.where(similarity.is_reached(F.col("overlap"), F.col("size"), F.col("other_size")))
+    linked = summed.where(similarity.is_reached(F.col("overlap"), *_sizes()))
     return materialize(
         linked.selectExpr("set_id", "other_id", "overlap", "overlap / (size + other_size - overlap) AS similarity")
     )

@@ -93,6 +93,15 @@ def test_near_copies_and_shared_passages_cost_a_few_comparisons_each(spark, monk
     assert sum(compared) < 5 * len(texts)
 
 
+def test_fillings_of_a_template_are_one_component_only_if_they_link_or_have_a_partner(spark):
+    draw, texts = random.Random(17), []
+    for own_words, is_bare_too in (3, False), (9, False), (9, True):
+        template = prose(draw, 50)
+        texts += [" ".join(template + prose(draw, own_words)) for _ in range(5)] + [" ".join(template)] * is_bare_too
+    found = values(jaccard_components(numbered(spark, texts)), "doc_id", "n_shingles", "component_id")
+    assert found == plain_components(texts, 5, 0.8) and len({row[2] for row in found}) == 1 + 5 + 1
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     words = prose(random.Random(15), 100)
     text, near, other = " ".join(words), " ".join(words[:-1]), " ".join(words[::-1])
