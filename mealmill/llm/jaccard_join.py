@@ -25,7 +25,7 @@ from mealmill.functions.expressions import sum_of
 from mealmill.llm.corpus import keyed_rows
 from mealmill.llm.fragments import PARITY_WORDS, fragment_sets
 from mealmill.operators.graphs import connected_components
-from mealmill.operators.skew import lookup, side_table, top_per_group, with_join_hint
+from mealmill.operators.skew import lookup, top_per_group, with_join_hint
 from mealmill.sources.scratch import materialize
 
 SETS_PER_TILE = 256
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     members = _with_leaders(docs, similarity).where("n_shingles > 0")
     copies = members.groupBy("key", F.expr("key = leader AS stays")).count()
-    exceptions = side_table(copies.where("NOT stays OR count > 1").drop("count"))
+    exceptions = materialize(copies.where("NOT stays OR count > 1").drop("count")).hint("merge")
     rows = keyed_rows(docs)
     kept = lookup(rows, exceptions, "key").where("stays IS NULL").select("row")
     if not exceptions.where("stays").isEmpty():

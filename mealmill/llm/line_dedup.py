@@ -22,14 +22,14 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
     Every row stays. A null or empty text is one empty line, and a text that loses all lines becomes empty. Rows with
     the same ``doc_id`` count as one document, and so do all rows without one, whose id ranks lowest.
 
-    Lines travel as 128-bit hashes, so the texts themselves are shuffled at most once, to meet their dropped positions.
+    Lines travel as 128-bit hashes, so the texts themselves are shuffled only once, to meet their dropped positions.
     """
     lines = materialize(_hashed_lines(docs, min_chars))
     holders = lines.select("line", "key.doc_id").distinct()
     counts = holders.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
     common = side_table(counts.where(F.col("documents") >= min_documents).drop("documents"))
     surplus = lookup(lines, common, "line", "inner").where("NOT key.doc_id <=> keeper")
-    drops = side_table(surplus.groupBy("key").agg(F.collect_set("position").alias("dropped")))
+    drops = surplus.groupBy("key").agg(F.collect_set("position").alias("dropped")).hint("merge")
 
     marked = lookup(keyed_rows(docs), drops, "key").select(
         "row", _split("row.text").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
