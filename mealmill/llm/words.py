@@ -78,7 +78,9 @@ def grouped(values: np.ndarray, *keys: np.ndarray) -> Runs:
 def slices(rows: pa.Array | pa.RecordBatch, sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator:
     """Cut rows into stretches of about ``limit`` bytes, so that working memory does not follow the batch size."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit)) + 1
-    return (rows[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(rows)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(rows)]):
+        yield rows[start:stop]
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
