@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mealmill.llm.corpus import row_key, share, shuffle_partitions, whole_text
@@ -28,7 +28,7 @@ PARITY_WORDS = 4
 _LEVELS_PER_DOUBLING = 16
 _HASH_BITS = 53
 
-_PARCELS = "bucket bigint, set_ids array<bigint>, items array<bigint>"
+_PARCELS = "bucket int, set_ids array<bigint>, items array<bigint>"
 _SEGMENTS = """
     set_id bigint, size bigint, shared bigint, parities array<bigint>,
     fragment bigint, rest bigint, ranks array<bigint>"""
@@ -84,10 +84,13 @@ def fragment_sets(
     def to_segments(parcels: pa.Table, sizes: pa.Table) -> pa.Table:
         return _cut(parcels, sizes, least_shared)
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
     dealt = docs.select(whole_text().alias("text")).mapInArrow(to_counters, _PARCELS)
-    ranked = dealt.groupBy("bucket").applyInArrow(to_sets, _PARCELS)
-    sizes = sets.select(F.pmod("set_id", F.lit(buckets)).alias("bucket"), "set_id", "n_shingles")
-    segments = ranked.groupBy("bucket").cogroup(sizes.groupBy("bucket")).applyInArrow(to_segments, _SEGMENTS)
+    ranked = by_bucket(dealt).applyInArrow(to_sets, _PARCELS)
+    sizes = sets.selectExpr(f"int(pmod(set_id, {buckets})) AS bucket", "set_id", "n_shingles")
+    segments = by_bucket(ranked).cogroup(by_bucket(sizes)).applyInArrow(to_segments, _SEGMENTS)
     with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         return members.drop("probes"), materialize(segments)
 
@@ -119,7 +122,8 @@ def _parcels(bucket: np.ndarray, set_ids: np.ndarray, items: np.ndarray) -> pa.R
     """One row per bucket. The items of a set stay together, so that its repeated id compresses well."""
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     owners = grouped(set_ids[order], bucket[order])
-    columns = [bucket[order[owners.offsets[:-1]]], owners.to_arrow(), Runs(items[order], owners.offsets).to_arrow()]
+    numbers = bucket[order[owners.offsets[:-1]]].astype(np.int32)
+    columns = [numbers, owners.to_arrow(), Runs(items[order], owners.offsets).to_arrow()]
     return pa.record_batch(columns, ["bucket", "set_ids", "items"])
 
 
