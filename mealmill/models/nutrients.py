@@ -51,7 +51,7 @@ def cluster_foods(foods: DataFrame, clusters: int = 8, seed: int = 7) -> DataFra
     means, deviations = foods.agg(F.array(*map(F.avg, shares)), F.array(*map(F.stddev_pop, shares))).first()
     scaled = [(share - mean) / (deviation or 1.0) for share, mean, deviation in zip(shares, means, deviations)]
     points = foods.select("food_name", array_to_vector(F.array(*scaled)).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=300, tol=0.02, predictionCol="cluster_no").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=300, tol=0.02, solver="row", predictionCol="cluster_no").fit(points)
     if model.summary.numIter >= model.getMaxIter():
         warnings.warn("The clustering of foods stopped before it had converged.")
     centers = (np.array(model.clusterCenters()) * deviations + means) * tuple(peaks)

@@ -68,5 +68,6 @@ def _taste_groups(known: DataFrame, seed: int) -> DataFrame:
     factors = factorisation.fit(lookup(known, users, "user_id").withColumn("rating", F.lit(1.0))).userFactors
     tastes = factors.select("id", array_to_vector(F.col("features")).alias("taste"))
     directions = Normalizer(inputCol="taste", outputCol="features").transform(materialize(tastes))
-    groups = KMeans(k=TASTE_GROUPS, seed=seed, tol=0.02, predictionCol="group").fit(directions).transform(directions)
-    return groups.join(users, "id").select("user_id", "group")
+    # The block solver fails if there are fewer distinct points than clusters.
+    clustering = KMeans(k=TASTE_GROUPS, seed=seed, tol=0.02, solver="row", predictionCol="group").fit(directions)
+    return clustering.transform(directions).join(users, "id").select("user_id", "group")
