@@ -1,5 +1,7 @@
 """From the vision model's free-text replies to typed analyses."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,22 @@ _REPLY_COLUMNS = ("analysis_id", "user_id", "upload_id", "ts")
 def _with_members(replies: DataFrame) -> DataFrame:
     """Parse the ``span`` from the first '{' to the last '}', which skips code fences and prose around the object."""
     span = F.regexp_extract(F.coalesce("raw_text", F.lit("")), r"(?s)\A[^{]*+(\{.*\})", 1)
-    return spread(replies).withColumn("span", span).withColumn("members", loose_json.parse_object(F.col("span")))
+    return spread(replies).withColumn("span", span).withColumn("members", _members())
+
+
+@cache
+def _members() -> Column:
+    return loose_json.parse_object(F.col("span"))
+
+
+@cache
+def _analysis_columns() -> list[Column]:
+    """Building these takes longer than a small batch takes to parse, so it is done once."""
+    return [
+        *[_read_field(field).alias(field) for field in ANALYSIS_FIELDS],
+        _read_nutrients(loose_json.as_number).alias("nutrients_num"),
+        loose_json.keys(F.col("members")).alias("json_keys"),
+    ]
 
 
 def _read_field(field: str) -> Column:
@@ -51,9 +68,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         *_REPLY_COLUMNS,
         "reject_reason",
         F.when(F.isnotnull("reject_reason"), F.col("raw_text")).alias("raw_text"),
-        *[_read_field(field).alias(field) for field in ANALYSIS_FIELDS],
-        _read_nutrients(loose_json.as_number).alias("nutrients_num"),
-        loose_json.keys(members).alias("json_keys"),
+        *_analysis_columns(),
     )
 
 

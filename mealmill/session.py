@@ -7,19 +7,24 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark keeps only the mean size of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Micro-batches and iterations repeat their plans. With one class loader and room for them, they compile once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was made takes longer than making it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "mealmill") -> SparkSession:
     """Return a session for running jobs. The size of a cluster job is left to ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Beyond 2,000 partitions Spark keeps only the mean size of shuffle blocks, which would hide a hot key.
-        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mealmill.session import SESSION_SETTINGS
 from mealmill.sources.tables import SCHEMAS
 
 MONDAY = datetime(2025, 1, 6, tzinfo=timezone.utc)
@@ -31,11 +32,10 @@ def start_session() -> SparkSession:
     """A local session whose time zone is far from UTC, so that any dependence on it shows."""
     spark = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
