@@ -34,7 +34,7 @@ CHARACTER_CLASSES = (ascii_uppercase, digits, BLANKS, punctuation, ".,'")
 FEATURE_BITS = 18
 FOLDS = 3
 UPDATES_PER_FOLD = 12_000
-LEARNING_RATE = 30.0
+LEARNING_RATE = 8.0
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
