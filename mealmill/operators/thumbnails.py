@@ -3,7 +3,6 @@
 import os
 import struct
 import subprocess
-import tempfile
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -31,19 +30,15 @@ def with_thumbnails(photos: DataFrame, width: int = 150) -> DataFrame:
     """Replace each photo's ``content`` by a PNG ``thumbnail`` of the given width, or null if it cannot be decoded.
 
     Spark's ``image`` source reads only files and holds all their pixels. So each task pipes its photos through Java's
-    image readers, which skip the pixels that a thumbnail does not need. The executors' Java must be a JDK.
+    image readers, which skip the pixels that a thumbnail does not need. The executors need Linux and a JDK.
     """
     source = _DECODER.read_text()
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        java = Path(os.environ["JAVA_HOME"], "bin", "java") if os.environ.get("JAVA_HOME") else "java"
-        with tempfile.NamedTemporaryFile("w", suffix=".java") as program:
-            print(source, file=program, flush=True)
-            command = [java, *_JAVA_OPTIONS, program.name, str(width * OVERSAMPLING // 2)]
-            with subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as decoder:
-                for batch in batches:
-                    thumbnails = [_thumbnail(decoder, content.as_py() or b"", width) for content in batch["content"]]
-                    yield batch.drop_columns("content").append_column("thumbnail", pa.array(thumbnails, pa.binary()))
+        with _start_java(source, str(width * OVERSAMPLING // 2)) as decoder:
+            for batch in batches:
+                thumbnails = [_thumbnail(decoder, content.as_py() or b"", width) for content in batch["content"]]
+                yield batch.drop_columns("content").append_column("thumbnail", pa.array(thumbnails, pa.binary()))
 
     return photos.mapInArrow(render, StructType(photos.drop("content").schema.fields).add("thumbnail", "binary"))
 
@@ -78,6 +73,15 @@ def history_gallery(listing: DataFrame, replies: DataFrame, uploads: DataFrame,
     )
 
 
+def _start_java(source: str, argument: str) -> subprocess.Popen:
+    """Run a one-file Java program from memory, with pipes to its input and output."""
+    java = Path(os.environ["JAVA_HOME"], "bin", "java") if os.environ.get("JAVA_HOME") else "java"
+    with open(descriptor := os.memfd_create("program"), "w") as program:
+        print(source, file=program, flush=True)
+        command = [java, *_JAVA_OPTIONS, "--source", "17", f"/dev/fd/{descriptor}", argument]
+        return subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, pass_fds=[descriptor])
+
+
 def _thumbnail(decoder: subprocess.Popen, content: bytes, width: int) -> bytes | None:
     decoder.stdin.write(struct.pack(">i", len(content)) + content)
     decoder.stdin.flush()
