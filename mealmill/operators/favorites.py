@@ -54,10 +54,10 @@ def outlasts(added: Column, removed: Column | str, cleared: Column | str) -> Col
     return added.isNotNull() & (added == F.greatest(added, removed, cleared))
 
 
-def held_favorites(actions: DataFrame, history: DataFrame) -> DataFrame:
-    """The items in each user's list, without their order, which is all that counting them needs."""
+def held_favorites(actions: DataFrame, history: DataFrame, clears: DataFrame | None = None) -> DataFrame:
+    """The items in each user's list, without their order. ``clears`` are the :func:`clear_marks`, if at hand."""
     items = favorite_items(pressed_entries(history, actions))
-    marks = lookup(item_marks(actions, items), measured(clear_marks(actions)), "user_id")
+    marks = lookup(item_marks(actions, items), measured(clear_marks(actions)) if clears is None else clears, "user_id")
     return marks.where(outlasts(F.col("added"), "removed", "cleared")).select(*ITEM, "dish")
 
 

@@ -10,7 +10,7 @@ from mealmill.functions.numbers import exact_mean, exact_sum, round_total, trunc
 from mealmill.functions.text import or_default, term
 from mealmill.operators.actions import all_clears, on_own_analysis, presses
 from mealmill.operators.calorie_log import distinct_entries
-from mealmill.operators.favorites import favorite_items, item_marks, outlasts, pressed_entries
+from mealmill.operators.favorites import held_favorites
 from mealmill.operators.profiles import with_settings
 from mealmill.operators.skew import lookup
 from mealmill.sources.scratch import materialize
@@ -46,8 +46,8 @@ def quick_stats(actions: DataFrame, history: DataFrame, profiles: DataFrame, log
     analyses = lookup(history, clears, "user_id").selectExpr(
         "user_id", "history_cleared_at IS NULL OR ts > history_cleared_at AS is_analysis"
     )
-    marks = lookup(item_marks(actions, favorite_items(pressed_entries(history, actions))), clears, "user_id")
-    favorites = marks.select("user_id", outlasts(F.col("added"), "removed", "favorites_cleared").alias("is_favorite"))
+    held = held_favorites(actions, history, clears.selectExpr("user_id", "favorites_cleared AS cleared"))
+    favorites = held.selectExpr("user_id", "true AS is_favorite")
     entries = lookup(distinct_entries(log), clears, "user_id").selectExpr(
         "user_id", "if(log_cleared_at IS NULL OR ts > log_cleared_at, calories, NULL) AS calories"
     )
