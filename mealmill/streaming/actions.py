@@ -89,7 +89,7 @@ def keep_sessions(context: StreamContext, gap_seconds: int = 1800) -> StoredTabl
         stored = in_reach.join(actions.select("user_id").distinct(), "user_id", "left_semi")
         sessions.upsert(_merge_sessions(pieces, stored, gap), delete_when=F.isnull("actions"))
 
-    actions = context.feed("user_actions").select("action_id", "user_id", "ts", "action_type")
+    actions = context.timely_feed("user_actions").select("action_id", "user_id", "ts", "action_type")
     sessions = context.table("sessions", ["user_id", "session_start"], utc_day("session_start"))
     context.run(actions.dropDuplicates(["action_id", "ts"]), update, sessions)
     return sessions

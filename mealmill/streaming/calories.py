@@ -17,7 +17,7 @@ _LIVE_TOTALS = "user_id bigint, cleared_at timestamp, entries bigint, calories d
 
 
 def _entries(context: StreamContext) -> DataFrame:
-    return entry_columns(context.feed("calorie_log")).dropDuplicates(["entry_id", "ts"])
+    return entry_columns(context.timely_feed("calorie_log")).dropDuplicates(["entry_id", "ts"])
 
 
 def keep_budget(context: StreamContext) -> StoredTable:

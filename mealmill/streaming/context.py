@@ -1,5 +1,6 @@
 """What all streaming jobs share: their feeds, their tables and the loop that runs them."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from posixpath import basename
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmill.session import SHUFFLE_PARTITIONS, default_settings, settings
+from mealmill.sources.filesystem import read_text
 from mealmill.sources.scratch import materialize, scratch_path, scratch_scope
 from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
@@ -35,8 +37,8 @@ class StreamOptions:
             replayed, which rebuilds the job's tables from the archive. A later run replays the rows added since.
         files_per_batch: The most inbox files that one micro-batch takes from each feed.
         replay_batches: The number of micro-batches that a replay is cut into.
-        max_lateness: An interval such as '7 days'. Older state is then let go, and rows later than that are dropped.
-            Without one no row is ever dropped, and the state keeps every id.
+        max_lateness: An interval such as '7 days'. Older state is then let go, and rows that come too late for it are
+            set aside in the table ``late_<feed>``. Without one every row counts, and the state keeps every id.
         interval: An interval such as '1 minute' to keep running. Without one the job stops once it has caught up.
     """
 
@@ -60,6 +62,7 @@ class StreamContext:
     out_dir: str
     options: StreamOptions = StreamOptions()
     _replayed: list[DataFrame] = field(default_factory=list, init=False)
+    _watermarked: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     def fixed(self, name: str) -> DataFrame:
         """An input table that does not change while the job runs, with the updates kept in the job's folder."""
@@ -72,8 +75,15 @@ class StreamContext:
         else:
             folder, files_per_batch = self._replay(name)
         stream = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        stream = stream.parquet(folder)
-        return stream.withWatermark("ts", self.options.max_lateness) if self.options.max_lateness else stream
+        return stream.parquet(folder)
+
+    def timely_feed(self, name: str) -> DataFrame:
+        """A :meth:`feed` to deduplicate by id and ``ts``. :meth:`run` sets aside the rows that are too late for it."""
+        stream = self.feed(name)
+        if not self.options.max_lateness:
+            return stream
+        self._watermarked[f"late_{name}"] = stream
+        return stream.withWatermark("ts", self.options.max_lateness)
 
     def table(self, name: str, key: Sequence[str] = (), part: Column | None = None) -> StoredTable:
         """One of the job's tables, partitioned by ``part`` so that a batch reads and compacts only what it touches."""
@@ -90,10 +100,13 @@ class StreamContext:
                 path = scratch_path(self.spark, "batch")
                 batch.write.parquet(path)
                 rows = self.spark.read.schema(batch.schema.toDDL()).parquet(path)
-                apply_batch(rows, *[table.in_batch(batch_id) for table in tables])
+                apply_batch(self._set_late_rows_aside(rows, batch_id), *[table.in_batch(batch_id) for table in tables])
             for table in tables:
                 table.expire()
 
+        # Stateful operators drop late rows without a trace, so each arrival also goes around them, as a struct.
+        for name, feed in self._watermarked.items():
+            stream = stream.unionByName(feed.select(F.struct("*").alias(name)), allowMissingColumns=True)
         trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
         with default_settings(self.spark, STATE_SETTINGS), settings(self.spark, self._state_partitioning()):
@@ -103,6 +116,23 @@ class StreamContext:
         finally:
             query.stop()
 
+    def _set_late_rows_aside(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the arrivals that the stateful operators ignored, and return only what those operators gave."""
+        for name in self._watermarked:
+            late = batch.select(f"{name}.*").where(F.col("ts") <= self._late_until(batch_id))
+            if not late.isEmpty():
+                self.table(name).in_batch(batch_id).append(late)
+            batch = batch.where(F.isnull(name)).drop(name)
+        return batch
+
+    def _late_until(self, batch_id: int) -> Column:
+        """Spark judges a batch's rows by the watermark of the batch before, which it logs beside its offsets."""
+        millis = 0
+        if batch_id:
+            offsets = read_text(self.spark, f"{self.out_dir}/checkpoint/offsets/{batch_id - 1}")
+            millis = json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
+        return F.timestamp_millis(F.lit(millis))
+
     def _state_partitioning(self) -> dict[str, str]:
         """Adaptive execution cannot merge state partitions, so a replay takes no more than its size calls for."""
         if not self._replayed:

@@ -37,7 +37,7 @@ def keep_history(context: StreamContext) -> StoredTable:
 
 def keep_reply_health(context: StreamContext, length: str = "6 hours", slide: str = "1 hour") -> StoredTable:
     """Keep the table ``reply_health``: the rejected share of the replies in each sliding window."""
-    verdicts = parse_replies(context.feed("replies")).select("analysis_id", "ts", "reject_reason")
+    verdicts = parse_replies(context.timely_feed("replies")).select("analysis_id", "ts", "reject_reason")
     counts = (
         verdicts.dropDuplicates(["analysis_id", "ts"])
         .groupBy(F.window("ts", length, slide))

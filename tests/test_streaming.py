@@ -1,5 +1,6 @@
 """Streaming jobs must end with the batch result, whatever the arrival order and wherever they are stopped."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -162,3 +163,27 @@ def test_rows_are_dropped_only_beyond_a_lateness_that_the_caller_sets(catch_up,
     catch_up(queries.stream_budget, max_lateness, calorie_log=[entry(1, 1.0, ts=at(days=400))])
     late = [entry(2, 2.0, ts=at(days=395)), entry(3, 3.0)]
     assert values(catch_up(queries.stream_budget, max_lateness, calorie_log=late), "total") == totals
+
+
+def test_every_row_is_counted_or_set_aside_once_even_after_a_stop(spark, catch_up, out_dir, stop_before_write):
+    catch_up(queries.stream_budget, "7 days", calorie_log=[entry(1, 1.0, ts=at(days=10))])
+    too_late = [entry(2, 2.0), entry(3, 3.0, ts=at(days=3))]
+    just_in_time = entry(4, 4.0, ts=at(days=3, microseconds=1))
+
+    stop_before_write(2)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        catch_up(queries.stream_budget, "7 days", calorie_log=[*too_late, just_in_time])
+
+    assert values(catch_up(queries.stream_budget, "7 days"), "total") == [1.0, 4.0]
+    set_aside = stored.StoredTable(spark, f"{out_dir}/late_calorie_log").read()
+    assert_same_rows(set_aside, arrow_table("calorie_log", too_late))
+
+
+def test_a_row_that_still_counts_while_the_watermark_lags_is_not_set_aside(spark, data, out_dir, inbox, deliver):
+    for number, day in enumerate([100, 1, 2]):
+        deliver(user_actions=[action(number, "open", ts=at(days=day))])
+        os.utime(inbox / "user_actions" / f"{number}.parquet", (number + 1, number + 1))
+    options = {"inbox": str(inbox), "files_per_batch": 1, "max_lateness": "7 days"}
+    sessions = queries.stream_sessions(spark, data(), out_dir, **options)
+    assert values(sessions, "session_start") == [at(days=1), at(days=100)]
+    assert values(stored.StoredTable(spark, f"{out_dir}/late_user_actions").read(), "ts") == [at(days=2)]
