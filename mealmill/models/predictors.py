@@ -1,7 +1,7 @@
 """Predicting what the model or the catalog leaves unsaid about an analysis.
 
 Every fifth labelled analysis is held out: ``data_split`` is 'train', 'test' or 'unlabeled', and only 'train' rows are
-learned from. Words are hashed into a fixed number of features, so a model's size does not grow with the data.
+learned from. A model either has a fixed size, with words hashed into its features, or is a table itself.
 """
 
 import warnings
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from mealmill.functions.analysis import amount, score
 from mealmill.functions.text import term, term_set
-from mealmill.operators.skew import spread
+from mealmill.operators.skew import lookup, side_table, spread
 from mealmill.sources.scratch import materialize
 from mealmill.vocabulary import NUTRIENTS
 
 HASHED_FEATURES = 1 << 16
+SMOOTHING = 0.01
 LOWEST_SCORE, HIGHEST_SCORE = 1.0, 10.0
 WATCHED_ALLERGENS = ("gluten", "dairy", "egg", "fish", "nuts")
 
@@ -28,7 +29,7 @@ _IS_TRAIN = "data_split = 'train'"
 
 
 def _examples(rows: DataFrame, words: Column, label: Column) -> DataFrame:
-    """``analysis_id``, ``label``, ``data_split`` and ``features`` of the rows that have any words."""
+    """``analysis_id``, ``label``, ``data_split``, ``words`` and ``features`` of the rows that have any words."""
     examples = materialize(rows.select("analysis_id", label.alias("label"), words.alias("words")))
     split = F.when(F.isnull("label"), "unlabeled").when(F.col("analysis_id") % 5 == 0, "test").otherwise("train")
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
@@ -45,10 +46,38 @@ def _classify(examples: DataFrame) -> tuple[list[str], DataFrame]:
     if not labels:
         return labels, examples.withColumn("chances", F.array().cast("array<double>"))
     indexed = train.withColumn("class_no", F.array_position(F.lit(labels), F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class_no", smoothing=0.01).fit(indexed)
+    model = NaiveBayes(labelCol="class_no", smoothing=SMOOTHING).fit(indexed)
     return labels, model.transform(examples).withColumn("chances", vector_to_array(F.col("probability")))
 
 
+def _likeliest_labels(examples: DataFrame) -> DataFrame:
+    """Add ``likeliest``, by naive Bayes on a table of word counts, so that there may be any number of labels.
+
+    A label competes for the examples with which it shares a word. Where none does, the most frequent label wins. Ties
+    go to the last label in code point order.
+    """
+    train = examples.where(_IS_TRAIN)
+    counts = materialize(train.select("label", F.explode("words").alias("word")).groupBy("label", "word").count())
+    labels = materialize(train.groupBy("label").agg(F.count("*").alias("cases"), F.expr("sum(size(words)) AS total")))
+    commonest = labels.agg(F.max(F.struct("cases", "label"))["label"]).first()[0]
+    vocabulary = counts.select("word").distinct().count()
+    weights = lookup(counts, labels, "label").select(
+        "word",
+        "label",
+        F.log("cases").alias("prior"),
+        F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary)).alias("if_unseen"),
+        F.log1p(F.col("count") / SMOOTHING).alias("gain"),
+    )
+
+    keyed = examples.withColumn("set_id", F.xxhash64(F.sort_array("words")))
+    sets = keyed.select("set_id", F.sort_array("words").alias("words")).distinct()
+    words = sets.select("set_id", F.size("words").alias("size"), F.explode("words").alias("word"))
+    evidence = lookup(words, side_table(weights), "word", "inner").groupBy("set_id", "label")
+    scores = evidence.agg(F.expr("max(prior + size * if_unseen) + sum(gain) AS score"))
+    winners = scores.groupBy("set_id").agg(F.max(F.struct("score", "label"))["label"].alias("likeliest"))
+    return lookup(keyed, winners, "set_id").withColumn("likeliest", F.coalesce("likeliest", F.lit(commonest)))
+
+
 def predict_health_score(history: DataFrame) -> DataFrame:
     """A ``predicted_score`` for every analysis, by ridge regression on its ingredients, cuisine and nutrients.
 
@@ -73,9 +102,8 @@ def predict_health_score(history: DataFrame) -> DataFrame:
 def predict_cuisine(matched: DataFrame) -> DataFrame:
     """A ``predicted_cuisine`` for every analysis with ingredients, learned from those that match a ``food`` exactly."""
     label = F.when(F.col("match_type") == "exact", term("food.cuisine"))
-    cuisines, scored = _classify(_examples(matched, term_set("ingredients"), label))
-    likeliest = F.get(F.lit(cuisines), F.expr("int(array_position(chances, array_max(chances))) - 1"))
-    return scored.select("analysis_id", "label", "data_split", likeliest.cast("string").alias("predicted_cuisine"))
+    scored = _likeliest_labels(_examples(matched, term_set("ingredients"), label))
+    return scored.selectExpr("analysis_id", "label", "data_split", "likeliest AS predicted_cuisine")
 
 
 def predict_allergens(matched: DataFrame, allergens: tuple[str, ...] = WATCHED_ALLERGENS) -> DataFrame:

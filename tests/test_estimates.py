@@ -126,6 +126,19 @@ def test_cuisines_are_mostly_right(run):
     assert statistics.mean(row["label"] == row["predicted_cuisine"] for row in in_split(rows, "test")) >= 0.7
 
 
+def test_thousands_of_cuisines_are_told_apart_and_unknown_ingredients_get_the_commonest(spark):
+    cuisine = "if(id < 25000, id DIV 5, 7)"
+    matched = spark.range(-1, 25_010).selectExpr(
+        "id AS analysis_id",
+        "if(id < 0, 'none', 'exact') AS match_type",
+        f"named_struct('cuisine', concat('region ', {cuisine})) AS food",
+        f"array(if(id < 0, 'stone', concat('herb ', {cuisine}))) AS ingredients",
+    )
+    rows = keyed(predictors.predict_cuisine(matched), "analysis_id")
+    assert rows.pop(-1)["predicted_cuisine"] == "region 7"
+    assert len(rows) == 25_010 and all(row["predicted_cuisine"] == row["label"] for row in rows.values())
+
+
 def test_allergen_risks_rank_true_cases_above_false_ones(run):
     rows, foods = run("predict_allergens"), exactly_matched_foods()
     assert_every_fifth_is_held_out(rows)
