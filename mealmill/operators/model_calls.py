@@ -38,13 +38,9 @@ def answer_requests(
 
     The model gets the fields of the struct column ``arguments`` as positional arguments. That column is replaced by
     ``answer`` and by ``error_text``, which is set if every attempt raised. A rerun tries those requests again. Outcomes
-    are committed in waves, so a stop loses at most one wave.
+    are committed in waves, so a stop loses at most one wave. First outcomes are appended, which rewrites nothing.
     """
-    if table.exists():
-        requests = requests.join(table.read().where("error_text IS NULL"), list(table.key), "left_anti")
-    waves = max(1, ceil(requests.count() / policy.rows_per_commit))
-    requests = materialize(requests.withColumn("wave", F.pmod(F.hash(*table.key), F.lit(waves))), "wave")
-    schema = StructType([*requests.drop("arguments", "wave").schema, answer, StructField("error_text", StringType())])
+    schema = StructType([*requests.drop("arguments").schema, answer, StructField("error_text", StringType())])
     answer_type = to_arrow_type(answer.dataType)
 
     def call_for_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +54,24 @@ def answer_requests(
                     .append_column("error_text", pa.array([error for _, error in outcomes], pa.string()))
                 )
 
-    for wave in range(waves):
-        table.upsert(spread(requests.where(F.col("wave") == wave).drop("wave")).mapInArrow(call_for_rows, schema))
+    def answered(wave: DataFrame) -> DataFrame:
+        return wave.select(requests.columns).mapInArrow(call_for_rows, schema)
+
+    if table.exists():
+        failed = requests.join(table.read().where("error_text IS NOT NULL"), list(table.key), "left_semi")
+        for wave in _waves(failed, table.key, policy.rows_per_commit):
+            table.upsert(answered(wave))
+    for wave in _waves(table.unseen(requests), table.key, policy.rows_per_commit):
+        table.append(answered(wave))
+    table.start_from(requests.sparkSession.createDataFrame([], schema))
+
+
+def _waves(requests: DataFrame, key: Sequence[str], rows_per_wave: int) -> list[DataFrame]:
+    count = ceil(requests.count() / rows_per_wave)
+    if not count:
+        return []
+    dealt = materialize(requests.withColumn("wave", F.pmod(F.hash(*key), F.lit(count))), "wave")
+    return [spread(dealt.where(F.col("wave") == wave).drop("wave")) for wave in range(count)]
 
 
 def _attempt(model: Callable, arguments: Sequence, policy: CallPolicy) -> tuple[object, str | None]:

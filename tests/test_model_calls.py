@@ -8,6 +8,7 @@ import pytest
 from mealmill.operators.replies import parse_replies
 from mealmill.plans.photos.queries import recognize_dishes
 from mealmill.plans.summaries import queries
+from mealmill.sources import stored
 from mealmill.sources.stored import StoredTable
 from mealmill.sources.tables import read_table
 from tests.support import Stopped, analysis, at, keyed, values
@@ -52,6 +53,13 @@ def test_recognition_resumes_after_the_last_committed_wave(spark, photos, out_di
     assert done and sorted(done + called_for(calls)) == list(range(12))
 
 
+def test_later_waves_do_not_rewrite_earlier_answers(spark, photos, out_dir, monkeypatch):
+    monkeypatch.setattr(stored, "UPSERTS_BETWEEN_COMPACTIONS", 1)
+    replies = recognize_dishes(spark, photos, out_dir, model=lambda prompt, photo: "soup", rows_per_commit=4)
+    assert values(replies, "upload_id") == list(range(12))
+    assert StoredTable(spark, f"{out_dir}/recognitions").superseded_folders() == []
+
+
 def test_recognitions_can_be_ingested_as_replies(spark, photos):
     replies = recognize_dishes(spark, photos, model=lambda prompt, photo: '{"name": "soup"}', id_offset=100)
     assert replies.drop("error_text").dtypes == read_table(spark, photos, "replies").dtypes
