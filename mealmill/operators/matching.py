@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mealmill.functions.numbers import decimal_text, integer_text
 from mealmill.functions.text import fold, or_default
 from mealmill.operators.skew import lookup, top_per_group
-from mealmill.operators.substrings import containment_join
+from mealmill.operators.substrings import containment_join, join_stored_keys
 from mealmill.sources.scratch import materialize
 from mealmill.sources.stored import StoredTable
 from mealmill.vocabulary import FOOD_VALUES, MACROS, NUTRIENTS
@@ -27,12 +27,17 @@ def foods_containing(keys: DataFrame, foods: DataFrame) -> DataFrame:
 
 
 def best_matches(keys: DataFrame, foods: DataFrame) -> DataFrame:
-    """``key``, ``match_type`` and the struct ``food`` for each distinct ``key`` that a food's name contains."""
-    match_type = F.when(F.lower("food_name") == F.col("key"), "exact").otherwise("partial")
-    candidates = foods_containing(keys, foods).withColumn("match_type", match_type)
-    best = top_per_group(candidates, ["key"], ["match_type", F.length("food_name"), "food_name"], 1)
-    matches = best.join(foods, "food_name")
-    return materialize(matches.select("key", "match_type", F.struct("food_name", *FOOD_VALUES).alias("food")))
+    """``key``, ``match_type`` and the struct ``food`` for each distinct ``key`` that a food's name contains.
+
+    Keys that are a whole name are settled by an equi-join, and only the others are searched for inside the names.
+    """
+    names, lowered = foods.select("food_name"), F.lower("food_name")
+    asked = materialize(keys.select("key").distinct().join(names.withColumn("key", lowered), "key", "left"))
+    unsettled = asked.where("key IS NOT NULL AND food_name IS NULL").select("key")
+    candidates = asked.dropna().unionByName(join_stored_keys(names, lowered, unsettled))
+    matches = top_per_group(candidates, ["key"], [F.length("food_name"), "food_name"], 1).join(foods, "food_name")
+    match_type = F.when(lowered == F.col("key"), "exact").otherwise("partial").alias("match_type")
+    return materialize(matches.select("key", match_type, F.struct("food_name", *FOOD_VALUES).alias("food")))
 
 
 def remembering_matcher(memory: StoredTable) -> Matcher:

@@ -22,7 +22,11 @@ def containment_join(rows: DataFrame, text: Column, keys: DataFrame) -> DataFram
 
     Matching is literal, and every text contains the empty key.
     """
-    keys = materialize(keys.select("key").distinct()).dropna()
+    return join_stored_keys(rows, text, materialize(keys.select("key").distinct()).dropna())
+
+
+def join_stored_keys(rows: DataFrame, text: Column, keys: DataFrame) -> DataFrame:
+    """:func:`containment_join` for a scan whose one column, ``key``, is distinct and never null."""
     if join_hint(keys) == "broadcast":
         return _join_at_anchors(rows, text, with_join_hint(keys), SHORT_WIDTHS + LONG_WIDTHS)
 
