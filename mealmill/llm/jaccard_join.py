@@ -107,7 +107,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     stars = connected_components(edges(_pairs_with_leaders(prefixes, similarity)))
     remaining = _pairs_across_components(_in_components(prefixes, stars), similarity)
-    placed = _in_components(members, connected_components(stars.union(edges(remaining))))
+    placed = _in_components(members, _bridged(stars, edges(remaining)))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     leaders = placed.where("n_shingles > 0").groupBy("component").agg(first.alias("leader"))
     return lookup(placed, leaders, "component").selectExpr("key", "n_shingles", "coalesce(leader, key) AS leader")
@@ -118,6 +118,16 @@ def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "set_id")).drop("root")
 
 
+def _bridged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``roots`` once ``links`` between their components count too. Each component is one node of that search."""
+    if links.isEmpty():
+        return roots
+    halves = _in_components(links, roots).selectExpr("component AS other_component", "other_id AS set_id")
+    merged = connected_components(_in_components(halves, roots).select("component", "other_component"))
+    moved = lookup(roots, with_join_hint(merged).toDF("root", "new_root"), "root")
+    return materialize(moved.selectExpr("node", "coalesce(new_root, root) AS root").union(merged))
+
+
 def _prefixes(segments: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the first that a set shares with a partner, and the ``rest`` of the set from each on."""
     size, rest = F.col("size"), F.col("rest")

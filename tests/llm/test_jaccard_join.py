@@ -102,6 +102,13 @@ def test_fillings_of_a_template_are_one_component_only_if_they_link_or_have_a_pa
     assert found == plain_components(texts, 5, 0.8) and len({row[2] for row in found}) == 1 + 5 + 1
 
 
+def test_later_links_merge_whole_components_under_their_smallest_set(spark):
+    roots = spark.createDataFrame([(2, 1), (4, 3), (5, 3), (9, 8)], "node bigint, root bigint")
+    links = spark.createDataFrame([(2, 5), (4, 6), (10, 11)], "set_id bigint, other_id bigint")
+    merged = values(jaccard_join._bridged(roots, links), "node", "root")
+    assert merged == [(2, 1), (3, 1), (4, 1), (5, 1), (6, 1), (9, 8), (11, 10)]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     words = prose(random.Random(15), 100)
     text, near, other = " ".join(words), " ".join(words[:-1]), " ".join(words[::-1])
