@@ -1,17 +1,20 @@
 """Top-k neighbours by Jaccard similarity, without comparing all sets that share an item."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmill.operators.ordering import SLICE, sliced
 from mealmill.operators.skew import lookup, side_table, spread, top_per_group
+from mealmill.session import SHUFFLE_PARTITIONS
 from mealmill.sources.scratch import materialize
 
-# Sets that share a pair of rare items with more than this many others are too crowded to be compared with them all.
+# Where more sets than this share a pair of rare items, they are compared in tiles rather than joined row by row.
+# Neither number affects the similarities found.
 CROWD = 128
-# Crowded sets are put in this many MinHash orders, and compared with this many successors in each.
-MINHASH_ORDERS = 32
-SUCCESSORS = 5
+KINDS_PER_TILE = 2048
+
+_ITEMS_PER_PRODUCT = 1024
 
 
 def most_similar_sets(sets: DataFrame, k: int, threshold: float, short: int = 10) -> DataFrame:
@@ -19,8 +22,8 @@ def most_similar_sets(sets: DataFrame, k: int, threshold: float, short: int = 10
 
     ``sets`` has a unique ``name`` and distinct ``items``. Sets of up to ``short`` items meet through their subsets.
     A longer set has too many of those, so pairs with one are found through their rarest items. Both ways are exact.
-    Only in a large family of long sets without rare items is the search left to MinHash, which may give a slightly less
-    similar set in place of a nearest one. Similarities are always exact, and ties are open.
+    In a large family of long sets without rare items the work grows with the square of the family, and is dealt out
+    in tiles of bounded size. Ties are open.
     """
     if threshold * (short + 1) <= 1:
         raise ValueError("The threshold must call for at least two shared items in a long set.")
@@ -90,7 +93,7 @@ def _pairs_by_rare_items(cores: DataFrame, k: int, threshold: float, short: int)
     kinds = top_per_group(cores, ["kind"], ["id"], k + 1).groupBy("kind", "size", "core")
     kinds = materialize(kinds.agg(F.collect_list("id").alias("members")))
 
-    candidates = _candidates(kinds, threshold, short)
+    candidates = _candidates(kinds, k, threshold, short)
     others = kinds.selectExpr("kind AS other_kind", "size AS other_size", "core AS other_core", "members")
     compared = lookup(lookup(candidates, kinds.drop("members"), "kind"), others, "other_kind")
     shared = F.size(F.array_intersect("core", "other_core"))
@@ -100,8 +103,8 @@ def _pairs_by_rare_items(cores: DataFrame, k: int, threshold: float, short: int)
     return lookup(cores.select("id", "kind"), best, "kind", "inner").select("id", "other_id", "similarity")
 
 
-def _candidates(kinds: DataFrame, threshold: float, short: int) -> DataFrame:
-    """The pairs of ``kind`` and ``other_kind`` to compare, both ways round. They grow in proportion to the kinds."""
+def _candidates(kinds: DataFrame, k: int, threshold: float, short: int) -> DataFrame:
+    """Pairs of ``kind`` and ``other_kind`` that include each kind's nearest. They grow in proportion to the kinds."""
     fronts = _front_pairs(spread(kinds), threshold)
     holders = fronts.groupBy("front").agg(F.count("*").alias("holders"), F.max("size").alias("longest"))
     fronts = lookup(fronts, side_table(holders.where(F.col("longest") > short)), "front", "inner")
@@ -112,33 +115,82 @@ def _candidates(kinds: DataFrame, threshold: float, short: int) -> DataFrame:
     )
     met = lookup(quiet, side_table(long_fronts), "front", "inner")
     pairs = met.where(_jaccard(F.least("reach", "other_reach"), "size", "other_size") >= threshold)
-    in_crowds = materialize(kinds.join(crowded.select("kind").distinct(), "kind", "left_semi"))
-    pairs = pairs.select("kind", "other_kind").union(in_crowds.select("kind", "kind"))
-    if not in_crowds.isEmpty():
-        pairs = pairs.union(_minhash_neighbors(in_crowds))
-    return pairs.selectExpr("stack(2, kind, other_kind, other_kind, kind) AS (kind, other_kind)").distinct()
+    pairs = pairs.selectExpr("stack(2, kind, other_kind, other_kind, kind) AS (kind, other_kind)")
+    crowds = materialize(crowded.select("crowd", "kind").distinct())
+    if not crowds.isEmpty():
+        pairs = pairs.union(_nearest_in_crowds(crowds, kinds, k + 1, threshold))
+    return pairs.distinct()
 
 
-def _minhash_neighbors(kinds: DataFrame) -> DataFrame:
-    """The kinds that lie close together when sorted by their smallest item hashes.
+def _nearest_in_crowds(crowds: DataFrame, kinds: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Each ``kind`` with the ``count`` most similar of all that share a ``crowd`` with it, itself included.
 
-    These are MinHash bands that lengthen where a bucket would be crowded, so that none has to be cut short (Bawa
-    et al., "LSH Forest: Self-Tuning Indexes for Similarity Search", 2005).
+    A crowd is cut into tiles, and every two tiles meet once. Only each kind's nearest leave such a meeting.
     """
-    trials = spread(kinds).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_ORDERS))))
-    signed = trials.selectExpr("kind", "trial", "sort_array(transform(core, item -> hash(trial, item))) AS signature")
-    order = ["trial", "signature", "kind"]
-    following = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(1, SUCCESSORS)
-    lined_up = sliced(signed, order).select("kind", F.collect_list("kind").over(following).alias("following"))
-    return lined_up.select("kind", F.explode("following").alias("other_kind"))
+    tiling = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / KINDS_PER_TILE).alias("tiles"))
+    members = lookup(lookup(crowds, side_table(tiling), "crowd"), kinds.select("kind", "size", "core"), "kind")
+    visits = members.selectExpr("*", "pmod(xxhash64(kind), tiles) AS home", "explode(sequence(0, tiles - 1)) AS tile")
+    dealt = visits.selectExpr(
+        "crowd", "least(home, tile) AS low", "greatest(home, tile) AS high", "home", "kind", "size", "core"
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        return _compare_tiles(rows, count, threshold)
+
+    # A meeting costs far more than its bytes suggest, so adaptive execution must not merge these partitions.
+    meeting, tasks = ["crowd", "low", "high"], int(crowds.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    meetings = dealt.repartition(tasks, *meeting).groupBy(*meeting)
+    nearest = meetings.applyInArrow(compare, "kind string, other_kind string, similarity double").distinct()
+    return top_per_group(nearest, ["kind"], [F.desc("similarity"), "other_kind"], count).select("kind", "other_kind")
+
+
+def _compare_tiles(rows: pa.Table, count: int, threshold: float) -> pa.Table:
+    """For each kind of the tiles ``low`` and ``high``, which may be the same, its nearest in the other."""
+    rows = rows.sort_by("kind")
+    low, high = (rows.filter(rows["home"].to_numpy() == rows[tile].to_numpy()) for tile in ("low", "high"))
+    shared = _overlaps(low["core"].combine_chunks(), high["core"].combine_chunks())
+    similarity = np.add.outer(low["size"].to_numpy().astype(float), high["size"].to_numpy().astype(float))
+    similarity -= shared
+    np.divide(shared, similarity, out=similarity)
+
+    def nearest(own: pa.Table, others: pa.Table, scores: np.ndarray) -> pa.Table:
+        matched = np.flatnonzero(scores.max(axis=1, initial=0) >= threshold)
+        scores = scores[matched]
+        best = np.argpartition(scores, -count)[:, -count:] if len(others) > count else np.argsort(scores)
+        at, place = np.nonzero(np.take_along_axis(scores, best, 1) >= threshold)
+        partners = best[at, place]
+        columns = [own["kind"].take(matched[at]), others["kind"].take(partners), scores[at, partners]]
+        return pa.table(columns, ["kind", "other_kind", "similarity"])
+
+    if rows["low"][0] == rows["high"][0]:
+        return nearest(low, high, similarity)
+    return pa.concat_tables([nearest(low, high, similarity), nearest(high, low, similarity.T)])
+
+
+def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many items each left set shares with each right one, by multiplying their bitmaps a stretch at a time."""
+    both = pa.concat_arrays([left, right])
+    owners, items = both.value_parent_indices().to_numpy(), both.flatten().dictionary_encode().indices.to_numpy()
+    common = np.intersect1d(items[owners < len(left)], items[owners >= len(left)])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), _ITEMS_PER_PRODUCT):
+        stretch = common[start : start + _ITEMS_PER_PRODUCT]
+        inside = np.isin(items, stretch)
+        bitmaps = np.zeros((len(both), len(stretch)), np.float32)
+        bitmaps[owners[inside], np.searchsorted(stretch, items[inside])] = 1
+        shared += bitmaps[: len(left)] @ bitmaps[len(left) :].T
+    return shared
 
 
 def _front_pairs(kinds: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of items that can be the first two shared with a similar set, and the most it could then share."""
+    """The pairs of items that can be the first two shared with a similar set, and the most it could then share.
+
+    The pairs that start with the same item belong to one ``crowd``.
+    """
     return (
         kinds.withColumn("second", F.explode(F.expr("sequence(0, size(core) - 1)")))
         .withColumn("reach", F.expr("size(core) - second + 1"))
         .where(F.col("reach") / F.col("size") >= threshold)
         .withColumn("first_item", F.explode(F.expr("slice(core, 1, second)")))
-        .selectExpr("kind", "size", "reach", "xxhash64(first_item, core[second]) AS front")
+        .selectExpr("kind", "size", "reach", "xxhash64(first_item, core[second]) AS front", "hash(first_item) AS crowd")
     )

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from mealmill.operators import compare, dishes, graphs, itemsets, neighbors, set_similarity
@@ -151,6 +152,38 @@ def test_a_family_of_long_recipes_costs_work_in_proportion_and_most_nearest_ones
     assert compared[1] < 2.5 * compared[0]
 
 
+def assert_all_nearest_sets_are_found(spark, sets):
+    frame = spark.createDataFrame(list(enumerate(map(list, sets))), "name int, items array<int>")
+    found = values(most_similar_sets(frame, 5, 0.6), "name", "other_name", "similarity")
+
+    pantry, sizes, wanted = set().union(*sets), np.array(list(map(len, sets))), Counter()
+    held = np.array([[item in items for item in pantry] for items in sets], np.float32)
+    for start in range(0, len(sets), 1000):
+        for name, shared in enumerate(held[start : start + 1000] @ held.T, start):
+            scores = shared / (sizes + sizes[name] - shared)
+            scores[name] = 0
+            wanted.update((name, best) for best in np.sort(scores[scores >= 0.6])[-5:].tolist())
+    hits = Counter((name, similarity) for name, _, similarity in found) & wanted
+    assert (hits.total(), len(set(found)), len(found)) == (wanted.total(),) * 3
+    assert all(a != b and score == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b, score in found)
+
+
+def test_no_nearest_recipe_is_missed_in_a_large_loose_family(spark):
+    draw = random.Random(17)
+    assert_all_nearest_sets_are_found(spark, [set(draw.sample(range(56), 30)) for _ in range(20_000)])
+
+
+@pytest.mark.parametrize("crowd, kinds_per_tile", [(0, 2), (12, 20)])
+def test_the_sizes_of_crowds_and_tiles_change_no_similarity(spark, monkeypatch, crowd, kinds_per_tile):
+    monkeypatch.setattr(set_similarity, "CROWD", crowd)
+    monkeypatch.setattr(set_similarity, "KINDS_PER_TILE", kinds_per_tile)
+    monkeypatch.setattr(set_similarity, "_ITEMS_PER_PRODUCT", 7)
+    draw = random.Random(18)
+    sets = [set(draw.sample(range(20), draw.randint(7, 16))) for _ in range(70)]
+    sets += [sets[0]] * 8 + [{*range(13), 100 + number} for number in range(8)]
+    assert_all_nearest_sets_are_found(spark, sets)
+
+
 def test_a_dish_has_the_ingredients_of_its_first_entry_with_three(table):
     recipes = [("a", [*"xXy"]), ("A ", [*"xyz"]), ("a", [*"pqr"]), ("b", [*"Zyxw", None])]
     history = table("meal_history", [analysis(at, name, ingredients=items) for at, (name, items) in enumerate(recipes)])
