@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.functions.expressions import sum_of
-from mealmill.llm.corpus import keyed_rows
+from mealmill.llm.corpus import keyed_rows, whole_text
 from mealmill.llm.fragments import PARITY_WORDS, fragment_sets
 from mealmill.operators.graphs import connected_components
 from mealmill.operators.skew import lookup, top_per_group, with_join_hint
@@ -62,6 +62,16 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     return _with_leaders(docs, similarity).selectExpr("key.doc_id", "n_shingles", "leader.doc_id AS component_id")
 
 
+def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``text_hash`` of each distinct text whose component is led by another text, and the ``leader_hash`` of that.
+
+    Both are the ``xxhash64`` of a ``whole_text``. Unlike ids, they tell components apart where ids are null or repeat.
+    """
+    members = _with_leaders(docs.select("doc_id", whole_text().alias("text")), similarity)
+    hashes = members.selectExpr("key.text_hash", "leader.text_hash AS leader_hash")
+    return materialize(hashes.where("text_hash != leader_hash").distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, unchanged: that with the smallest id, where null counts as the largest.
 

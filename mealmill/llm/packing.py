@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmill.llm.corpus import whole_text
+from mealmill.llm.jaccard_join import Similarity, near_copies
 from mealmill.llm.tokens import ID_BYTES, shared_encoder, token_count
 from mealmill.operators.ordering import number_rows
 from mealmill.operators.skew import lookup
@@ -32,16 +33,25 @@ class _Bin:
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, separate_sources: bool = True
+    docs: DataFrame,
+    capacity: int = 2048,
+    vocabulary: str | None = None,
+    separate_sources: bool = True,
+    similarity: Similarity | None = None,
 ) -> DataFrame:
     """:func:`best_fit` for ``doc_id``, ``text`` and ``source``, where documents with equal texts form a cluster.
 
+    With a ``similarity``, so do all that chains of near copies connect. A corpus that is rid of those needs none.
+
     A document takes the tokens that the vocabulary gives it and one for its end, so a null or empty one takes one.
     ``separate_sources`` needs as many bins as the largest source has pieces, so turn it off where that wastes room.
     """
     n_tokens = token_count(shared_encoder(docs.sparkSession, vocabulary)) + 1
     source = F.when(F.lit(separate_sources), F.col("source")).alias("source")
     items = docs.select("doc_id", n_tokens.alias("n_tokens"), source, F.xxhash64(whole_text()).alias("cluster"))
+    if similarity:
+        leaders = near_copies(docs, similarity).withColumnRenamed("text_hash", "cluster").hint("merge")
+        items = lookup(items, leaders, "cluster").withColumn("cluster", F.coalesce("leader_hash", "cluster"))
     return best_fit(items, capacity)
 
 

@@ -86,8 +86,8 @@ def packed_sequences(
     vocabulary: str | None = None,
     separate_sources: bool = True,
 ) -> DataFrame:
-    """Place every token of every document in a training sequence, apart from its copies and its source."""
-    return packing.pack_documents(read_corpus(spark, data_dir), capacity, vocabulary, separate_sources)
+    """Place every token of every document in a training sequence, apart from its near copies and its source."""
+    return packing.pack_documents(read_corpus(spark, data_dir), capacity, vocabulary, separate_sources, Similarity())
 
 
 def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85) -> DataFrame:

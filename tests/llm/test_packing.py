@@ -7,8 +7,9 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from mealmill.llm.packing import best_fit, fill_bins, pack_documents
+from mealmill.llm.queries import packed_sequences
 from mealmill.llm.tokens import shared_encoder, token_ids
-from tests.llm.support import ODD_TEXTS, documents, frame, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashes
 from tests.support import assert_same_rows, records, values
 
 ITEMS = "doc_id bigint, n_tokens int, source string, cluster bigint"
@@ -82,5 +83,23 @@ def test_filled_bins_hold_the_ids_of_their_pieces_and_keep_copies_apart(spark):
     assert all(len({texts[at] or "" for at in row["doc_ids"]}) == len(row["offsets"]) for row in filled)
 
 
+def test_near_copies_never_share_a_sequence_even_where_ids_are_null_or_repeat(spark, tmp_path):
+    draw = random.Random(19)
+    families = {"a": [1, 2, 3], "b": [None, None], "c": [1, 4], "d": [5]}
+    rows = [(6, None, "e0"), (7, "", "e1")]
+    for family, ids in families.items():
+        text = " ".join(prose(draw, 40))
+        rows += [(doc_id, f"{text} end{at}", f"{family}{at}") for at, doc_id in enumerate(ids)]
+    rows.append((8, rows[3][1], "a9"))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    placements = records(packed_sequences(spark, str(tmp_path)))
+
+    assert values(placements, "source") == sorted(source for *_, source in rows)
+    assert all(len({row["source"][0] for row in held}) == len(held) for held in bins_of(placements))
+    assert len({(row["source"][0], row["cluster"]) for row in placements}) == 5
+    assert len(set(values(placements, "cluster"))) == 5
+
+
 def test_no_items_give_no_bins(spark):
     assert best_fit(frame(spark, ITEMS, [])).isEmpty()
