@@ -2,19 +2,76 @@
 
 A record's fingerprint is the hash of its nested field paths, such as ``messages[].role``. Each distinct fingerprint is
 matched once against a list of declared layouts, and every record is then converted by the layout of its fingerprint.
+Typed rows all have the paths of their schema, and are converted straight from their columns.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType, VariantType
 
 from mealmill.functions.expressions import let, mapped
 from mealmill.functions.text import or_default
 from mealmill.operators.skew import lookup, side_table
 
 
+@dataclass(frozen=True)
+class _Parsed:
+    """A JSON value, whose shape may differ from row to row."""
+
+    value: Column
+
+    def each(self, path: str, convert: Callable[["_Parsed"], Column]) -> Column:
+        return F.transform(F.coalesce(self._list(path), F.array()), lambda element: convert(_Parsed(element)))
+
+    def is_list(self, path: str) -> Column:
+        return F.isnotnull(self._list(path))
+
+    def text(self, path: str) -> Column:
+        return F.try_variant_get(self.value, f"$.{path}", "string")
+
+    def _list(self, path: str) -> Column:
+        return F.try_variant_get(self.value, f"$.{path}", "array<variant>")
+
+
+@dataclass(frozen=True)
+class _Typed:
+    """A value of a known ``kind``. A path that it lacks reads as null."""
+
+    value: Column
+    kind: DataType
+
+    def each(self, path: str, convert: Callable[["_Typed"], Column]) -> Column:
+        value, kind = self._at(path)
+        if not isinstance(kind, ArrayType):
+            value, kind = F.array(), ArrayType(NullType())
+        return F.transform(F.coalesce(value, F.array()), lambda element: convert(_Typed(element, kind.elementType)))
+
+    def is_list(self, path: str) -> Column:
+        return F.lit(isinstance(self._at(path)[1], ArrayType))
+
+    def text(self, path: str) -> Column:
+        value, kind = self._at(path)
+        if isinstance(kind, (ArrayType, StructType)):
+            return F.to_json(value, {"ignoreNullFields": "false"})
+        return F.make_valid_utf8(value.cast("string"))
+
+    def _at(self, path: str) -> tuple[Column, DataType]:
+        value, kind = self.value, self.kind
+        for name in path.split("."):
+            if not (isinstance(kind, StructType) and name in kind.names):
+                return F.lit(None), NullType()
+            value, kind = value[name], kind[name].dataType
+            if isinstance(getattr(kind, "elementType", kind), (MapType, VariantType)):
+                raise ValueError(f"The schema does not tell the fields of {path}, so convert these rows as records")
+        return value, kind
+
+
+_Record = _Parsed | _Typed
+
+
 @dataclass(frozen=True)
 class Field:
     """One turn of a fixed ``role``: the non-empty values at ``paths``, joined by blank lines.
@@ -29,7 +86,7 @@ class Field:
     def required(self) -> list[str]:
         return [] if self.optional else [self.paths[0]]
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: _Record) -> Column:
         turns = F.array(_turn(F.lit(self.role), _text(record, self.paths)))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -49,13 +106,13 @@ class Messages:
     def required(self) -> list[str]:
         return [f"{self.path}[].{inner}" if self.path else inner for inner in (self.role, self.texts[0])]
 
-    def turns(self, record: Column) -> Column:
-        def convert(message: Column) -> Column:
+    def turns(self, record: _Record) -> Column:
+        def convert(message: _Record) -> Column:
             role = _text(message, [self.role])
             canonical = F.coalesce(mapped(role, self.renamed), role) if self.renamed else role
             return _turn(canonical, _text(message, self.texts))
 
-        return F.transform(_elements(record, self.path) if self.path else F.array(record), convert)
+        return record.each(self.path, convert) if self.path else F.array(convert(record))
 
 
 Layouts = Mapping[str, Sequence[Field | Messages]]
@@ -77,12 +134,26 @@ LAYOUTS: Layouts = {
 }
 
 
+def typed_turns(rows: DataFrame, position: str | None = None, layouts: Layouts = LAYOUTS) -> DataFrame:
+    """The turns of :func:`canonical_turns` for typed rows, which take their ``position`` from the column of that name.
+
+    The schema selects the layout, and is refused if none fits. So no row is set aside, however long its texts are.
+    """
+    records = _as_structs(rows, position)
+    record = _Typed(F.col("record"), records.schema["record"].dataType)
+    paths = _schema_paths(record.kind)
+    for parts in layouts.values():
+        if paths.issuperset(_required(parts)):
+            return _numbered(records, F.concat(*[part.turns(record) for part in parts]))
+    raise ValueError(f"No layout fits the fields {sorted(paths)}")
+
+
 def as_records(rows: DataFrame, position: str | None = None) -> DataFrame:
-    """Typed rows as records: ``conv_id``, ``position`` from the column of that name, and all others as ``record``."""
-    fields = [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in ("conv_id", position)]
-    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    place = F.col(position) if position else F.lit(0)
-    return rows.select("conv_id", place.cast("bigint").alias("position"), record.alias("record"))
+    """Typed rows as records: ``conv_id``, ``position`` from the column of that name, and all others as ``record``.
+
+    This is for mixing them with JSON records. On their own they are better converted by :func:`typed_turns`.
+    """
+    return _as_structs(rows, position).withColumn("record", F.to_json("record", {"ignoreNullFields": "false"}))
 
 
 def schema_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
@@ -103,21 +174,42 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> tuple[Dat
     A record holds a whole conversation, or the stretch of one that its ``position`` orders among the others. A turn has
     the first two columns, its ``index`` in the record, ``role`` and ``text``; those two are empty in place of null.
     Repeated records give their turns again. Null, malformed and unknown records come back unchanged in the second
-    table, with their ``fingerprint``.
+    table, with their ``fingerprint``. So do those beyond Spark's JSON parser, whose strings end at about 20 million
+    characters.
     """
     census = side_table(schema_census(records, layouts).select("fingerprint", "layout"))
     fingerprinted = records.select("conv_id", "position", "record", _fingerprint(_paths(layouts)))
     matched = lookup(fingerprinted, census, "fingerprint")
 
-    def by_layout(record: Column) -> Column:
+    def by_layout(parsed: Column) -> Column:
+        record = _Parsed(parsed)
         converted = {name: F.concat(*[part.turns(record) for part in parts]) for name, parts in layouts.items()}
         return F.coalesce(*[F.when(F.col("layout") == name, turns) for name, turns in converted.items()])
 
-    numbered = F.posexplode(let(F.try_parse_json("record"), by_layout)).alias("index", "turn")
-    turns = matched.select("conv_id", "position", numbered).select("conv_id", "position", "index", "turn.*")
+    turns = _numbered(matched, let(F.try_parse_json("record"), by_layout))
     return turns, matched.where("layout IS NULL").select(fingerprinted.columns)
 
 
+def _as_structs(rows: DataFrame, position: str | None) -> DataFrame:
+    fields = [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in ("conv_id", position)]
+    place = F.col(position) if position else F.lit(0)
+    return rows.select("conv_id", place.cast("bigint").alias("position"), F.struct(*fields).alias("record"))
+
+
+def _numbered(records: DataFrame, turns: Column) -> DataFrame:
+    numbered = records.select("conv_id", "position", F.posexplode(turns).alias("index", "turn"))
+    return numbered.select("conv_id", "position", "index", "turn.*")
+
+
+def _schema_paths(kind: DataType, prefix: str = "") -> set[str]:
+    paths = set()
+    for member in kind if isinstance(kind, StructType) else []:
+        path, inner = prefix + member.name, member.dataType
+        inner, step = (inner.elementType, "[].") if isinstance(inner, ArrayType) else (inner, ".")
+        paths |= {path, *_schema_paths(inner, path + step)}
+    return paths
+
+
 def _required(parts: Sequence[Field | Messages]) -> list[str]:
     return [path for part in parts for path in part.required()]
 
@@ -148,21 +240,15 @@ def _paths_inside(value: Column, depth: int) -> Column:
     return F.coalesce(F.flatten(F.transform(fields, from_field)), F.array())
 
 
-def _elements(value: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(value, f"$.{path}", "array<variant>"), F.array())
-
-
-def _values(value: Column, path: str, lists: set[str]) -> Column:
+def _values(value: _Record, path: str, lists: set[str]) -> Column:
     """The values at a path, as text. ``lists`` are the paths that are read element by element if they hold a list."""
     head, _, rest = path.partition("[].")
     if rest:
-        return F.flatten(F.transform(_elements(value, head), lambda element: _values(element, rest, set())))
-    text = F.try_variant_get(value, f"$.{path}", "string")
-    is_no_list = F.isnull(F.try_variant_get(value, f"$.{path}", "array<variant>"))
-    return F.array(F.when(is_no_list, text) if path in lists else text)
+        return F.flatten(value.each(head, lambda element: _values(element, rest, set())))
+    return F.array(F.when(~value.is_list(path), value.text(path)) if path in lists else value.text(path))
 
 
-def _text(value: Column, paths: Sequence[str]) -> Column:
+def _text(value: _Record, paths: Sequence[str]) -> Column:
     lists = {path.partition("[].")[0] for path in paths if "[]." in path}
     parts = F.concat(*[_values(value, path, lists) for path in paths])
     return or_default(F.array_join(F.array_remove(parts, ""), "\n\n"), "")

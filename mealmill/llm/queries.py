@@ -27,8 +27,7 @@ def license_scan(spark: SparkSession, data_dir: str, license_dir: str | None = N
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each conversation as one training text, with a loss mask over what the assistant says."""
     rows = read_corpus(spark, data_dir, "conversations")
-    turns, _ = chat_layouts.canonical_turns(chat_layouts.as_records(rows, position="turn"))
-    return chat_format.format_chats(turns)
+    return chat_format.format_chats(chat_layouts.typed_turns(rows, position="turn"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str, min_documents: int = 5, min_chars: int = 40) -> DataFrame:

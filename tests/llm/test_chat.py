@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealmill.llm.chat_format import ChatTemplate, format_chats
-from mealmill.llm.chat_layouts import Field, as_records, canonical_turns, schema_census
+from mealmill.llm.chat_layouts import Field, as_records, canonical_turns, schema_census, typed_turns
+from mealmill.llm.queries import format_conversations
 from tests.llm.support import frame, with_clashes
 from tests.support import keyed, records, values
 
@@ -92,6 +93,33 @@ def test_nulls_ties_and_repeats_have_a_fixed_order_and_long_conversations_go_on_
     ]
 
 
+def test_a_turn_too_long_for_the_json_parser_is_formatted_and_learned(spark, tmp_path):
+    turn = ["1L AS conv_id", "id AS turn", "'assistant' AS role", "repeat('a', 1 + int(id) * 21000000) AS text"]
+    spark.range(2).selectExpr(*turn).write.parquet(str(tmp_path / "conversations.parquet"))
+    chat = format_conversations(spark, str(tmp_path)).select("n_turns", "loss_spans.length").first()
+    assert tuple(chat) == (2, [1, 21_000_001])
+
+
+@pytest.mark.parametrize(
+    "schema, row",
+    [
+        ("system string, messages array<struct<role: string, content: string>>", ["S", [ASKED, None, ANSWERED]]),
+        ("role string, content array<struct<text: string>>", ["user", [("Q",), (None,), ("more",)]]),
+        ("contents array<struct<role: string, parts: array<struct<text: string>>>>", [[("model", [("A",)])]]),
+        ("instruction string, input string, output int", ["Q", None, 7]),
+    ],
+)
+def test_typed_rows_give_the_same_turns_as_their_records(spark, schema, row):
+    rows = frame(spark, f"conv_id bigint, {schema}", [(1, *row)])
+    assert records(typed_turns(rows)) == records(canonical_turns(as_records(rows))[0]) != []
+
+
+@pytest.mark.parametrize("schema", ["prompt string", "role string, content array<map<string, string>>"])
+def test_typed_rows_that_fit_no_layout_are_refused(spark, schema):
+    with pytest.raises(ValueError):
+        typed_turns(spark.createDataFrame([], f"conv_id bigint, {schema}"))
+
+
 def test_no_records_give_no_chats(spark):
     assert format_chats(canonical_turns(frame(spark, RECORDS, []))[0]).isEmpty()
 
