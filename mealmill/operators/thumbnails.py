@@ -48,8 +48,7 @@ def render_thumbnails(photos: DataFrame, width: int = 150) -> DataFrame:
 
     A photo fails as 'not_an_image' by its header, and as 'undecodable' if the decoder gives up.
     """
-    sized = with_image_header(spread(photos.select("upload_id", "user_id", "content")))
-    return with_thumbnails(sized, width).selectExpr(
+    return _rendered_once(photos, width).selectExpr(
         "upload_id",
         "user_id",
         f"nvl2(thumbnail, {width}, NULL) AS width",
@@ -62,17 +61,23 @@ def render_thumbnails(photos: DataFrame, width: int = 150) -> DataFrame:
 def history_gallery(listing: DataFrame, replies: DataFrame, uploads: DataFrame, width: int = 150) -> DataFrame:
     """Add to listed entries the ``upload_id``, own ``width`` and ``height``, and ``thumbnail`` of their photo, if any.
 
-    That is the accepted upload of the same user which the entry's reply names. Photos are rendered where they are read,
-    so that only thumbnails are shuffled.
+    That is the accepted upload of the same user which the entry's reply names.
     """
-    photos = spread(accepted_uploads(uploads).select("upload_id", "user_id", "content"))
-    pictures = side_table(with_thumbnails(with_image_header(photos), width).withColumn("photo_id", F.col("upload_id")))
+    pictures = side_table(_rendered_once(accepted_uploads(uploads), width).withColumn("photo_id", F.col("upload_id")))
     entries = listing.join(replies.select("analysis_id", "upload_id").distinct(), "analysis_id", "left")
     return lookup(entries, pictures, ["upload_id", "user_id"]).selectExpr(
         *listing.columns, "photo_id AS upload_id", "width", "height", "thumbnail"
     )
 
 
+def _rendered_once(uploads: DataFrame, width: int) -> DataFrame:
+    """Each upload's ids, image header and ``thumbnail``. Uploads with equal bytes share one rendering."""
+    digested = uploads.withColumn("digest", F.sha2(F.coalesce("content", F.lit(b"")), 256))
+    photos = spread(digested.select("digest", "content").dropDuplicates(["digest"]))
+    pictures = side_table(with_thumbnails(with_image_header(photos), width))
+    return lookup(digested.select("upload_id", "user_id", "digest"), pictures, "digest").drop("digest")
+
+
 def _start_java(source: str, argument: str) -> subprocess.Popen:
     """Run a one-file Java program from memory, with pipes to its input and output."""
     java = Path(os.environ["JAVA_HOME"], "bin", "java") if os.environ.get("JAVA_HOME") else "java"

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 
 from mealmill.operators.photos import MAX_UPLOAD_BYTES, PNG_SIGNATURE, inspect_images
+from mealmill.operators.thumbnails import with_thumbnails
 from mealmill.plans.photos import queries
 from mealmill.sources.stored import StoredTable
 from mealmill.vocabulary import ANALYSIS_FIELDS, NUTRIENTS
@@ -127,6 +128,22 @@ def test_thumbnails_keep_shape_and_colours_and_bad_files_are_set_aside(spark, da
     assert (blue_green_red[:, :75] == [0, 0, 255]).all() and (blue_green_red[:, 75:] == [255, 0, 0]).all()
 
 
+def test_equal_photos_are_rendered_once_and_every_upload_gets_the_thumbnail(spark, data, monkeypatch):
+    pictures, rendered = [png(4, rows, [bytes(12)] * rows) for rows in (2, 4)], []
+
+    def counting(photos, width):
+        rendered.append(photos.count())
+        return with_thumbnails(photos, width)
+
+    monkeypatch.setattr("mealmill.operators.thumbnails.with_thumbnails", counting)
+    uploads = [upload(at, content=pictures[at % 2], user_id=at % 3) for at in range(20)]
+
+    thumbnails = queries.render_thumbnails(spark, data(uploads=uploads))
+
+    assert values(thumbnails, "upload_id", "user_id", "height") == [(at, at % 3, (75, 150)[at % 2]) for at in range(20)]
+    assert rendered == [2]
+
+
 def test_intact_photos_are_rendered_however_large_or_small(spark, data):
     sizes = [(12_000, 9000), (1, 1), (3, 700), (9000, 2)]
     uploads = [upload(at, content=png(w, h, [b"\x10\x80\xf0" * w] * h)) for at, (w, h) in enumerate(sizes)]
