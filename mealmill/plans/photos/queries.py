@@ -12,7 +12,6 @@ from mealmill.plans.inputs import live_history
 from mealmill.plans.replies.queries import ingest_replies
 from mealmill.sources.files import export_json, list_files, read_files
 from mealmill.sources.scratch import materialize, output_folder
-from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
 from mealmill.sources.tables import Updated, read_table, read_tables, table_path
 
@@ -97,9 +96,8 @@ def analysis_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     image_uri = prompts.image_uri(table_path(data_dir, "uploads"))
     columns = ["upload_id", "user_id", "lang", "diet", "reply_keys", "prompt"]
-    requests = _requests(spark, data_dir).select(*columns, image_uri)
-    parts = task_count(read_table(spark, data_dir, "uploads"), share=0.01)
-    return export_json(requests, f"{output_folder(spark, out_dir)}/outbox", parts).select(columns)
+    requests = materialize(_requests(spark, data_dir).select(*columns, image_uri))
+    return export_json(requests, f"{output_folder(spark, out_dir)}/outbox").select(columns)
 
 
 def recognize_dishes(

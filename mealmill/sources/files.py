@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from mealmill.sources.filesystem import arrow_uri, create_folder, matches
 from mealmill.sources.scratch import materialize
-from mealmill.sources.sizing import MOST_BYTES_PER_TASK, cores
+from mealmill.sources.sizing import MOST_BYTES_PER_TASK, cores, tasks_for_bytes
 
 BYTES_PER_BATCH = 16 << 20
+BYTES_PER_PART = 32 << 20
 FILES_PER_TASK = 20_000
 
 _ENTRIES = "path string, length bigint"
@@ -125,17 +126,21 @@ def write_files(rows: DataFrame, folder: str) -> None:
     _for_each_task(rows, write)
 
 
-def export_text(texts: DataFrame, folder: str, parts: int, frame: tuple[str, str, str] = ("", "\n", "")) -> None:
+def export_text(texts: DataFrame, folder: str, parts: int = 1, frame: tuple[str, str, str] = ("", "\n", "")) -> None:
     """Make the files ``part-<number>.json`` of a folder hold each value of the one column of ``texts`` once.
 
     ``frame`` is what a file has before, between and after its texts. This is for folders that other tools read. An
     earlier export is replaced by writing all of its parts anew, so there are never fewer than before, and a run that
     stopped half-way must be repeated before the folder is read.
+
+    There are at least ``parts`` files, and enough for each to hold about ``BYTES_PER_PART`` at most, since one task
+    writes it. The texts are measured for that in a pass of their own, so store rows that are costly to compute.
     """
     spark = texts.sparkSession
     create_folder(spark, folder, exist_ok=True)
     earlier = [int(name[5:-5]) + 1 for name in matches(spark, folder, f"part-{'[0-9]' * 6}.json")]
-    parts, uri = max([parts, *earlier]), arrow_uri(spark, folder)
+    size = texts.toDF("text").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, uri = max(parts, tasks_for_bytes(texts, size, BYTES_PER_PART), *earlier), arrow_uri(spark, folder)
     opening, separator, closing = (mark.encode() for mark in frame)
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
@@ -153,7 +158,7 @@ def export_text(texts: DataFrame, folder: str, parts: int, frame: tuple[str, str
     _for_each_task(dealt.union(every_part).repartitionById(parts, "part").sortWithinPartitions("part"), write)
 
 
-def export_json(rows: DataFrame, folder: str, parts: int) -> DataFrame:
+def export_json(rows: DataFrame, folder: str, parts: int = 1) -> DataFrame:
     """Export rows as UTF-8 JSON lines with :func:`export_text`, and read them back."""
     export_text(rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)), folder, parts)
     return rows.sparkSession.read.schema(rows.schema).json(folder)

@@ -20,8 +20,12 @@ def cores(rows: DataFrame) -> int:
 
 def task_count(scan: DataFrame, share: float = 1.0) -> int:
     """Into how many tasks to cut a ``share`` of a scan: one per core, unless those would be tiny or too large."""
-    size = size_in_bytes(scan) * share
-    return max(1, min(cores(scan), ceil(size / LEAST_BYTES_PER_TASK)), ceil(size / MOST_BYTES_PER_TASK))
+    return tasks_for_bytes(scan, size_in_bytes(scan) * share, MOST_BYTES_PER_TASK)
+
+
+def tasks_for_bytes(rows: DataFrame, size: float, most_per_task: int) -> int:
+    """Like :func:`task_count`, for rows whose ``size`` is known."""
+    return max(1, min(cores(rows), ceil(size / LEAST_BYTES_PER_TASK)), ceil(size / most_per_task))
 
 
 def join_hint(scan: DataFrame) -> str:

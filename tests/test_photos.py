@@ -183,6 +183,15 @@ def test_sample_photos_of_both_formats_are_rendered_in_proportion(spark):
         assert abs(row["height"] - 150 * headers[key]["height"] / headers[key]["width"]) <= 0.5
 
 
+def test_the_outbox_is_cut_by_the_size_of_the_requests_not_of_the_photos(spark, data, out_dir, monkeypatch):
+    monkeypatch.setattr("mealmill.sources.files.BYTES_PER_PART", 100_000, raising=False)
+
+    requests = queries.analysis_requests(spark, data(uploads=[upload(key) for key in range(2000)]), out_dir)
+
+    assert values(requests, "upload_id") == list(range(2000))
+    assert max(part.stat().st_size for part in Path(out_dir, "outbox").iterdir()) < 150_000
+
+
 def test_requests_carry_the_users_settings_and_point_to_their_photo(spark, data, out_dir):
     uploads = [upload(1), upload(2, user_id=2), upload(3, "a.gif")]
     folder = data(uploads=uploads, user_profiles=[{"user_id": 1, "lang": "Klingon %s", "diet": "Keto"}])

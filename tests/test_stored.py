@@ -100,6 +100,14 @@ def test_an_export_is_replaced_whole_even_by_a_smaller_one(spark, out_dir):
     assert export_json(spark.range(0), out_dir, parts=1).isEmpty()
 
 
+def test_an_export_gets_more_parts_as_its_texts_grow(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("mealmill.sources.files.BYTES_PER_PART", 50_000, raising=False)
+    for count in (1000, 4000):
+        exported = export_json(spark.range(count).withColumn("note", F.lit("é" * 100)), out_dir, parts=1)
+        assert values(exported, "id") == list(range(count))
+        assert max(part.stat().st_size for part in Path(out_dir).iterdir()) < 70_000
+
+
 def test_a_scope_removes_its_own_intermediate_results_only(spark, rows):
     outside = materialize(rows(a=1))
     with scratch_scope(spark):
