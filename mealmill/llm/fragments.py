@@ -11,11 +11,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mealmill.llm.corpus import row_key, share, shuffle_partitions, whole_text
-from mealmill.llm.words import Runs, combine, grouped, is_first, per_text, shingle_sets, text_slices
+from mealmill.llm.words import (
+    Runs,
+    as_binary,
+    combine,
+    distinct_windows,
+    grouped,
+    is_first,
+    per_text,
+    text_bytes,
+    text_slices,
+    word_hashes,
+)
 from mealmill.session import default_settings
 from mealmill.sources.scratch import materialize
 
@@ -28,7 +39,8 @@ PARITY_WORDS = 4
 _LEVELS_PER_DOUBLING = 16
 _HASH_BITS = 53
 
-_PARCELS = "bucket int, set_ids array<bigint>, items array<bigint>"
+# Spark copies a binary value in one go, but an array element by element.
+_PARCELS = "bucket int, set_ids binary, counts binary, items binary"
 _SEGMENTS = """
     set_id bigint, size bigint, shared bigint, parities array<bigint>,
     fragment bigint, rest bigint, ranks array<bigint>"""
@@ -43,14 +55,17 @@ class _HotShingles(NamedTuple):
 
     def frequency(self, shingles: np.ndarray) -> np.ndarray:
         """The estimate for each shingle, or 0 if it is not hot."""
-        if not len(self.hashes):
-            return np.zeros(len(shingles), np.int64)
-        places = np.minimum(np.searchsorted(self.hashes, shingles), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == shingles, self.frequencies[places], 0)
+        is_hot_ending = np.zeros(1 << 16, bool)
+        is_hot_ending[self.hashes.astype(np.uint16)] = True
+        suspects = np.flatnonzero(is_hot_ending.take(shingles.astype(np.uint16)))
+        places = np.minimum(np.searchsorted(self.hashes, shingles[suspects]), len(self.hashes) - 1)
+        estimates = np.zeros(len(shingles), np.int64)
+        estimates[suspects] = np.where(self.hashes[places] == shingles[suspects], self.frequencies[places], 0)
+        return estimates
 
 
 def fragment_sets(
-    docs: DataFrame, shingle_words: int, least_shared: float, hot_frequency: int
+    docs: DataFrame, shingle_words: int, least_shared: float, hot_frequency: int, *columns: Column
 ) -> tuple[DataFrame, DataFrame]:
     """The members and the segments of a corpus, both stored.
 
@@ -61,14 +76,21 @@ def fragment_sets(
 
     Each segment also sums up all ranks of its set: their number, ``shared``, and a bitmap of ``parities`` in which each
     of them has flipped one bit.
+
+    Any ``columns`` are computed in the same pass over the texts, as the fields of the members' struct ``extra``.
     """
     probe_step = max(1, hot_frequency // PROBES_PER_HOT_SHINGLE)
+
+    def sets_of(texts: pa.Array) -> Runs:
+        return distinct_windows(word_hashes(texts), shingle_words)
+
     described = per_text(
-        lambda texts: _describe(shingle_sets(texts, shingle_words), probe_step),
+        lambda texts: _describe(sets_of(texts), probe_step),
         "set_id bigint, n_shingles bigint, probes array<bigint>",
     )
-    members = materialize(docs.select(row_key(), described.alias("set")).select("key", "set.*"))
-    sets = materialize(members.where("n_shingles > 0").drop("key").distinct())
+    extra = [F.struct(*columns).alias("extra")] if columns else []
+    members = materialize(docs.select(row_key(), *extra, described.alias("set")).select("*", "set.*").drop("set"))
+    sets = materialize(members.where("n_shingles > 0").drop("key", "extra").distinct())
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(docs), ceil(total / SHINGLES_PER_BUCKET))
     hot = share(docs.sparkSession, _hot_shingles(sets, probe_step, hot_frequency))
@@ -76,7 +98,7 @@ def fragment_sets(
     def to_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                yield _deal_shingles(shingle_sets(texts, shingle_words), hot.value, buckets)
+                yield _deal_shingles(sets_of(texts), hot.value, buckets)
 
     def to_sets(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_rank_shared(parcels, hot.value, buckets)])
@@ -119,16 +141,28 @@ def _hot_shingles(sets: DataFrame, probe_step: int, hot_frequency: int) -> _HotS
 
 
 def _parcels(bucket: np.ndarray, set_ids: np.ndarray, items: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. The items of a set stay together, so that its repeated id compresses well."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    owners = grouped(set_ids[order], bucket[order])
-    numbers = bucket[order[owners.offsets[:-1]]].astype(np.int32)
-    columns = [numbers, owners.to_arrow(), Runs(items[order], owners.offsets).to_arrow()]
-    return pa.record_batch(columns, ["bucket", "set_ids", "items"])
+    """One row per bucket. The items of a set stay together, so one id and a one-byte count do for a run of them."""
+    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
+    order = np.argsort(bucket, kind="stable")
+    bucket, set_ids, items = bucket[order], set_ids[order], items[order]
+    is_start = is_first(bucket, set_ids)
+    is_start[:: np.iinfo(np.uint8).max] = True
+    runs = Runs(items, np.append(np.flatnonzero(is_start), len(items)))
+    starts = runs.offsets[:-1]
+    owners = grouped(set_ids[starts], bucket[starts])
+    return pa.record_batch(
+        {
+            "bucket": bucket[starts[owners.offsets[:-1]]].astype(np.int32),
+            "set_ids": as_binary(owners.values, owners.offsets * set_ids.itemsize),
+            "counts": as_binary(runs.sizes.astype(np.uint8), owners.offsets),
+            "items": as_binary(items, runs.offsets[owners.offsets] * items.itemsize),
+        }
+    )
 
 
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(parcels[name].combine_chunks().flatten().to_numpy() for name in ("set_ids", "items"))
+    ids, counts, items = (text_bytes(parcels[name].combine_chunks()).values for name in ("set_ids", "counts", "items"))
+    return np.repeat(ids.view(np.int64), counts), items.view(np.int64)
 
 
 def _deal_shingles(sets: Runs, hot: _HotShingles, buckets: int) -> pa.RecordBatch:
@@ -146,12 +180,23 @@ def _rank(frequencies: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return levels << _HASH_BITS | (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
+def _maybe_repeated(hashes: np.ndarray) -> np.ndarray:
+    """The places of all hashes that occur more than once, and of the few that only share their leading bits.
+
+    The other bits make room for the place, since sorting values is much faster than sorting places by them.
+    """
+    place_mask = (1 << len(hashes).bit_length()) - 1
+    keys = hashes & ~place_mask
+    keys |= np.arange(len(keys))
+    keys.sort()
+    is_new = is_first(keys | place_mask)
+    return keys[~(is_new & np.roll(is_new, -1))] & place_mask
+
+
 def _rank_shared(parcels: pa.Table, hot: _HotShingles, buckets: int) -> pa.RecordBatch:
     """Count the sets that have each shingle of a bucket, and send the rank of a shared one back to them."""
     owners, shingles = _unpack(parcels)
-    order = np.argsort(shingles)
-    arrivals = grouped(order, shingles[order])
-    repeated = order[np.repeat(arrivals.sizes > 1, arrivals.sizes)]
+    repeated = _maybe_repeated(shingles)
     # Copies of a set may have come from several tasks.
     order = repeated[np.lexsort((owners[repeated], shingles[repeated]))]
     order = order[is_first(shingles[order], owners[order])]

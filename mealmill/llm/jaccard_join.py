@@ -62,14 +62,19 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     return _with_leaders(docs, similarity).selectExpr("key.doc_id", "n_shingles", "leader.doc_id AS component_id")
 
 
-def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_copies(docs: DataFrame, similarity: Similarity = Similarity(), *columns: Column) -> DataFrame:
     """The ``text_hash`` of each distinct text whose component is led by another text, and the ``leader_hash`` of that.
 
     Both are the ``xxhash64`` of a ``whole_text``. Unlike ids, they tell components apart where ids are null or repeat.
+
+    Given ``columns``, it returns those and the ``leader_hash`` for every row, leaders included. They are computed while
+    the join reads the texts anyway, which saves a pass over them and a join.
     """
-    members = _with_leaders(docs.select("doc_id", whole_text().alias("text")), similarity)
-    hashes = members.selectExpr("key.text_hash", "leader.text_hash AS leader_hash")
-    return materialize(hashes.where("text_hash != leader_hash").distinct())
+    members = _with_leaders(docs.withColumn("text", whole_text()), similarity, *columns)
+    leader_hash = F.col("leader.text_hash").alias("leader_hash")
+    if columns:
+        return members.select("extra.*", leader_hash)
+    return materialize(members.select("key.text_hash", leader_hash).where("text_hash != leader_hash").distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -107,9 +112,11 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return counted.selectExpr("key.doc_id", "set_id", "n_shingles", "coalesce(n, 0) AS n_links"), links
 
 
-def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``key`` and ``n_shingles`` of every row, and the key of its component's ``leader``."""
-    members, segments = fragment_sets(docs, similarity.shingle_words, similarity.threshold, similarity.hot_frequency)
+def _with_leaders(docs: DataFrame, similarity: Similarity, *columns: Column) -> DataFrame:
+    """The members that :func:`fragment_sets` gives, each with the key of its component's ``leader``."""
+    members, segments = fragment_sets(
+        docs, similarity.shingle_words, similarity.threshold, similarity.hot_frequency, *columns
+    )
     prefixes = _prefixes(segments, similarity)
 
     def edges(pairs: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     placed = _in_components(members, _bridged(stars, edges(remaining)))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     leaders = placed.where("n_shingles > 0").groupBy("component").agg(first.alias("leader"))
-    return lookup(placed, leaders, "component").selectExpr("key", "n_shingles", "coalesce(leader, key) AS leader")
+    return lookup(placed, leaders, "component").withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:

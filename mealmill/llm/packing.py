@@ -48,10 +48,11 @@ def pack_documents(
     """
     n_tokens = token_count(shared_encoder(docs.sparkSession, vocabulary)) + 1
     source = F.when(F.lit(separate_sources), F.col("source")).alias("source")
-    items = docs.select("doc_id", n_tokens.alias("n_tokens"), source, F.xxhash64(whole_text()).alias("cluster"))
+    item = [F.col("doc_id"), n_tokens.alias("n_tokens"), source]
     if similarity:
-        leaders = near_copies(docs, similarity).withColumnRenamed("text_hash", "cluster").hint("merge")
-        items = lookup(items, leaders, "cluster").withColumn("cluster", F.coalesce("leader_hash", "cluster"))
+        items = near_copies(docs, similarity, *item).withColumnRenamed("leader_hash", "cluster")
+    else:
+        items = docs.select(*item, F.xxhash64(whole_text()).alias("cluster"))
     return best_fit(items, capacity)
 
 

@@ -5,7 +5,8 @@ Between Spark and Python, the ids of a text are one binary value of little-endia
 
 import json
 import os
-from itertools import chain
+from collections.abc import Callable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from mealmill.functions.text import WHITE_SPACE
 from mealmill.llm.corpus import share
-from mealmill.llm.words import is_among, per_text, text_bytes
+from mealmill.llm.words import Runs, as_binary, is_among, per_text, span_hashes, text_bytes
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -26,9 +27,53 @@ MEMO_BYTES = 24 << 20
 ENCODE_BYTES = 4 << 20
 
 _PIECES_PER_CALL = 128
+_SLOT_BITS = 22
 _BLANKS = b" \n"
 _MARKS = b".,"
 
+# Latin, Greek and Cyrillic letters, on which all regex libraries agree, perhaps after a space.
+_ONE_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
+
+
+class _Memo:
+    """Pieces of text and their ``ids``. A piece's hash points to two slots, either of which may hold its place.
+
+    Pieces are compared in full, so one that finds both slots taken is merely encoded again. Place 0 stands for none.
+    """
+
+    def __init__(self):
+        self.ids = self._pieces = pa.array([b""], pa.binary())
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def places(self, pieces: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.BinaryArray]) -> np.ndarray:
+        """Where each piece is in ``ids`` until the next call. Each distinct new one goes through ``encode`` once."""
+        self._make_room()
+        data, offsets = text_bytes(pieces)
+        slots = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64) & len(self._slots) - 1
+        places = self._slots.take(slots)
+        new = self._mismatches(pieces, places)
+        places[new] = self._slots[slots[new] ^ 1]
+        new = new[self._mismatches(pieces.take(new), places[new])]
+
+        coded = pieces.take(new).dictionary_encode()
+        places[new] = len(self.ids) + coded.indices.to_numpy()
+        self.ids = pa.concat_arrays([self.ids, encode(coded.dictionary)])
+        self._pieces = pa.concat_arrays([self._pieces, coded.dictionary])
+        wanted = slots[new] ^ (self._slots[slots[new]] > 0)
+        is_free = self._slots[wanted] == 0
+        self._slots[wanted[is_free]] = places[new[is_free]]
+        return places
+
+    def _mismatches(self, pieces: pa.BinaryArray, places: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(pc.not_equal(self._pieces.take(places), pieces).to_numpy(zero_copy_only=False))
+
+    def _make_room(self) -> None:
+        while self._pieces.nbytes + self.ids.nbytes > MEMO_BYTES:
+            # The pieces that turned up first are mostly the frequent ones.
+            kept = len(self.ids) * 3 // 4
+            self._pieces, self.ids = self._pieces[:kept], self.ids[:kept]
+            self._slots[self._slots >= kept] = 0
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, without added special tokens, truncation or padding.
@@ -43,21 +88,28 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._token_bytes = _token_bytes(json.loads(definition), self.largest_id)
-        self._known_pieces = self._known_ids = pa.array([], pa.binary())
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._splits_words = any(token.content.isalpha() for token in added)
+        self._memo: _Memo | None = None
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if self._token_bytes is None:
             return pa.array([self._ids([text]).tobytes() for text in texts.to_pylist()], pa.binary())
-        while self._known_pieces.nbytes + self._known_ids.nbytes > MEMO_BYTES:
-            # The pieces that turned up first are mostly the frequent ones.
-            kept = len(self._known_pieces) * 3 // 4
-            self._known_pieces, self._known_ids = self._known_pieces[:kept], self._known_ids[:kept]
-        pieces, known = _cut_after_words(texts), len(self._known_pieces)
-        coded = pa.concat_arrays([self._known_pieces, pieces.values]).dictionary_encode()
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(coded.dictionary[known:])])
-        self._known_pieces = coded.dictionary
-        ids = self._known_ids.take(coded.indices[known:])
-        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
+        places, offsets = self._remember(texts)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._memo.ids.take(places)), b"")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids :meth:`encode` gives each text."""
+        if self._token_bytes is None:
+            return text_bytes(self.encode(texts)).sizes // ID_BYTES
+        places = self._remember(texts)
+        return places.sums(pc.binary_length(self._memo.ids).take(places.values).to_numpy()) // ID_BYTES
+
+    def _remember(self, texts: pa.Array) -> Runs:
+        """The places of each text's pieces in the memo, which is made on first use so that no broadcast carries it."""
+        self._memo = self._memo or _Memo()
+        pieces = _cut_after_words(texts)
+        return Runs(self._memo.places(pieces.values, self._encode_pieces), pieces.offsets.to_numpy())
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         """The ids of all texts, end to end."""
@@ -67,13 +119,29 @@ class Encoder:
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
-        """Encode as one text the pieces that stay apart in it, and deal the ids out by their lengths in bytes."""
+        is_word = pc.and_(pc.match_substring_regex(pieces.cast(pa.string()), _ONE_WORD), not self._splits_words)
+        words, others = pc.indices_nonzero(is_word), pc.indices_nonzero(pc.invert(is_word))
+        ids = pa.concat_arrays([self._encode_words(pieces.take(words)), self._encode_joined(pieces.take(others))])
+        return ids.take(pc.sort_indices(pa.concat_arrays([words, others])))
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Hand pieces that the tokenizer would not split straight to its model, which takes half the time."""
+        data, offsets = text_bytes(words)
+        spelled, tokenize = _byte_letters()[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids = [token.id for start, stop in pairwise(offsets.tolist()) for token in tokenize(spelled[start:stop])]
+        return self._dealt(np.array(ids, "<u4"), offsets)
+
+    def _encode_joined(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """Encode as one text the pieces that stay apart in it."""
         data, offsets = text_bytes(pieces)
         is_break = np.arange(len(offsets)) % _PIECES_PER_CALL == 0
         is_break[:-1] |= ~_is_blank_after_word(data, offsets[:-1])
         is_break[-1] = True
-        ids = self._ids(_binary(data, offsets[is_break]).cast(pa.string()).to_pylist())
-        return _binary(ids, ID_BYTES * np.searchsorted(self._token_bytes[ids].cumsum(), offsets, side="right"))
+        return self._dealt(self._ids(as_binary(data, offsets[is_break]).cast(pa.string()).to_pylist()), offsets)
+
+    def _dealt(self, ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+        """Deal ids out to the pieces at these ``offsets``, by their lengths in bytes."""
+        return as_binary(ids, ID_BYTES * np.searchsorted(self._token_bytes[ids].cumsum(), offsets, side="right"))
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
@@ -92,11 +160,7 @@ def token_ids(encoder: Broadcast, text: Column | str = "text") -> Column:
 
 def token_count(encoder: Broadcast, text: Column | str = "text") -> Column:
     """The number of a text's ids."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        return pc.divide(pc.binary_length(encoder.value.encode(texts)).cast(pa.int64()), ID_BYTES)
-
-    return per_text(count, "bigint", text, ENCODE_BYTES)
+    return per_text(lambda texts: pa.array(encoder.value.count(texts)), "bigint", text, ENCODE_BYTES)
 
 
 def _token_bytes(definition: dict, largest_id: int) -> np.ndarray | None:
@@ -121,9 +185,12 @@ def _token_bytes(definition: dict, largest_id: int) -> np.ndarray | None:
     return lengths
 
 
-def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+def _byte_letters() -> np.ndarray:
+    """The code point that stands for each byte in a byte-level vocabulary: its own, or else the next from 256 on."""
+    letters = np.arange(256, dtype="<u2")
+    is_moved = ~np.isin(letters, list(map(ord, ByteLevel.alphabet())))
+    letters[is_moved] = 256 + np.arange(is_moved.sum())
+    return letters
 
 
 def _is_blank_after_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -145,4 +212,4 @@ def _cut_after_words(texts: pa.Array) -> pa.ListArray:
     is_cut[places] = (before >= ord("a")) & (before <= ord("z")) | _is_blank_after_word(data, places)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), _binary(data, cuts))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), as_binary(data, cuts))

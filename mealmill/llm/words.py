@@ -18,6 +18,9 @@ SLICE_BYTES = 1 << 20
 # 2**64 divided by the golden ratio, the usual multiplier for scrambling 64-bit numbers.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONG_SPAN = 48
+
 
 class Runs(NamedTuple):
     """One run of ``values`` per text, laid end to end. Run ``i`` lies between ``offsets[i]`` and ``offsets[i + 1]``."""
@@ -107,6 +110,12 @@ def text_bytes(texts: pa.Array) -> Runs:
     return Runs(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``data`` between each offset and the next, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
     """Whether each byte is one of a few."""
     found = np.zeros(len(data), bool)
@@ -129,6 +138,44 @@ def hashed(lists: pa.ListArray) -> Runs:
     return Runs(hashes[coded.indices.to_numpy()], offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes. All but the long ones are taken together, eight bytes at a time."""
+    blocks = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def take_in(hashes: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        hashes ^= blocks[places] & _LOW_BYTES.take(left, mode="clip")
+        for shift in 32, 29:
+            hashes ^= hashes >> np.uint64(shift)
+            hashes *= _SCRAMBLE
+        hashes ^= hashes >> np.uint64(32)
+        return hashes
+
+    lengths = stops - starts
+    hashes = take_in(lengths.view(np.uint64) * _SCRAMBLE, starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_SPAN, 8):
+        left = lengths[longer] - done
+        hashes[longer] = take_in(hashes[longer], starts[longer] + done, left)
+        longer = longer.compress(left > 8)
+    spans = (data[start:stop] for start, stop in zip(starts[longer].tolist(), stops[longer].tolist()))
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64, len(longer))
+    return hashes
+
+
+def word_hashes(texts: pa.Array) -> Runs:
+    """A 64-bit hash of each word of each text, with A-Z lower-cased.
+
+    This is much faster than :func:`hashed`, as no word is copied out. It is no standard hash, so it is not for keeping.
+    """
+    data, offsets = text_bytes(texts)
+    data = np.insert(data, offsets, ord(" "))
+    data |= (data - np.uint8(ord("A")) < 26).view(np.uint8) << 5
+    is_blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, stops = edges[::2] + 1, edges[1::2] + 1
+    return Runs(span_hashes(data, starts, stops), np.searchsorted(starts, offsets + np.arange(len(offsets))))
+
+
 def combine(*columns: np.ndarray) -> np.ndarray:
     """One hash for each row of some unsigned 64-bit columns. Their order matters."""
     result = np.zeros(len(columns[0]), np.uint64)
@@ -149,16 +196,23 @@ def windows(words: Runs, width: int) -> np.ndarray:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Runs:
-    """The sorted, distinct hashes of each text's runs of ``width`` words, with A-Z lower-cased.
+    """The :func:`distinct_windows` of each text's words, with A-Z lower-cased."""
+    return distinct_windows(hashed(split_words(pc.ascii_lower(texts))), width)
+
+
+def distinct_windows(words: Runs, width: int) -> Runs:
+    """The sorted, distinct hashes of each text's runs of ``width`` words.
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
-    words = hashed(split_words(pc.ascii_lower(texts)))
-    last_start = np.repeat(np.maximum(words.sizes - width, 0), words.sizes)
-    shingles = Runs(windows(words, width), words.offsets).where(words.positions <= last_start)
-    for run in shingles.each():
+    sizes = np.maximum(words.sizes - (width - 1), words.sizes > 0)
+    runs = [run[:size] for run, size in zip(Runs(windows(words, width), words.offsets).each(), sizes.tolist())]
+    for run in runs:
         run.sort()
-    return shingles.where(is_first(shingles.values, shingles.owners))
+    shingles = Runs(np.concatenate([words.values[:0], *runs]), offsets_of(sizes))
+    is_new = is_first(shingles.values)
+    is_new[shingles.offsets[:-1][sizes > 0]] = True
+    return shingles.where(is_new)
 
 
 def is_repeated(hashes: np.ndarray) -> np.ndarray:

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from mealmill.llm import jaccard_join, queries
 from mealmill.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, jaccard_links
-from tests.llm.support import ODD_TEXTS, documents, numbered, prose, shingles_of, with_clashes
+from mealmill.llm.words import word_hashes
+from tests.llm.support import ODD_TEXTS, documents, lower_ascii, numbered, prose, shingles_of, with_clashes, words_of
 from tests.support import records, sample_dir, sample_rows, values
 
 
@@ -69,6 +71,26 @@ def test_the_whole_join_counts_every_link_and_a_tie_is_one(spark):
     assert values(links, "set_id", "other_id") == sorted(pairs)
 
 
+def test_words_have_equal_hashes_only_if_they_are_equal_but_for_the_case_of_a_to_z():
+    texts = [text or "" for text in ODD_TEXTS]
+    for length in range(1, 70):
+        texts += ["\t".join(("w" * at + odd).ljust(length, "w") for at in range(length)) for odd in "\0@AZ[`az{Éé"]
+
+    hashes = [run.tolist() for run in word_hashes(pa.array(["unseen", *texts])[1:]).each()]
+
+    words = [words_of(lower_ascii(text)) for text in texts]
+    assert list(map(len, hashes)) == list(map(len, words))
+    pairs = {pair for own in zip(words, hashes) for pair in zip(*own)}
+    assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
+
+
+def test_long_near_copies_keep_all_their_shingles(spark):
+    words = prose(random.Random(23), 20_000)
+    texts = [" ".join(words[:count]) for count in (20_000, 17_000, 9_000)]
+    found = jaccard_components(numbered(spark, texts))
+    assert values(found, *found.columns) == [(0, 19_996, 0), (1, 16_996, 0), (2, 8_996, 2)]
+
+
 def test_sample_has_the_components_of_all_pairs(spark):
     texts = [text for _, text in values(sample_rows("sf0.001", "documents"), "doc_id", "text")]
     found = queries.similar_documents(spark, sample_dir("sf0.001"))

@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
+from mealmill.llm.jaccard_join import Similarity, near_copies
 from mealmill.llm.packing import best_fit, fill_bins, pack_documents
 from mealmill.llm.queries import packed_sequences
 from mealmill.llm.tokens import shared_encoder, token_ids
@@ -101,5 +102,24 @@ def test_near_copies_never_share_a_sequence_even_where_ids_are_null_or_repeat(sp
     assert len(set(values(placements, "cluster"))) == 5
 
 
+def test_tokens_are_counted_in_one_of_the_joins_two_passes_over_the_texts(spark):
+    text, rows_read = " ".join(prose(random.Random(29), 40)), spark.sparkContext.accumulator(0)
+    docs = documents(spark, [(1, text, "a"), (2, f"{text} end", "b"), (3, None, "c")])
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    placements = records(pack_documents(with_clashes(docs.mapInArrow(counting, docs.schema)), similarity=Similarity()))
+
+    assert rows_read.value == 2 * 3
+    plain = records(pack_documents(docs))
+    assert values(placements, "doc_id", "n_tokens", "source") == values(plain, "doc_id", "n_tokens", "source")
+    own = dict(values(plain, "doc_id", "cluster"))
+    assert values(placements, "doc_id", "cluster") == [(1, own[1]), (2, own[1]), (3, own[3])]
+    assert values(near_copies(docs), "text_hash", "leader_hash") == [(own[2], own[1])]
+
+
 def test_no_items_give_no_bins(spark):
     assert best_fit(frame(spark, ITEMS, [])).isEmpty()

@@ -42,6 +42,25 @@ def test_encoder_gives_the_ids_of_the_whole_text_wherever_it_cuts(name, monkeypa
         assert list(map(as_list, encoder.encode(pa.array(texts)[1:]).to_pylist())) == plain_ids(texts[1:], name)
 
 
+@pytest.mark.parametrize("slot_bits, added", [(22, []), (2, []), (22, ["heré"])])
+def test_ids_and_counts_are_exact_for_any_letter_and_where_hashes_clash(monkeypatch, slot_bits, added):
+    monkeypatch.setattr(tokens, "_SLOT_BITS", slot_bits)
+    tokenizer = Tokenizer.from_file(str(vocabulary()))
+    tokenizer.add_tokens(added)
+    encoder = tokens.Encoder(tokenizer.to_str())
+    texts = ["", *(f"a{chr(code)}s {chr(code) * 2} wheréver" for code in range(0x600)), "x" * 999, ""]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for _ in range(2):
+        assert list(map(as_list, encoder.encode(pa.array(texts)).to_pylist())) == expected
+        assert encoder.count(pa.array(texts)).tolist() == list(map(len, expected))
+
+
+def test_counts_of_a_tokenizer_that_is_not_byte_level():
+    name, texts = "word_bpe_49k.json", ["", "Some words, and é.\nMore"]
+    counts = tokens.Encoder(vocabulary(name).read_text()).count(pa.array(texts))
+    assert counts.tolist() == list(map(len, plain_ids(texts, name)))
+
+
 def test_sample_reads_back_as_it_tokenizes(spark):
     rows = sorted(sample_rows("sf0.001", "documents"), key=lambda row: row["doc_id"])
     ids = [np.array([*ids, 0], "<u4") for ids in plain_ids(row["text"] for row in rows)]
