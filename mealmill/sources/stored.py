backfill_history: start the history table without a shuffle

Symptom: backfill_history shuffled 422 MB for 0.03 GB of input.
Evidence: 150 MB of that regrouped every archived entry by week, although each scan task already held only a few weeks.
Fix: StoredTable.start_from scans the partition columns first. If no task meets more than 10 partitions, it writes them side by side with no shuffle or sort; scattered archives are still regrouped. ingest_replies shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 768 s, shuffle 4.26 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 273 -> 240 MB; at 6 GB of input CPU 3051 -> 3050 s, shuffle 25.43 -> 16.26 GB, spill 0.21 -> 0.21 GB, read 6.27 -> 6.52 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 850 -> 870 s, shuffle 4.24 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.06 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 269 -> 240 MB.

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealmill.functions.dates import week_start
+from mealmill.session import settings
 from mealmill.sources.filesystem import OwnFolder, exists, matches, publish_text, read_text
 
+OPEN_FILES_PER_TASK = 10
 UPSERTS_BETWEEN_COMPACTIONS = 32
 VERSIONS_KEPT_READABLE = 32
 
@@ -131,9 +133,18 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in matches(self.spark, self.path, "commit=*") if name not in in_use]
 
     def start_from(self, rows: DataFrame) -> None:
-        """Create the table from ``rows`` unless it exists."""
-        if not self.exists():
-            self.append(rows)
+        """Create the table from the scan ``rows`` unless it exists.
+
+        If each task meets only a few partitions, as in an archive that grew over time, it writes them side by side,
+        without a shuffle or a sort. Scattered rows are gathered first, since they would make many small files.
+        """
+        if self.exists():
+            return
+        if not self.partition_by or self._is_scattered(rows):
+            return self.append(rows)
+        # Spark goes back to sorting as soon as a task has this many files open.
+        with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK + 1)}):
+            self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They are written as they come, without a shuffle."""
@@ -188,6 +199,11 @@ class StoredTable:
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [name for (name,) in rows.withColumns(self.computed).select(self._partition_name()).distinct().collect()]
 
+    def _is_scattered(self, scan: DataFrame) -> bool:
+        """Whether any task of a scan meets more partitions than it may have files open."""
+        files = scan.withColumns(self.computed).select(F.spark_partition_id().alias("_task"), *self.partition_by)
+        return not files.distinct().groupBy("_task").count().where(F.col("count") > OPEN_FILES_PER_TASK).isEmpty()
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives few files per partition and still splits a partition that is too large for one task."""
         return rows.withColumns(self.computed).hint("rebalance", *self.partition_by) if self.partition_by else rows

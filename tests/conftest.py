@@ -1,6 +1,7 @@
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mealmill.session import settings
 from mealmill.sources import stored
@@ -36,6 +37,19 @@ def as_on_cluster(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the rows that are written as Parquet from now on, in order."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def stop_before_write(monkeypatch):
     """Make a job fail once, after it has written the files of its n-th commit but before they count."""

@@ -7,11 +7,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from mealmill.operators.history import history_rows
 from mealmill.sources import stored
 from mealmill.sources.files import export_json
 from mealmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
-from mealmill.sources.stored import StoredTable
-from tests.support import Stopped, values
+from mealmill.sources.stored import StoredTable, history_table
+from mealmill.sources.tables import read_table
+from tests.support import Stopped, analysis, assert_same_rows, at, values
 
 
 @pytest.fixture
@@ -43,6 +45,21 @@ def test_append_upsert_delete_and_replace(kept, rows):
     assert len(kept.folders()) == 1
 
 
+@pytest.mark.parametrize("weeks, is_shuffled", [(0, False), (3, False), (40, True)])
+def test_a_table_shuffles_its_first_rows_only_if_scattered(spark, data, out_dir, written_plans, weeks, is_shuffled):
+    entries = [analysis(key, ts=at(weeks=key % weeks)) for key in range(3 * weeks)]
+    odd = [analysis(None, None, ts=None), entries[0]] if entries else []
+    archive = history_rows(read_table(spark, data(meal_history=entries + odd), "meal_history"), "archive")
+    table, session_settings = history_table(spark, out_dir), spark.conf.getAll
+
+    table.start_from(archive)
+
+    assert ["Exchange" in plan for plan in written_plans] == [is_shuffled]
+    assert_same_rows(table.read(), archive)
+    assert len(list(Path(out_dir).glob("history/*/origin=archive/week=*/*.parquet"))) == weeks + bool(odd)
+    assert spark.conf.getAll == session_settings
+
+
 def test_a_write_that_did_not_finish_is_invisible(kept, rows, stop_before_write):
     stop_before_write(1)
     with pytest.raises(Stopped):
