backfill_history: drop hopeless pieces of food names before their shuffle

Symptom: backfill_history still shuffled 271 MB for 0.03 GB of input.
Evidence: the partial name search shuffled 2,167,118 pieces of food names (62 MB), and most start where no dish name does.
Fix: pieces are first semi-joined to the hashed first characters of the names searched for. That broadcast holds at most 65,536 numbers at any data size, and matches stay exact. All plans that match names share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 768 s, shuffle 4.26 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 273 -> 240 MB; at 6 GB of input CPU 3051 -> 3050 s, shuffle 25.43 -> 16.26 GB, spill 0.21 -> 0.21 GB, read 6.27 -> 6.52 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 850 -> 870 s, shuffle 4.24 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.06 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 269 -> 240 MB.

@@ -4,6 +4,9 @@ A key's *anchor* is its longest prefix of one of a few fixed widths. Every text
 a piece is some key's anchor, the text is cut there at each length that keys with this anchor have, and the cuts are
 looked up among the keys. Both joins find at most one row, so the work is linear in the number of keys and texts
 however many of them share words.
+
+Most pieces start where no key does, such as inside a word. Before pieces are shuffled, those are dropped by their
+*opening*: the first few characters, hashed to one of a fixed number of values.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,7 @@ from mealmill.sources.sizing import join_hint
 
 SHORT_WIDTHS = [0, 1, 2, 4]
 LONG_WIDTHS = [8, 16]
+OPENING_VALUES = 1 << 16
 
 
 def containment_join(rows: DataFrame, text: Column, keys: DataFrame) -> DataFrame:
@@ -32,26 +36,41 @@ def join_stored_keys(rows: DataFrame, text: Column, keys: DataFrame) -> DataFram
 
     # Short keys are few but account for most pieces. If at least they can be broadcast, those need no shuffle.
     is_short = F.length("key") < LONG_WIDTHS[0]
-    with_short_keys = _join_at_anchors(rows, text, side_table(keys.where(is_short)), SHORT_WIDTHS)
-    with_long_keys = _join_at_anchors(rows, text, with_join_hint(keys.where(~is_short)), LONG_WIDTHS)
+    openings = keys.select(_opening("key", F.lit(1), _anchor_width(SHORT_WIDTHS)).alias("_opening")).distinct()
+    with_short_keys = _join_at_anchors(rows, text, side_table(keys.where(is_short)), SHORT_WIDTHS, openings)
+    with_long_keys = _join_at_anchors(rows, text, with_join_hint(keys.where(~is_short)), LONG_WIDTHS, openings)
     return with_short_keys.unionByName(with_long_keys)
 
 
-def _join_at_anchors(rows: DataFrame, text: Column, keys: DataFrame, anchor_widths: list[int]) -> DataFrame:
-    """The join for keys that are at least as long as the first of ``anchor_widths``."""
+def _anchor_width(widths: list[int]) -> Column:
+    return F.array_max(F.filter(F.lit(widths), lambda width: width <= F.length("key")))
+
+
+def _opening(text: str, start: Column | str, width: Column | str) -> Column:
+    characters = F.substr(text, start, F.least(width, F.lit(SHORT_WIDTHS[-1])))
+    return F.pmod(F.xxhash64(characters), OPENING_VALUES)
+
+
+def _join_at_anchors(
+    rows: DataFrame, text: Column, keys: DataFrame, anchor_widths: list[int], openings: DataFrame | None = None
+) -> DataFrame:
+    """The join for keys that are at least as long as the first of ``anchor_widths``, and have these ``openings``."""
     widths = F.lit(anchor_widths)
-    anchor_width = F.array_max(F.filter(widths, lambda width: width <= F.length("key")))
     # There are no more anchors than keys, and they inherit the keys' join hint.
-    anchors = keys.groupBy(F.xxhash64(F.left("key", anchor_width)).alias("_anchor")).agg(
+    anchors = keys.groupBy(F.xxhash64(F.left("key", _anchor_width(anchor_widths))).alias("_anchor")).agg(
         F.collect_set(F.length("key")).alias("_lengths")
     )
-    pieces = (
+    places = (
         spread(rows)
         .withColumn("_text", text)
         .withColumn("_width", F.explode(F.filter(widths, lambda width: width <= F.length("_text"))))
         .withColumn("_start", F.explode(F.expr("sequence(1, if(_width = 0, 1, length(_text) - _width + 1))")))
-        .select(*rows.columns, "_start", F.xxhash64(F.substr("_text", "_start", "_width")).alias("_anchor"))
     )
+    if openings is not None and join_hint(keys) == "merge":
+        # These are at most OPENING_VALUES numbers, however many keys there are.
+        opens_a_key = _opening("_text", "_start", "_width") == F.col("_opening")
+        places = places.join(F.broadcast(openings), opens_a_key, "left_semi")
+    pieces = places.select(*rows.columns, "_start", F.xxhash64(F.substr("_text", "_start", "_width")).alias("_anchor"))
     cuts = (
         lookup(pieces, anchors, "_anchor", "inner")
         .withColumn("_text", text)

@@ -111,6 +111,18 @@ def values(rows: Rows, *columns: str) -> list:
     return picked if len(columns) > 1 else [value for (value,) in picked]
 
 
+def largest_shuffle(rows: DataFrame) -> int:
+    """Compute ``rows``, and count those that their largest shuffle carried. Adaptive execution must be off."""
+
+    def largest(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return max([own, *(largest(children.apply(place)) for place in range(children.size()))])
+
+    rows.collect()
+    return largest(rows._jdf.queryExecution().executedPlan())
+
+
 def keyed(rows: Rows, key: str) -> dict:
     rows = records(rows)
     by_key = {row[key]: row for row in rows}

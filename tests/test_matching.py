@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from mealmill.operators import matching
 from mealmill.operators.substrings import containment_join
-from tests.support import analysis, assert_same_rows, food, keyed, values
+from mealmill.session import settings
+from tests.support import analysis, assert_same_rows, food, keyed, largest_shuffle, values
 
 FOODS = [
     food("rice"),
@@ -53,6 +54,21 @@ def test_containment_join_finds_every_pair_once(spark, as_on_cluster):
     assert values(joined, "text", "key") == sorted((t, key) for t in texts for key in set(keys) - {None} if key in t)
 
 
+def test_containment_join_shuffles_only_the_pieces_that_open_like_a_key(spark, as_on_cluster):
+    texts = [f"slowly braised lentil stew with herbs, no. {number}" for number in range(100)]
+    texts += [texts[7], "", None]
+    keys = ["lentil stew", "lentil stew", "lentil soup", "herbs, no. 7", "braised lentil stew with", None]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = containment_join(
+            spark.createDataFrame([(text,) for text in texts], "text string"),
+            F.col("text"),
+            spark.createDataFrame([(key,) for key in keys], "key string"),
+        )
+        assert largest_shuffle(joined) < 10 * len(texts)
+    expected = [(text, key) for text in texts if text for key in set(keys) - {None} if key in text]
+    assert values(joined, "text", "key") == sorted(expected)
+
+
 def test_a_match_overrides_even_with_empty_values_and_a_miss_changes_nothing(table):
     estimate = {"nutrients": {"fat": "9"}, "nutrients_num": {"fat": 9.0}, "allergens": ["Soy"], "cuisine": "X"}
     rows = [analysis(1, "Chicken"), analysis(2, "diet cola", **estimate), analysis(3, "unheard of", **estimate)]
