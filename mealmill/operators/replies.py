ingest_replies: skip, deduplicate and parse replies in one shuffle

Symptom: ingest_replies shuffled 546 MB for 0.05 GB of input.
Evidence: each reply was shuffled to skip stored ids (50 MB), again to spread the parsing (51 MB), and once parsed to drop copies (81 MB).
Fix: copies are dropped before parsing and the parsing is spread by analysis_id, so all three steps use the anti-join's shuffle. Plans that need only a few fields still parse first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 661 s, shuffle 4.20 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.98 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2974 -> 2798 s, shuffle 33.23 -> 16.06 GB, spill 4.18 -> 0.00 GB, read 5.69 -> 5.87 GB, longest task 76 -> 35 s, peak JVM execution memory of a task 906 -> 411 MB; with hot keys, at 1 GB of input CPU 770 -> 664 s, shuffle 4.19 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.98 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 243 -> 210 MB.

@@ -14,10 +14,10 @@ REJECT_REASONS = ("no_json", "bad_json", "no_name")
 _REPLY_COLUMNS = ("analysis_id", "user_id", "upload_id", "ts")
 
 
-def _with_members(replies: DataFrame) -> DataFrame:
+def _with_members(replies: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Parse the ``span`` from the first '{' to the last '}', which skips code fences and prose around the object."""
     span = F.regexp_extract(F.coalesce("raw_text", F.lit("")), r"(?s)\A[^{]*+(\{.*\})", 1)
-    return spread(replies).withColumn("span", span).withColumn("members", _members())
+    return spread(replies, spread_by).withColumn("span", span).withColumn("members", _members())
 
 
 @cache
@@ -48,19 +48,19 @@ def _read_nutrients(read) -> Column:
     return F.when(members.isNotNull(), F.struct(*values))
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Give every reply, in a batch or a stream, either its analysis fields or a ``reject_reason``.
 
     A reply is rejected as 'no_json' without braces, as 'bad_json' unless they enclose exactly one strict JSON object,
     and as 'no_name' if that lacks the key ``name``; only then is its ``raw_text`` kept. A list or ``nutrients`` of the
     wrong type becomes null, and any other value where text belongs becomes its JSON text. ``json_keys`` tells a
-    missing field from a null one.
+    missing field from a null one. ``spread_by`` is passed on to :func:`spread`.
     """
     members = F.col("members")
     has_name = loose_json.has_key(members, "name")
     reason = F.when(F.col("span") == "", "no_json").when(members.isNull(), "bad_json").when(~has_name, "no_name")
     checked = (
-        _with_members(replies)
+        _with_members(replies, spread_by)
         .withColumns({"reject_reason": reason, "members": F.when(has_name, members)})
         .withColumn("nutrient_members", loose_json.as_object(loose_json.member(members, "nutrients")))
     )
@@ -72,8 +72,14 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def parse_distinct_replies(replies: DataFrame) -> DataFrame:
-    """Parse, then drop redelivered rows. In this order only the fields that a query uses are shuffled."""
+def parse_distinct_replies(replies: DataFrame, uses_all_fields: bool = False) -> DataFrame:
+    """Parse, then drop redelivered rows. In this order only the fields that a query uses are shuffled.
+
+    All fields together are larger than the text. For a caller that uses them all, copies are therefore dropped first,
+    which shares the shuffle of any join on ``analysis_id`` just before.
+    """
+    if uses_all_fields:
+        return parse_replies(replies.dropDuplicates(["analysis_id"]), spread_by="analysis_id")
     return parse_replies(replies).dropDuplicates(["analysis_id"])
 
 

@@ -45,11 +45,14 @@ def side_table(table: DataFrame) -> DataFrame:
     return with_join_hint(materialize(table))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give all cores a share of a scan that is too small to be split among them, ahead of costly work per row."""
+def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Give all cores a share of a scan that is too small to be split among them, ahead of costly work per row.
+
+    Dealing the rows ``by`` a column of distinct values costs no shuffle if they were just joined or grouped on it.
+    """
     if rows.isStreaming or size_in_bytes(rows) >= cores(rows) * MOST_BYTES_PER_TASK:
         return rows
-    return rows.repartition(cores(rows))
+    return rows.repartition(by) if by else rows.repartition(cores(rows))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

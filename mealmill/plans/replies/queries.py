@@ -38,7 +38,7 @@ def append_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     delivered = read_table(spark, data_dir, "replies")
     recent = at_least_the_first(delivered, "analysis_id")
     new = quarantine.unseen(stored.unseen(delivered, recent), recent)
-    parsed = materialize(replies.parse_distinct_replies(new))
+    parsed = materialize(replies.parse_distinct_replies(new, uses_all_fields=True))
     quarantine.append(replies.rejected(parsed))
     foods = read_table(spark, Updated(data_dir, out_dir), "foods")
     stored.append(history.history_rows(matching.enrich_analyses(replies.accepted(parsed), foods), "reply"))

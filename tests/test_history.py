@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,23 @@ def test_ingest_lists_what_it_added_without_reading_the_entries_that_it_started_
     assert values(added, "analysis_id") == [2, 3]
 
 
+def test_ingest_skips_deduplicates_and_parses_replies_in_one_shuffle(spark, data, as_on_cluster, written_plans):
+    added = ingest_replies(spark, data(replies=REPLIES * 3, meal_history=[analysis(1, "stored")]))
+    (parsing,) = [plan for plan in written_plans if "from_json" in plan]
+    # One is for the replies, the other for the stored ids.
+    assert re.findall(r"Exchange (\w+\(\w+)", parsing) == ["hashpartitioning(analysis_id"] * 2
+    assert values(added, "analysis_id") == [2, 3]
+
+
+def test_ingest_keeps_one_of_each_reply_even_without_an_id_or_a_text(spark, data, out_dir, as_on_cluster):
+    # Replies made up for the test.
+    odd = [reply(None, '{"name": "soup"}'), reply(5, None), reply(6, ""), reply(7, '{"name": null}', None, ts=None)]
+    added = ingest_replies(spark, data(replies=odd * 2, meal_history=[analysis(None)]), out_dir)
+    assert values(added, "analysis_id", "name", "day") == [(None, "soup", at().date()), (7, None, None)]
+    rejected = StoredTable(spark, f"{out_dir}/rejected_replies").read()
+    assert values(rejected, "analysis_id", "reject_reason", "raw_text") == [(5, "no_json", None), (6, "no_json", "")]
+
+
 def test_purged_entries_are_in_no_file_and_stay_purged_after_a_stop(spark, data, out_dir, stop_before_write):
     rows = [analysis(key, ts=at(minutes=key)) for key in range(1, 6)] + [analysis(6, user_id=2)]
     presses = [action(1, "unfavorite", 1), action(2, "log_meal", 2), action(3, "favorite", 3, user_id=2)]
