queue_retries: serialise and measure the requests once

Symptom: queue_retries read its 228,850 requests three times after building them.
Evidence: one scan made their JSON only to measure it, one made it again for the outbox, and one parsed the outbox for seven small columns; 12.7 of 44.9 task CPU seconds.
Fix: the finished JSON lines are stored beside the result columns and their size is observed during that write. The export copies the lines, and the result reads only its own columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 608 -> 485 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 1.38 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2226 -> 1816 s, shuffle 14.44 -> 14.43 GB, spill 0.00 -> 0.10 GB, read 38.42 -> 8.32 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 856 -> 822 MB; with hot keys, at 1 GB of input CPU 586 -> 516 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 1.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField
 from mealmill.operators import photos, prompts, replies, retries
 from mealmill.operators.model_calls import CallPolicy, answer_requests
 from mealmill.plans.inputs import live_history
-from mealmill.sources.files import export_json
+from mealmill.sources.files import as_json_lines, export_json
 from mealmill.sources.scratch import materialize, output_folder
 from mealmill.sources.sizing import task_count
 from mealmill.sources.stored import StoredTable
@@ -88,8 +88,10 @@ def queue_retries(spark: SparkSession, data_dir: str, out_dir: str | None = None
     retellings = prompts.summary_requests(unsummarised, profiles, keep=["call_type", "item_id", *attempts]).select(
         *call, "prompt", "speech_code", "food_json"
     )
-    requests = materialize(recognitions.unionByName(retellings, allowMissingColumns=True))
-    return export_json(requests, f"{output_folder(spark, out_dir)}/retry_outbox", task_count(requests)).select(call)
+    lines, observed = as_json_lines(recognitions.unionByName(retellings, allowMissingColumns=True), keep=call)
+    requests = materialize(lines)
+    export_json(requests, f"{output_folder(spark, out_dir)}/retry_outbox", task_count(requests), observed.get["size"])
+    return requests.select(call)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

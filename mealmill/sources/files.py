@@ -4,7 +4,7 @@ Spark's own readers pass over files that are empty or whose names start with a d
 folder on one machine. Here the executors list, read and write, so every file is seen and only wanted ones are opened.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import methodcaller
 from posixpath import basename, dirname
@@ -12,7 +12,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,7 @@ BYTES_PER_PART = 32 << 20
 FILES_PER_TASK = 20_000
 
 _ENTRIES = "path string, length bigint"
+_JSON_LINE = "_json_line"
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -126,7 +127,9 @@ def write_files(rows: DataFrame, folder: str) -> None:
     _for_each_task(rows, write)
 
 
-def export_text(texts: DataFrame, folder: str, parts: int = 1, frame: tuple[str, str, str] = ("", "\n", "")) -> None:
+def export_text(
+    texts: DataFrame, folder: str, parts: int = 1, frame: tuple[str, str, str] = ("", "\n", ""), size: int | None = None
+) -> None:
     """Make the files ``part-<number>.json`` of a folder hold each value of the one column of ``texts`` once.
 
     ``frame`` is what a file has before, between and after its texts. This is for folders that other tools read. An
@@ -134,12 +137,14 @@ def export_text(texts: DataFrame, folder: str, parts: int = 1, frame: tuple[str,
     stopped half-way must be repeated before the folder is read.
 
     There are at least ``parts`` files, and enough for each to hold about ``BYTES_PER_PART`` at most, since one task
-    writes it. The texts are measured for that in a pass of their own, so store rows that are costly to compute.
+    writes it. Unless their ``size`` in bytes is given, the texts are measured for that in a pass of their own, so store
+    rows that are costly to compute.
     """
     spark = texts.sparkSession
     create_folder(spark, folder, exist_ok=True)
     earlier = [int(name[5:-5]) + 1 for name in matches(spark, folder, f"part-{'[0-9]' * 6}.json")]
-    size = texts.toDF("text").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size is None:
+        size = texts.toDF("text").agg(_total_bytes("text")).first()[0]
     parts, uri = max(parts, tasks_for_bytes(texts, size, BYTES_PER_PART), *earlier), arrow_uri(spark, folder)
     opening, separator, closing = (mark.encode() for mark in frame)
 
@@ -158,10 +163,30 @@ def export_text(texts: DataFrame, folder: str, parts: int = 1, frame: tuple[str,
     _for_each_task(dealt.union(every_part).repartitionById(parts, "part").sortWithinPartitions("part"), write)
 
 
-def export_json(rows: DataFrame, folder: str, parts: int = 1) -> DataFrame:
-    """Export rows as UTF-8 JSON lines with :func:`export_text`, and read them back."""
-    export_text(rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)), folder, parts)
-    return rows.sparkSession.read.schema(rows.schema).json(folder)
+def export_json(rows: DataFrame, folder: str, parts: int = 1, size: int | None = None) -> DataFrame:
+    """Export rows as UTF-8 JSON lines with :func:`export_text`, and read them back.
+
+    Rows from :func:`as_json_lines` bring their lines with them.
+    """
+    export_text(rows.select(_json_line(rows)), folder, parts, size=size)
+    return rows.sparkSession.read.schema(rows.drop(_JSON_LINE).schema).json(folder)
+
+
+def as_json_lines(rows: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """Each row's line for :func:`export_json` beside its ``keep`` columns, and an observation of the lines' ``size``.
+
+    Storing these rows serialises and measures them in the same pass. The size can be asked for only after that.
+    """
+    lines, observed = rows.select(*keep, _json_line(rows).alias(_JSON_LINE)), Observation()
+    return lines.observe(observed, _total_bytes(_JSON_LINE).alias("size")), observed
+
+
+def _json_line(rows: DataFrame) -> Column:
+    return F.col(_JSON_LINE) if _JSON_LINE in rows.columns else F.to_json(F.struct("*"), _JSON_OPTIONS)
+
+
+def _total_bytes(text: str) -> Column:
+    return F.coalesce(F.sum(F.octet_length(text)), F.lit(0))
 
 
 def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
